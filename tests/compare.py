@@ -47,7 +47,7 @@ def _plain(value):
 
 def _sort_key(row: tuple) -> tuple:
     """Exact columns first, so that the last digits of a double can't reorder rows."""
-    exact = [str(value) for value in row if value is not None and not isinstance(value, float | tuple)]
+    exact = [str(value) for value in row if not isinstance(value, float | tuple | None)]
     return exact, [str(value) for value in row]
 
 

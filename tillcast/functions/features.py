@@ -66,18 +66,23 @@ def history_features(history: Column) -> dict[str, Column]:
     """The next day's lags and rolling statistics, from an array of totals, newest first.
 
     The array must cover the longest lag; a mean takes all values if it has fewer than it asks for.
-    Sums are spelled out because higher-order functions would fall out of generated code.
     """
-    values = [F.get(history, index) for index in range(LONGEST_WINDOW)]
-    padded = values[: max(LAGS)] + [F.coalesce(value, F.lit(0.0)) for value in values[max(LAGS) :]]
-    means = {n: add_up(padded[:n]) / F.least(F.size(history), F.lit(n)) for n in MEAN_WINDOWS}
+    values = [F.get(history, index) for index in range(max(LAGS))]
+
+    # Short sums are spelled out, which is faster than a fold. Spelling out the long one too would
+    # fuse a week of steps into one generated method too large for the JIT compiler.
+    def mean(rows: int) -> Column:
+        if rows <= len(values):
+            return add_up(values[:rows]) / rows
+        total = F.aggregate(F.slice(history, 1, rows), F.lit(0.0), lambda a, b: a + b)
+        return total / F.least(F.size(history), F.lit(rows))
 
     # Measuring from one of the values keeps the variance from cancelling out.
     offsets = [value - values[0] for value in values[1:STD_WINDOW]]
     squares = add_up(offset**2 for offset in offsets) - add_up(offsets) ** 2 / STD_WINDOW
     return {
         **{f"lag_{rows}": values[rows - 1] for rows in LAGS},
-        **{f"rolling_mean_{rows}": mean for rows, mean in means.items()},
+        **{f"rolling_mean_{rows}": mean(rows) for rows in MEAN_WINDOWS},
         f"rolling_std_{STD_WINDOW}": F.sqrt(squares / (STD_WINDOW - 1)),
     }
 

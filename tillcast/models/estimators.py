@@ -71,7 +71,8 @@ def fit_estimators(
 
 def estimator_prediction(estimator: Column, features: Column) -> Column:
     """What each row's pickled regressor predicts from its feature vector; null without one."""
-    return F.pandas_udf(_predict_batch, "double")(estimator, features)
+    # Spark would otherwise inline each step of a forecast into the next, at every use of it.
+    return F.pandas_udf(_predict_batch, "double").asNondeterministic()(estimator, features)
 
 
 def _predict_batch(estimators: pd.Series, features: pd.Series) -> pd.Series:

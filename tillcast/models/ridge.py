@@ -23,7 +23,8 @@ from tillcast.functions.series import by_date, newest_first, so_far
 # Executors receive the solver with the task, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DEFAULT_PENALTY = 1.0
+# Strong enough that short histories and fed-back predictions don't make a forecast run away.
+DEFAULT_PENALTY = 30.0
 
 # A feature with a standard deviation below this counts as constant and gets no weight.
 CONSTANT_BELOW = 1e-6
@@ -80,7 +81,7 @@ def _solve_batch(anchors: pd.Series, sums: pd.Series, penalties: pd.Series) -> p
     scatter = products[:, 1:, 1:] - totals[:, :, None] * (totals / count)[:, None, :]
     variance = np.einsum("nii->ni", scatter)[:, :-1] / count
     deviation = np.sqrt(np.maximum(variance, 0.0))
-    scale = np.divide(1.0, deviation, out=np.zeros_like(variance), where=deviation >= CONSTANT_BELOW)
+    scale = 1 / np.where(deviation >= CONSTANT_BELOW, deviation, np.inf)
 
     gram = scatter[:, :-1, :-1] * scale[:, :, None] * scale[:, None, :]
     gram += penalties.to_numpy()[:, None, None] * np.eye(variables - 1)

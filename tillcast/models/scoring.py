@@ -80,8 +80,8 @@ def sales_scorer(models: DataFrame, trust_estimators: bool = False) -> Scorer:
     if not trust_estimators:
         return ridge_scorer(usable.where(F.col("estimator").isNull()).select(*columns))
     own = estimator_prediction(F.col("estimator"), feature_vector(SALES_FEATURES))
-    prediction = F.coalesce(own, linear_sales_prediction())
-    return Scorer(usable.select(*columns, "estimator"), prediction, "total_sales", "predicted_sales")
+    either = F.coalesce(own, linear_sales_prediction())
+    return Scorer(usable.select(*columns, "estimator"), either, "total_sales", "predicted_sales")
 
 
 def demand_scorer(models: DataFrame) -> Scorer:

@@ -38,7 +38,8 @@ def evaluate_holdout(examples: DataFrame, scorer: Scorer, keys: Sequence[str]) -
 
 def for_both_tasks(sales: DataFrame, demand: DataFrame) -> DataFrame:
     """Stack a sales and a demand result of the same shape, told apart by `task`."""
-    return sales.withColumn("task", F.lit(SALES)).unionByName(demand.withColumn("task", F.lit(DEMAND)))
+    sales, demand = sales.withColumn("task", F.lit(SALES)), demand.withColumn("task", F.lit(DEMAND))
+    return sales.unionByName(demand)
 
 
 def report_lines(metrics: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def backtest_cell_means(demand: DataFrame) -> DataFrame:
 
 
 def rank_versions(errors: DataFrame, current: DataFrame) -> DataFrame:
-    """Order each tenant's uploads for a task by `mae`, newer first on a tie, and mark the current."""
+    """Order each tenant's uploads for a task by `mae`, the newer first on a tie."""
     marked = current.select("upload_id", F.lit(True).alias("is_current"))
     best_first = by_tenant("task").orderBy(F.round("mae", 4), F.desc("upload_id"))
     return errors.join(marked, "upload_id", "left").select(

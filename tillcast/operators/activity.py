@@ -19,8 +19,8 @@ def time_fields(bills: DataFrame) -> DataFrame:
     """Every bill with its parsed open time and what follows from it; null where unreadable."""
     text = F.col("bill_open_date_time")
     date, hour = F.col("opened_at").cast("date"), F.hour("opened_at")
-    parsed = bills.select("client_id", "bill_id", text, timeparts.open_time(text).alias("opened_at"))
-    return parsed.withColumns(
+    opened_at = timeparts.open_time(text).alias("opened_at")
+    return bills.select("client_id", "bill_id", text, opened_at).withColumns(
         {
             "date": date,
             "day_start": date.cast("timestamp_ntz"),

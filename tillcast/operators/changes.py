@@ -7,7 +7,7 @@ from tillcast.functions.features import WARM_UP_ROWS
 from tillcast.functions.series import by_date, by_tenant, so_far
 from tillcast.functions.timeparts import open_date
 from tillcast.operators.activity import DAY, SHIFT, bill_activity
-from tillcast.operators.relational import add_increments, latest_per_key, of_tenants
+from tillcast.operators.relational import add_increments, newer_than, of_tenants
 from tillcast.operators.sales import FEATURE_TABLE_COLUMNS, daily_totals, with_features
 
 # Of two changes to one bill, the one that is later in these columns wins.
@@ -25,24 +25,20 @@ def winning_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
 
     An insert without a bill id is a bill of its own. Voided bills come out marked `deleted`.
     """
-
-    def identity(side: str) -> list[Column]:
-        bill_id, change_id = F.col(f"{side}.bill_id"), F.col(f"{side}.change_id")
-        return [F.col(f"{side}.client_id"), bill_id, F.when(bill_id.isNull(), change_id)]
-
-    def stamp(side: str) -> Column:
-        return F.struct(*(f"{side}.{name}" for name in CHANGE_ORDER))
-
-    applicable = changes.where(_is_applicable()).alias("new")
-    latest = latest_per_key(applicable, identity("new"), CHANGE_ORDER).alias("new")
-    same_bill = [a.eqNullSafe(b) for a, b in zip(identity("new"), identity("old"), strict=True)]
-    unseen = latest.join(applied.alias("old"), [*same_bill, stamp("old") >= stamp("new")], "left_anti")
-    return unseen.withColumn("deleted", F.col("change_type") == "delete")
+    own_key = F.when(F.col("bill_id").isNull(), F.col("change_id"))
+    unseen = newer_than(
+        changes.where(_is_applicable()).withColumn("own_key", own_key),
+        applied.withColumn("own_key", own_key),
+        ["client_id", "bill_id", "own_key"],
+        CHANGE_ORDER,
+    )
+    return unseen.withColumn("deleted", F.col("change_type") == "delete").drop("own_key")
 
 
 def lateness(changes: DataFrame) -> DataFrame:
     """How many of each tenant's changes came so many days after their bill was opened."""
-    days_late = F.date_diff(F.col("changed_at").cast("date"), open_date(F.col("bill_open_date_time")))
+    changed_on = F.col("changed_at").cast("date")
+    days_late = F.date_diff(changed_on, open_date(F.col("bill_open_date_time")))
     counted = F.sum("change_count")
     share = counted.over(by_tenant().orderBy("days_late")) / counted.over(by_tenant())
     return (

@@ -46,8 +46,8 @@ def accepted_bills(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that don't fit, with the first `reason` that applies. Headers are no fault."""
-    unfit = lines.where(~_fits()).select("line_id", "file_name", "raw_line", _fault().alias("reason"))
-    return unfit.where(F.col("reason") != "header")
+    unfit = lines.where(~_fits()).select("line_id", "file_name", "raw_line")
+    return unfit.withColumn("reason", _fault()).where(F.col("reason") != "header")
 
 
 def count_outcomes(lines: DataFrame) -> DataFrame:

@@ -32,23 +32,3 @@ def held_out_part(rows: DataFrame) -> DataFrame:
     """The split rows that models are tested on, with their tenant's number of `train_rows`."""
     train_rows = F.count_if(F.col("split") == TRAIN).over(by_tenant())
     return rows.withColumn("train_rows", train_rows).where(F.col("split") == TEST)
-
-
-def history_extent(tenants: DataFrame, series: DataFrame) -> DataFrame:
-    """Each tenant's number of `observed_dates` in a series, possibly 0, and its `last_date`."""
-    extents = series.groupBy("client_id").agg(
-        F.count_distinct("date").alias("observed_dates"), F.max("date").alias("last_date")
-    )
-    known = tenants.select("client_id").join(extents, "client_id", "left")
-    return known.fillna(0, "observed_dates")
-
-
-def skipped_tenants(extents: DataFrame, min_dates: int, models: DataFrame | None = None) -> DataFrame:
-    """The tenants that a job can't serve, with the reason. Scoring jobs pass their `models`."""
-    dates = F.col("observed_dates")
-    reason = F.when(dates == 0, "no_history").when(dates < min_dates, "short_history")
-    if models is not None:
-        served = models.select("client_id", F.lit(True).alias("has_model"))
-        extents = extents.join(served, "client_id", "left")
-        reason = reason.when(F.col("has_model").isNull(), "no_usable_model")
-    return extents.select("client_id", reason.alias("reason"), "last_date").dropna(subset="reason")

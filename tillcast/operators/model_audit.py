@@ -20,9 +20,8 @@ def audit_models(tenants: DataFrame, models: DataFrame, activity: DataFrame) ->
         .when(usable_as(SALES) | usable_as(DEMAND), "wrong_task")
         .otherwise("broken")
     )
-    stored = models.select(
-        *MODEL_KEY, "upload_id", status.alias("status"), F.col("uploaded_at").cast("date").alias("as_of")
-    )
+    as_of = F.col("uploaded_at").cast("date")
+    stored = models.select(*MODEL_KEY, "upload_id", status.alias("status"), as_of.alias("as_of"))
     is_new = F.col("as_of").isNull() | (F.col("date") > F.col("as_of"))
     return (
         tenants.select("client_id", _each_task())

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.tenant_ids import SOURCE_TABLE_SUFFIX, is_safe_id
+from tillcast.operators.relational import computed_once
 
 ID_KEY = "clientID"
 
@@ -20,8 +21,7 @@ def scan_registry(documents: DataFrame) -> DataFrame:
         .when(is_safe_id(client_id), "ok")
         .otherwise("unsafe_id")
     )
-    # Behind a generator the parser runs once per document; later filters would repeat it.
-    settings = F.explode(F.array(_parse_settings(F.col("config_json"))))
+    settings = computed_once(_parse_settings(F.col("config_json")))
     return documents.select("config_id", settings.alias("settings")).select(
         "config_id", client_id.alias("client_id"), status.alias("status")
     )

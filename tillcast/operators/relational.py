@@ -11,19 +11,35 @@ def named(columns: Mapping[str, Column], *names: str) -> list[Column]:
     return [columns[name].alias(name) for name in names or columns]
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value behind a generator, which keeps Spark from copying it into later filters."""
+    return F.explode(F.array(value))
+
+
 def of_tenants(rows: DataFrame, tenants: DataFrame) -> DataFrame:
     """The rows whose `client_id` occurs in `tenants`."""
     return rows.join(tenants.select("client_id"), "client_id", "left_semi")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key in `order`. An aggregate, so hot keys shrink before the shuffle."""
-    latest = F.max_by(F.struct(*rows.columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(latest.alias("latest")).select("latest.*")
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    latest = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("latest"))
+    return latest.select(*keys, "latest.*")
+
+
+def newer_than(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The last row of each key, unless `stored` has one that is as late. Null keys are equal."""
+    same_key = [F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")) for key in keys]
+    old, new = (F.struct(*(f"{side}.{name}" for name in order)) for side in ("old", "new"))
+    latest = latest_per_key(rows, keys, order).alias("new")
+    return latest.join(stored.alias("old"), [*same_key, old >= new], "left_anti")
 
 
 def add_increments(totals: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The new totals of the keys in `increments`, which is read twice. Other keys stay unshuffled."""
+    """The new totals of the keys in `increments`, which is read twice."""
     measures = [name for name in increments.columns if name not in keys]
     touched = totals.join(increments, list(keys), "left_semi").select(*increments.columns)
     sums = (F.sum(name).alias(name) for name in measures)

@@ -66,7 +66,8 @@ def sales_examples(daily: DataFrame, past_only: bool = False) -> DataFrame:
 def fill_closed_days(daily: DataFrame) -> DataFrame:
     """Add the days without bills inside each tenant's span, with zero sales and not `observed`."""
     until = F.coalesce(F.date_sub(F.lead("date").over(by_date()), 1), "date")
-    days = daily.withColumn("until", until).withColumn("day", F.explode(F.sequence("date", "until")))
+    spans = daily.withColumn("until", until)
+    days = spans.withColumn("day", F.explode(F.sequence("date", "until")))
     observed = F.col("day") == F.col("date")
     return days.select(
         "client_id",

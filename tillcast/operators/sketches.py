@@ -1,4 +1,4 @@
-"""Estimates from fixed-size sketches, for when exact distinct counts and quantiles cost too much."""
+"""Estimates from fixed-size sketches, for when exact counts and quantiles cost too much."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

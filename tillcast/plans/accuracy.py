@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.models.scoring import demand_scorer, sales_scorer
+from tillcast.models.scoring import Scorer, demand_scorer, sales_scorer
 from tillcast.operators import accuracy
 from tillcast.operators.activity import DAY, shift_totals
 from tillcast.operators.demand import shift_demand
 from tillcast.operators.forecast import replay_forecasts
 from tillcast.operators.holdout import split_holdout
 from tillcast.operators.sales import daily_totals, sales_examples
-from tillcast.operators.staff import employee_shifts
 from tillcast.operators.staffing import backtest_plan
 from tillcast.sources import schemas
 from tillcast.sources.inputs import Inputs, Source
@@ -22,7 +21,7 @@ from tillcast.workspace import materialize
 def sales_holdout_scores(spark: SparkSession, source: Source | str) -> DataFrame:
     """Score each tenant's last week with its published sales model, and show the daily errors."""
     inputs = Inputs(spark, source)
-    scored = accuracy.score_holdout(_sales_examples(inputs.activity), inputs.sales_scorer)
+    scored = accuracy.score_holdout(sales_examples(inputs.daily), inputs.sales_scorer)
     residual = F.col("total_sales") - F.col("predicted_sales")
     return scored.select(*DAY, "total_sales", "predicted_sales", residual.alias("residual"))
 
@@ -30,13 +29,13 @@ def sales_holdout_scores(spark: SparkSession, source: Source | str) -> DataFrame
 def sales_model_metrics(spark: SparkSession, source: Source | str) -> DataFrame:
     """Evaluate each published sales model on its tenant's last week with the six figures."""
     inputs = Inputs(spark, source)
-    return accuracy.holdout_metrics(_sales_examples(inputs.activity), inputs.sales_scorer)
+    return accuracy.holdout_metrics(sales_examples(inputs.daily), inputs.sales_scorer)
 
 
 def demand_model_metrics(spark: SparkSession, source: Source | str) -> DataFrame:
     """Evaluate each published demand model on its tenant's last week with the six figures."""
     inputs = Inputs(spark, source)
-    return accuracy.holdout_metrics(_demand_examples(inputs.activity), inputs.demand_scorer)
+    return accuracy.holdout_metrics(split_holdout(inputs.demand), inputs.demand_scorer)
 
 
 def metrics_report(
@@ -44,60 +43,52 @@ def metrics_report(
 ) -> DataFrame:
     """Write a six-line accuracy report for every tenant and model, and return its lines."""
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
-    activity = materialize(shift_totals(inputs.activity))
-    metrics = accuracy.for_both_tasks(
-        accuracy.holdout_metrics(_sales_examples(activity), inputs.sales_scorer),
-        accuracy.holdout_metrics(_demand_examples(activity), inputs.demand_scorer),
-    )
+    metrics = _metrics_of_both_tasks(inputs, inputs.sales_scorer, inputs.demand_scorer)
     lines = accuracy.report_lines(materialize(metrics))
     replace_task_files(lines, outputs.export_path("accuracy_reports"), "report_line", ["line_no"])
     return lines
 
 
 def model_version_ranking(spark: SparkSession, source: Source | str) -> DataFrame:
-    """Score every uploaded version on the latest week, to find uploads that replaced better ones."""
+    """Score every uploaded version on the latest week, to find those that replaced better ones."""
     inputs = Inputs(spark, source)
     versions = schemas.conform(inputs.uploads, schemas.MODELS)
-    activity = materialize(shift_totals(inputs.activity))
-    version = ["client_id", "upload_id"]
-    errors = accuracy.for_both_tasks(
-        accuracy.holdout_metrics(_sales_examples(activity), sales_scorer(versions), version),
-        accuracy.holdout_metrics(_demand_examples(activity), demand_scorer(versions), version),
-    )
+    errors = _metrics_of_both_tasks(inputs, sales_scorer(versions), demand_scorer(versions))
     return accuracy.rank_versions(errors, inputs.models)
 
 
 def sales_baseline_metrics(spark: SparkSession, source: Source | str) -> DataFrame:
     """Score simple rules on the last week, so that tenants see whether their model beats them."""
-    return accuracy.baseline_metrics(daily_totals(Inputs(spark, source).activity))
+    return accuracy.baseline_metrics(Inputs(spark, source).daily)
 
 
 def sales_feature_profile(spark: SparkSession, source: Source | str) -> DataFrame:
-    """Show per tenant which sales features carry signal, and which have drifted in the last week."""
-    return accuracy.profile_features(_sales_examples(Inputs(spark, source).activity))
+    """Show per tenant which sales features carry signal, and which have lately drifted."""
+    return accuracy.profile_features(sales_examples(Inputs(spark, source).daily))
 
 
 def sales_forecast_backtest(spark: SparkSession, source: Source | str) -> DataFrame:
     """Replay the forecast from every past day, to learn how its error grows with the horizon."""
     inputs = Inputs(spark, source)
-    replayed = replay_forecasts(daily_totals(inputs.activity), inputs.sales_scorer)
+    replayed = replay_forecasts(inputs.daily, inputs.sales_scorer)
     return accuracy.errors_by_horizon(replayed)
 
 
 def demand_backtest(spark: SparkSession, source: Source | str) -> DataFrame:
     """Measure over all history how well weekday and meal period alone predict demand."""
-    return accuracy.backtest_cell_means(shift_demand(Inputs(spark, source).activity))
+    return accuracy.backtest_cell_means(Inputs(spark, source).demand)
 
 
 def staffing_plan_backtest(spark: SparkSession, source: Source | str) -> DataFrame:
     """Compare the staff that the plan would have asked for last week with who really worked."""
     inputs = Inputs(spark, source)
-    return backtest_plan(materialize(employee_shifts(inputs.activity)), inputs.demand_scorer)
-
+    return backtest_plan(materialize(inputs.employee_shifts), inputs.demand_scorer)
 
-def _sales_examples(activity: DataFrame) -> DataFrame:
-    return sales_examples(daily_totals(activity))
 
-
-def _demand_examples(activity: DataFrame) -> DataFrame:
-    return split_holdout(shift_demand(activity))
+def _metrics_of_both_tasks(inputs: Inputs, sales: Scorer, demand: Scorer) -> DataFrame:
+    """The figures of every model in the two scorers, from one pass over the bills."""
+    activity, model = materialize(shift_totals(inputs.activity)), ["client_id", "upload_id"]
+    return accuracy.for_both_tasks(
+        accuracy.holdout_metrics(sales_examples(daily_totals(activity)), sales, model),
+        accuracy.holdout_metrics(split_holdout(shift_demand(activity)), demand, model),
+    )

@@ -14,6 +14,7 @@ from tillcast.operators.sales import daily_totals, sales_examples
 from tillcast.plans import steps
 from tillcast.sources import schemas
 from tillcast.sources.inputs import Inputs, Source
+from tillcast.sources.model_store import export_models, read_exported_models
 from tillcast.sources.outputs import Outputs, todays_run_id
 from tillcast.workspace import materialize
 
@@ -33,6 +34,18 @@ def model_publish(
     return store.read().select(*schemas.UPLOADS, is_usable().alias("usable"))
 
 
+def model_export(
+    spark: SparkSession, source: Source | str, output_dir: str | None = None
+) -> DataFrame:
+    """Put each selected tenant's usable models in its own folder as JSON, for use outside Spark.
+
+    A file replaces that of the same tenant and task only. Returns the exported models, read back.
+    """
+    inputs, path = Inputs(spark, source), Outputs(spark, output_dir).export_path("models")
+    export_models(of_tenants(inputs.models.where(is_usable()), inputs.selected), path)
+    return read_exported_models(spark, path).select(*schemas.UPLOADS)
+
+
 def model_store_audit(spark: SparkSession, source: Source | str) -> DataFrame:
     """Find selected tenants whose model is missing, broken or filed under the wrong task.
 
@@ -58,16 +71,17 @@ def stale_model_retraining(
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
     store, run_id = outputs.models, run_id or todays_run_id()
-    activity = materialize(of_tenants(shift_totals(inputs.activity), inputs.selected))
+    selected = materialize(inputs.selected)
+    activity = materialize(of_tenants(shift_totals(inputs.activity), selected))
 
     log = outputs.table("retraining_log", _RETRAINING_LOG, ["run_id", *MODEL_KEY])
     this_run = F.col("run_id") == run_id
-    undecided = inputs.selected.join(log.read().where(this_run), "client_id", "left_anti")
+    undecided = selected.join(log.read().where(this_run), "client_id", "left_anti")
     if not (log.version and undecided.isEmpty()):
         store.publish_uploads(inputs.uploads)
         actions = retraining_actions(audit_models(undecided, store.read(), activity), max_new_dates)
         log.upsert(actions.withColumn("run_id", F.lit(run_id)))
-    actions = of_tenants(log.read().where(this_run), inputs.selected)
+    actions = of_tenants(log.read().where(this_run), selected)
 
     due = actions.where(F.col("action") == RETRAINED)
     waiting = due.join(store.published_by(run_id), MODEL_KEY, "left_anti")
@@ -77,9 +91,10 @@ def stale_model_retraining(
     steps.publish_demand_models(_for_task(demand, waiting, DEMAND), outputs, run_id=run_id)
 
     train_rows = for_both_tasks(_count_train_rows(sales), _count_train_rows(demand))
+    retrained = train_rows.withColumn("action", F.lit(RETRAINED))
     stored = store.read().select(*MODEL_KEY, is_usable().alias("has_model"))
     return (
-        actions.join(train_rows.withColumn("action", F.lit(RETRAINED)), [*MODEL_KEY, "action"], "left")
+        actions.join(retrained, [*MODEL_KEY, "action"], "left")
         .join(stored, MODEL_KEY, "left")
         .select(*MODEL_KEY, "action", "train_rows", "has_model")
         .fillna(False)

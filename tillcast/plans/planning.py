@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tillcast.models.scoring import demand_scorer, sales_scorer
 from tillcast.operators.demand import shift_demand
+from tillcast.operators.forecast import latest_origins
 from tillcast.operators.holdout import (
     MIN_DEMAND_TRAINING_DATES,
     MIN_SALES_FORECAST_DATES,
     MIN_SALES_TRAINING_DATES,
-    history_extent,
 )
 from tillcast.operators.relational import of_tenants
+from tillcast.operators.roster import job_outcomes
 from tillcast.operators.sales import daily_totals
 from tillcast.operators.staff import employee_shifts, workforce
 from tillcast.plans import steps
@@ -65,6 +66,7 @@ class _Run:
 
     def __init__(self, inputs: Inputs, outputs: Outputs, run_id: str):
         self.inputs, self.outputs, self.run_id = inputs, outputs, run_id
+        self.tenants = materialize(inputs.selected)
         self.log = outputs.table("planning_log", _RUN_LOG, ["run_id", "client_id", "job"])
 
     @cached_property
@@ -85,44 +87,35 @@ class _Run:
 
     def complete(self, name: str, job: Callable[[DataFrame], DataFrame]) -> None:
         finished = self.outcomes().where(F.col("job") == name)
-        waiting = self.inputs.selected.join(finished, "client_id", "left_anti")
+        waiting = self.tenants.join(finished, "client_id", "left_anti")
         if waiting.isEmpty():
             logger.info("Run %s has nothing left to do for %s", self.run_id, name)
             return
-        self.log.upsert(job(waiting).withColumns({"run_id": F.lit(self.run_id), "job": F.lit(name)}))
+        labels = {"run_id": F.lit(self.run_id), "job": F.lit(name)}
+        self.log.upsert(job(waiting).withColumns(labels))
 
     def train_sales(self, tenants: DataFrame) -> DataFrame:
         steps.train_sales(of_tenants(self.daily, tenants), self.outputs)
         published = sales_scorer(self.outputs.models.read()).models
-        return _outcomes(tenants, self.daily, MIN_SALES_TRAINING_DATES, published)
+        return job_outcomes(tenants, self.daily, MIN_SALES_TRAINING_DATES, published)
 
     def forecast_sales(self, tenants: DataFrame) -> DataFrame:
         scorer = sales_scorer(self.outputs.models.read())
-        steps.issue_forecast(of_tenants(self.daily, tenants), scorer, self.outputs)
+        origins = scorer.attach(latest_origins(of_tenants(self.daily, tenants)))
+        steps.issue_forecast(origins, scorer.prediction, self.outputs)
         exported = self.outputs.sales_forecast.read(self.inputs.source.tenants)
-        return _outcomes(tenants, self.daily, MIN_SALES_FORECAST_DATES, exported)
+        return job_outcomes(tenants, self.daily, MIN_SALES_FORECAST_DATES, exported)
 
     def train_demand(self, tenants: DataFrame) -> DataFrame:
         steps.train_demand(of_tenants(self.demand, tenants), self.outputs)
         published = demand_scorer(self.outputs.models.read()).models
-        return _outcomes(tenants, self.demand, MIN_DEMAND_TRAINING_DATES, published)
+        return job_outcomes(tenants, self.demand, MIN_DEMAND_TRAINING_DATES, published)
 
     def plan_staff(self, tenants: DataFrame) -> DataFrame:
         # A tenant that this run could not train is not planned from an older model.
         trained = self.outcomes().where("job = 'demand_training' AND status = 'done'")
         workforces = of_tenants(workforce(self.shifts), of_tenants(tenants, trained))
-        steps.issue_plan(workforces, demand_scorer(self.outputs.models.read()), self.outputs)
+        scorer = demand_scorer(self.outputs.models.read())
+        steps.issue_plan(scorer.attach(workforces), scorer.prediction, self.outputs)
         exported = self.outputs.staffing_plan.read(self.inputs.source.tenants)
-        return _outcomes(tenants, self.demand, MIN_DEMAND_TRAINING_DATES, exported)
-
-
-def _outcomes(
-    tenants: DataFrame, history: DataFrame, min_dates: int, read_back: DataFrame
-) -> DataFrame:
-    done = F.col("observed_dates") >= min_dates
-    outcome = {
-        "status": F.when(done, "done").otherwise("skipped"),
-        "output_rows": F.coalesce(F.when(done, F.col("count")), F.lit(0)),
-    }
-    counts = read_back.groupBy("client_id").count()
-    return history_extent(tenants, history).join(counts, "client_id", "left").withColumns(outcome)
+        return job_outcomes(tenants, self.demand, MIN_DEMAND_TRAINING_DATES, exported)

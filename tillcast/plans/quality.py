@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import changes, quality, sketches
-from tillcast.operators.sales import daily_totals
 from tillcast.sources.inputs import Inputs, Source
 from tillcast.sources.outputs import Outputs
 
@@ -20,14 +19,14 @@ def repeated_bill_ids(spark: SparkSession, source: Source | str) -> DataFrame:
 
 def trading_gaps(spark: SparkSession, source: Source | str) -> DataFrame:
     """Find the runs of days without bills, which shift row-based lags off their weekday."""
-    return quality.closed_runs(daily_totals(Inputs(spark, source).activity))
+    return quality.closed_runs(Inputs(spark, source).daily)
 
 
 def sales_outlier_days(
-    spark: SparkSession, source: Source | str, *, factor: float = 3
+    spark: SparkSession, source: Source | str, *, factor: float = 3.0
 ) -> DataFrame:
     """Flag days with near-zero or extreme sales, which distort features and percentage errors."""
-    return quality.outlier_days(daily_totals(Inputs(spark, source).activity), factor)
+    return quality.outlier_days(Inputs(spark, source).daily, factor)
 
 
 def business_day_reconciliation(spark: SparkSession, source: Source | str) -> DataFrame:

@@ -3,18 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.features import SALES_FEATURES, WARM_UP_ROWS, feature_vector
+from tillcast.functions.features import SALES_FEATURES, feature_vector
 from tillcast.models.estimators import EstimatorFactory
+from tillcast.models.scoring import sales_scorer
 from tillcast.operators import forecast, sales
 from tillcast.operators.activity import DAY
-from tillcast.operators.holdout import (
-    HORIZON_DAYS,
-    MIN_SALES_FORECAST_DATES,
-    MIN_SALES_TRAINING_DATES,
-    history_extent,
-    skipped_tenants,
-)
-from tillcast.operators.relational import named, of_tenants
+from tillcast.operators.holdout import HORIZON_DAYS
+from tillcast.operators.relational import of_tenants
+from tillcast.operators.roster import SHORT_HISTORY, roster, served, skipped, untrained
 from tillcast.plans import steps
 from tillcast.sources.inputs import Inputs, Source
 from tillcast.sources.outputs import Outputs
@@ -31,17 +27,16 @@ def sales_training(
 ) -> DataFrame:
     """Train, evaluate and publish a sales model for each selected tenant with 37 dates or more.
 
-    Exports each tenant's daily sales, features and accuracy, and reports the tenants skipped.
-    Returns the held-out week with the published model's predictions and its six figures.
+    Exports each tenant's daily sales and features, records its accuracy, and reports the tenants
+    skipped. Returns the held-out week with the published model's predictions and its six figures.
 
     By default a day's rolling features include its own total, so the figures flatter the model;
-    the accuracy export says so. With `past_only`, training sees what a forecast will see.
+    the accuracy table says so. With `past_only`, training sees what a forecast will see.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
-    daily = materialize(_selected_days(inputs))
-    extents = history_extent(inputs.selected, daily)
-    outputs.report("sales_training_skipped", skipped_tenants(extents, MIN_SALES_TRAINING_DATES))
-    return steps.train_sales(daily, outputs, estimator, past_only)
+    scores = steps.train_sales(materialize(_selected_days(inputs)), outputs, estimator, past_only)
+    outputs.report("sales_training_skipped", untrained(inputs.selected, scores))
+    return scores
 
 
 def sales_forecast(
@@ -57,12 +52,11 @@ def sales_forecast(
     the tenants skipped for having fewer than 43 dates or no usable model.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
-    scorer = inputs.sales_scorer
-    daily = materialize(_selected_days(inputs))
-    extents = history_extent(inputs.selected, daily)
-    skipped = skipped_tenants(extents, MIN_SALES_FORECAST_DATES, scorer.models)
-    outputs.report("sales_forecast_skipped", skipped)
-    return steps.issue_forecast(daily, scorer, outputs, horizon).select(*DAY, "predicted_sales")
+    scorer, origins = inputs.sales_scorer, forecast.latest_origins(inputs.daily)
+    tenants = materialize(roster(inputs.selected, origins, SHORT_HISTORY, scorer.models))
+    outputs.report("sales_forecast_skipped", skipped(tenants))
+    issued = steps.issue_forecast(served(tenants), scorer.prediction, outputs, horizon)
+    return issued.select(*DAY, "predicted_sales")
 
 
 def sales_train_and_forecast(
@@ -78,7 +72,8 @@ def sales_train_and_forecast(
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
     daily = materialize(_selected_days(inputs))
     scorer = steps.publish_sales_models(sales.sales_examples(daily, past_only), outputs, estimator)
-    issued = steps.issue_forecast(daily, scorer, outputs, horizon)
+    origins = scorer.attach(forecast.latest_origins(daily))
+    issued = steps.issue_forecast(origins, scorer.prediction, outputs, horizon)
     return issued.select(*DAY, "horizon", "predicted_sales")
 
 
@@ -86,8 +81,9 @@ def daily_sales(
     spark: SparkSession, source: Source | str, output_dir: str | None = None
 ) -> DataFrame:
     """Total every tenant's sales per calendar day, and export the series as CSV per tenant."""
-    series = sales.sales_series(materialize(_all_days(spark, source)))
-    Outputs(spark, output_dir).daily_sales.replace(series)
+    inputs, export = Inputs(spark, source), Outputs(spark, output_dir).daily_sales
+    series = sales.sales_series(materialize(inputs.daily))
+    export.replace(series, outdated=export.stored_tenants(inputs.source.tenants))
     return series.withColumn("total_sales", F.col("total_sales").cast("double"))
 
 
@@ -95,35 +91,44 @@ def sales_features(
     spark: SparkSession, source: Source | str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the lags and rolling statistics of every tenant's days, and export them as CSV."""
-    features = materialize(sales.feature_table(_all_days(spark, source)))
-    Outputs(spark, output_dir).sales_features.replace(features)
+    inputs, export = Inputs(spark, source), Outputs(spark, output_dir).sales_features
+    features = materialize(sales.feature_table(inputs.daily))
+    export.replace(features, outdated=export.stored_tenants(inputs.source.tenants))
     return features
 
 
 def sales_features_leak_free(spark: SparkSession, source: Source | str) -> DataFrame:
     """Build features from earlier days only, as a forecast has them. Warm-up days are left out."""
-    days = sales.complete_features(_all_days(spark, source), past_only=True)
+    days = sales.complete_features(Inputs(spark, source).daily, past_only=True)
     return days.select(*DAY, "total_sales", *SALES_FEATURES)
 
 
 def sales_features_calendar_days(spark: SparkSession, source: Source | str) -> DataFrame:
     """Build features with closed days as zeros, so that a lag of 7 is always the same weekday."""
-    days = sales.with_features(sales.fill_closed_days(_all_days(spark, source)))
+    days = sales.with_features(sales.fill_closed_days(Inputs(spark, source).daily))
     return days.select(*DAY, "observed", "total_sales", *sales.WINDOW_COLUMNS)
 
 
 def sales_training_set(spark: SparkSession, source: Source | str) -> DataFrame:
     """Give every tenant's days as feature vectors with labels, with the last week held out."""
     features = feature_vector(SALES_FEATURES).alias("features")
-    examples = sales.sales_examples(_all_days(spark, source))
+    examples = sales.sales_examples(Inputs(spark, source).daily)
     return examples.select(*DAY, features, "total_sales", "split")
 
 
 def next_day_features(spark: SparkSession, source: Source | str) -> DataFrame:
     """Give the features from which any model can predict each tenant's next day."""
-    origins = forecast.latest_origins(_all_days(spark, source)).withColumnRenamed("origin", "date")
-    columns = {**forecast.next_day(), "history_rows": F.col("observed_dates") - WARM_UP_ROWS}
-    return origins.select("client_id", *named(columns, "date", "history_rows", *SALES_FEATURES))
+    return forecast.next_day_rows(forecast.latest_origins(Inputs(spark, source).daily))
+
+
+def sales_forecast_contributions(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Explain tomorrow's forecast of each selected tenant with a linear model, term by term.
+
+    A tenant's contributions add up to its first forecast day.
+    """
+    inputs = Inputs(spark, source)
+    days = forecast.next_day_rows(forecast.latest_origins(_selected_days(inputs)))
+    return forecast.term_contributions(sales_scorer(inputs.models).attach(days))
 
 
 def sales_history_with_forecast(spark: SparkSession, source: Source | str) -> DataFrame:
@@ -147,7 +152,7 @@ def sales_forecast_intervals(
 
 def sales_period_rollup(spark: SparkSession, source: Source | str) -> DataFrame:
     """Roll daily sales up to ISO weeks and months, per tenant and for all tenants together."""
-    return sales.period_totals(_all_days(spark, source))
+    return sales.period_totals(Inputs(spark, source).daily)
 
 
 def daypart_sales_mix(spark: SparkSession, source: Source | str) -> DataFrame:
@@ -155,10 +160,6 @@ def daypart_sales_mix(spark: SparkSession, source: Source | str) -> DataFrame:
     return sales.sales_by_daypart(Inputs(spark, source).activity)
 
 
-def _all_days(spark: SparkSession, source: Source | str) -> DataFrame:
-    return sales.daily_totals(Inputs(spark, source).activity)
-
-
 def _selected_days(inputs: Inputs) -> DataFrame:
     """Tenants are selected after totalling, so that no join has to shuffle bills by tenant."""
-    return of_tenants(sales.daily_totals(inputs.activity), inputs.selected)
+    return of_tenants(inputs.daily, inputs.selected)

@@ -13,7 +13,8 @@ _FOLDER = files(__name__)
 
 def names() -> set[str]:
     """The names of all statements."""
-    return {file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if file.name.endswith(".sql")}
+    file_names = (file.name for file in _FOLDER.iterdir())
+    return {name.removesuffix(".sql") for name in file_names if name.endswith(".sql")}
 
 
 def statement(name: str) -> str:

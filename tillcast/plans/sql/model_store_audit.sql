@@ -5,8 +5,8 @@ WITH wanted AS (
 SELECT w.client_id, w.task, upload_id,
        CASE WHEN upload_id IS NULL THEN 'missing'
             WHEN usable THEN 'ok'
-            WHEN isfinite(intercept) AND len(terms) = len(list_filter(
-                    terms, lambda t: isfinite(t.weight) AND list_contains(feature_names, t.feature)))
+            WHEN isfinite(intercept) AND len(terms) = len(list_filter(terms,
+                    lambda t: isfinite(t.weight) AND list_contains(feature_names, t.feature)))
                 THEN 'wrong_task'
             ELSE 'broken' END AS status,
        (SELECT count(*) FROM task_dates d

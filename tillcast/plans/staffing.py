@@ -8,15 +8,9 @@ from tillcast.models.estimators import EstimatorFactory
 from tillcast.operators import demand, staff, staffing
 from tillcast.operators.activity import SHIFT
 from tillcast.operators.forecast import forecast_sales
-from tillcast.operators.holdout import (
-    HORIZON_DAYS,
-    MIN_DEMAND_TRAINING_DATES,
-    history_extent,
-    skipped_tenants,
-    split_holdout,
-)
+from tillcast.operators.holdout import HORIZON_DAYS, split_holdout
 from tillcast.operators.relational import of_tenants
-from tillcast.operators.sales import daily_totals
+from tillcast.operators.roster import NO_DEMAND, roster, served, skipped, untrained
 from tillcast.plans import steps
 from tillcast.sources.inputs import Inputs, Source
 from tillcast.sources.outputs import Outputs
@@ -32,14 +26,14 @@ def demand_training(
 ) -> DataFrame:
     """Train, evaluate and publish a demand model for each selected tenant with 8 dates or more.
 
-    Exports each tenant's accuracy and reports the tenants skipped. Returns the held-out week with
+    Records each tenant's accuracy and reports the tenants skipped. Returns the held-out week with
     the published model's predictions and its six figures.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
-    history = materialize(of_tenants(demand.shift_demand(inputs.activity), inputs.selected))
-    extents = history_extent(inputs.selected, history)
-    outputs.report("demand_training_skipped", skipped_tenants(extents, MIN_DEMAND_TRAINING_DATES))
-    return steps.train_demand(history, outputs, estimator)
+    history = materialize(of_tenants(inputs.demand, inputs.selected))
+    scores = steps.train_demand(history, outputs, estimator)
+    outputs.report("demand_training_skipped", untrained(inputs.selected, scores))
+    return scores
 
 
 def staffing_plan(
@@ -59,11 +53,10 @@ def staffing_plan(
     skipped for having no demand or no usable model.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
-    scorer = inputs.demand_scorer
-    workforces = materialize(_selected_workforces(inputs))
-    last_dates = history_extent(inputs.selected, workforces.withColumn("date", F.col("last_date")))
-    outputs.report("staffing_plan_skipped", skipped_tenants(last_dates, 1, scorer.models))
-    plan = steps.issue_plan(workforces, scorer, outputs, horizon, buffer, min_staff)
+    scorer, workforces = inputs.demand_scorer, staff.workforce(inputs.employee_shifts)
+    tenants = materialize(roster(inputs.selected, workforces, NO_DEMAND, scorer.models))
+    outputs.report("staffing_plan_skipped", skipped(tenants))
+    plan = steps.issue_plan(served(tenants), scorer.prediction, outputs, horizon, buffer, min_staff)
     return plan.select(*staffing.PLAN_COLUMNS)
 
 
@@ -79,11 +72,11 @@ def staffing_train_and_plan(
 ) -> DataFrame:
     """Train and publish each selected tenant's demand model, load it back and plan with it."""
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
-    selected = inputs.selected
-    shifts = materialize(staff.employee_shifts(inputs.activity))
-    examples = split_holdout(of_tenants(demand.shift_demand(shifts), selected))
+    shifts = materialize(inputs.employee_shifts)
+    examples = split_holdout(of_tenants(demand.shift_demand(shifts), inputs.selected))
     scorer = steps.publish_demand_models(examples, outputs, estimator)
-    return steps.issue_plan(staff.workforce(shifts), scorer, outputs, horizon, buffer, min_staff)
+    workforces = scorer.attach(staff.workforce(shifts))
+    return steps.issue_plan(workforces, scorer.prediction, outputs, horizon, buffer, min_staff)
 
 
 def staffing_plan_buffered(
@@ -91,26 +84,52 @@ def staffing_plan_buffered(
 ) -> DataFrame:
     """Show what a safety margin does to next week's plan, and where headcount then falls short."""
     inputs = Inputs(spark, source)
-    plan = staffing.plan_shifts(_selected_workforces(inputs), inputs.demand_scorer)
-    return staffing.compare_buffer(plan, buffer)
+    return staffing.compare_buffer(_unexported_plan(inputs, inputs.employee_shifts), buffer)
+
+
+def staffing_plan_hourly(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Spread next week's plan over the hours, so that a rota can stagger starts around the rush."""
+    inputs = Inputs(spark, source)
+    hours = demand.demand_by_hour(inputs.activity)
+    return staffing.spread_over_hours(_unexported_plan(inputs, inputs.employee_shifts), hours)
+
+
+def staffing_plan_closed_shifts(
+    spark: SparkSession, source: Source | str, *, weeks: int = 8
+) -> DataFrame:
+    """List the shifts that the plan staffs although the tenant hasn't opened them for `weeks`."""
+    inputs = Inputs(spark, source)
+    shifts = materialize(inputs.employee_shifts)
+    plan = _unexported_plan(inputs, shifts)
+    return staffing.shifts_likely_closed(plan, demand.shift_demand(shifts), weeks)
+
+
+def staffing_plan_recent_staff(
+    spark: SparkSession, source: Source | str, *, days: int = 90
+) -> DataFrame:
+    """Replan from the staff and productivity of the last `days`, since many have left over time."""
+    inputs = Inputs(spark, source)
+    shifts = materialize(inputs.employee_shifts)
+    scorer = inputs.pin_to_selected(inputs.demand_scorer)
+    return staffing.compare_recent_workforce(shifts, scorer, days)
 
 
 def weekly_outlook(spark: SparkSession, source: Source | str) -> DataFrame:
     """Put each selected tenant's sales forecast beside its staffing plan, day by day."""
     inputs = Inputs(spark, source)
-    daily = of_tenants(daily_totals(inputs.activity), inputs.selected)
-    plan = staffing.plan_shifts(_selected_workforces(inputs), inputs.demand_scorer)
-    return staffing.daily_outlook(forecast_sales(daily, inputs.sales_scorer), plan)
+    daily = of_tenants(inputs.daily, inputs.selected)
+    forecast = forecast_sales(daily, inputs.sales_scorer)
+    return staffing.daily_outlook(forecast, _unexported_plan(inputs, inputs.employee_shifts))
 
 
 def daypart_demand(spark: SparkSession, source: Source | str) -> DataFrame:
     """Count every tenant's bills per day and meal period: the history behind the staffing plan."""
-    return demand.shift_demand(Inputs(spark, source).activity)
+    return Inputs(spark, source).demand
 
 
 def demand_training_set(spark: SparkSession, source: Source | str) -> DataFrame:
-    """Give demand as feature vectors over each tenant's own dayparts, with the last week held out."""
-    examples = demand.encode_demand(split_holdout(daypart_demand(spark, source)))
+    """Give demand as vectors over each tenant's own dayparts, with the last week held out."""
+    examples = demand.encode_demand(split_holdout(Inputs(spark, source).demand))
     return examples.select(*SHIFT, "vocabulary", "features", "total_bills", "split")
 
 
@@ -120,18 +139,18 @@ def future_demand_grid(spark: SparkSession, source: Source | str) -> DataFrame:
 
 
 def hourly_demand_profile(spark: SparkSession, source: Source | str) -> DataFrame:
-    """Show each tenant's typical bills by weekday and hour, to find the rush in each meal period."""
+    """Show each tenant's typical bills by weekday and hour, to find each meal's rush."""
     return demand.demand_by_hour(Inputs(spark, source).activity)
 
 
 def employee_shift_bills(spark: SparkSession, source: Source | str) -> DataFrame:
     """Count the distinct bills that each employee opened in each shift."""
-    return staff.of_known_employees(_all_shifts(spark, source)).drop("total_bills")
+    return staff.of_known_employees(Inputs(spark, source).employee_shifts).drop("total_bills")
 
 
 def daypart_productivity(spark: SparkSession, source: Source | str) -> DataFrame:
     """Measure how many bills one employee handles in a shift, per tenant and meal period."""
-    return staff.productivity(_all_shifts(spark, source))
+    return staff.productivity(Inputs(spark, source).employee_shifts)
 
 
 def staff_headcount(spark: SparkSession, source: Source | str) -> DataFrame:
@@ -141,17 +160,16 @@ def staff_headcount(spark: SparkSession, source: Source | str) -> DataFrame:
 
 def employee_productivity_ranking(spark: SparkSession, source: Source | str) -> DataFrame:
     """Rank employees by bills per shift, against the productivity that the plan assumes."""
-    return staff.rank_employees(materialize(staff.employee_totals(_all_shifts(spark, source))))
+    totals = staff.employee_totals(Inputs(spark, source).employee_shifts)
+    return staff.rank_employees(materialize(totals))
 
 
 def shift_staffing_gaps(spark: SparkSession, source: Source | str) -> DataFrame:
-    """Apply the staffing rule to every past shift's real demand, to find over- and understaffing."""
-    return staffing.staffing_gaps(materialize(_all_shifts(spark, source)))
+    """Apply the staffing rule to past shifts' real demand, to find over- and understaffing."""
+    return staffing.staffing_gaps(materialize(Inputs(spark, source).employee_shifts))
 
 
-def _all_shifts(spark: SparkSession, source: Source | str) -> DataFrame:
-    return staff.employee_shifts(Inputs(spark, source).activity)
-
-
-def _selected_workforces(inputs: Inputs) -> DataFrame:
-    return of_tenants(staff.workforce(staff.employee_shifts(inputs.activity)), inputs.selected)
+def _unexported_plan(inputs: Inputs, shifts: DataFrame) -> DataFrame:
+    scorer = inputs.demand_scorer
+    workforces = scorer.attach(of_tenants(staff.workforce(shifts), inputs.selected))
+    return staffing.plan_shifts(workforces, scorer.prediction)

@@ -4,16 +4,16 @@ The single jobs, the chained jobs and the resumable run all go through these. Ea
 what belongs to the tenants it serves, so it can be repeated.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.staffing import MIN_STAFF
 from tillcast.models.estimators import EstimatorFactory
-from tillcast.models.scoring import Scorer, demand_scorer, sales_scorer
+from tillcast.models.scoring import DEMAND, SALES, Scorer, demand_scorer, sales_scorer
 from tillcast.models.training import train_demand_models, train_sales_models
 from tillcast.operators.accuracy import evaluate_holdout
 from tillcast.operators.activity import DAY, SHIFT
-from tillcast.operators.forecast import forecast_sales
+from tillcast.operators.forecast import forecast_origins
 from tillcast.operators.holdout import HORIZON_DAYS, split_holdout, training_part
 from tillcast.operators.sales import FEATURE_MODES, feature_table, sales_examples, sales_series
 from tillcast.operators.staffing import plan_shifts
@@ -49,46 +49,52 @@ def train_sales(
     estimator: EstimatorFactory | None = None,
     past_only: bool = False,
 ) -> DataFrame:
-    """Export daily sales and features, publish sales models, and export and return their scores."""
+    """Export daily sales and features, publish sales models, and record and return their scores."""
     outputs.daily_sales.replace(sales_series(daily))
     outputs.sales_features.replace(feature_table(daily))
     examples = sales_examples(daily, past_only)
     scorer = publish_sales_models(examples, outputs, estimator)
     scores = materialize(evaluate_holdout(examples, scorer, DAY))
-    metrics = scores.withColumn("feature_mode", F.lit(FEATURE_MODES[past_only]))
-    outputs.sales_metrics.replace(metrics.select(*outputs.sales_metrics.schema).distinct())
+    _record_metrics(scores, outputs, SALES, FEATURE_MODES[past_only])
     return scores
 
 
 def train_demand(
     demand: DataFrame, outputs: Outputs, estimator: EstimatorFactory | None = None
 ) -> DataFrame:
-    """Publish demand models, and export and return their scores."""
+    """Publish demand models, and record and return their scores."""
     examples = split_holdout(demand)
     scorer = publish_demand_models(examples, outputs, estimator)
     scores = materialize(evaluate_holdout(examples, scorer, SHIFT))
-    outputs.demand_metrics.replace(scores.select(*outputs.demand_metrics.schema).distinct())
+    _record_metrics(scores, outputs, DEMAND)
     return scores
 
 
 def issue_forecast(
-    daily: DataFrame, scorer: Scorer, outputs: Outputs, horizon: int = HORIZON_DAYS
+    origins: DataFrame, prediction: Column, outputs: Outputs, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Forecast sales, and export and return the forecast."""
-    forecast = materialize(forecast_sales(daily, scorer, horizon))
+    """Forecast from origins that carry their model, and export and return the forecast."""
+    forecast = materialize(forecast_origins(origins, prediction, horizon))
     outputs.sales_forecast.replace(forecast)
     return forecast
 
 
 def issue_plan(
     workforces: DataFrame,
-    scorer: Scorer,
+    prediction: Column,
     outputs: Outputs,
     horizon: int = HORIZON_DAYS,
     buffer: float = 1.0,
     min_staff: int = MIN_STAFF,
 ) -> DataFrame:
-    """Plan staff, and export and return the plan."""
-    plan = materialize(plan_shifts(workforces, scorer, horizon, buffer, min_staff))
+    """Plan for workforces that carry their model, and export and return the plan."""
+    plan = materialize(plan_shifts(workforces, prediction, horizon, buffer, min_staff))
     outputs.staffing_plan.replace(plan)
     return plan
+
+
+def _record_metrics(
+    scores: DataFrame, outputs: Outputs, task: str, feature_mode: str | None = None
+) -> None:
+    labelled = scores.withColumns({"task": F.lit(task), "feature_mode": F.lit(feature_mode)})
+    outputs.training_metrics.upsert(labelled.select(*outputs.training_metrics.schema).distinct())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators.quality import assess_readiness
-from tillcast.operators.registry import select_tenants, tenant_standing
+from tillcast.operators.registry import tenant_standing
 from tillcast.sources.inputs import Inputs, Source
 
 
@@ -14,8 +14,7 @@ def tenant_registry_scan(spark: SparkSession, source: Source | str) -> DataFrame
 
 def tenant_selection(spark: SparkSession, source: Source | str) -> DataFrame:
     """List the tenants that jobs serve: those validly registered and not excluded."""
-    inputs = Inputs(spark, source)
-    return select_tenants(inputs.registry, inputs.exclusions)
+    return Inputs(spark, source).selected
 
 
 def tenant_readiness(spark: SparkSession, source: Source | str) -> DataFrame:

@@ -21,7 +21,9 @@ class BillsTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._bills = UpsertTable(spark, f"{path}/rows", _CHANGED_BILLS, _BILL_KEY, compact_after=None)
+        self._bills = UpsertTable(
+            spark, f"{path}/rows", _CHANGED_BILLS, _BILL_KEY, compact_after=None
+        )
         self.quarantine = UpsertTable(
             spark, f"{path}/quarantine", {**_CHANGED_BILLS, "reason": "string"}, ["change_id"]
         )

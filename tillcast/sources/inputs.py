@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 from tillcast.functions.tenant_ids import require_safe_id
 from tillcast.models.scoring import Scorer, demand_scorer, sales_scorer
 from tillcast.operators.activity import bill_activity
+from tillcast.operators.demand import shift_demand
 from tillcast.operators.export_lines import file_tenant
 from tillcast.operators.registry import scan_registry, select_tenants
 from tillcast.operators.relational import of_tenants
+from tillcast.operators.sales import daily_totals
+from tillcast.operators.staff import employee_shifts
 from tillcast.sources import schemas
 from tillcast.sources.bills_table import BillsTable
 from tillcast.sources.model_store import ModelStore, current_uploads
 from tillcast.sources.tenant_folders import TenantTable
 from tillcast.workspace import exists, materialize
 
+FILES_PER_BATCH = 1000
+
 
 @dataclass(frozen=True)
 class Source:
@@ -54,7 +59,7 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_stream(
-    spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Follow a folder into which new Parquet files of an input table are delivered."""
     reader = spark.readStream.schema(schemas.ddl(schemas.INPUT_TABLES[table]))
@@ -85,6 +90,21 @@ class Inputs:
         """The bills that have a readable open time, placed in their day and daypart."""
         return bill_activity(self.bills)
 
+    @cached_property
+    def daily(self) -> DataFrame:
+        """The activity as sales per tenant and date."""
+        return daily_totals(self.activity)
+
+    @cached_property
+    def demand(self) -> DataFrame:
+        """The activity as bills per tenant, date and meal period."""
+        return shift_demand(self.activity)
+
+    @cached_property
+    def employee_shifts(self) -> DataFrame:
+        """The activity as bills per shift and employee."""
+        return employee_shifts(self.activity)
+
     @cached_property
     def changes(self) -> DataFrame:
         """The change feed of the bills."""
@@ -107,8 +127,8 @@ class Inputs:
 
     @cached_property
     def selected(self) -> DataFrame:
-        """The tenants that jobs serve, worked out once for all steps of the run."""
-        return materialize(select_tenants(self.registry, self.exclusions))
+        """The tenants that jobs serve."""
+        return select_tenants(self.registry, self.exclusions)
 
     @cached_property
     def uploads(self) -> DataFrame:

@@ -6,19 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.model_audit import MODEL_KEY
-from tillcast.operators.relational import latest_per_key
+from tillcast.operators.relational import latest_per_key, newer_than
 from tillcast.sources import schemas
+from tillcast.sources.tenant_folders import replace_task_files
 from tillcast.sources.upsert_table import UpsertTable
 
 # Of two uploads for one tenant and task, the one that is later in these columns is current.
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
+_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def current_uploads(uploads: DataFrame) -> DataFrame:
     """The current upload of each tenant and task, usable or not."""
     return latest_per_key(uploads, MODEL_KEY, UPLOAD_ORDER)
 
 
+def export_models(models: DataFrame, path: str) -> None:
+    """Write each model as one JSON document in the folder of its task and tenant."""
+    document = F.to_json(F.struct(*(name for name in schemas.MODELS if name != "task")), _JSON)
+    replace_task_files(models, path, document)
+
+
+def read_exported_models(spark: SparkSession, path: str) -> DataFrame:
+    """Load what `export_models` wrote."""
+    documents = spark.read.load(path, "json", schemas.ddl(schemas.MODELS), **_JSON)
+    return documents.select(*schemas.MODELS)
+
+
 class ModelStore:
     """Models as rows, keyed and sorted by tenant and task.
 
@@ -37,7 +52,8 @@ class ModelStore:
     def publish(self, models: DataFrame, run_id: str | None = None) -> DataFrame:
         """Make freshly trained models current, and return those of the run as loaded back."""
         run_id = run_id or uuid.uuid4().hex
-        self._upsert(models.withColumns({"uploaded_at": F.localtimestamp(), "run_id": F.lit(run_id)}))
+        stamp = {"uploaded_at": F.localtimestamp(), "run_id": F.lit(run_id)}
+        self._upsert(models.withColumns(stamp))
         return self.published_by(run_id)
 
     def published_by(self, run_id: str) -> DataFrame:
@@ -46,12 +62,7 @@ class ModelStore:
 
     def publish_uploads(self, uploads: DataFrame) -> None:
         """Publish the uploads that are newer than the stored models, so their order is free."""
-        not_newer = F.struct(*(f"new.{name}" for name in UPLOAD_ORDER)) <= F.struct(
-            *(f"old.{name}" for name in UPLOAD_ORDER)
-        )
-        same_model = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in MODEL_KEY]
-        candidates = current_uploads(uploads).alias("new")
-        self._upsert(candidates.join(self.read().alias("old"), [*same_model, not_newer], "anti"))
+        self._upsert(newer_than(uploads, self.read(), MODEL_KEY, UPLOAD_ORDER))
 
     def _upsert(self, models: DataFrame) -> None:
         self._table.upsert(models.sortWithinPartitions(*MODEL_KEY))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.timeparts import meal_order
+from tillcast.operators.model_audit import MODEL_KEY
 from tillcast.sources import schemas
 from tillcast.sources.bills_table import BillsTable
 from tillcast.sources.model_store import ModelStore
@@ -38,11 +39,10 @@ class Outputs:
         self.sales_features = self._csv("sales_features", schemas.SALES_FEATURES, "date")
         self.sales_forecast = self._csv("sales_forecast", schemas.SALES_FORECAST, "date")
         self.staffing_plan = self._csv("staffing_plan", schemas.STAFFING_PLAN, "date", by_meal)
-        self.sales_metrics = self._csv("sales_metrics", schemas.SALES_METRICS)
-        self.demand_metrics = self._csv("demand_metrics", schemas.DEMAND_METRICS)
 
         tables = f"{self.folder}/tables"
         self.models = ModelStore(spark, f"{tables}/models")
+        self.training_metrics = self.table("training_metrics", schemas.TRAINING_METRICS, MODEL_KEY)
         self.merged_bills = BillsTable(spark, f"{tables}/merged_bills")
         self.landed_bills = TenantTable(spark, f"{tables}/landed_bills", schemas.BILLS)
         self.exported_bills = TenantTable(spark, f"{tables}/exported_bills", schemas.EXPORTED_BILLS)

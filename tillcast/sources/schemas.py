@@ -86,8 +86,13 @@ MONTHLY_SKETCHES = {
     "employees": "binary",
     "bills": "binary",
 }
-DEMAND_METRICS = {"client_id": "string", "train_rows": "bigint", **dict.fromkeys(METRICS, "double")}
-SALES_METRICS = {**DEMAND_METRICS, "feature_mode": "string"}
+TRAINING_METRICS = {
+    "client_id": "string",
+    "task": "string",
+    "feature_mode": "string",
+    "train_rows": "bigint",
+    **dict.fromkeys(METRICS, "double"),
+}
 
 
 class SchemaError(ValueError):

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.tenant_ids import tenant_folder
 from tillcast.functions.text import plain_number
-from tillcast.operators.relational import of_tenants
 from tillcast.sources.schemas import Schema, conform, ddl, no_rows
-from tillcast.workspace import exists, materialize
+from tillcast.workspace import exists
 
 FOLDER = "tenant"
 
@@ -34,18 +33,21 @@ class TenantTable:
             rows = rows.where(F.col(FOLDER).isin([tenant_folder(F.lit(name)) for name in tenants]))
         return rows.where(F.col("client_id").isNotNull()).drop(FOLDER)
 
-    def replace(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
+    def stored_tenants(self, among: Sequence[str] | None = None) -> DataFrame:
+        """The tenants that have rows."""
+        return self.read(among).select("client_id").distinct()
+
+    def replace(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
         """Replace the files of the tenants in `rows` and leave all others as they are.
 
-        Tenants in `covering` lose their old rows even if they have no new ones. Spark replaces
+        Tenants in `outdated` lose their old rows even if they have no new ones. Spark replaces
         only folders that it writes to, so they get one blank row, which `read` skips.
         """
         rows = with_tenant_folder(conform(rows, self.schema))
-        if covering is not None and exists(self.spark, self.path):
-            stored = of_tenants(self.read().select("client_id").distinct(), covering)
-            emptied = materialize(stored.subtract(rows.select("client_id").distinct()))
-            blanks = with_tenant_folder(emptied).select(FOLDER)
-            rows = rows.unionByName(blanks, allowMissingColumns=True)
+        if outdated is not None:
+            refilled = rows.select(FOLDER).distinct()
+            emptied = with_tenant_folder(outdated).select(FOLDER).subtract(refilled)
+            rows = rows.unionByName(emptied, allowMissingColumns=True)
         _replacing(self._writer(rows)).save(self.path, self._FORMAT, partitionBy=FOLDER)
 
     def append(self, rows: DataFrame) -> None:
@@ -74,7 +76,7 @@ class TenantCsv(TenantTable):
         self.order = order
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return csv_writer(_gathered(rows, self.order))
+        return csv_writer(_gathered(rows, [FOLDER, *self.order]))
 
 
 def with_tenant_folder(rows: DataFrame) -> DataFrame:
@@ -94,8 +96,9 @@ def replace_task_files(
     rows: DataFrame, path: str, line: Column | str, order: Sequence[str] = ()
 ) -> None:
     """Write one text file per tenant and `task`, with a `line` per row, over the earlier one."""
-    lines = _gathered(with_tenant_folder(rows), ["task", *order]).select(FOLDER, "task", line)
-    _replacing(lines.write).partitionBy(FOLDER, "task").text(path)
+    folders = ["task", FOLDER]
+    lines = _gathered(with_tenant_folder(rows), [*folders, *order]).select(*folders, line)
+    _replacing(lines.write).partitionBy(*folders).text(path)
 
 
 def _gathered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -106,7 +109,7 @@ def _gathered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), FOLDER)
-    return spread.sortWithinPartitions(FOLDER, *order)
+    return spread.sortWithinPartitions(*order)
 
 
 def _replacing(writer: DataFrameWriter) -> DataFrameWriter:

@@ -49,7 +49,7 @@ class UpsertTable:
         return max((commit.version for commit in self._commits()), default=0)
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows of the latest version or an earlier one. Later upserts don't change the result."""
+        """The rows of the latest version or an earlier one, unaffected by later upserts."""
         return self.read_with_deleted(as_of).where(~F.col("deleted")).drop("deleted")
 
     def read_with_deleted(self, as_of: int | None = None) -> DataFrame:
@@ -89,9 +89,10 @@ class UpsertTable:
             self._mark(_Commit(version, _SNAPSHOT, self._write(rows)))
 
     def expired_folders(self, oldest_needed: int) -> list[str]:
-        """The folders that no version from `oldest_needed` on reads, for retention jobs to remove."""
+        """The folders that no version from `oldest_needed` on reads, for retention to remove."""
         live = self._live_commits(oldest_needed)
-        return [self._folder(commit.batch) for commit in self._commits() if live and commit < live[0]]
+        expired = (commit for commit in self._commits() if live and commit < live[0])
+        return [self._folder(commit.batch) for commit in expired]
 
     def _commits(self) -> list[_Commit]:
         markers = (name.split("-") for name in list_names(self.spark, f"{self.path}/_commits"))

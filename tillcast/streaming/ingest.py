@@ -1,6 +1,7 @@
 """Streams that bring bills in."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillcast.operators.export_lines import accepted_bills, rejected_lines
 from tillcast.sources import schemas
@@ -16,15 +17,13 @@ def stream_bill_exports_ingest(
     """Append arriving export lines to a table of bills, or to the quarantine, each exactly once."""
     spark = lines.sparkSession
     folder = Outputs(spark, output_dir).stream_path("exported_bills")
-    sinks = {
-        "accepted": with_tenant_folder(accepted_bills(lines)).writeStream.partitionBy(FOLDER),
-        "rejected": rejected_lines(lines).writeStream,
-    }
-    queries = [
-        start(sink.format("parquet").option("path", f"{folder}/{name}"), f"{folder}/{name}_checkpoint", every)
-        for name, sink in sinks.items()
-    ]
-    wait_for(*queries)
+
+    def append(name: str, writer: DataStreamWriter) -> StreamingQuery:
+        sink = writer.format("parquet").option("path", f"{folder}/{name}")
+        return start(sink, f"{folder}/{name}_checkpoint", every)
+
+    accepted = with_tenant_folder(accepted_bills(lines)).writeStream.partitionBy(FOLDER)
+    wait_for(append("accepted", accepted), append("rejected", rejected_lines(lines).writeStream))
     return TenantTable(spark, f"{folder}/accepted", schemas.EXPORTED_BILLS).read()
 
 

@@ -29,7 +29,8 @@ def stream_daypart_demand(
     folder = Outputs(spark, output_dir).stream_path("daypart_demand")
     shifts = UpsertTable(spark, f"{folder}/shifts", _SHIFTS, SHIFT)
     activity = in_operating_hours(bill_activity(bills))
-    groups = track_members(activity, SHIFT, "employee_id", F.sum("total_bills").alias("total_bills"))
+    total_bills = F.sum("total_bills").alias("total_bills")
+    groups = track_members(activity, SHIFT, "employee_id", total_bills)
 
     def update(changed: DataFrame, version: int) -> None:
         news = changed.groupBy(*SHIFT).agg(
@@ -76,7 +77,7 @@ def stream_demand_alerts(
     source: Source | str,
     output_dir: str | None = None,
     *,
-    factor: float = 2,
+    factor: float = 2.0,
     every: str | None = None,
 ) -> DataFrame:
     """Alert a selected tenant, once per shift, when its bills reach `factor` times the prediction.
