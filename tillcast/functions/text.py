@@ -3,12 +3,26 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def matches(text: Column, form: str) -> Column:
     """Whether the whole text has the form of a regular expression, with no final line break."""
     return text.rlike(rf"\A(?:{form})\z")
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one well-formed JSON object; null counts as no.
+
+    Spark's parser ignores whatever follows the first value. So the text is parsed as the first
+    element of an array whose second must be its digest, which the text itself can't contain.
+    """
+    digest = F.sha2(text, 256)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"text_digest":"'), digest, F.lit('"}]'))
+    elements = F.from_json(sealed, "array<struct<text_digest: string>>", _STRICT_JSON)
+    return F.get(F.array_compact(elements), 1).text_digest.eqNullSafe(digest) & text.isNotNull()
+
+
 def plain_number(value: Column) -> Column:
     """A double with all its digits and no exponent: 12345678.5, not 1.23456785E7."""
     text = value.cast("string")

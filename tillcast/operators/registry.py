@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.tenant_ids import SOURCE_TABLE_SUFFIX, is_safe_id
+from tillcast.functions.text import is_json_object
 from tillcast.operators.relational import computed_once
 
 ID_KEY = "clientID"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def scan_registry(documents: DataFrame) -> DataFrame:
     """Each document's tenant id and its status: ok, bad_document, no_id or unsafe_id."""
@@ -21,7 +20,8 @@ def scan_registry(documents: DataFrame) -> DataFrame:
         .when(is_safe_id(client_id), "ok")
         .otherwise("unsafe_id")
     )
-    settings = computed_once(_parse_settings(F.col("config_json")))
+    text = F.col("config_json")
+    settings = computed_once(F.when(is_json_object(text), F.from_json(text, f"{ID_KEY} variant")))
     return documents.select("config_id", settings.alias("settings")).select(
         "config_id", client_id.alias("client_id"), status.alias("status")
     )
@@ -50,16 +50,3 @@ def tenant_standing(registry: DataFrame, exclusions: DataFrame) -> DataFrame:
         .join(listed, "client_id", "left")
         .select("client_id", F.coalesce("standing", F.lit("selected")).alias("standing"))
     )
-
-
-def _parse_settings(document: Column) -> Column:
-    """A struct with the top-level id, or null unless the text is exactly one JSON object.
-
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first
-    element of an array whose second is a seal, a digest that the text itself can't contain.
-    """
-    seal = F.sha2(document, 256)
-    sealed = F.concat(F.lit("["), document, F.lit(f',{{"{ID_KEY}":"'), seal, F.lit('"}]'))
-    elements = F.from_json(sealed, f"array<struct<{ID_KEY}: variant>>", _STRICT_JSON)
-    intact = F.get(elements, 1)[ID_KEY].cast("string") == seal
-    return F.when(intact, F.get(elements, 0))

@@ -18,8 +18,6 @@ from tillcast.sources.model_store import export_models, read_exported_models
 from tillcast.sources.outputs import Outputs, todays_run_id
 from tillcast.workspace import materialize
 
-_RETRAINING_LOG = {"run_id": "string", "client_id": "string", "task": "string", "action": "string"}
-
 
 def model_publish(
     spark: SparkSession, source: Source | str, output_dir: str | None = None
@@ -74,8 +72,7 @@ def stale_model_retraining(
     selected = materialize(inputs.selected)
     activity = materialize(of_tenants(shift_totals(inputs.activity), selected))
 
-    log = outputs.table("retraining_log", _RETRAINING_LOG, ["run_id", *MODEL_KEY])
-    this_run = F.col("run_id") == run_id
+    log, this_run = outputs.retraining_log, F.col("run_id") == run_id
     undecided = selected.join(log.read().where(this_run), "client_id", "left_anti")
     if not (log.version and undecided.isEmpty()):
         store.publish_uploads(inputs.uploads)

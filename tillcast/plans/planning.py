@@ -17,8 +17,7 @@ from tillcast.operators.holdout import (
 )
 from tillcast.operators.relational import of_tenants
 from tillcast.operators.roster import job_outcomes
-from tillcast.operators.sales import daily_totals
-from tillcast.operators.staff import employee_shifts, workforce
+from tillcast.operators.staff import workforce
 from tillcast.plans import steps
 from tillcast.sources.inputs import Inputs, Source
 from tillcast.sources.outputs import Outputs, todays_run_id
@@ -26,16 +25,6 @@ from tillcast.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-_RUN_LOG = {
-    "run_id": "string",
-    "client_id": "string",
-    "job": "string",
-    "status": "string",
-    "observed_dates": "bigint",
-    "last_date": "date",
-    "output_rows": "bigint",
-}
-
 
 def planning_run(
     spark: SparkSession,
@@ -67,22 +56,21 @@ class _Run:
     def __init__(self, inputs: Inputs, outputs: Outputs, run_id: str):
         self.inputs, self.outputs, self.run_id = inputs, outputs, run_id
         self.tenants = materialize(inputs.selected)
-        self.log = outputs.table("planning_log", _RUN_LOG, ["run_id", "client_id", "job"])
 
     @cached_property
     def daily(self) -> DataFrame:
-        return materialize(daily_totals(self.inputs.activity))
+        return materialize(self.inputs.daily)
 
     @cached_property
     def shifts(self) -> DataFrame:
-        return materialize(employee_shifts(self.inputs.activity))
+        return materialize(self.inputs.employee_shifts)
 
     @cached_property
     def demand(self) -> DataFrame:
         return materialize(shift_demand(self.shifts))
 
     def outcomes(self) -> DataFrame:
-        logged = self.log.read().where(F.col("run_id") == self.run_id).drop("run_id")
+        logged = self.outputs.run_log.read().where(F.col("run_id") == self.run_id).drop("run_id")
         return self.inputs.restrict(logged)
 
     def complete(self, name: str, job: Callable[[DataFrame], DataFrame]) -> None:
@@ -92,7 +80,7 @@ class _Run:
             logger.info("Run %s has nothing left to do for %s", self.run_id, name)
             return
         labels = {"run_id": F.lit(self.run_id), "job": F.lit(name)}
-        self.log.upsert(job(waiting).withColumns(labels))
+        self.outputs.run_log.upsert(job(waiting).withColumns(labels))
 
     def train_sales(self, tenants: DataFrame) -> DataFrame:
         steps.train_sales(of_tenants(self.daily, tenants), self.outputs)

@@ -46,7 +46,7 @@ def approx_active_staff(
 
     The monthly sketches are stored, so that any longer period can be estimated without the bills.
     """
-    inputs, stored = Inputs(spark, source), Outputs(spark, output_dir).monthly_sketches
+    inputs, stored = Inputs(spark, source), Outputs(spark, output_dir).sketches
     stored.upsert(sketches.monthly_sketches(inputs.activity))
     return sketches.estimate_months_and_total(inputs.restrict(stored.read()))
 

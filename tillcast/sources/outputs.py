@@ -42,22 +42,22 @@ class Outputs:
 
         tables = f"{self.folder}/tables"
         self.models = ModelStore(spark, f"{tables}/models")
-        self.training_metrics = self.table("training_metrics", schemas.TRAINING_METRICS, MODEL_KEY)
         self.merged_bills = BillsTable(spark, f"{tables}/merged_bills")
         self.landed_bills = TenantTable(spark, f"{tables}/landed_bills", schemas.BILLS)
         self.exported_bills = TenantTable(spark, f"{tables}/exported_bills", schemas.EXPORTED_BILLS)
-        self.rejected_lines = self.table(
-            "rejected_lines", schemas.REJECTED_LINES, ["file_name", "line_id"]
-        )
-        self.daily_totals = self.table("daily_totals", schemas.DAILY_TOTALS, list(schemas.DAY))
-        self.feature_rows = self.table("feature_rows", schemas.SALES_FEATURES, list(schemas.DAY))
-        self.monthly_sketches = self.table(
-            "monthly_sketches", schemas.MONTHLY_SKETCHES, ["client_id", "month"]
-        )
-
-    def table(self, name: str, schema: schemas.Schema, keys: Sequence[str]) -> UpsertTable:
-        """A keyed table under `tables/`."""
-        return UpsertTable(self.spark, f"{self.folder}/tables/{name}", schema, keys)
+
+        def keyed(name: str, schema: schemas.Schema, *keys: str) -> UpsertTable:
+            return UpsertTable(spark, f"{tables}/{name}", schema, keys)
+
+        self.rejected = keyed("rejected_lines", schemas.REJECTED_LINES, "file_name", "line_id")
+        self.daily_totals = keyed("daily_totals", schemas.DAILY_TOTALS, *schemas.DAY)
+        self.feature_rows = keyed("feature_rows", schemas.SALES_FEATURES, *schemas.DAY)
+        self.sketches = keyed("monthly_sketches", schemas.MONTHLY_SKETCHES, "client_id", "month")
+        self.shared_models = keyed("shared_models", schemas.SHARED_MODELS, "task")
+        self.networks = keyed("networks", schemas.NETWORKS, "task")
+        self.training_metrics = keyed("training_metrics", schemas.TRAINING_METRICS, *MODEL_KEY)
+        self.retraining_log = keyed("retraining_log", schemas.RETRAINING_LOG, "run_id", *MODEL_KEY)
+        self.run_log = keyed("planning_log", schemas.PLANNING_LOG, "run_id", "client_id", "job")
 
     def export_path(self, name: str) -> str:
         """A folder under `exports/`."""

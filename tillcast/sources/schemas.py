@@ -64,6 +64,8 @@ MODELS = {
     "dayparts": "array<string>",
     "run_id": "string",
 }
+SHARED_MODELS = {name: MODELS[name] for name in ("task", "intercept", "terms")}
+NETWORKS = {"task": "string", "weights": "array<array<double>>"}
 
 DAY = {"client_id": "string", "date": "date"}
 SHIFT = {**DAY, "daypart": "string"}
@@ -93,6 +95,16 @@ TRAINING_METRICS = {
     "train_rows": "bigint",
     **dict.fromkeys(METRICS, "double"),
 }
+RETRAINING_LOG = {"run_id": "string", "client_id": "string", "task": "string", "action": "string"}
+PLANNING_LOG = {
+    "run_id": "string",
+    "client_id": "string",
+    "job": "string",
+    "status": "string",
+    "observed_dates": "bigint",
+    "last_date": "date",
+    "output_rows": "bigint",
+}
 
 
 class SchemaError(ValueError):
