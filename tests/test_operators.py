@@ -2,13 +2,16 @@
 
 import json
 import random
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.tables import bill, day, documents, one_bill_a_day, upload
-from tillcast.operators.relational import with_rank
-from tillcast.plans import sales, staffing, tenants
+from tillcast import Source
+from tillcast.operators.relational import with_row_number
+from tillcast.plans import ingest, sales, staffing, tenants
 
 
 @pytest.fixture
@@ -101,8 +104,20 @@ def test_registry_agrees_with_a_strict_json_parser(spark, tables):
         assert (row.status != "bad_document", row.client_id) == expected(text), text
 
 
-def test_rank_shares_places_and_puts_null_first(spark):
-    values = [("a", 5), ("a", None), ("a", 3), ("a", 3), ("b", 9)]
-    rows = spark.createDataFrame(values, "team string, score int")
-    expected = [("a", None, 1), ("a", 3, 2), ("a", 3, 2), ("a", 5, 4), ("b", 9, 1)]
-    assert_same_rows(with_rank(rows, "place", ["team"], "score"), expected)
+def test_row_numbers_run_on_across_ranges(spark):
+    rows = spark.range(900).selectExpr("id < 800 AS large", "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = with_row_number(rows, "place", ["large"], [F.desc("id")])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(numbered.inputFiles()) > 2
+    assert_same_rows(numbered, [(n < 800, n, (800 if n < 800 else 900) - n) for n in range(900)])
+
+
+def test_a_further_time_format_can_be_declared(spark, tables):
+    texts = ["03/10/2024 02:30", "2024-03-11 12:00:00", "02/30/2024 12:00", None]
+    folder = tables(bills=[bill("a", number, text) for number, text in enumerate(texts)])
+    fields = ingest.bills_time_fields(spark, Source(folder, time_format="MM/dd/yyyy HH:mm"))
+    times = [row.opened_at for row in fields.orderBy("bill_id").collect()]
+    assert times == [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 11, 12), None, None]

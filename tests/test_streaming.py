@@ -14,6 +14,7 @@ from tillcast.operators.staff import staffed_shifts
 from tillcast.operators.staffing import demand_surges
 from tillcast.plans import sql
 from tillcast.sources.inputs import Inputs, read_stream
+from tillcast.sources.schemas import SchemaError
 from tillcast.sources.upsert_table import UpsertTable
 
 
@@ -99,3 +100,10 @@ def test_export_lines_are_loaded_or_quarantined_once(spark, awkward, deliver, ou
     assert_matches_sql(bills, sql.statement("bill_exports_ingest"), awkward)
     rejected = spark.read.parquet(f"{out}/streams/exported_bills/rejected")
     assert_matches_sql(rejected, sql.statement("rejected_lines"), awkward)
+
+
+def test_an_inbox_may_be_empty_but_not_hold_another_table(spark, tmp_path):
+    assert read_stream(spark, str(tmp_path), "bills").isStreaming
+    write_table(tmp_path / "stray.parquet", "tenant_configs", registry("a"))
+    with pytest.raises(SchemaError):
+        read_stream(spark, str(tmp_path), "bills")

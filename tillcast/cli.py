@@ -87,6 +87,7 @@ def _argument(name: str, arguments: argparse.Namespace, spark: SparkSession) ->
             bills=arguments.bills_table,
             model_store=arguments.model_store,
             trust_estimators=arguments.trust_estimators,
+            time_format=arguments.time_format,
         )
     return getattr(arguments, name)
 
@@ -119,6 +120,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         add("--bills-table", metavar="FOLDER", help="read bills from a landed or merged table")
         add("--model-store", metavar="FOLDER", help="read models from a store, not the uploads")
         add("--trust-estimators", action="store_true", help="load that store's pickled regressors")
+        add("--time-format", metavar="PATTERN", help="a further format of open times to accept")
     elif parameter.name == "output_dir":
         add("--output", dest="output_dir", required=True, metavar="FOLDER", help="where to write")
     elif parameter.kind is parameter.KEYWORD_ONLY:

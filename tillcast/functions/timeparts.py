@@ -45,6 +45,14 @@ def open_time(text: Column) -> Column:
     return F.when(open_date(text).isNotNull(), text.try_cast("timestamp_ntz"))
 
 
+def standard_text(text: Column, pattern: str) -> Column:
+    """Rewrite open times that follow a Spark datetime `pattern` as readable ones; keep the rest."""
+    as_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    wall_clock = epoch + F.unix_micros(as_utc) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.coalesce(wall_clock.cast("string"), text)
+
+
 def daypart(hour: Column) -> Column:
     """The meal period of an hour; `OFF_HOURS` at night and for null."""
     by_hour = [OFF_HOURS] * 24

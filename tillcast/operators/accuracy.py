@@ -11,9 +11,11 @@ from tillcast.functions.series import by_date, by_tenant, so_far
 from tillcast.models.ridge import CONSTANT_BELOW
 from tillcast.models.scoring import DEMAND, SALES, Scorer
 from tillcast.operators.holdout import TEST, TRAIN, held_out_part, split_holdout
-from tillcast.operators.relational import named
+from tillcast.operators.relational import named, with_row_number
 from tillcast.operators.sales import with_features
 
+_VERSION_SALTS = 1024
+
 
 def score_holdout(examples: DataFrame, scorer: Scorer) -> DataFrame:
     """Predict the held-out rows from their observed features."""
@@ -85,17 +87,31 @@ def backtest_cell_means(demand: DataFrame) -> DataFrame:
     return scored.groupBy("client_id", "daypart").agg(*summary)
 
 
+def version_errors(examples: DataFrame, versions: Scorer) -> DataFrame:
+    """The holdout `mae` of each of a tenant's many models.
+
+    A salt spreads those models over tasks, and the few held-out rows go to every salt in use.
+    """
+    share = ["client_id", "salt"]
+    models = versions.models.withColumn("salt", F.pmod(F.hash("upload_id"), _VERSION_SALTS))
+    held_out = held_out_part(examples).join(models.select(*share).distinct(), "client_id")
+    metrics = error_metrics(F.col(versions.label), versions.prediction)
+    scored = models.join(held_out, share)
+    return scored.groupBy("client_id", "upload_id").agg(*named(metrics, "mae"))
+
+
 def rank_versions(errors: DataFrame, current: DataFrame) -> DataFrame:
     """Order each tenant's uploads for a task by `mae`, the newer first on a tie."""
+    best_first = [F.round("mae", 4), F.desc("upload_id")]
+    ranked = with_row_number(errors, "version_rank", ["client_id", "task"], best_first)
     marked = current.select("upload_id", F.lit(True).alias("is_current"))
-    best_first = by_tenant("task").orderBy(F.round("mae", 4), F.desc("upload_id"))
-    return errors.join(marked, "upload_id", "left").select(
+    return ranked.join(marked, "upload_id", "left").select(
         "upload_id",
         "client_id",
         "task",
         "mae",
         F.col("is_current").isNotNull().alias("is_current"),
-        F.row_number().over(best_first).alias("version_rank"),
+        F.col("version_rank").cast("int"),
     )
 
 

@@ -15,22 +15,6 @@ DAY = ("client_id", "date")
 SHIFT = (*DAY, "daypart")
 
 
-def time_fields(bills: DataFrame) -> DataFrame:
-    """Every bill with its parsed open time and what follows from it; null where unreadable."""
-    text = F.col("bill_open_date_time")
-    date, hour = F.col("opened_at").cast("date"), F.hour("opened_at")
-    opened_at = timeparts.open_time(text).alias("opened_at")
-    return bills.select("client_id", "bill_id", text, opened_at).withColumns(
-        {
-            "date": date,
-            "day_start": date.cast("timestamp_ntz"),
-            "hour": hour,
-            "day_of_week": F.weekday(date),
-            "daypart": timeparts.daypart(hour),
-        }
-    )
-
-
 def bill_activity(bills: DataFrame) -> DataFrame:
     """One row per bill with a readable open time. Works on streams too.
 

@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillcast.workspace import materialize
+
 
 def named(columns: Mapping[str, Column], *names: str) -> list[Column]:
     """The columns with the given names, or all of them, each aliased to its name."""
@@ -46,19 +48,24 @@ def add_increments(totals: DataFrame, increments: DataFrame, keys: Sequence[str]
     return touched.unionByName(increments).groupBy(*keys).agg(*sums)
 
 
-def with_rank(
-    rows: DataFrame, name: str, groups: Sequence[str], by: str, descending: bool = False
+def rank_from_counts(count: Column, window: WindowSpec) -> Column:
+    """SQL's `rank()` for rows that each stand for `count` tied ones.
+
+    Ranking the distinct values and joining them back keeps a large group out of a single task.
+    """
+    return F.sum(count).over(window) - count + 1
+
+
+def with_row_number(
+    rows: DataFrame, name: str, groups: Sequence[str], order: Sequence[Column]
 ) -> DataFrame:
-    """Add SQL's `rank()` over the column `by` without sorting a whole group in one task.
+    """Number each group's rows in a strict `order`, without sorting a whole group in one task.
 
-    Only the counts of distinct values pass through a window. `rows` is read twice.
+    The rows are cut into ranges, numbered within them, and offset by the sizes of earlier ranges.
     """
-    order = F.desc(by) if descending else F.asc(by)
-    running = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    ranks = (
-        rows.groupBy(*groups, by)
-        .agg(F.count("*").alias("tied"))
-        .select(*groups, by, (F.sum("tied").over(running) - F.col("tied") + 1).alias(name))
-    )
-    same = [F.col(f"rows.{key}").eqNullSafe(F.col(f"ranks.{key}")) for key in (*groups, by)]
-    return rows.alias("rows").join(ranks.alias("ranks"), same, "left").select("rows.*", name)
+    ranges = rows.repartitionByRange(*groups, *order).withColumn("range", F.spark_partition_id())
+    ranges, part = materialize(ranges), [*groups, "range"]
+    first = rank_from_counts(F.col("count"), Window.partitionBy(*groups).orderBy("range"))
+    offsets = ranges.groupBy(*part).count().select(*part, (first - 1).alias("offset"))
+    number = F.col("offset") + F.row_number().over(Window.partitionBy(*part).orderBy(*order))
+    return ranges.join(offsets, part).select(*rows.columns, number.alias(name))

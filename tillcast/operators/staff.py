@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.series import by_tenant
 from tillcast.functions.timeparts import DAYPARTS
 from tillcast.operators.activity import SHIFT, in_operating_hours
-from tillcast.operators.relational import with_rank
+from tillcast.operators.relational import rank_from_counts
 
 EMPLOYEE_SHIFT = (*SHIFT, "employee_id")
 
@@ -102,18 +103,25 @@ def employee_totals(shifts: DataFrame) -> DataFrame:
 
 def rank_employees(totals: DataFrame) -> DataFrame:
     """Rank `employee_totals` by bills per shift within each tenant and daypart."""
-    team = ["client_id", "daypart"]
-    norms = totals.groupBy(*team).agg((F.sum("bills") / F.sum("shifts")).alias("norm"))
+    peers, team = ["client_id", "daypart", "avg_bills"], by_tenant("daypart")
     means = totals.withColumn("avg_bills", F.col("bills") / F.col("shifts"))
-    return (
-        with_rank(means, "rank", team, "avg_bills", descending=True)
-        .join(norms, team, "left")
+    norm = F.sum("bills").over(team) / F.sum("shifts").over(team)
+    rank = rank_from_counts(F.col("tied"), team.orderBy(F.desc("avg_bills")))
+    standings = (
+        means.groupBy(*peers)
+        .agg(F.count("*").alias("tied"), *(F.sum(name).alias(name) for name in ("bills", "shifts")))
         .select(
-            *team,
-            "employee_id",
-            "shifts",
-            "avg_bills",
-            F.try_divide("avg_bills", "norm").alias("relative_productivity"),
-            F.col("rank").cast("int").alias("productivity_rank"),
+            *peers,
+            F.try_divide("avg_bills", norm).alias("relative_productivity"),
+            rank.cast("int").alias("productivity_rank"),
         )
     )
+    return means.join(standings, peers, "left").select(
+        "client_id",
+        "daypart",
+        "employee_id",
+        "shifts",
+        "avg_bills",
+        "relative_productivity",
+        "productivity_rank",
+    )

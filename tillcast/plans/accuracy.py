@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.models.scoring import Scorer, demand_scorer, sales_scorer
+from tillcast.models.scoring import demand_scorer, sales_scorer
 from tillcast.operators import accuracy
 from tillcast.operators.activity import DAY, shift_totals
 from tillcast.operators.demand import shift_demand
@@ -43,7 +43,11 @@ def metrics_report(
 ) -> DataFrame:
     """Write a six-line accuracy report for every tenant and model, and return its lines."""
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
-    metrics = _metrics_of_both_tasks(inputs, inputs.sales_scorer, inputs.demand_scorer)
+    sales, demand = _examples_of_both_tasks(inputs)
+    metrics = accuracy.for_both_tasks(
+        accuracy.holdout_metrics(sales, inputs.sales_scorer),
+        accuracy.holdout_metrics(demand, inputs.demand_scorer),
+    )
     lines = accuracy.report_lines(materialize(metrics))
     replace_task_files(lines, outputs.export_path("accuracy_reports"), "report_line", ["line_no"])
     return lines
@@ -53,8 +57,12 @@ def model_version_ranking(spark: SparkSession, source: Source | str) -> DataFram
     """Score every uploaded version on the latest week, to find those that replaced better ones."""
     inputs = Inputs(spark, source)
     versions = schemas.conform(inputs.uploads, schemas.MODELS)
-    errors = _metrics_of_both_tasks(inputs, sales_scorer(versions), demand_scorer(versions))
-    return accuracy.rank_versions(errors, inputs.models)
+    sales, demand = _examples_of_both_tasks(inputs)
+    errors = accuracy.for_both_tasks(
+        accuracy.version_errors(sales, sales_scorer(versions)),
+        accuracy.version_errors(demand, demand_scorer(versions)),
+    )
+    return accuracy.rank_versions(materialize(errors), inputs.models)
 
 
 def sales_baseline_metrics(spark: SparkSession, source: Source | str) -> DataFrame:
@@ -85,10 +93,7 @@ def staffing_plan_backtest(spark: SparkSession, source: Source | str) -> DataFra
     return backtest_plan(materialize(inputs.employee_shifts), inputs.demand_scorer)
 
 
-def _metrics_of_both_tasks(inputs: Inputs, sales: Scorer, demand: Scorer) -> DataFrame:
-    """The figures of every model in the two scorers, from one pass over the bills."""
-    activity, model = materialize(shift_totals(inputs.activity)), ["client_id", "upload_id"]
-    return accuracy.for_both_tasks(
-        accuracy.holdout_metrics(sales_examples(daily_totals(activity)), sales, model),
-        accuracy.holdout_metrics(split_holdout(shift_demand(activity)), demand, model),
-    )
+def _examples_of_both_tasks(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """Sales and demand examples from one pass over the bills."""
+    activity = materialize(shift_totals(inputs.activity))
+    return sales_examples(daily_totals(activity)), split_holdout(shift_demand(activity))

@@ -14,6 +14,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # By default, listing a folder per tenant would start a task per tenant.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
+    # Recording a call site for each column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

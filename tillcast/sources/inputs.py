@@ -4,16 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.tenant_ids import require_safe_id
+from tillcast.functions.timeparts import standard_text
 from tillcast.models.scoring import Scorer, demand_scorer, sales_scorer
 from tillcast.operators.activity import bill_activity
 from tillcast.operators.demand import shift_demand
 from tillcast.operators.export_lines import file_tenant
 from tillcast.operators.registry import scan_registry, select_tenants
-from tillcast.operators.relational import of_tenants
+from tillcast.operators.relational import computed_once, of_tenants
 from tillcast.operators.sales import daily_totals
 from tillcast.operators.staff import employee_shifts
 from tillcast.sources import schemas
@@ -35,6 +37,7 @@ class Source:
         bills: A table that landing or merging wrote, to read instead of the folder's bills.
         model_store: A store that training wrote, to read instead of the folder's uploads.
         trust_estimators: Whether to load the pickled regressors in that store, which runs code.
+        time_format: A further format of open times to accept, such as `MM/dd/yyyy HH:mm`.
     """
 
     folder: str
@@ -42,6 +45,7 @@ class Source:
     bills: str | None = None
     model_store: str | None = None
     trust_estimators: bool = False
+    time_format: str | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.tenants, str):
@@ -61,7 +65,15 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 def read_stream(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Follow a folder into which new Parquet files of an input table are delivered."""
+    """Follow a folder into which new Parquet files of an input table are delivered.
+
+    If files are there already, their schema is checked as `read_table` does.
+    """
+    try:
+        read_table(spark, inbox, table)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(schemas.ddl(schemas.INPUT_TABLES[table]))
     rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
     return rows.withColumnsRenamed(schemas.SOURCE_NAMES)
@@ -79,11 +91,11 @@ class Inputs:
         """The bills, with `employee_id` for their creator."""
         path = self.source.bills
         if path is None:
-            return self.restrict(self._read("bills"))
+            return self.prepare(self._read("bills"))
         merged = BillsTable(self.spark, self._existing(path))
         if merged.version:
-            return self.restrict(merged.read())
-        return TenantTable(self.spark, path, schemas.BILLS).read(self.source.tenants)
+            return self.prepare(merged.read())
+        return self.prepare(TenantTable(self.spark, path, schemas.BILLS).read(self.source.tenants))
 
     @cached_property
     def activity(self) -> DataFrame:
@@ -108,7 +120,7 @@ class Inputs:
     @cached_property
     def changes(self) -> DataFrame:
         """The change feed of the bills."""
-        return self.restrict(self._read("bill_changes"))
+        return self.prepare(self._read("bill_changes"))
 
     @cached_property
     def export_lines(self) -> DataFrame:
@@ -160,6 +172,14 @@ class Inputs:
         """The same inputs without the restriction to named tenants."""
         return Inputs(self.spark, replace(self.source, tenants=None))
 
+    def prepare(self, bills: DataFrame) -> DataFrame:
+        """Apply the source's choice of tenants and time format to bills or their changes."""
+        bills, pattern = self.restrict(bills), self.source.time_format
+        if pattern is None:
+            return bills
+        text = standard_text(F.col("bill_open_date_time"), pattern)
+        return bills.withColumn("bill_open_date_time", computed_once(text))
+
     def restrict(self, rows: DataFrame, tenant: Column | None = None) -> DataFrame:
         """Keep the rows of the run's tenants, with a filter that reaches the scan."""
         if self.source.tenants is None:

@@ -44,5 +44,5 @@ def stream_bills_merge(
     bills = outputs.merged_bills
     bills.start_from(inputs.for_all_tenants().bills)
     folder = outputs.stream_path("bills_merge")
-    for_each_version(inputs.restrict(changes), folder, every, lambda rows, _: bills.merge(rows))
+    for_each_version(inputs.prepare(changes), folder, every, lambda rows, _: bills.merge(rows))
     return bills.read()

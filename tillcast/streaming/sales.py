@@ -49,5 +49,5 @@ def stream_sales_forecast(
         histories = of_tenants(days.read(version), days.upserted_since(version - 1))
         forecasts.upsert(forecast_sales(histories, scorer), version)
 
-    for_each_version(daily_totals(bill_activity(inputs.restrict(bills))), folder, every, reissue)
+    for_each_version(daily_totals(bill_activity(inputs.prepare(bills))), folder, every, reissue)
     return forecasts.read()

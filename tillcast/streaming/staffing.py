@@ -94,6 +94,6 @@ def stream_demand_alerts(
         surges = demand_surges(materialize(changed_shifts), scorer, factor)
         alerts.upsert(surges.join(alerts.read(version - 1), list(SHIFT), "left_anti"), version)
 
-    demand = shift_demand(bill_activity(inputs.restrict(bills)))
+    demand = shift_demand(bill_activity(inputs.prepare(bills)))
     for_each_version(demand, folder, every, raise_alerts)
     return alerts.read()
