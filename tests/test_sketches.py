@@ -16,8 +16,8 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def exact(query: str, folder: str) -> dict[tuple, tuple]:
-    return {row[:2]: row[2:] for row in run_sql(sql.with_definitions(query), folder)[1]}
+def exact(name: str, folder: str) -> dict[tuple, tuple]:
+    return {row[:2]: row[2:] for row in run_sql(sql.statement(name), folder)[1]}
 
 
 def assert_close(estimates, figures: dict[tuple, tuple]) -> None:
@@ -28,29 +28,18 @@ def assert_close(estimates, figures: dict[tuple, tuple]) -> None:
 
 
 def test_staff_and_bills_per_month_year_and_in_all(spark, folder, out):
-    counts = """
-        -- uses: operating_bills
-        SELECT client_id, period, count(*), count(DISTINCT employee_id), count(DISTINCT bill_id)
-        FROM (SELECT *, unnest([{}]) AS period FROM operating_bills) GROUP BY ALL
-    """
-    months = exact(counts.format("strftime(date, '%Y-%m'), 'all'"), folder)
-    assert_close(quality.approx_active_staff(spark, folder, out), months)
-    years = estimate_periods(Outputs(spark, out).sketches.read(), F.year("month"))
-    assert_close(years, exact(counts.format("year(date)"), folder))
+    months_and_all = quality.approx_active_staff(spark, folder, out)
+    years = estimate_periods(Outputs(spark, out).sketches.read(), F.year("month").cast("string"))
+    assert_close(months_and_all.unionByName(years), exact("exact_active_staff", folder))
 
 
 def test_productivity(spark, folder):
-    figures = exact("-- uses: daypart_productivity\nFROM daypart_productivity", folder)
+    figures = exact("daypart_productivity", folder)
     assert_close(quality.approx_daypart_productivity(spark, folder), figures)
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
-    query = """
-        -- uses: timed_bills
-        SELECT client_id, daypart, list(bill_total::DOUBLE ORDER BY bill_total)
-        FROM timed_bills WHERE date IS NOT NULL AND bill_total IS NOT NULL GROUP BY ALL
-    """
-    groups = exact(query, folder)
+    groups = exact("sorted_bill_amounts", folder)
     rows = quality.approx_bill_total_quantiles(spark, folder).collect()
     assert len(rows) == len(groups)
     for row in rows:
