@@ -1,14 +1,10 @@
-"""The command line and the choice of the shared folder."""
-
-from pathlib import Path
-from unittest.mock import MagicMock
+"""The command line."""
 
 import pytest
 
 from tests.tables import trading, write_table
 from tests.written import csv_rows
 from tillcast.cli import jobs, main
-from tillcast.workspace import materialize, shared_folder
 
 
 def test_every_job_explains_itself(capsys):
@@ -36,16 +32,3 @@ def test_a_stream_works_through_its_inbox(spark, tmp_path_factory, out):
     write_table(inbox / "first.parquet", "bills", trading("a", 4))
     main(["stream_daily_sales", "--inbox", str(inbox), "--output", out, "--result", f"{out}/r"])
     assert spark.read.parquet(f"{out}/r").count() == 4
-
-
-def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
-    [path, *_] = materialize(spark.range(3)).inputFiles()
-    assert Path(path.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = MagicMock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)

@@ -83,6 +83,18 @@ def test_replanning_replaces_only_the_plans_of_changed_tenants(spark, awkward, o
     rebuilt = staffing.staffing_plan(spark, Source(awkward, bills=outputs.merged_bills.path))
     assert_same_rows(outputs.staffing_plan.read(), rebuilt)
 
+    refreshed = file_names(f"{out}/exports")
+    again = refresh.staffing_plan_refresh(spark, awkward, out)
+    assert {row.status for row in again.collect()} == {"same"}
+    assert file_names(f"{out}/exports") == refreshed
+
+
+def test_replanning_picks_up_what_other_jobs_have_merged(spark, tables, awkward, out):
+    refresh.bills_merge(spark, awkward, out)
+    without_feed = tables(**{**awkward_tables(), "bill_changes": []})
+    differences = refresh.staffing_plan_refresh(spark, without_feed, out)
+    assert_matches_sql(differences, sql.statement("staffing_plan_refresh"), awkward)
+
 
 def test_uploads_publish_in_any_order(spark, tables, awkward, out):
     for batch in shuffled_batches(awkward_tables()["model_uploads"], seed=4):

@@ -1,7 +1,6 @@
 """Jobs that measure and learn demand per meal period, and plan the staff for it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.functions.staffing import MIN_STAFF
 from tillcast.models.estimators import EstimatorFactory

@@ -7,6 +7,8 @@ from tillcast.operators.changes import ignored_changes, winning_changes
 from tillcast.sources import schemas
 from tillcast.sources.upsert_table import UpsertTable
 
+FIRST_VERSION = 1
+
 _BILL_KEY = ["client_id", "bill_id"]
 _CHANGED_BILLS = {**schemas.BILLS, **schemas.CHANGE_HEADER}
 
@@ -30,7 +32,7 @@ class BillsTable:
 
     @property
     def version(self) -> int:
-        """1 once the table is started, and one more for every merge."""
+        """`FIRST_VERSION` once the table is started, and one more for every merge."""
         return self._bills.version
 
     def start_from(self, bills: DataFrame) -> None:
@@ -48,10 +50,18 @@ class BillsTable:
         """Fold all merges into one copy of the bills."""
         self._bills.compact()
 
+    def expired_folders(self, oldest_needed: int) -> list[str]:
+        """The folders that compaction has replaced, given the oldest version still followed."""
+        return self._bills.expired_folders(oldest_needed)
+
     def read(self, as_of: int | None = None) -> DataFrame:
         """The bills as they are now, or were at an earlier version."""
         return self._bills.read(as_of).select(*schemas.BILLS)
 
+    def tenants_changed_since(self, version: int) -> DataFrame:
+        """The tenants with a bill that changed after a version."""
+        return self._bills.upserted_since(version).select("client_id").distinct()
+
     def changed_between(self, old: int, new: int) -> tuple[DataFrame, DataFrame]:
         """The rows that the bills changed after version `old` had then, and have at `new`."""
         changed = self._bills.upserted_since(old)

@@ -43,7 +43,7 @@ class ModelStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._table = UpsertTable(spark, path, schemas.MODELS, MODEL_KEY)
+        self._table = UpsertTable(spark, path, schemas.MODELS, MODEL_KEY, compact_after=4)
 
     def read(self) -> DataFrame:
         """All current models."""

@@ -8,7 +8,6 @@
 
 import logging
 import uuid
-from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,6 +51,7 @@ class Outputs:
         self.rejected = keyed("rejected_lines", schemas.REJECTED_LINES, "file_name", "line_id")
         self.daily_totals = keyed("daily_totals", schemas.DAILY_TOTALS, *schemas.DAY)
         self.feature_rows = keyed("feature_rows", schemas.SALES_FEATURES, *schemas.DAY)
+        self.replanned = keyed("replanned_tenants", {"client_id": "string"}, "client_id")
         self.sketches = keyed("monthly_sketches", schemas.MONTHLY_SKETCHES, "client_id", "month")
         self.shared_models = keyed("shared_models", schemas.SHARED_MODELS, "task")
         self.networks = keyed("networks", schemas.NETWORKS, "task")

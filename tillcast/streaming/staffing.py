@@ -13,7 +13,7 @@ from tillcast.sources.inputs import Inputs, Source
 from tillcast.sources.outputs import Outputs
 from tillcast.sources.upsert_table import UpsertTable
 from tillcast.streaming.batches import for_each_version, track_members
-from tillcast.workspace import materialize
+from tillcast.workspace import materialized
 
 _DAYPART = {"client_id": "string", "daypart": "string"}
 _SHIFTS = {**schemas.SHIFT, "total_bills": "bigint", "active_staff": "bigint"}
@@ -39,7 +39,8 @@ def stream_daypart_demand(
         )
         # The state holds each shift's whole count of bills; only staff comes as an increment.
         before = shifts.read(version - 1).withColumn("total_bills", F.lit(0))
-        shifts.upsert(add_increments(before, materialize(news), SHIFT), version)
+        with materialized(news) as increments:
+            shifts.upsert(add_increments(before, increments, SHIFT), version)
 
     for_each_version(groups, folder, every, update)
     return shifts.read()
@@ -65,7 +66,8 @@ def stream_daypart_productivity(
             )
         )
         before = workloads.read(version - 1)
-        workloads.upsert(add_increments(before, materialize(news), list(_DAYPART)), version)
+        with materialized(news) as increments:
+            workloads.upsert(add_increments(before, increments, list(_DAYPART)), version)
 
     for_each_version(groups, folder, every, update)
     mean_size = (F.col("shift_bills") / F.col("employee_shifts")).alias("avg_bills_per_staff")
@@ -91,8 +93,9 @@ def stream_demand_alerts(
 
     def raise_alerts(changed_shifts: DataFrame, version: int) -> None:
         # Written first, so that the batch's state is saved even if the join has nothing to match.
-        surges = demand_surges(materialize(changed_shifts), scorer, factor)
-        alerts.upsert(surges.join(alerts.read(version - 1), list(SHIFT), "left_anti"), version)
+        with materialized(changed_shifts) as counts:
+            surges = demand_surges(counts, scorer, factor)
+            alerts.upsert(surges.join(alerts.read(version - 1), list(SHIFT), "left_anti"), version)
 
     demand = shift_demand(bill_activity(inputs.prepare(bills)))
     for_each_version(demand, folder, every, raise_alerts)

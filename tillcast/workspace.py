@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,12 +36,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     Later steps then don't scan the bills again, even after losing an executor, and Spark plans
     joins from the table's real size. The table is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    file_system, path = _resolve(spark, folder)
+    table, folder = _write_scratch(rows)
+    file_system, path = _resolve(rows.sparkSession, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return table
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for one block only, so that a stream doesn't pile up a table per batch."""
+    table, folder = _write_scratch(rows)
+    try:
+        yield table
+    finally:
+        file_system, path = _resolve(rows.sparkSession, folder)
+        file_system.delete(path, True)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -62,6 +73,14 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def _write_scratch(rows: DataFrame) -> tuple[DataFrame, str]:
+    """Write rows to a new folder. That fails if it exists, so the folder is ours to remove."""
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), folder
+
+
 def _resolve(spark: SparkSession, location: str):
     """Hadoop's file system and path for a location; PySpark has no file API of its own."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
