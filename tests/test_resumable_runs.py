@@ -32,6 +32,7 @@ def test_a_run_stopped_again_and_again_ends_like_an_unbroken_one(spark, source,
     assert_same_rows(planning_run(spark, source, broken, run_id="night"), expected)
     assert finished < file_names(f"{broken}/exports")
     assert csv_rows(f"{broken}/exports") == csv_rows(f"{unbroken}/exports")
+    assert len(file_names(f"{broken}/exports/accuracy_reports")) == 4
     assert_same_rows(*(Outputs(spark, out).training_metrics.read() for out in (broken, unbroken)))
 
 

@@ -27,7 +27,7 @@ OPEN_TIME_FORM = DATE_FORM + r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:
 def leading_date(text: Column) -> Column:
     """The date that a text starting with `DATE_FORM` names; null if there is no such day."""
     supported = (text >= str(FIRST_YEAR)) & (text < str(LAST_YEAR + 1))
-    return F.when(supported, F.substring(text, 1, 10).try_cast("date"))
+    return F.when(supported, text.try_cast("date"))
 
 
 def clock_hour(text: Column) -> Column:

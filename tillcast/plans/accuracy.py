@@ -11,10 +11,10 @@ from tillcast.operators.forecast import replay_forecasts
 from tillcast.operators.holdout import split_holdout
 from tillcast.operators.sales import daily_totals, sales_examples
 from tillcast.operators.staffing import backtest_plan
+from tillcast.plans import steps
 from tillcast.sources import schemas
 from tillcast.sources.inputs import Inputs, Source
 from tillcast.sources.outputs import Outputs
-from tillcast.sources.tenant_folders import replace_task_files
 from tillcast.workspace import materialize
 
 
@@ -48,9 +48,7 @@ def metrics_report(
         accuracy.holdout_metrics(sales, inputs.sales_scorer),
         accuracy.holdout_metrics(demand, inputs.demand_scorer),
     )
-    lines = accuracy.report_lines(materialize(metrics))
-    replace_task_files(lines, outputs.export_path("accuracy_reports"), "report_line", ["line_no"])
-    return lines
+    return steps.issue_reports(materialize(metrics), outputs)
 
 
 def model_version_ranking(spark: SparkSession, source: Source | str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.models.scoring import demand_scorer, sales_scorer
+from tillcast.models.scoring import DEMAND, SALES, demand_scorer, sales_scorer
 from tillcast.operators.demand import shift_demand
 from tillcast.operators.forecast import latest_origins
 from tillcast.operators.holdout import (
@@ -75,7 +75,7 @@ class _Run:
 
     def complete(self, name: str, job: Callable[[DataFrame], DataFrame]) -> None:
         finished = self.outcomes().where(F.col("job") == name)
-        waiting = self.tenants.join(finished, "client_id", "left_anti")
+        waiting = materialize(self.tenants.join(finished, "client_id", "left_anti"))
         if waiting.isEmpty():
             logger.info("Run %s has nothing left to do for %s", self.run_id, name)
             return
@@ -84,6 +84,7 @@ class _Run:
 
     def train_sales(self, tenants: DataFrame) -> DataFrame:
         steps.train_sales(of_tenants(self.daily, tenants), self.outputs)
+        self.report_accuracy(tenants, SALES)
         published = sales_scorer(self.outputs.models.read()).models
         return job_outcomes(tenants, self.daily, MIN_SALES_TRAINING_DATES, published)
 
@@ -96,6 +97,7 @@ class _Run:
 
     def train_demand(self, tenants: DataFrame) -> DataFrame:
         steps.train_demand(of_tenants(self.demand, tenants), self.outputs)
+        self.report_accuracy(tenants, DEMAND)
         published = demand_scorer(self.outputs.models.read()).models
         return job_outcomes(tenants, self.demand, MIN_DEMAND_TRAINING_DATES, published)
 
@@ -107,3 +109,7 @@ class _Run:
         steps.issue_plan(scorer.attach(workforces), scorer.prediction, self.outputs)
         exported = self.outputs.staffing_plan.read(self.inputs.source.tenants)
         return job_outcomes(tenants, self.demand, MIN_DEMAND_TRAINING_DATES, exported)
+
+    def report_accuracy(self, tenants: DataFrame, task: str) -> None:
+        metrics = self.outputs.training_metrics.read().where(F.col("task") == task)
+        steps.issue_reports(of_tenants(metrics, tenants), self.outputs)

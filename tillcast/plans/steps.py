@@ -1,4 +1,4 @@
-"""The four steps of planning, from aggregated history to published results.
+"""The steps of planning, from aggregated history to published results.
 
 The single jobs, the chained jobs and the resumable run all go through these. Each replaces only
 what belongs to the tenants it serves, so it can be repeated.
@@ -11,13 +11,14 @@ from tillcast.functions.staffing import MIN_STAFF
 from tillcast.models.estimators import EstimatorFactory
 from tillcast.models.scoring import DEMAND, SALES, Scorer, demand_scorer, sales_scorer
 from tillcast.models.training import train_demand_models, train_sales_models
-from tillcast.operators.accuracy import evaluate_holdout
+from tillcast.operators.accuracy import evaluate_holdout, report_lines
 from tillcast.operators.activity import DAY, SHIFT
 from tillcast.operators.forecast import forecast_origins
 from tillcast.operators.holdout import HORIZON_DAYS, split_holdout, training_part
 from tillcast.operators.sales import FEATURE_MODES, feature_table, sales_examples, sales_series
 from tillcast.operators.staffing import plan_shifts
 from tillcast.sources.outputs import Outputs
+from tillcast.sources.tenant_folders import replace_task_files
 from tillcast.workspace import materialize
 
 
@@ -93,6 +94,13 @@ def issue_plan(
     return plan
 
 
+def issue_reports(metrics: DataFrame, outputs: Outputs) -> DataFrame:
+    """Export a six-line accuracy report per tenant and task, and return the lines."""
+    lines = report_lines(metrics)
+    replace_task_files(lines, outputs.export_path("accuracy_reports"), "report_line", ["line_no"])
+    return lines
+
+
 def _record_metrics(
     scores: DataFrame, outputs: Outputs, task: str, feature_mode: str | None = None
 ) -> None:

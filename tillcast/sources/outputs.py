@@ -30,7 +30,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder or fresh_folder(spark, "output"))
+        self.folder = str(folder or fresh_folder(spark, "output")).rstrip("/")
         logger.info("Output folder: %s", self.folder)
 
         by_meal = meal_order(F.col("daypart"))
