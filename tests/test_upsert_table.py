@@ -57,7 +57,9 @@ def test_compaction_keeps_the_rows_and_frees_old_folders(table, rows, out):
     assert_same_rows(table.read(), [("latest", 5), *((f"once{n}", n) for n in range(2, 6))])
 
     in_use = {Path(path).parent.name for path in table.read().inputFiles()}
-    expired = {Path(path).name for path in table.expired_folders(oldest_needed=5)}
-    assert (len(in_use), len(expired)) == (2, 4)
-    assert in_use | expired == {Path(path).parent.name for path in file_names(out)}
-    assert table.expired_folders(oldest_needed=3) == []
+    paths = [Path(path) for path in table.expired_paths(oldest_needed=5)]
+    assert [path.is_dir() for path in paths] == [False] * 4 + [True] * 4
+    assert len(in_use) == 2
+    folders = {Path(path).parent.name for path in file_names(out)}
+    assert folders - in_use == {path.name for path in paths[4:]}
+    assert table.expired_paths(oldest_needed=3) == []

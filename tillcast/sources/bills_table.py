@@ -1,5 +1,7 @@
 """A bills table that a change feed keeps up to date."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +37,10 @@ class BillsTable:
         """`FIRST_VERSION` once the table is started, and one more for every merge."""
         return self._bills.version
 
-    def start_from(self, bills: DataFrame) -> None:
-        """Fill the table with a snapshot of the bills, unless an earlier run has."""
+    def start_from(self, snapshot: Callable[[], DataFrame]) -> None:
+        """Fill the table with a snapshot of the bills. Once it is filled, that isn't opened."""
         if not self.version:
-            self._bills.upsert(bills)
+            self._bills.upsert(snapshot())
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are news to the table, and set aside those that name no bill."""
@@ -50,9 +52,9 @@ class BillsTable:
         """Fold all merges into one copy of the bills."""
         self._bills.compact()
 
-    def expired_folders(self, oldest_needed: int) -> list[str]:
-        """The folders that compaction has replaced, given the oldest version still followed."""
-        return self._bills.expired_folders(oldest_needed)
+    def expired_paths(self, oldest_needed: int) -> list[str]:
+        """What compaction has replaced, given the oldest version still followed."""
+        return self._bills.expired_paths(oldest_needed)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The bills as they are now, or were at an earlier version."""

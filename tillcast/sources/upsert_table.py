@@ -88,11 +88,11 @@ class UpsertTable:
             rows = self.read_with_deleted(version).hint("rebalance")
             self._mark(_Commit(version, _SNAPSHOT, self._write(rows)))
 
-    def expired_folders(self, oldest_needed: int) -> list[str]:
-        """The folders that no version from `oldest_needed` on reads, for retention to remove."""
+    def expired_paths(self, oldest_needed: int) -> list[str]:
+        """What retention may remove, in order, if no version before `oldest_needed` is read."""
         live = self._live_commits(oldest_needed)
-        expired = (commit for commit in self._commits() if live and commit < live[0])
-        return [self._folder(commit.batch) for commit in expired]
+        expired = [commit for commit in self._commits() if live and commit < live[0]]
+        return [*map(self._marker, expired), *(self._folder(commit.batch) for commit in expired)]
 
     def _commits(self) -> list[_Commit]:
         markers = (name.split("-") for name in list_names(self.spark, f"{self.path}/_commits"))
@@ -120,8 +120,10 @@ class UpsertTable:
         return batch
 
     def _mark(self, commit: _Commit) -> None:
-        name = f"{commit.version:010d}-{commit.kind}-{commit.batch}"
-        create_marker(self.spark, f"{self.path}/_commits/{name}")
+        create_marker(self.spark, self._marker(commit))
+
+    def _marker(self, commit: _Commit) -> str:
+        return f"{self.path}/_commits/{commit.version:010d}-{commit.kind}-{commit.batch}"
 
     def _folder(self, batch: str) -> str:
         return f"{self.path}/batch={batch}"

@@ -42,7 +42,7 @@ def stream_bills_merge(
     spark = changes.sparkSession
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
     bills = outputs.merged_bills
-    bills.start_from(inputs.for_all_tenants().bills)
+    bills.start_from(lambda: inputs.for_all_tenants().bills)
     folder = outputs.stream_path("bills_merge")
     for_each_version(inputs.prepare(changes), folder, every, lambda rows, _: bills.merge(rows))
     return bills.read()
