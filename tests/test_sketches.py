@@ -5,9 +5,10 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import run_sql
-from tillcast.operators.sketches import QUANTILES, estimate_periods
+from tests.compare import assert_same_rows, run_sql
+from tillcast.operators.sketches import QUANTILES, estimate_periods, estimate_productivity
 from tillcast.plans import quality, sql
+from tillcast.sources.inputs import Inputs
 from tillcast.sources.outputs import Outputs
 
 
@@ -38,6 +39,12 @@ def test_productivity(spark, folder):
     assert_close(quality.approx_daypart_productivity(spark, folder), figures)
 
 
+def test_productivity_ignores_repeats_and_partitioning(spark, medium):
+    activity = Inputs(spark, medium).activity.withColumn("client_id", F.lit("everyone"))
+    repeated = activity.union(activity).repartition(7)
+    assert_same_rows(estimate_productivity(repeated), estimate_productivity(activity), tolerance=0)
+
+
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
     groups = exact("sorted_bill_amounts", folder)
     rows = quality.approx_bill_total_quantiles(spark, folder).collect()

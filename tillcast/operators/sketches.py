@@ -1,4 +1,4 @@
-"""Estimates from fixed-size sketches, for when exact counts and quantiles cost too much."""
+"""Estimates from sketches of bounded size, for when exact figures cost too much."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.operators.activity import in_operating_hours
 from tillcast.operators.staff import of_known_employees
 
-# 2^12 HyperLogLog buckets give a standard error of 1.6%; small sets are counted all but exactly.
+# Sketches of 2^12 entries have a standard error of 1.6%; small sets are counted all but exactly.
 SKETCH_BITS = 12
 
 # The rank of an estimated quantile is off by at most one part in this many.
@@ -49,10 +49,13 @@ def estimate_months_and_total(sketches: DataFrame) -> DataFrame:
 
 
 def estimate_productivity(activity: DataFrame) -> DataFrame:
-    """Bills per employee shift, as the ratio of two distinct counts that need one small shuffle."""
+    """Bills per employee shift, as the ratio of two distinct counts that need one small shuffle.
+
+    Theta sketches depend on the distinct values alone, so repeated rows can't move the estimates.
+    """
 
     def distinct(values: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(values, SKETCH_BITS))
+        return F.theta_sketch_estimate(F.theta_sketch_agg(values, SKETCH_BITS))
 
     shift = F.xxhash64("date", "employee_id")
     shift_bill = F.when(F.col("bill_id").isNotNull(), F.xxhash64("date", "employee_id", "bill_id"))

@@ -84,9 +84,12 @@ class UpsertTable:
     def compact(self) -> None:
         """Write the latest version out in full, so that reading it needs no join."""
         version = self.version
-        if len(self._live_commits(version)) > 1:
-            rows = self.read_with_deleted(version).hint("rebalance")
-            self._mark(_Commit(version, _SNAPSHOT, self._write(rows)))
+        folded = self._live_commits(version)
+        if len(folded) > 1:
+            batch = self._write(self.read_with_deleted(version).hint("rebalance"))
+            # Another writer may have taken the same version just now; don't hide its rows.
+            if self._live_commits(version) == folded:
+                self._mark(_Commit(version, _SNAPSHOT, batch))
 
     def expired_paths(self, oldest_needed: int) -> list[str]:
         """What retention may remove, in order, if no version before `oldest_needed` is read."""
