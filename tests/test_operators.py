@@ -62,6 +62,12 @@ def test_features_count_rows_whatever_the_gaps(spark, tables, step):
     assert rows[-1].features[2:] == pytest.approx([59, 53, 46, 57, 53.5, 45.5, 2.160247])
 
 
+def test_a_huge_amount_and_its_refund_cancel_exactly_in_a_mean(spark, tables):
+    totals = ["0.10", "9999999999999999.99", "0.20", "-9999999999999999.99", "0.30", "0.05", "0.05"]
+    features = sales.sales_features(spark, tables(bills=one_bill_a_day("typo", totals)))
+    assert features.dropna(subset="rolling_mean_7").first().rolling_mean_7 == 0.1
+
+
 def test_forecast_feeds_each_day_into_the_next(spark, tables):
     source = tables(
         bills=one_bill_a_day("ramp", range(1, 61)),

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.functions.series import by_date, trailing
+from tillcast.functions.series import by_date, so_far, trailing
 from tillcast.functions.timeparts import DAYPARTS, meal_order
 
 # Lags and rolling windows of daily sales, counted in rows.
@@ -45,20 +45,22 @@ def feature_vector(names: Sequence[str]) -> Column:
 def window_features(amount: Column, past_only: bool = False) -> dict[str, Column]:
     """Lags and rolling statistics of a daily decimal amount, null until enough rows exist.
 
-    Rolling windows end with the current row, or just before it if `past_only`. Means add up whole
-    cents, which doubles hold exactly, so a flat series has exactly its own value as its mean.
+    Rolling windows end with the current row, or just before it if `past_only`. Means come from
+    exact running totals and a single division, so a flat series has exactly its own value as mean.
     """
-    skip = int(past_only)
-    value, cents = amount.cast("double"), (amount * 100).cast("double")
+    skip, value = int(past_only), amount.cast("double")
     available = F.row_number().over(by_date()) - skip
+    running_cents = F.sum(amount * 100).over(so_far(skip=skip))
 
-    def rolling(statistic: Column, rows: int) -> Column:
-        return F.when(available >= rows, statistic.over(trailing(rows, skip)))
+    def mean(rows: int) -> Column:
+        cents = running_cents - F.coalesce(F.lag(running_cents, rows).over(by_date()), F.lit(0))
+        return F.when(available >= rows, cents.cast("double") / (100 * rows))
 
+    deviation = F.stddev_samp(value).over(trailing(STD_WINDOW, skip))
     return {
         **{f"lag_{rows}": F.lag(value, rows).over(by_date()) for rows in LAGS},
-        **{f"rolling_mean_{n}": rolling(F.sum(cents), n) / (100 * n) for n in MEAN_WINDOWS},
-        f"rolling_std_{STD_WINDOW}": rolling(F.stddev_samp(value), STD_WINDOW),
+        **{f"rolling_mean_{rows}": mean(rows) for rows in MEAN_WINDOWS},
+        f"rolling_std_{STD_WINDOW}": F.when(available >= STD_WINDOW, deviation),
     }
 
 
