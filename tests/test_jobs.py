@@ -107,6 +107,9 @@ def test_training_publishes_models_that_the_scoring_jobs_load(spark, tables, out
 
     chained = sales.sales_train_and_forecast(spark, source).drop("horizon")
     assert_same_rows(sales.sales_forecast(spark, trained), chained)
+    terms = sales.sales_forecast_contributions(spark, trained).groupBy("client_id", "date")
+    tomorrow = terms.sum("contribution")
+    assert_same_rows(tomorrow, chained.join(tomorrow, ["client_id", "date"], "left_semi"))
     chained = staffing.staffing_train_and_plan(spark, source)
     plan = staffing.staffing_plan(spark, trained)
     assert_same_rows(plan, chained.select(plan.columns))

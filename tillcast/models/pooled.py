@@ -61,7 +61,7 @@ def fit_pooled(examples: DataFrame) -> DataFrame:
         F.lit([0.0] * len(names)).alias("anchor"),
         ridge.product_sums([F.col(name) for name in names]).alias("sums"),
     )
-    fit = ridge.solve(summary.where(F.col("examples") > 0))
+    fit = ridge.solve(summary.where(F.col("examples") > 0), ridge.DEFAULT_PENALTY)
     return fit.select("intercept", terms_of(F.col("weights"), FEATURES).alias("terms"))
 
 

@@ -29,8 +29,6 @@ DEFAULT_PENALTY = 30.0
 # A feature with a standard deviation below this counts as constant and gets no weight.
 CONSTANT_BELOW = 1e-6
 
-_VARIABLES = (*SALES_FEATURES, "total_sales")
-
 
 def product_sums(values: Sequence[Column], window: WindowSpec | None = None) -> Column:
     """The upper triangle of Z'Z, row by row, for Z = (1, *values) with the label last."""
@@ -39,19 +37,29 @@ def product_sums(values: Sequence[Column], window: WindowSpec | None = None) ->
     return F.array(*(sums if window is None else (total.over(window) for total in sums)))
 
 
-def summarize(rows: DataFrame) -> DataFrame:
-    """Reduce sales training rows to what `solve` needs: one row per tenant."""
-    anchored, offsets = _anchored(rows, newest_first())
-    return anchored.groupBy("client_id", "anchor").agg(product_sums(offsets).alias("sums"))
+def fit_default(rows: DataFrame) -> DataFrame:
+    """The training jobs' model of each tenant: `DEFAULT_PENALTY`, and an offset for each weekday.
+
+    A line through the weekday's number can't follow a weekly rhythm. The seven offsets, which
+    follow the weights of `SALES_FEATURES`, can.
+    """
+    return solve(summarize(rows, weekday_offsets=True), DEFAULT_PENALTY)
 
 
-def summarize_so_far(rows: DataFrame, skip: int) -> DataFrame:
-    """Add to each training row the summary of its tenant's rows up to `skip` rows before it."""
-    anchored, offsets = _anchored(rows, by_date())
-    return anchored.withColumn("sums", product_sums(offsets, so_far(skip=skip)))
+def fit_default_so_far(rows: DataFrame, skip: int, wanted: Column) -> DataFrame:
+    """The `wanted` rows, each with `fit_default` of its tenant's rows up to `skip` before it."""
+    anchored, variables = _anchored(rows, by_date(), weekday_offsets=True)
+    summaries = anchored.withColumn("sums", product_sums(variables, so_far(skip=skip)))
+    return solve(summaries.where(wanted), DEFAULT_PENALTY)
+
+
+def summarize(rows: DataFrame, weekday_offsets: bool = False) -> DataFrame:
+    """Reduce sales training rows to what `solve` needs: one row per tenant."""
+    anchored, variables = _anchored(rows, newest_first(), weekday_offsets)
+    return anchored.groupBy("client_id", "anchor").agg(product_sums(variables).alias("sums"))
 
 
-def solve(summaries: DataFrame, penalty: Column | float = DEFAULT_PENALTY) -> DataFrame:
+def solve(summaries: DataFrame, penalty: Column | float) -> DataFrame:
     """Replace each row's `anchor` and `sums` by the `intercept` and `weights` that they imply."""
     solver = F.pandas_udf(_solve_batch, "struct<intercept: double, weights: array<double>>")
     solution = solver("anchor", "sums", F.lit(penalty).cast("double"))
@@ -59,13 +67,19 @@ def solve(summaries: DataFrame, penalty: Column | float = DEFAULT_PENALTY) -> Da
     return solved.select("*", "solution.*").drop("anchor", "sums", "solution")
 
 
-def _anchored(rows: DataFrame, order: WindowSpec) -> tuple[DataFrame, list[Column]]:
+def _anchored(
+    rows: DataFrame, order: WindowSpec, weekday_offsets: bool
+) -> tuple[DataFrame, list[Column]]:
     """Measure all variables from one row of the tenant, the anchor.
 
-    Sums of such offsets keep their precision when the values are large and vary little.
+    Sums of such differences keep their precision when the values are large and vary little.
     """
-    anchored = rows.withColumn("anchor", F.first(feature_vector(_VARIABLES)).over(order))
-    return anchored, [F.col(name) - F.get("anchor", at) for at, name in enumerate(_VARIABLES)]
+    days = range(7) if weekday_offsets else ()
+    indicators = {f"on_day_{day}": (F.col("day_of_week") == day).cast("double") for day in days}
+    names = [*SALES_FEATURES, *indicators, "total_sales"]
+    anchor = F.first(feature_vector(names)).over(order)
+    anchored = rows.withColumns(indicators).withColumn("anchor", anchor)
+    return anchored, [F.col(name) - F.get("anchor", at) for at, name in enumerate(names)]
 
 
 def _solve_batch(anchors: pd.Series, sums: pd.Series, penalties: pd.Series) -> pd.DataFrame:

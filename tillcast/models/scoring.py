@@ -2,7 +2,7 @@
 
 A stored model is one row. It predicts from one of three forms:
 
-- `intercept` and `terms`: a linear model, for either task;
+- `intercept` and `terms`: a linear model for either task, for sales also with `weekday_offsets`;
 - `cells`: a demand model's prediction for each of the week's 21 meal periods;
 - `estimator`: a pickled sales regressor of the user's own.
 """
@@ -65,7 +65,13 @@ def is_usable() -> Column:
 def linear_sales_prediction() -> Column:
     """What a row's `intercept` and ordered `weights` predict from its sales features."""
     values = [F.col(name) for name in SALES_FEATURES]
-    return linear_prediction(F.col("intercept"), F.col("weights"), values)
+    linear = linear_prediction(F.col("intercept"), F.col("weights"), values)
+    return linear + F.coalesce(weekday_offset(), F.lit(0.0))
+
+
+def weekday_offset() -> Column:
+    """The offset for a row's weekday, from the end of its `weights`; null if the model has none."""
+    return F.get("weights", F.col("day_of_week") + len(SALES_FEATURES))
 
 
 def ridge_scorer(fits: DataFrame) -> Scorer:
@@ -75,18 +81,19 @@ def ridge_scorer(fits: DataFrame) -> Scorer:
 
 def sales_scorer(models: DataFrame, trust_estimators: bool = False) -> Scorer:
     """Load the usable sales models. Pickled ones are passed over unless they are trusted."""
-    usable = models.where(_usable_under(SALES))
-    columns = _linear_columns(SALES_FEATURES)
+    weights = weights_of(F.col("terms"), SALES_FEATURES)
+    with_offsets = F.coalesce(F.concat(weights, "weekday_offsets"), weights)
+    usable = _load(models, SALES, with_offsets, "estimator")
     if not trust_estimators:
-        return ridge_scorer(usable.where(F.col("estimator").isNull()).select(*columns))
+        return ridge_scorer(usable.where(F.col("estimator").isNull()).drop("estimator"))
     own = estimator_prediction(F.col("estimator"), feature_vector(SALES_FEATURES))
     either = F.coalesce(own, linear_sales_prediction())
-    return Scorer(usable.select(*columns, "estimator"), either, "total_sales", "predicted_sales")
+    return Scorer(usable, either, "total_sales", "predicted_sales")
 
 
 def demand_scorer(models: DataFrame) -> Scorer:
     """Load the usable demand models, to score rows with a `day_of_week` and a `daypart`."""
-    usable = models.where(_usable_under(DEMAND)).select(*_linear_columns(DEMAND_FEATURES), "cells")
+    usable = _load(models, DEMAND, weights_of(F.col("terms"), DEMAND_FEATURES), "cells")
     linear = linear_prediction(F.col("intercept"), F.col("weights"), demand_features())
     prediction = F.coalesce(F.get("cells", cell_index()), linear)
     return Scorer(usable, prediction, "total_bills", "predicted_bills")
@@ -96,6 +103,6 @@ def _usable_under(task: str) -> Column:
     return (F.col("task") == task) & usable_as(task)
 
 
-def _linear_columns(features: tuple[str, ...]) -> list[Column | str]:
-    weights = weights_of(F.col("terms"), features).alias("weights")
-    return ["client_id", "upload_id", "intercept", weights]
+def _load(models: DataFrame, task: str, weights: Column, own_form: str) -> DataFrame:
+    usable = models.where(_usable_under(task))
+    return usable.select("client_id", "upload_id", "intercept", weights.alias("weights"), own_form)

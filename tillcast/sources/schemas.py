@@ -58,6 +58,7 @@ EXPORTED_BILLS = {
 REJECTED_LINES = {**EXPORT_LINES, "reason": "string"}
 MODELS = {
     **UPLOADS,
+    "weekday_offsets": "array<double>",
     "cells": "array<double>",
     "estimator": "binary",
     "features": "array<string>",
