@@ -1,6 +1,7 @@
 """What the batch jobs write, and how they behave when run again or for named tenants."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -185,6 +186,14 @@ def test_loading_export_lines_again_adds_nothing(spark, awkward, out):
     assert_matches_sql(rejected, sql.statement("rejected_lines"), awkward)
 
 
+def test_what_a_killed_load_left_behind_is_not_loaded_with_the_next(spark, awkward, tmp_path):
+    finished, killed = tmp_path / "finished", tmp_path / "killed"
+    expected = ingest.bill_exports_ingest(spark, awkward, str(finished))
+    uncommitted = killed / "tables/exported_bills/_temporary/0/task_1_0001_m_000000"
+    shutil.copytree(finished / "tables/exported_bills/tenant=007", uncommitted / "tenant=007")
+    assert_same_rows(ingest.bill_exports_ingest(spark, awkward, str(killed)), expected)
+
+
 def test_accuracy_reports_print_their_figures_in_order(spark, awkward, out):
     report = accuracy.metrics_report(spark, awkward, out)
     assert_matches_sql(report.drop("report_line"), sql.statement("reported_figures"), awkward)

@@ -83,7 +83,7 @@ def daily_sales(
     """Total every tenant's sales per calendar day, and export the series as CSV per tenant."""
     inputs, export = Inputs(spark, source), Outputs(spark, output_dir).daily_sales
     series = sales.sales_series(materialize(inputs.daily))
-    export.replace(series, outdated=export.stored_tenants(inputs.source.tenants))
+    export.replace_all(series, inputs.source.tenants)
     return series.withColumn("total_sales", F.col("total_sales").cast("double"))
 
 
@@ -93,7 +93,7 @@ def sales_features(
     """Build the lags and rolling statistics of every tenant's days, and export them as CSV."""
     inputs, export = Inputs(spark, source), Outputs(spark, output_dir).sales_features
     features = materialize(sales.feature_table(inputs.daily))
-    export.replace(features, outdated=export.stored_tenants(inputs.source.tenants))
+    export.replace_all(features, inputs.source.tenants)
     return features
 
 

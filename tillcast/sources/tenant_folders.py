@@ -1,5 +1,6 @@
 """Data sets with one folder per tenant, `tenant=<id>`, that can be replaced on its own."""
 
+import secrets
 from collections.abc import Sequence
 from typing import ClassVar
 
@@ -37,22 +38,27 @@ class TenantTable:
         """The tenants that have rows."""
         return self.read(among).select("client_id").distinct()
 
-    def replace(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
         """Replace the files of the tenants in `rows` and leave all others as they are.
 
-        Tenants in `outdated` lose their old rows even if they have no new ones. Spark replaces
-        only folders that it writes to, so they get one blank row, which `read` skips.
+        The tenants in `emptied` have no new rows and lose their old ones. Spark replaces only
+        folders that it writes to, so they get one blank row, which `read` skips.
         """
         rows = with_tenant_folder(conform(rows, self.schema))
-        if outdated is not None:
-            refilled = rows.select(FOLDER).distinct()
-            emptied = with_tenant_folder(outdated).select(FOLDER).subtract(refilled)
-            rows = rows.unionByName(emptied, allowMissingColumns=True)
+        if emptied is not None:
+            blanks = with_tenant_folder(emptied).select(FOLDER)
+            rows = rows.unionByName(blanks, allowMissingColumns=True)
         _replacing(self._writer(rows)).save(self.path, self._FORMAT, partitionBy=FOLDER)
 
+    def replace_all(self, rows: DataFrame, among: Sequence[str] | None = None) -> None:
+        """Leave only `rows`, which are read twice, for all tenants or for the named ones."""
+        self.replace(rows, self.stored_tenants(among).join(rows, "client_id", "left_anti"))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to their tenants' folders."""
         writer = self._writer(with_tenant_folder(conform(rows, self.schema)))
+        # Under the default attempt id, the commit would take in what a killed run left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.save(self.path, self._FORMAT, mode="append", partitionBy=FOLDER)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
