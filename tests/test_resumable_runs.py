@@ -8,6 +8,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.tables import trading, write_tables
 from tests.written import csv_rows, file_names, stopped_at
 from tillcast import Source
+from tillcast.models.estimators import NearestNeighbours
 from tillcast.plans import sql, steps
 from tillcast.plans.model_upkeep import stale_model_retraining
 from tillcast.plans.planning import planning_run
@@ -43,7 +44,9 @@ def test_a_run_extends_to_further_tenants_and_a_new_run_starts_afresh(spark, sou
     assert_matches_sql(everyone, sql.statement("planning_run"), source)
     assert finished < file_names(f"{out}/exports")
 
-    planning_run(spark, Source(source, ["long"]), out, run_id="second")
+    one = Source(source, ["long"])
+    second = planning_run(spark, one, out, run_id="second", estimator=NearestNeighbours)
+    assert_same_rows(second, everyone.where("client_id = 'long'"))
     assert not finished & file_names(f"{out}/exports")
 
 

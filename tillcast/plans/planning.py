@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.models.estimators import EstimatorFactory
 from tillcast.models.scoring import DEMAND, SALES, demand_scorer, sales_scorer
 from tillcast.operators.demand import shift_demand
 from tillcast.operators.forecast import latest_origins
@@ -32,6 +34,7 @@ def planning_run(
     output_dir: str | None = None,
     *,
     run_id: str | None = None,
+    estimator: EstimatorFactory | None = None,
 ) -> DataFrame:
     """Train both models, forecast sales and plan staff for all selected tenants.
 
@@ -39,7 +42,8 @@ def planning_run(
     `done`, with the number of rows that read back from its result, or `skipped` for too little
     history. A restart with the same id does only what the log lacks. Returns that log.
     """
-    run = _Run(Inputs(spark, source), Outputs(spark, output_dir), run_id or todays_run_id())
+    inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
+    run = _Run(inputs, outputs, run_id or todays_run_id(), estimator)
     run.complete("sales_training", run.train_sales)
     run.complete("sales_forecast", run.forecast_sales)
     run.complete("demand_training", run.train_demand)
@@ -47,15 +51,21 @@ def planning_run(
     return run.outcomes()
 
 
+@dataclass
 class _Run:
     """One run's log, and the history that its jobs share, aggregated when first needed.
 
     Each job takes the tenants that wait for it and returns their outcomes.
     """
 
-    def __init__(self, inputs: Inputs, outputs: Outputs, run_id: str):
-        self.inputs, self.outputs, self.run_id = inputs, outputs, run_id
-        self.tenants = materialize(inputs.selected)
+    inputs: Inputs
+    outputs: Outputs
+    run_id: str
+    estimator: EstimatorFactory | None
+
+    @cached_property
+    def tenants(self) -> DataFrame:
+        return materialize(self.inputs.selected)
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -83,20 +93,20 @@ class _Run:
         self.outputs.run_log.upsert(job(waiting).withColumns(labels))
 
     def train_sales(self, tenants: DataFrame) -> DataFrame:
-        steps.train_sales(of_tenants(self.daily, tenants), self.outputs)
+        steps.train_sales(of_tenants(self.daily, tenants), self.outputs, self.estimator)
         self.report_accuracy(tenants, SALES)
-        published = sales_scorer(self.outputs.models.read()).models
+        published = sales_scorer(self.outputs.models.read(), self.estimator is not None).models
         return job_outcomes(tenants, self.daily, MIN_SALES_TRAINING_DATES, published)
 
     def forecast_sales(self, tenants: DataFrame) -> DataFrame:
-        scorer = sales_scorer(self.outputs.models.read())
+        scorer = sales_scorer(self.outputs.models.read(), self.estimator is not None)
         origins = scorer.attach(latest_origins(of_tenants(self.daily, tenants)))
         steps.issue_forecast(origins, scorer.prediction, self.outputs)
         exported = self.outputs.sales_forecast.read(self.inputs.source.tenants)
         return job_outcomes(tenants, self.daily, MIN_SALES_FORECAST_DATES, exported)
 
     def train_demand(self, tenants: DataFrame) -> DataFrame:
-        steps.train_demand(of_tenants(self.demand, tenants), self.outputs)
+        steps.train_demand(of_tenants(self.demand, tenants), self.outputs, self.estimator)
         self.report_accuracy(tenants, DEMAND)
         published = demand_scorer(self.outputs.models.read()).models
         return job_outcomes(tenants, self.demand, MIN_DEMAND_TRAINING_DATES, published)

@@ -60,11 +60,12 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it doesn't exist."""
+    """The sorted names in a folder, without hidden ones; none if it doesn't exist."""
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+    names = (entry.getPath().getName() for entry in file_system.listStatus(path))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
