@@ -30,7 +30,7 @@ def test_unreadable_times_give_null(spark):
         assert set(evaluate(spark, parse, UNREADABLE_TIMES)) == {None}
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(
     st.lists(st.datetimes(datetime(1678, 1, 1), datetime(2261, 12, 31, 23, 59, 59)), min_size=20),
     st.sampled_from(" T"),

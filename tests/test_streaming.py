@@ -1,7 +1,7 @@
 """Streams end with the batch results, in any order of arrival and however they are stopped."""
 
 import random
-from functools import partial
+from functools import partial, partialmethod
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,7 +54,10 @@ def test_daily_sales(spark, awkward, rough_ride, out):
     assert_same_rows(days, Inputs(spark, awkward).daily.to(days.schema))
 
 
-def test_demand_and_staff_on_duty(spark, awkward, rough_ride, out):
+@pytest.mark.parametrize("compact_after", [1, 16])
+def test_demand_and_staff_on_duty(spark, awkward, rough_ride, out, monkeypatch, compact_after):
+    opened = partialmethod(UpsertTable.__init__, compact_after=compact_after)
+    monkeypatch.setattr(UpsertTable, "__init__", opened)
     shifts = rough_ride(partial(streaming.stream_daypart_demand, output_dir=out), "bills")
     assert_same_rows(shifts, staffed_shifts(Inputs(spark, awkward).employee_shifts))
 

@@ -13,6 +13,15 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
     assert Path(path.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_local_session_without_the_setting_gets_a_folder():
+    local = MagicMock()
+    local.conf.get.return_value = local.sparkContext.getCheckpointDir.return_value = None
+    local.sparkContext.master = "local[2]"
+    shared_folder(local)
+    [folder] = local.sparkContext.setCheckpointDir.call_args.args
+    assert Path(folder).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
