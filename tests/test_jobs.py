@@ -130,6 +130,14 @@ def test_training_publishes_models_that_the_scoring_jobs_load(spark, tables, out
     assert [key for key in before if before[key] != after[key]] == [("a", "sales")]
 
 
+def test_without_a_holdout_models_learn_from_the_last_week_too(spark, tables):
+    bills = one_bill_a_day("jumped", [10] * 50 + [90] * 7) + one_bill_a_day("new", [10])
+    source = tables(bills=bills)
+    assert sales.sales_train_and_forecast(spark, source).first().predicted_sales == 10
+    assert sales.sales_train_and_forecast(spark, source, holdout=0).first().predicted_sales > 50
+    assert staffing.staffing_train_and_plan(spark, source, holdout=0).count() == 2 * 21
+
+
 def test_pickled_regressors_are_loaded_only_when_trusted(spark, tables, out):
     source = tables(bills=trading("linear", 45) + trading("pickled", 45))
     modelling.sales_ridge_fit(spark, source, out)

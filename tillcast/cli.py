@@ -9,6 +9,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,14 +82,7 @@ def _argument(name: str, arguments: argparse.Namespace, spark: SparkSession) ->
     if name in _STREAMED_TABLES:
         return read_stream(spark, arguments.inbox, _STREAMED_TABLES[name], arguments.batch_files)
     if name == "source":
-        return Source(
-            folder=arguments.input,
-            tenants=arguments.only,
-            bills=arguments.bills_table,
-            model_store=arguments.model_store,
-            trust_estimators=arguments.trust_estimators,
-            time_format=arguments.time_format,
-        )
+        return Source(*(getattr(arguments, f"source_{field.name}") for field in fields(Source)))
     return getattr(arguments, name)
 
 
@@ -115,18 +109,30 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         add("--inbox", required=True, metavar="FOLDER", help="where new Parquet files arrive")
         add("--batch-files", type=int, default=FILES_PER_BATCH, help="most files in one batch")
     elif parameter.name == "source":
-        add("--input", required=True, metavar="FOLDER", help="holds the tables, as NAME.parquet")
-        add("--only", nargs="+", metavar="TENANT", help="serve these tenants instead of all")
-        add("--bills-table", metavar="FOLDER", help="read bills from a landed or merged table")
-        add("--model-store", metavar="FOLDER", help="read models from a store, not the uploads")
-        add("--trust-estimators", action="store_true", help="load that store's pickled regressors")
-        add("--time-format", metavar="PATTERN", help="a further format of open times to accept")
+        _add_source_options(command)
     elif parameter.name == "output_dir":
         add("--output", dest="output_dir", required=True, metavar="FOLDER", help="where to write")
     elif parameter.kind is parameter.KEYWORD_ONLY:
         add(f"--{parameter.name.replace('_', '-')}", **_option_settings(parameter))
 
 
+def _add_source_options(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("inputs")
+
+    def add(flag: str, field: str, text: str, **settings: object) -> None:
+        group.add_argument(flag, dest=f"source_{field}", help=text, **settings)
+
+    add("--input", "folder", "holds the tables, as NAME.FORMAT", metavar="FOLDER", required=True)
+    add("--format", "file_format", "default: %(default)s", metavar="FORMAT", default="parquet")
+    add("--only", "tenants", "serve these tenants instead of all", metavar="TENANT", nargs="+")
+    add("--time-format", "time_format", "a further format of open times", metavar="PATTERN")
+    add("--bills-table", "bills", "read bills from a landed or merged table", metavar="FOLDER")
+    add("--export-files", "export_files", "read exports from CSV files", metavar="FOLDER")
+    add("--registry-files", "registry_files", "read the registry from JSON files", metavar="FOLDER")
+    add("--model-store", "model_store", "read models from a store", metavar="FOLDER")
+    add("--trust-estimators", "trust_estimators", "load pickled regressors", action="store_true")
+
+
 def _option_settings(parameter: inspect.Parameter) -> dict[str, object]:
     default = parameter.default
     if parameter.name == "database":

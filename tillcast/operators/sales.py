@@ -8,7 +8,7 @@ from tillcast.functions.money import sum_money
 from tillcast.functions.series import by_date, by_tenant
 from tillcast.functions.timeparts import CALENDAR_COLUMNS, calendar
 from tillcast.operators.activity import DAY, roll_up
-from tillcast.operators.holdout import split_holdout
+from tillcast.operators.holdout import HOLDOUT_DATES, split_holdout
 from tillcast.operators.relational import named
 
 # Lag and rolling columns in the order of the exported feature table.
@@ -57,10 +57,12 @@ def complete_features(daily: DataFrame, past_only: bool = False) -> DataFrame:
     return with_features(daily, past_only).dropna(subset=f"rolling_mean_{LONGEST_WINDOW}")
 
 
-def sales_examples(daily: DataFrame, past_only: bool = False) -> DataFrame:
+def sales_examples(
+    daily: DataFrame, past_only: bool = False, holdout: int = HOLDOUT_DATES
+) -> DataFrame:
     """Days with the label `total_sales`, all of `SALES_FEATURES` and a holdout `split`."""
     rows = complete_features(daily, past_only).select(*DAY, "total_sales", *SALES_FEATURES)
-    return split_holdout(rows)
+    return split_holdout(rows, holdout)
 
 
 def fill_closed_days(daily: DataFrame) -> DataFrame:

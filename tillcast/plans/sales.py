@@ -8,7 +8,7 @@ from tillcast.models.estimators import EstimatorFactory
 from tillcast.models.scoring import sales_scorer
 from tillcast.operators import forecast, sales
 from tillcast.operators.activity import DAY
-from tillcast.operators.holdout import HORIZON_DAYS
+from tillcast.operators.holdout import HOLDOUT_DATES, HORIZON_DAYS
 from tillcast.operators.relational import of_tenants
 from tillcast.operators.roster import SHORT_HISTORY, roster, served, skipped, untrained
 from tillcast.plans import steps
@@ -66,12 +66,17 @@ def sales_train_and_forecast(
     *,
     estimator: EstimatorFactory | None = None,
     past_only: bool = False,
+    holdout: int = HOLDOUT_DATES,
     horizon: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """Train and publish each selected tenant's sales model, load it back and forecast with it."""
+    """Train and publish each selected tenant's sales model, load it back and forecast with it.
+
+    Like `sales_training` it leaves out the last `holdout` dates; 0 trains on all history.
+    """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
     daily = materialize(_selected_days(inputs))
-    scorer = steps.publish_sales_models(sales.sales_examples(daily, past_only), outputs, estimator)
+    examples = sales.sales_examples(daily, past_only, holdout)
+    scorer = steps.publish_sales_models(examples, outputs, estimator)
     origins = scorer.attach(forecast.latest_origins(daily))
     issued = steps.issue_forecast(origins, scorer.prediction, outputs, horizon)
     return issued.select(*DAY, "horizon", "predicted_sales")

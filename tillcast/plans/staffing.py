@@ -7,7 +7,7 @@ from tillcast.models.estimators import EstimatorFactory
 from tillcast.operators import demand, staff, staffing
 from tillcast.operators.activity import SHIFT
 from tillcast.operators.forecast import forecast_sales
-from tillcast.operators.holdout import HORIZON_DAYS, split_holdout
+from tillcast.operators.holdout import HOLDOUT_DATES, HORIZON_DAYS, split_holdout
 from tillcast.operators.relational import of_tenants
 from tillcast.operators.roster import NO_DEMAND, roster, served, skipped, untrained
 from tillcast.plans import steps
@@ -65,14 +65,18 @@ def staffing_train_and_plan(
     output_dir: str | None = None,
     *,
     estimator: EstimatorFactory | None = None,
+    holdout: int = HOLDOUT_DATES,
     horizon: int = HORIZON_DAYS,
     buffer: float = 1.0,
     min_staff: int = MIN_STAFF,
 ) -> DataFrame:
-    """Train and publish each selected tenant's demand model, load it back and plan with it."""
+    """Train and publish each selected tenant's demand model, load it back and plan with it.
+
+    Like `demand_training` it leaves out the last `holdout` dates; 0 trains on all history.
+    """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
     shifts = materialize(inputs.employee_shifts)
-    examples = split_holdout(of_tenants(demand.shift_demand(shifts), inputs.selected))
+    examples = split_holdout(of_tenants(demand.shift_demand(shifts), inputs.selected), holdout)
     scorer = steps.publish_demand_models(examples, outputs, estimator)
     workforces = scorer.attach(staff.workforce(shifts))
     return steps.issue_plan(workforces, scorer.prediction, outputs, horizon, buffer, min_staff)

@@ -21,6 +21,7 @@ from tillcast.operators.staff import employee_shifts
 from tillcast.sources import schemas
 from tillcast.sources.bills_table import BillsTable
 from tillcast.sources.model_store import ModelStore, current_uploads
+from tillcast.sources.raw_files import read_export_files, read_registry_files
 from tillcast.sources.tenant_folders import TenantTable
 from tillcast.workspace import exists, materialize
 
@@ -32,12 +33,15 @@ class Source:
     """What a job reads. Wherever a `Source` is expected, its folder alone will do.
 
     Attributes:
-        folder: Holds each input table as a Parquet file or folder, `<table>.parquet`.
+        folder: Holds each input table as a file or folder, `<table>.<file_format>`.
         tenants: Restricts the job to these tenants. Unsafe ids are refused.
         bills: A table that landing or merging wrote, to read instead of the folder's bills.
         model_store: A store that training wrote, to read instead of the folder's uploads.
         trust_estimators: Whether to load the pickled regressors in that store, which runs code.
         time_format: A further format of open times to accept, such as `MM/dd/yyyy HH:mm`.
+        file_format: The format of the tables; any of Spark's that stores its schema.
+        export_files: A folder of tenants' CSV files, to read instead of `bill_export_lines`.
+        registry_files: A folder of JSON documents, to read instead of `tenant_configs`.
     """
 
     folder: str
@@ -46,6 +50,9 @@ class Source:
     model_store: str | None = None
     trust_estimators: bool = False
     time_format: str | None = None
+    file_format: str = "parquet"
+    export_files: str | None = None
+    registry_files: str | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.tenants, str):
@@ -54,10 +61,10 @@ class Source:
             require_safe_id(tenant)
 
 
-def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, table: str, file_format: str) -> DataFrame:
     """Read one of the input tables, and stop if a declared column is missing or mistyped."""
     schema = schemas.INPUT_TABLES[table]
-    rows = spark.read.parquet(path)
+    rows = spark.read.load(path, file_format)
     schemas.require_schema(rows, schema, table)
     return rows.select(*schema).withColumnsRenamed(schemas.SOURCE_NAMES)
 
@@ -70,7 +77,7 @@ def read_stream(
     If files are there already, their schema is checked as `read_table` does.
     """
     try:
-        read_table(spark, inbox, table)
+        read_table(spark, inbox, table, "parquet")
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -125,12 +132,16 @@ class Inputs:
     @cached_property
     def export_lines(self) -> DataFrame:
         """The raw lines of the tenants' CSV exports."""
-        return self.restrict(self._read("bill_export_lines"), file_tenant())
+        files = self.source.export_files
+        lines = read_export_files(self.spark, files) if files else self._read("bill_export_lines")
+        return self.restrict(lines, file_tenant())
 
     @cached_property
     def registry(self) -> DataFrame:
         """The tenant id and status of every registry document."""
-        return self.restrict(scan_registry(self._read("tenant_configs")))
+        files = self.source.registry_files
+        configs = read_registry_files(self.spark, files) if files else self._read("tenant_configs")
+        return self.restrict(scan_registry(configs))
 
     @cached_property
     def exclusions(self) -> DataFrame:
@@ -188,7 +199,8 @@ class Inputs:
         return rows.where(tenant.isin(list(self.source.tenants)))
 
     def _read(self, table: str) -> DataFrame:
-        return read_table(self.spark, f"{self.source.folder}/{table}.parquet", table)
+        path = f"{self.source.folder}/{table}.{self.source.file_format}"
+        return read_table(self.spark, path, table, self.source.file_format)
 
     def _existing(self, path: str) -> str:
         if not exists(self.spark, path):
