@@ -15,6 +15,7 @@ from tillcast import Source
 from tillcast.cli import jobs
 from tillcast.functions.features import SALES_FEATURES
 from tillcast.plans import accuracy, ingest, model_upkeep, modelling, sales, sql, staffing
+from tillcast.sources.model_store import read_exported_models
 from tillcast.sources.outputs import Outputs
 from tillcast.sources.schemas import SchemaError
 
@@ -227,3 +228,14 @@ def test_models_are_exported_under_their_own_task(spark, tables, out):
     [path] = file_names(f"{out}/exports/models/task=demand/tenant=a")
     terms = json.loads(Path(path).read_text(encoding="utf-8"))["terms"]
     assert terms[0] == {"feature": "daypart_Lunch", "weight": 2.113}
+
+
+def test_trained_models_of_every_form_survive_the_export(spark, tables, out):
+    source = tables(bills=trading("linear", 45) + trading("pickled", 45))
+    sales.sales_train_and_forecast(spark, source, out)
+    modelling.sales_custom_estimator(spark, Source(source, ["pickled"]), out)
+    modelling.demand_cell_means(spark, source, out)
+    store = Outputs(spark, out).models
+    model_upkeep.model_export(spark, Source(source, model_store=store.path), out)
+    exported = read_exported_models(spark, f"{out}/exports/models")
+    assert_same_rows(exported, store.read(), tolerance=0)

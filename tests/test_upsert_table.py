@@ -1,5 +1,6 @@
 """The keyed table under the model store, the merged bills and the streams."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -63,3 +64,17 @@ def test_compaction_keeps_the_rows_and_frees_old_folders(table, rows, out):
     folders = {Path(path).parent.name for path in file_names(out)}
     assert folders - in_use == {path.name for path in paths[4:]}
     assert table.expired_paths(oldest_needed=3) == []
+
+
+def test_after_retention_old_versions_are_refused_rather_than_empty(spark, table, rows, tmp_path):
+    for number in range(1, 6):
+        table.upsert(rows((f"key{number}", number)))
+    expired = [Path(path).name for path in table.expired_paths(oldest_needed=4)]
+    shutil.copytree(table.path, tmp_path / "kept", ignore=shutil.ignore_patterns(*expired))
+
+    kept = UpsertTable(spark, str(tmp_path / "kept"), table.schema, table.keys)
+    assert_same_rows(kept.read(), table.read())
+    assert kept.upserted_since(4).count() == 1
+    for too_old in (kept.read, kept.upserted_since):
+        with pytest.raises(LookupError):
+            too_old(3)

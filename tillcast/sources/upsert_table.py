@@ -65,7 +65,7 @@ class UpsertTable:
 
     def upserted_since(self, version: int) -> DataFrame:
         """Every row upserted after `version`, also deletions and rows replaced since."""
-        later = [commit for commit in self._commits() if commit.version > version]
+        later = [commit for commit in self._commits(version) if commit.version > version]
         return self._scan([commit for commit in later if commit.kind == _DELTA]).drop("layer")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
@@ -97,13 +97,20 @@ class UpsertTable:
         expired = [commit for commit in self._commits() if live and commit < live[0]]
         return [*map(self._marker, expired), *(self._folder(commit.batch) for commit in expired)]
 
-    def _commits(self) -> list[_Commit]:
+    def _commits(self, needed: int | None = None) -> list[_Commit]:
+        """All commits, oldest first. Raises `LookupError` if the `needed` version has expired."""
         markers = (name.split("-") for name in list_names(self.spark, f"{self.path}/_commits"))
-        return [_Commit(int(version), kind, batch) for version, kind, batch in markers]
+        commits = [_Commit(int(version), kind, batch) for version, kind, batch in markers]
+        kept_from = commits[0].version if commits and commits[0].kind == _SNAPSHOT else 0
+        if needed is not None and needed < kept_from:
+            raise LookupError(f"Version {needed} of {self.path} has been removed by retention.")
+        return commits
 
     def _live_commits(self, as_of: int | None = None) -> list[_Commit]:
         """The last snapshot up to a version and all that came after it, oldest first."""
-        commits = [commit for commit in self._commits() if as_of is None or commit.version <= as_of]
+        commits = self._commits(as_of)
+        if as_of is not None:
+            commits = [commit for commit in commits if commit.version <= as_of]
         snapshots = [at for at, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
         return commits[max(snapshots, default=0) :]
 
