@@ -54,13 +54,6 @@ class SecretModel:
     ratios: tuple[float, ...]
     threshold: float = 0.5
 
-    def score(self, token: Column) -> Column:
-        """A token's mean log-likelihood ratio per transition; higher is more like a secret."""
-        ratios = F.split(F.lit(",".join(map(repr, self.ratios))), ",").cast("array<double>")
-        pairs = _transitions(token)
-        total = F.aggregate(pairs, F.lit(0.0), lambda so_far, pair: so_far + ratios[pair])
-        return total / F.greatest(F.length(token) - 1, F.lit(1))
-
 
 def fit_secret_model(samples: DataFrame, threshold: float = 0.5) -> SecretModel:
     """Train both models from labelled `samples` (`token`, `is_random`); nulls are ignored."""
@@ -81,7 +74,7 @@ def default_samples(docs: DataFrame, max_documents: int = 200, generated: int =
     """
     numbers = docs.sparkSession.range(generated, numPartitions=1)
     digest = F.sha2(F.col("id").cast("string"), 256)
-    encoded = F.rtrim(F.base64(F.unhex(digest)), F.lit("="))
+    encoded = F.translate(F.base64(F.unhex(digest)), "=", "")
     plain = F.translate(encoded, "+/", "")
     encodings = F.array(digest, encoded, F.translate(encoded, "+/", "-_"), plain, F.upper(plain))
     random = numbers.select(_pick(encodings, F.col("id")).alias("token"))
@@ -130,8 +123,12 @@ def secret_spans(text: Column, model: SecretModel) -> Column:
         size = F.length(F.regexp_extract(match, ASSIGNMENT, 2))
         return F.when(size >= SHORTEST_ASSIGNED, size)
 
-    def random(match: Column) -> Column:
-        return F.when(model.score(match) >= model.threshold, F.length(match))
+    def judged(ratios: Column) -> Column:
+        def random(match: Column) -> Column:
+            total = F.aggregate(_transitions(match), F.lit(0.0), lambda so_far, at: so_far + ratios[at])
+            return F.when(total / (F.length(match) - 1) >= model.threshold, F.length(match))
+
+        return _spans(text, "random", CANDIDATE, random)
 
     def only_if(hint: Column) -> Column:
         return F.when(hint, text).otherwise("")
@@ -147,7 +144,7 @@ def secret_spans(text: Column, model: SecretModel) -> Column:
         _spans(only_if(text.contains("=") | text.contains(":")), "assign", ASSIGNMENT, assigned),
         _spans(only_if(text.contains("AKIA")), "access", ACCESS_KEY, F.length),
         _spans(text, "hex", LONG_HEX, F.length),
-        _spans(text, "random", CANDIDATE, random),
+        _let(F.split(F.lit(",".join(map(repr, model.ratios))), ",").cast("array<double>"), judged),
     )
     return _let(F.sort_array(found), without_redundant)
 
