@@ -64,7 +64,7 @@ class Tokenizer:
         byte_ids, sizes = self.byte_ids[content], np.diff(bounds)
         whole = pc.index_in(pieces, self.tokens).fill_null(NONE).to_numpy()
         widths = np.where(whole != NONE, 1, 2 ** np.ceil(np.log2(sizes)).astype(np.int64))
-        encoded = []
+        encoded = [pa.array([], pa.list_(pa.int32()))]
         for width in np.unique(widths):
             rows = np.flatnonzero(widths == width)
             if width == 1:

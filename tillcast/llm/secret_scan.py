@@ -268,7 +268,7 @@ def _chunks_of_three(words: Column) -> Column:
 
 
 def _identifier(words: Column) -> Column:
-    """Three words as a name in one of the usual styles, which their hash picks."""
+    """Three words as a name in one of the usual styles, or a heading with a rule, by their hash."""
     draw = F.xxhash64(words)
     number = F.pmod(F.xxhash64(draw), F.lit(10**8)).cast("string")
     capitalised = F.replace(F.initcap(F.array_join(words, " ")), F.lit(" "))
@@ -280,6 +280,7 @@ def _identifier(words: Column) -> Column:
         capitalised,
         F.concat(capitalised, F.right(number, F.lit(2))),
         F.concat_ws("-", words, number, F.right(number, F.lit(4))),
+        F.rpad(words[0], 24, _pick(F.lit(list(CLASSES[-1])), F.xxhash64(draw))),
     )
     return _pick(styles, draw)
 
