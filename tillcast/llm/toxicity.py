@@ -21,7 +21,7 @@ from tillcast.llm.ftrl import Ftrl, probability, with_inputs
 HASH_BITS = 19
 BUCKETS = 1 << HASH_BITS
 STEM_LENGTHS = (4, 6)
-LEARNER = Ftrl(alpha=2.0, beta=0.1, l1=0.3, epochs=3)
+LEARNER = Ftrl(alpha=8.0, l1=0.5, epochs=3)
 
 
 @dataclass(frozen=True)
@@ -118,7 +118,8 @@ def _fit_category(
         for row in order:
             indices, values = stored[row]
             unseen = follow_chain(stored[row], earlier.value[fold[row]])
-            stressed = words.Vector(indices, values * emphasis[indices])
+            telling = emphasis[indices] > 0
+            stressed = words.Vector(indices[telling], (values * emphasis[indices])[telling])
             vectors.append(with_inputs(stressed, BUCKETS, [1.0, *unseen]))
         weights = learner.fit(vectors, targets[order], size) * emphasis
         return pa.table({"left_out": [key[0]], "weights": [weights.astype(np.float32).tobytes()]})
