@@ -20,7 +20,8 @@ def is_json_object(text: Column) -> Column:
     digest = F.sha2(text, 256)
     sealed = F.concat(F.lit("["), text, F.lit(',{"text_digest":"'), digest, F.lit('"}]'))
     elements = F.from_json(sealed, "array<struct<text_digest: string>>", _STRICT_JSON)
-    return F.get(F.array_compact(elements), 1).text_digest.eqNullSafe(digest) & text.isNotNull()
+    alone = (F.size(elements) == 2) & F.get(elements, 0).isNotNull()
+    return alone & F.get(elements, 1).text_digest.eqNullSafe(digest)
 
 
 def plain_number(value: Column) -> Column:
