@@ -54,9 +54,21 @@ def fit_default_so_far(rows: DataFrame, skip: int, wanted: Column) -> DataFrame:
 
 
 def summarize(rows: DataFrame, weekday_offsets: bool = False) -> DataFrame:
-    """Reduce sales training rows to what `solve` needs: one row per tenant."""
-    anchored, variables = _anchored(rows, newest_first(), weekday_offsets)
-    return anchored.groupBy("client_id", "anchor").agg(product_sums(variables).alias("sums"))
+    """Reduce sales training rows to what `solve` needs: one row per tenant.
+
+    For offsets, the sums are taken for each weekday in turn. They imply all products with the
+    weekdays' indicators, which would make the aggregate too wide for generated code.
+    """
+    anchored, variables = _anchored(rows, newest_first(), weekday_offsets=False)
+    sums = product_sums(variables).alias("sums")
+    if not weekday_offsets:
+        return anchored.groupBy("client_id", "anchor").agg(sums)
+    by_weekday = F.map_from_entries(F.collect_list(F.struct("day_of_week", "sums")))
+    weekdays = anchored.groupBy("client_id", "anchor", "day_of_week").agg(sums)
+    tenants = weekdays.groupBy("client_id", "anchor").agg(by_weekday.alias("sums"))
+    zeros = F.array_repeat(F.lit(0.0), F.size(F.map_values("sums")[0]))
+    in_turn = (F.coalesce(F.col("sums")[day], zeros) for day in range(7))
+    return tenants.withColumn("sums", F.concat(*in_turn))
 
 
 def solve(summaries: DataFrame, penalty: Column | float) -> DataFrame:
@@ -82,14 +94,26 @@ def _anchored(
     return anchored, [F.col(name) - F.get("anchor", at) for at, name in enumerate(names)]
 
 
-def _solve_batch(anchors: pd.Series, sums: pd.Series, penalties: pd.Series) -> pd.DataFrame:
-    if not (penalties > 0).all():
-        raise ValueError("The ridge penalty must be positive.")
-    anchor = np.stack(anchors)
+def _unpack(anchor: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each fit's anchor and Z'Z. Sums by group give Z an indicator per group, before the label."""
     fits, variables = anchor.shape
     row, column = np.triu_indices(variables + 1)
+    by_group = sums.reshape(fits, -1, len(row))
     products = np.empty((fits, variables + 1, variables + 1))
-    products[:, row, column] = products[:, column, row] = np.stack(sums)
+    products[:, row, column] = products[:, column, row] = by_group.sum(axis=1)
+    if (groups := by_group.shape[1]) == 1:
+        return anchor, products
+    totals = by_group[:, :, : variables + 1]
+    products = np.block([[products, totals.mT], [totals, totals[:, :, :1] * np.eye(groups)]])
+    order = [*range(variables), *range(variables + 1, variables + 1 + groups), variables]
+    return np.insert(anchor, [variables - 1] * groups, 0, axis=1), products[:, order][:, :, order]
+
+
+def _solve_batch(anchors: pd.Series, sums: pd.Series, penalties: pd.Series) -> pd.DataFrame:
+    if not (penalties > 0).all():
+        raise ValueError("The ridge penalty must be positive.")
+    anchor, products = _unpack(np.stack(anchors), np.stack(sums))
+    variables = anchor.shape[1]
 
     count, totals = products[:, 0, :1], products[:, 0, 1:]
     scatter = products[:, 1:, 1:] - totals[:, :, None] * (totals / count)[:, None, :]
