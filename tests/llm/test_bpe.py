@@ -60,4 +60,6 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, expected):
     docs = documents(spark, rows)
     wanted = [(doc_id, expected(text or ""), (text or "").encode(), True) for doc_id, text in rows]
     assert_same_rows(bpe.encode_and_decode(docs, tokenizer), wanted)
-    assert_same_rows(bpe.decode(bpe.encode(docs, tokenizer), tokenizer), [row[::2] for row in wanted])
+    assert_same_rows(
+        bpe.decode(bpe.encode(docs, tokenizer), tokenizer), [row[::2] for row in wanted]
+    )

@@ -30,7 +30,8 @@ def test_quality_generalises_and_scores_odd_rows(spark):
     rows = [(n, prose(n, 70) if n % 2 else stuttering(n)) for n in range(200)]
     junk_tail = (300, prose(300, 70) + " " + " ".join(map(stuttering, range(1000, 1200))))
     labels = [(n, n % 2) for n in range(120)] + [(150, None), (None, 1), (9000, 0), (1, 1)]
-    docs, known = documents(spark, [*rows, junk_tail, *odd_rows()]), labels_of(spark, labels, "quality")
+    docs = documents(spark, [*rows, junk_tail, *odd_rows()])
+    known = labels_of(spark, labels, "quality")
     weights = fit_quality(docs, known)
     scores = score_quality(docs, weights).collect()
     assert len(scores) == docs.count() and all(0 <= row.score <= 1 for row in scores)
@@ -88,5 +89,7 @@ def test_each_row_is_fed_by_the_chain_that_left_its_fold_out(spark):
 def test_held_out_accuracy_on_a_corpus(spark, medium, query, predicted, label):
     held_out = query(spark, medium).where("crc32(cast(string(doc_id) AS binary)) % 5 = 0")
     truth = dict(spark.read.parquet(f"{medium}/labels.parquet").select("doc_id", label).collect())
-    right = [row[predicted] == truth[row.doc_id] for row in held_out.collect() if row.doc_id in truth]
+    right = [
+        row[predicted] == truth[row.doc_id] for row in held_out.collect() if row.doc_id in truth
+    ]
     assert np.mean(right) > 0.93

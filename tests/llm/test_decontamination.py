@@ -25,7 +25,9 @@ def test_leaks_are_found_and_look_alikes_spared(spark, monkeypatch, filter_bits)
     leaks = {
         ORIGINAL: (1, 1, 1.0, False),
         ORIGINAL.upper().replace(" ", " |\n"): (1, 1, 1.0, False),
-        QUESTION.format("Omar", "Mei", 2.5, "nine", "miles", "Omar", "he", "Mei"): (1, 1, 1.0, True),
+        QUESTION.format("Omar", "Mei", 2.5, "nine", "miles", "Omar", "he", "Mei"): (
+            1, 1, 1.0, True
+        ),
         SHORT.lower(): (1, 2, 1.0, False),
         " ".join(PASSAGE.split()[5:18]): (1, 3, 13 / 40, False),
         f"{PASSAGE} {SHORT} {PASSAGE}": (2, 2, 1.0, False),

@@ -25,7 +25,9 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def vectors(spark, rows, kind: str = "double"):
-    return with_clashing_columns(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>"))
+    return with_clashing_columns(
+        spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>")
+    )
 
 
 def tree_of(points: np.ndarray, threshold: float) -> cover_tree.CoverTree:
@@ -74,7 +76,9 @@ def test_groups_and_pairs_match_brute_force_across_blocks(spark):
 
 
 def test_far_apart_cells_never_meet(spark):
-    points = np.repeat(np.eye(8), 20, axis=0) + 0.01 * np.random.default_rng(0).normal(size=(160, 8))
+    points = np.repeat(np.eye(8), 20, axis=0) + 0.01 * np.random.default_rng(0).normal(
+        size=(160, 8)
+    )
     rows = embedding_dedup._usable(vectors(spark, list(enumerate(points.tolist()))))
     tiles = embedding_dedup._block_pairs(embedding_dedup._distinct(rows), 0.9, 1 << 20)
     met = tiles.agg({"label": "collect_set"}).collect()

@@ -23,8 +23,8 @@ def test_languages_have_several_unit_centroids(model):
 
 
 def test_unseen_texts_are_identified_and_foreign_ones_rejected(spark, model):
-    known = [(lang, prose("new", size, style)) for size in (3, 40, 4000) for lang, style in
-             [("one", "aa"), ("two", "bb"), ("two", "cc")]]
+    styles = [("one", "aa"), ("two", "bb"), ("two", "cc")]
+    known = [(lang, prose("new", size, style)) for size in (3, 40, 4000) for lang, style in styles]
     known.append(("one", prose("head", 10, "bb") + " " + prose("tail", 3000).upper()))
     rows = [*enumerate(text for _, text in known), (100, "ξένη γλώσσα που δεν ξέρει " * 9)]
     found = {row.doc_id: row for row in identify_languages(documents(spark, rows), model).collect()}
@@ -37,7 +37,9 @@ def test_unseen_texts_are_identified_and_foreign_ones_rejected(spark, model):
 def test_odd_rows(spark, model):
     found = identify_languages(documents(spark, odd_rows()), model).collect()
     assert len(found) == len(odd_rows()) and all(0 <= row.score <= 1 for row in found)
-    undetermined = {(row.doc_id, row.score, row.rejected) for row in found if row.lang_pred == "und"}
+    undetermined = {
+        (row.doc_id, row.score, row.rejected) for row in found if row.lang_pred == "und"
+    }
     assert undetermined == {(doc_id, 0, True) for doc_id in range(9000, 9004)}
 
 
@@ -51,5 +53,6 @@ def test_slices_of_a_long_text_lose_nothing(monkeypatch):
 
 def test_held_out_accuracy_on_a_corpus(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
-    rows = queries.language_predictions(spark, medium).where("held_out").join(docs, "doc_id").collect()
+    held_out = queries.language_predictions(spark, medium).where("held_out")
+    rows = held_out.join(docs, "doc_id").collect()
     assert np.mean([row.lang_pred == row.lang and not row.rejected for row in rows]) > 0.98

@@ -20,7 +20,9 @@ SCHEMAS = {
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
-    spark.createDataFrame([(1, ITEM)], SCHEMAS["benchmark"]).write.parquet(f"{path}/benchmark.parquet")
+    spark.createDataFrame([(1, ITEM)], SCHEMAS["benchmark"]).write.parquet(
+        f"{path}/benchmark.parquet"
+    )
     return str(path)
 
 
@@ -34,7 +36,9 @@ def empty(spark, tmp_path_factory):
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder):
     clean = [(n, prose(n, 150)) for n in range(40)]
-    dropped = [None, "ξένη γλώσσα " * 80, clean[3][1], clean[4][1].upper(), f"{prose(50, 99)} {ITEM}"]
+    dropped = [
+        None, "ξένη γλώσσα " * 80, clean[3][1], clean[4][1].upper(), f"{prose(50, 99)} {ITEM}"
+    ]
     rows = [(*row, "aa") for row in [*clean, (40, f"{prose(40, 150)} password=hunter2hunter2")]]
     documents(spark, [*rows, *enumerate(dropped, 50)]).write.parquet(f"{folder}/documents.parquet")
 
@@ -85,5 +89,7 @@ def test_empty_tables_give_no_rows(spark, empty, query):
 
 def test_no_captures_give_no_verdicts(spark):
     pages = spark.createDataFrame([], "page_id long, url string, fetched_at timestamp_ntz")
-    log = spark.createDataFrame([], "list_name string, pattern string, action string, listed_on date")
+    log = spark.createDataFrame(
+        [], "list_name string, pattern string, action string, listed_on date"
+    )
     assert filter_captures(pages, log).collect() == []

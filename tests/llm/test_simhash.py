@@ -46,17 +46,22 @@ def test_every_small_difference_has_a_viable_chain(ring):
 
 
 def test_chains_prune_what_the_key_lets_through():
-    assert Ring(2).near(np.array([0b11 << 30, 1 << 30 | 1 << 63, 7 << 61], np.uint64)).tolist() == [1]
+    differences = np.array([0b11 << 30, 1 << 30 | 1 << 63, 7 << 61], np.uint64)
+    assert Ring(2).near(differences).tolist() == [1]
 
 
 def test_groups_match_brute_force(spark):
     base = prose("base", 900)
     near = [base + " " + prose(n, n) for n in range(1, 60)]
-    texts = [*near, base.upper(), "One", "one", "ÉA b", "éa b", "a\x0bb\xa0c d", *[prose(0, 30)] * 40]
+    texts = [
+        *near, base.upper(), "One", "one", "ÉA b", "éa b", "a\x0bb\xa0c d", *[prose(0, 30)] * 40
+    ]
     rows = [*enumerate(texts), (None, base), *odd_rows()]
     prints = [plain_fingerprint(text) for _, text in rows]
     lowest = lowest_reachable([doc_id for doc_id, _ in rows], within(prints, 2))
-    expected = [(row[0], signed(p), least, row[0] == least) for row, p, least in zip(rows, prints, lowest)]
+    expected = [
+        (row[0], signed(p), least, row[0] == least) for row, p, least in zip(rows, prints, lowest)
+    ]
     assert_same_rows(simhash_groups(documents(spark, rows)).drop("doc"), expected)
 
 
@@ -66,7 +71,9 @@ def test_a_hot_key_is_searched_in_blocks_without_losing_a_link(spark):
         flips = chance.sample(range(64), chance.randint(1, 3))
         values.add(chance.choice(sorted(values)) ^ sum(1 << bit for bit in flips))
     values = list(values)
-    nodes = spark.createDataFrame([(signed(v), n) for n, v in enumerate(values)], "node long, label long")
+    nodes = spark.createDataFrame(
+        [(signed(v), n) for n, v in enumerate(values)], "node long, label long"
+    )
     groups = label_components(nodes, link_fingerprints(nodes, Ring(2), block_size=6))
     expected = lowest_reachable(list(range(500)), within(values, 2))
     assert_same_rows(groups.select("label", "component"), enumerate(expected))
@@ -83,6 +90,7 @@ def test_components_of_a_graph_larger_than_any_task(spark):
 
 def test_only_hot_keys_are_dealt_into_shares(spark):
     rows = spark.range(9000).withColumn("key", F.greatest(F.col("id") - 2999, F.lit(0)))
-    sizes = with_shares(rows, ["key"], ["id"], 100).groupBy("key", "share", "shares").count().collect()
+    dealt = with_shares(rows, ["key"], ["id"], 100)
+    sizes = dealt.groupBy("key", "share", "shares").count().collect()
     assert max(row["count"] for row in sizes) < 150
     assert {(row.key == 0, row.shares) for row in sizes} == {(True, 30), (False, 1)}

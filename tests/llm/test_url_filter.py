@@ -78,7 +78,9 @@ def test_random_histories_match_a_replay_of_the_log(spark):
     hosts, paths = ["a.test", "x.a.test", "y.x.a.test", "b.test"], ["", "p/", "p/q/", "r/"]
     actions = ["remove", "allow", "block"]
     pick = chance.choice
-    log = [(pick("LM"), pick(hosts), pick(paths), pick(actions), pick(range(40))) for _ in range(150)]
+    log = [
+        (pick("LM"), pick(hosts), pick(paths), pick(actions), pick(range(40))) for _ in range(150)
+    ]
     visits = [(n, pick(hosts), pick(paths), chance.uniform(-2, 45)) for n in range(600)]
 
     def replay(host: str, path: str, when: float) -> tuple:
@@ -86,7 +88,11 @@ def test_random_histories_match_a_replay_of_the_log(spark):
         for *key, action, listed in sorted(log, key=lambda row: (row[4], actions.index(row[3]))):
             if listed <= when and f".{host}".endswith(f".{key[1]}") and path.startswith(key[2]):
                 state[*key] = action
-        active = [(-len(h), -len(p), a != "block", name) for (name, h, p), a in state.items() if a != "remove"]
+        active = [
+            (-len(domain), -len(prefix), action != "block", name)
+            for (name, domain, prefix), action in state.items()
+            if action != "remove"
+        ]
         if not active:
             return "unlisted", None
         return "allowed" if min(active)[2] else "blocked", min(active)[3]

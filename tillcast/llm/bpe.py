@@ -187,7 +187,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """`encode`, with the bytes `decoded` from the ids, which are `lossless` if they are the text."""
+    """`encode`, with the bytes `decoded` from the ids; `lossless` if those are the text again."""
     shared = share(docs, tokenizer)
 
     def compute(texts: list[str]) -> list[pa.Array]:

@@ -61,12 +61,17 @@ def find_leaks(
     The benchmark may have any size. Only a bit filter of 32 MB at most is broadcast, to keep most
     windows of the corpus out of the join.
     """
+
+    def own_size(length: int) -> list[int]:
+        return [min(length, window)] if length >= min(SHORTEST_ITEM, window) else []
+
+    def sizes(length: int) -> list[int]:
+        return [size for size in counts if size <= length]
+
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("doc_id"))
-    own_size = lambda count: [min(count, window)] if count >= min(SHORTEST_ITEM, window) else []
     known = stage(_windows(items, own_size, lambda hashes: np.arange(len(hashes))))
     counts = dict(known.groupBy("size").count().collect())
     bits = share(docs, _bit_filter(known, sum(counts.values())))
-    sizes = lambda count: [size for size in counts if size <= count]
     seen = stage(_windows(docs, sizes, lambda hashes: _passing(bits.value, hashes)))
 
     known = known.select("hash", F.struct(*known.drop("hash").columns).alias("item"))
@@ -79,12 +84,13 @@ def find_leaks(
         _paired("amounts"),
     )
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("covered")
-    leaks = _stretches(matches).groupBy("doc", "item").agg(covered, F.max("changed").alias("changed"))
+    changed = F.max("changed").alias("reparameterised")
+    leaks = _stretches(matches).groupBy("doc", "item").agg(covered, changed)
     return leaks.filter(F.col("covered") >= F.least("item.words", F.lit(min_words))).select(
         "doc",
         F.col("item.doc.doc_id").alias("item_id"),
         (F.col("covered") / F.col("item.words")).alias("coverage"),
-        F.col("changed").alias("reparameterised"),
+        "reparameterised",
     )
 
 
@@ -177,8 +183,7 @@ def _passing(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def _paired(slots: str) -> Column:
     """What fills each of a window's slots in the item, and what fills it in the document."""
-    pair = lambda old, new: F.struct(old.alias("old"), new.alias("new"))
-    return F.zip_with(f"item.{slots}", slots, pair).alias(slots)
+    return F.arrays_zip(F.col("item")[slots].alias("old"), F.col(slots).alias("new")).alias(slots)
 
 
 def _stretches(matches: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def embedding_groups(
     found = stage(tiles.applyInArrow(count_links, "node long, root long, links long"))
     links = found.filter(F.col("node") != F.col("root")).select("node", "root").toDF("a", "b")
     counts = found.groupBy("node").agg((F.sum("links") - 1).alias("n_links"))
-    groups = label_components(distinct.select("node", "label", "digest"), links).join(counts, "node")
+    groups = label_components(distinct.drop("embedding"), links).join(counts, "node")
     component = F.coalesce("component", "vec_id")
     return lookup(rows.select("vec_id", "digest"), groups, ["digest"], ["vec_id"], "left").select(
         "vec_id",
@@ -154,9 +154,10 @@ def _place(points: DataFrame, centres: dict[int, np.ndarray]) -> DataFrame:
         for batch in batches:
             for width in batch["width"].unique().to_pylist():
                 part = batch.filter(pc.equal(batch["width"], width))
-                cosines = cover_tree.unit_vectors(_matrix(part)) @ _centres_of(shared.value, width).T
-                part = part.append_column("cell", pa.array(cosines.argmax(axis=1)))
-                yield part.append_column("distance", pa.array(cover_tree.chord(cosines.max(axis=1))))
+                unit = cover_tree.unit_vectors(_matrix(part))
+                distances = cover_tree.chord(unit @ _centres_of(shared.value, width).T)
+                part = part.append_column("cell", pa.array(distances.argmin(axis=1)))
+                yield part.append_column("distance", pa.array(distances.min(axis=1)))
 
     return points.mapInArrow(place, f"{points.schema.toDDL()}, cell long, distance double")
 

@@ -129,7 +129,8 @@ def _document_frequencies(training: DataFrame) -> np.ndarray:
                 seen[count_ngrams(text.decode(errors="replace")).indices] += 1
         yield pa.record_batch({"bucket": np.flatnonzero(seen), "texts": seen[seen > 0]})
 
-    counts = training.select(F.col("text").cast("binary")).mapInArrow(count, "bucket long, texts long")
+    encoded = training.select(F.col("text").cast("binary"))
+    counts = encoded.mapInArrow(count, "bucket long, texts long")
     frequencies = np.zeros(BUCKETS)
     for bucket, texts in counts.groupBy("bucket").sum("texts").collect():
         frequencies[bucket] = texts
@@ -138,7 +139,9 @@ def _document_frequencies(training: DataFrame) -> np.ndarray:
 
 def _sample(training: DataFrame, sizes: dict[str, int], max_rows: int) -> DataFrame:
     """Up to `max_rows` rows of each language, thinned by hash before any is shuffled."""
-    shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([2 * max_rows / n for n in sizes.values()]))
+    shares = F.map_from_arrays(
+        F.lit(list(sizes)), F.lit([2 * max_rows / n for n in sizes.values()])
+    )
     drawn = training.withColumn("draw", F.xxhash64("doc_id", "text"))
     thinned = drawn.filter(among_lowest(F.col("draw"), shares[F.col("lang")]))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))

@@ -58,7 +58,8 @@ def fit_quality(
     def train(table: pa.Table) -> pa.Table:
         vectors, order = words.stored_vectors(table), np.argsort(table["draw"].to_numpy())
         targets = table["quality"].to_numpy()[order]
-        return pa.table({"weights": [learner.fit([vectors[i] for i in order], targets, BUCKETS + 1)]})
+        weights = learner.fit([vectors[row] for row in order], targets, BUCKETS + 1)
+        return pa.table({"weights": [weights]})
 
     fitted = examples.groupBy().applyInArrow(train, "weights array<double>").collect()
     return np.array(fitted[0].weights) if fitted else np.zeros(BUCKETS + 1)

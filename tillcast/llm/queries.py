@@ -79,8 +79,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     held_out = _fold(5) == 0
     scores = score_quality(docs, fit_quality(docs, labels.filter(~held_out)))
-    predicted = (F.col("score") >= GOOD_FROM).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,7 +125,8 @@ def secret_spans(text: Column, model: SecretModel) -> Column:
 
     def judged(ratios: Column) -> Column:
         def random(match: Column) -> Column:
-            total = F.aggregate(_transitions(match), F.lit(0.0), lambda so_far, at: so_far + ratios[at])
+            pairs = _transitions(match)
+            total = F.aggregate(pairs, F.lit(0.0), lambda so_far, pair: so_far + ratios[pair])
             return F.when(total / (F.length(match) - 1) >= model.threshold, F.length(match))
 
         return _spans(text, "random", CANDIDATE, random)

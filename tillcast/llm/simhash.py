@@ -23,6 +23,7 @@ from tillcast.llm.skew import lookup, with_shares
 
 BITS = 64
 SEED = 42
+VOTES_AT_ONCE = 1 << 15
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -35,7 +36,10 @@ def fingerprint(text: str, shingle_words: int) -> int:
     size = min(shingle_words, len(words))
     shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(size))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(BITS, np.int64)
+    for start in range(0, len(hashes), VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
     return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
 

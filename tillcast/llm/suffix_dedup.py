@@ -113,7 +113,8 @@ def _runs_with_recurring_anchor(texts: DataFrame, window: int, bucket_runs: int)
         .groupBy("doc", F.floor(F.col("start") / SEGMENT_WINDOWS).alias("segment"))
         .agg(F.collect_set(F.struct(*RUN, *BUCKET, "shares")).alias("runs"))
     )
-    placed = segments.join(recurring, ["doc", "segment"]).select(*segments.columns, F.inline("runs"))
+    joined = segments.join(recurring, ["doc", "segment"])
+    placed = joined.select(*segments.columns, F.inline("runs"))
     own = F.substring("bytes", F.col("start") - begin + 1, F.col("count") + (window - 1))
     return placed.select("doc", *RUN, *BUCKET, "shares", own.alias("bytes"))
 
@@ -146,10 +147,11 @@ def _find_runs(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         row = np.searchsorted(bounds, cuts[:-1], "right") - 1
         inside = cuts[:-1] + window <= bounds[row + 1]
         first, row = cuts[:-1][inside], row[inside]
+        shift = segments["segment"].to_numpy() * SEGMENT_WINDOWS - bounds[:-1]
         yield pa.record_batch(
             {
                 "doc": segments["doc"].take(row),
-                "start": segments["segment"].to_numpy()[row] * SEGMENT_WINDOWS + first - bounds[row],
+                "start": first + shift[row],
                 "count": np.diff(cuts)[inside],
                 "offset": anchors[first] - first,
                 "digit": hashes[anchors[first]].view(np.int64),

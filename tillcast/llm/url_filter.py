@@ -44,13 +44,14 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     ).filter(F.col("pattern").isNotNull() & F.col("valid_from").isNotNull() & (F.col("rank") > 0))
     action = F.element_at(F.lit(list(ACTIONS)), F.max("rank")).alias("action")
     daily = dated.groupBy("list_name", "pattern", "valid_from").agg(action)
-    end = F.lead("valid_from").over(Window.partitionBy("list_name", "pattern").orderBy("valid_from"))
+    history = Window.partitionBy("list_name", "pattern").orderBy("valid_from")
+    end = F.lead("valid_from").over(history)
     intervals = daily.select("list_name", "pattern", "action", "valid_from", end.alias("valid_to"))
     return intervals.filter(F.col("action") != "remove")
 
 
 def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """For each row (`page_id`, `url`, `fetched_at`): those, `verdict`, `kept` and the deciding entry.
+    """Each row's `page_id`, `url` and `fetched_at`, with `verdict`, `kept` and the deciding entry.
 
     Of the entries in force at fetch time, the one with the longest domain decides, then the longest
     path, then `block` before `allow`, then the first list by name. The verdict is `blocked`,
@@ -73,9 +74,8 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     precedence = F.struct(
         -F.size(listed_host), -F.size(listed_path), F.col("action") != "block", "list_name"
     )
-    ranked = active.select(
-        "pattern", "day", F.struct(*intervals.columns).alias("entry"), precedence.alias("precedence")
-    )
+    entry = F.struct(*intervals.columns).alias("entry")
+    ranked = active.select("pattern", "day", entry, precedence.alias("precedence"))
     hits = lookup(probes, ranked, ["pattern", "day"], ["capture"])
     deciding = hits.groupBy("capture").agg(F.min_by("entry", "precedence").alias("entry"))
     verdict = (
@@ -106,7 +106,8 @@ def _in_force(asked: DataFrame, intervals: DataFrame) -> DataFrame:
     timeline = starts.unionByName(questions, allowMissingColumns=True)
     is_question = F.col("interval").isNull()
     order = Window.partitionBy(*keys).orderBy("day", is_question)
-    latest = F.last("interval", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.last("interval", ignorenulls=True).over(so_far)
     answered = timeline.withColumn("latest", latest).filter(is_question & F.isnotnull("latest"))
     holds = F.col("valid_to").isNull() | (F.col("day") < F.col("valid_to"))
     return answered.select(*keys, "day", "latest.*").filter(holds)
