@@ -1,13 +1,16 @@
 """Inputs that don't come as Parquet tables."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.tables import bill
 from tillcast import Source
 from tillcast.operators.export_lines import HEADER
-from tillcast.plans import ingest, staffing, tenants
+from tillcast.plans import ingest, sales, staffing, tenants
 from tillcast.sources.raw_files import read_export_files
-from tillcast.sources.schemas import INPUT_TABLES
+from tillcast.sources.schemas import INPUT_TABLES, SchemaError
 
 
 @pytest.fixture
@@ -24,6 +27,19 @@ def test_orc_tables_give_the_same_plan(spark, awkward, tmp_path):
     assert_same_rows(from_orc, staffing.staffing_plan(spark, awkward))
 
 
+@pytest.mark.parametrize("zone", [None, "UTC"])
+def test_typed_open_times_are_accepted_on_request(spark, tables, zone):
+    times = ["2024-03-10 02:30:00", "2024-03-10 23:59:59.25", "2024-11-03 01:30:00", None]
+    as_text, typed = (tables(bills=[bill("a", 1, time) for time in times]) for _ in range(2))
+    column = pa.array(times).cast(pa.timestamp("us")).cast(pa.timestamp("us", zone))
+    table = pq.read_table(f"{typed}/bills.parquet").set_column(5, "bill_open_date_time", column)
+    pq.write_table(table, f"{typed}/bills.parquet")
+    with pytest.raises(SchemaError):
+        sales.daily_sales(spark, typed)
+    fields = ingest.bills_time_fields(spark, Source(typed, typed_times=True))
+    assert_same_rows(fields, ingest.bills_time_fields(spark, as_text))
+
+
 @pytest.mark.usefixtures("small_splits")
 def test_lines_are_numbered_per_file_across_splits(spark, tmp_path):
     long_file = [str(number) * (number % 4) for number in range(1, 500)]

@@ -1,6 +1,7 @@
 """What the batch jobs write, and how they behave when run again or for named tenants."""
 
 import json
+import math
 import shutil
 from pathlib import Path
 
@@ -9,13 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import at, bill, one_bill_a_day, registry, sound_uploads, trading
+from tests.tables import at, bill, one_bill_a_day, registry, sound_uploads, trading, upload
 from tests.written import csv_rows, file_names
 from tillcast import Source
 from tillcast.cli import jobs
 from tillcast.functions.features import SALES_FEATURES
 from tillcast.plans import accuracy, ingest, model_upkeep, modelling, sales, sql, staffing
-from tillcast.sources.model_store import read_exported_models
 from tillcast.sources.outputs import Outputs
 from tillcast.sources.schemas import SchemaError
 
@@ -43,7 +43,8 @@ def test_a_wrong_input_schema_stops_the_job(spark, tables, out, damage, message)
     "name", [name for name in jobs() if not name.startswith(("stream_", "bills_database"))]
 )
 def test_empty_inputs_give_empty_results(spark, tables, name):
-    assert jobs()[name](spark, tables()).collect() == []
+    options = {"tenant": "anyone"} if name == "tenant_bills_extract" else {}
+    assert jobs()[name](spark, tables(), **options).collect() == []
 
 
 def test_plan_is_exported_in_meal_order_and_skips_are_reported(spark, awkward, out):
@@ -123,6 +124,12 @@ def test_training_publishes_models_that_the_scoring_jobs_load(spark, tables, out
     measured = accuracy.sales_model_metrics(spark, trained).drop("test_rows")
     assert_same_rows(recorded.select(measured.columns), measured)
 
+    assert_same_rows(outputs.deliveries.models().drop("train_rows", "mae"), outputs.models.read())
+    for figures in outputs.training_metrics.read().collect():
+        folder = f"{out}/exports/tenants/tenant={figures.client_id}/task={figures.task}/item=report"
+        [lines] = (Path(path).read_text().splitlines() for path in file_names(folder))
+        assert (len(lines), lines[0]) == (6, f"MAE: {figures.mae:.2f}")
+
     before = {row[:2]: row for row in outputs.models.read().collect()}
     assert before["a", "sales"].features == list(SALES_FEATURES)
     assert before["a", "demand"].dayparts == ["Breakfast", "Dinner", "Lunch"]
@@ -142,7 +149,7 @@ def test_without_a_holdout_models_learn_from_the_last_week_too(spark, tables):
 def test_pickled_regressors_are_loaded_only_when_trusted(spark, tables, out):
     source = tables(bills=trading("linear", 45) + trading("pickled", 45))
     modelling.sales_ridge_fit(spark, source, out)
-    modelling.sales_custom_estimator(spark, Source(source, ["pickled"]), out)
+    modelling.sales_custom_estimator(spark, Source(source, ["pickled"]), out, promote=True)
 
     def served(trusted: bool) -> set[str]:
         store = Source(source, model_store=f"{out}/tables/models", trust_estimators=trusted)
@@ -217,7 +224,7 @@ def test_accuracy_reports_print_their_figures_in_order(spark, awkward, out):
             figure = row.metric_value * (100 if number.endswith("%") else 1)
             assert number.endswith("%") == (label == "MAPE")
             assert float(number.rstrip("%")) == pytest.approx(figure, rel=1e-12, abs=0.005001)
-    [path] = file_names(f"{out}/exports/accuracy_reports/task=sales/tenant=busy")
+    [path] = file_names(f"{out}/exports/tenants/tenant=busy/task=sales/item=report")
     lines = [row.report_line for row in rows if row[:2] == ("busy", "sales")]
     assert Path(path).read_text(encoding="utf-8").splitlines() == lines
 
@@ -225,17 +232,31 @@ def test_accuracy_reports_print_their_figures_in_order(spark, awkward, out):
 def test_models_are_exported_under_their_own_task(spark, tables, out):
     source = tables(bills=one_bill_a_day("a", [1]), model_uploads=sound_uploads("a"))
     model_upkeep.model_export(spark, source, out)
-    [path] = file_names(f"{out}/exports/models/task=demand/tenant=a")
+    [path] = file_names(f"{out}/exports/tenants/tenant=a/task=demand/item=model")
     terms = json.loads(Path(path).read_text(encoding="utf-8"))["terms"]
     assert terms[0] == {"feature": "daypart_Lunch", "weight": 2.113}
 
 
+def test_an_export_withdraws_models_that_no_longer_qualify(spark, tables, out):
+    given = {
+        "tenant_configs": registry("a", "b", "007"), "model_uploads": sound_uploads("a", "b", "007")
+    }
+    model_upkeep.model_export(spark, tables(**given), out)
+    given["model_uploads"].append(upload(99, "a", "sales", math.nan, [], on_day=41))
+    later = tables(**given, tenant_exclusions=[{"client_id": "b"}, {"client_id": "007"}])
+
+    exported = model_upkeep.model_export(spark, Source(later, ["a", "007"]), out)
+    assert_same_rows(exported.select("client_id", "task"), [("a", "demand")])
+    files = [path for path in file_names(f"{out}/exports") if Path(path).read_text().strip()]
+    assert sorted(path.split("/")[-4] for path in files) == ["tenant=a", "tenant=b", "tenant=b"]
+
+
 def test_trained_models_of_every_form_survive_the_export(spark, tables, out):
     source = tables(bills=trading("linear", 45) + trading("pickled", 45))
     sales.sales_train_and_forecast(spark, source, out)
-    modelling.sales_custom_estimator(spark, Source(source, ["pickled"]), out)
+    modelling.sales_custom_estimator(spark, Source(source, ["pickled"]), out, promote=True)
     modelling.demand_cell_means(spark, source, out)
     store = Outputs(spark, out).models
     model_upkeep.model_export(spark, Source(source, model_store=store.path), out)
-    exported = read_exported_models(spark, f"{out}/exports/models")
+    exported = Outputs(spark, out).deliveries.models().drop("train_rows", "mae")
     assert_same_rows(exported, store.read(), tolerance=0)

@@ -6,11 +6,14 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tests.tables import at, bill, change, registry, sound_uploads, trading
 from tillcast import Source
 from tillcast.cli import jobs
-from tillcast.plans import accuracy, ingest, staffing
+from tillcast.operators import relational
+from tillcast.plans import accuracy, ingest, model_upkeep, refresh, staffing
 from tillcast.sources.inputs import Inputs
 from tillcast.sources.outputs import Outputs
+from tillcast.sources.upsert_table import UpsertTable
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -29,7 +32,7 @@ def nothing_is_small(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def all_plans(spark, name: str, source: str) -> list[str]:
+def all_plans(spark, name: str, *arguments: str) -> list[str]:
     """The plans of everything that a job writes as Parquet, and of its result."""
     plans, write = [], DataFrameWriter.parquet
 
@@ -38,7 +41,7 @@ def all_plans(spark, name: str, source: str) -> list[str]:
         write(writer, *args, **kwargs)
 
     with patch.object(DataFrameWriter, "parquet", recording):
-        result = jobs()[name](spark, source)
+        result = jobs()[name](spark, *arguments)
     return [*plans, plan_of(result)]
 
 
@@ -54,6 +57,8 @@ def all_plans(spark, name: str, source: str) -> list[str]:
         "metrics_report",
         "sales_retrain_backtest",
         "employee_productivity_ranking",
+        "weekly_outlook",
+        "staffing_plan_hourly",
     ],
 )
 @pytest.mark.usefixtures("nothing_is_small")
@@ -77,6 +82,52 @@ def test_scans_take_only_the_needed_columns_and_tenants(spark, awkward):
     assert plan.split("FileScan")[0].count("RLIKE") == 1
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_one_changed_bill_costs_only_its_own_buckets(spark, tables, out):
+    names = [f"t{number}" for number in range(20)]
+    given = {"tenant_configs": registry(*names), "model_uploads": sound_uploads(*names)}
+    first = tables(**given, bills=[row for name in names for row in trading(name, 3)])
+    refresh.staffing_plan_refresh(spark, first, out)
+    refresh.sales_features_refresh(spark, first, out)
+
+    feed = tables(**given, bill_changes=[change(1, 0, "update", bill("t7", 1, at(9)))])
+    parts, merged = {}, UpsertTable._merged
+
+    def recording(table, layers):
+        parts.setdefault(table.path.rpartition("/")[2], []).append(len(layers))
+        return merged(table, layers)
+
+    with patch.object(UpsertTable, "_merged", recording):
+        plans = all_plans(spark, "staffing_plan_refresh", feed, out)
+        refresh.sales_features_refresh(spark, feed, out)
+    assert {max(parts[name]) for name in ("bills", "shift_counts", "daily_totals")} == {1}
+
+    [replanning] = [
+        nodes_of(plan) for plan in plans if "AS required_staff" in plan and "max(date" in plan
+    ]
+    scan = next(at for at, node in enumerate(replanning) if node.startswith("FileScan"))
+    steps = [node for node in replanning[:scan] if re.search("HashAggregate|LeftSemi", node)]
+    assert "LeftSemi" in steps[-1]
+    assert not re.search("Exchange hash|Sort", plan_of(Outputs(spark, out).merged_bills.read()))
+
+
+def test_one_model_is_loaded_from_one_folder(spark, awkward, out):
+    model_upkeep.model_publish(spark, awkward, out)
+    store = Outputs(spark, out).models
+    [path] = store.read("sales", ["007"]).inputFiles()
+    assert "/part=sales-" in path and len(store.read().inputFiles()) > 20
+    assert [row[:2] for row in store.read("sales", ["007"]).collect()] == [("007", "sales")]
+
+
+@pytest.mark.parametrize(("how", "rows"), [("left_semi", 60), ("left_anti", 55)])
+def test_a_long_list_of_tenants_is_salted_not_broadcast(spark, awkward, monkeypatch, how, rows):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    bills = Inputs(spark, Source(awkward, ["007", "flat"])).bills
+    sifted = relational.sift_tenants(bills, spark.sql("SELECT '007' AS client_id"), how)
+    assert "salt" in plan_of(sifted) and "Broadcast" not in plan_of(sifted)
+    assert (sifted.columns, sifted.count()) == (bills.columns, rows)
+
+
 def test_one_landed_tenant_is_read_without_the_others(spark, awkward, out):
     ingest.bills_landing(spark, awkward, out)
     plan = plan_of(Outputs(spark, out).landed_bills.read(["007"]))

@@ -1,17 +1,18 @@
-"""The nightly run and the retraining of stale models, unbroken and after a stop."""
+"""The nightly runs and the retraining of stale models, unbroken and after a stop."""
 
+from contextlib import suppress
 from unittest.mock import patch
 
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
-from tests.tables import trading, write_tables
+from tests.tables import registry, trading, write_tables
 from tests.written import csv_rows, file_names, stopped_at
 from tillcast import Source
 from tillcast.models.estimators import NearestNeighbours
-from tillcast.plans import sql, steps
+from tillcast.plans import sales, sql, staffing, steps
 from tillcast.plans.model_upkeep import stale_model_retraining
-from tillcast.plans.planning import planning_run
+from tillcast.plans.planning import planning_run, source_to_plan_run
 from tillcast.sources import schemas, upsert_table
 from tillcast.sources.outputs import Outputs
 
@@ -24,16 +25,16 @@ def source(tmp_path_factory):
 
 def test_a_run_stopped_again_and_again_ends_like_an_unbroken_one(spark, source, tmp_path):
     unbroken, broken = str(tmp_path / "unbroken"), str(tmp_path / "broken")
-    expected = planning_run(spark, source, unbroken, run_id="night")
+    expected = planning_run(spark, source, unbroken)
     for commit in (2, 4, 3):
         with stopped_at(upsert_table, "create_marker", commit):
-            planning_run(spark, source, broken, run_id="night")
+            planning_run(spark, source, broken)
 
     finished = file_names(f"{broken}/exports")
-    assert_same_rows(planning_run(spark, source, broken, run_id="night"), expected)
+    assert_same_rows(planning_run(spark, source, broken), expected)
     assert finished < file_names(f"{broken}/exports")
     assert csv_rows(f"{broken}/exports") == csv_rows(f"{unbroken}/exports")
-    assert len(file_names(f"{broken}/exports/accuracy_reports")) == 4
+    assert len(file_names(f"{broken}/exports/tenants")) == 8
     assert_same_rows(*(Outputs(spark, out).training_metrics.read() for out in (broken, unbroken)))
 
 
@@ -50,14 +51,50 @@ def test_a_run_extends_to_further_tenants_and_a_new_run_starts_afresh(spark, sou
     assert not finished & file_names(f"{out}/exports")
 
 
+def test_only_an_unfinished_run_for_the_same_tenants_is_resumed(spark, out):
+    def begin(tenants=None, stop=False) -> str:
+        with suppress(InterruptedError), Outputs(spark, out).run("nightly", tenants) as run_id:
+            if stop:
+                raise InterruptedError
+        return run_id
+
+    stopped = begin(stop=True)
+    assert begin(["a"]) != stopped
+    assert begin(stop=True) == begin() == stopped != begin()
+
+
+def test_a_resumed_delivery_uses_its_extract_and_matches_the_jobs(spark, source, tables, out):
+    with stopped_at(steps, "issue_forecast", call=1):
+        source_to_plan_run(spark, source, out)
+    rows = {row[:2]: row for row in source_to_plan_run(spark, tables(), out).collect()}
+
+    for_sales = [rows[tenant, "sales"] for tenant in ("long", "middling", "new")]
+    assert [(row.train_rows, row.output_rows) for row in for_sales] == [(14, 7), (4, 0), (None, 0)]
+    assert rows["new", "demand"][2:] == (len(trading("new", 3)), None, None, None, 0, None, None)
+    forecast = sales.sales_train_and_forecast(spark, source).orderBy("date").collect()
+    assert rows["long", "sales"][-2:] == (
+        forecast[0].date, [day.predicted_sales for day in forecast]
+    )
+    plan = staffing.staffing_train_and_plan(spark, Source(source, ["long"])).collect()
+    plan.sort(key=lambda row: (row.date, "BLD".index(row.daypart[0])))
+    assert rows["long", "demand"].predictions == [row.predicted_bills for row in plan]
+    assert rows["long", "demand"].report[0] == f"MAE: {rows['long', 'demand'].mae:.2f}"
+    assert len(file_names(f"{out}/exports/tenants/tenant=long")) == 6
+
+    shorter = tables(bills=trading("long", 2), tenant_configs=registry("long", "middling"))
+    anew = source_to_plan_run(spark, shorter, out).drop("task").distinct()
+    nothing = (None, None, None, 0, None, None)
+    assert_same_rows(anew, [("long", len(trading("long", 2)), *nothing), ("middling", 0, *nothing)])
+
+
 def test_retraining_resumes_and_leaves_other_models_alone(spark, awkward, out):
-    with stopped_at(steps, "publish_demand_models", call=1):
-        stale_model_retraining(spark, awkward, out, run_id="night")
+    with stopped_at(steps, "publish_models", call=2):
+        stale_model_retraining(spark, awkward, out)
     store = Outputs(spark, out).models
     sales_models = store.read().where("task = 'sales'").collect()
 
     with patch.object(type(store), "publish_uploads", side_effect=AssertionError):
-        actions = stale_model_retraining(spark, awkward, out, run_id="night")
+        actions = stale_model_retraining(spark, awkward, out)
     assert_matches_sql(actions, sql.statement("stale_model_retraining"), awkward)
     assert_same_rows(store.read().where("task = 'sales'"), sales_models)
 

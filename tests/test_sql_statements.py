@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, run_sql
 from tillcast.cli import jobs
 from tillcast.plans import sql
 
@@ -13,7 +13,11 @@ STATED_JOBS = sorted(jobs().keys() & sql.names())
 @pytest.mark.parametrize("data", ["awkward", "small"])
 def test_job_matches_its_statement(spark, request, data, name):
     folder = request.getfixturevalue(data)
-    assert_matches_sql(jobs()[name](spark, folder), sql.statement(name), folder)
+    options = {}
+    if name == "tenant_bills_extract":
+        [[options["tenant"]]] = run_sql("SELECT mode(client_id) FROM bills", folder)[1]
+    result = jobs()[name](spark, folder, **options)
+    assert_matches_sql(result, sql.statement(name, **options), folder)
 
 
 def test_statement_defines_what_it_uses_before_using_it():

@@ -1,18 +1,20 @@
 """Streams end with the batch results, in any order of arrival and however they are stopped."""
 
+import math
 import random
-from functools import partial, partialmethod
+from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import at, awkward_tables, bill, registry, upload, write_table
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.tables import at, awkward_tables, bill, registry, sound_uploads, upload, write_table
 from tests.written import stopped_at
 from tillcast import streaming
 from tillcast.operators.staff import staffed_shifts
-from tillcast.operators.staffing import demand_surges
 from tillcast.plans import sql
+from tillcast.sources import upsert_table
 from tillcast.sources.inputs import Inputs, read_stream
 from tillcast.sources.schemas import SchemaError
 from tillcast.sources.upsert_table import UpsertTable
@@ -42,7 +44,7 @@ def rough_ride(deliver):
         job(deliver(table, rows[0::4]))
         with stopped_at(UpsertTable, "upsert", call=1, finish_call=True):
             job(deliver(table, rows[1::4]))
-        with stopped_at(UpsertTable, "upsert", call=2):
+        with stopped_at(UpsertTable, "upsert", call=1):
             job(deliver(table, rows[2::4]))
         return job(deliver(table, rows[3::4]))
 
@@ -54,10 +56,9 @@ def test_daily_sales(spark, awkward, rough_ride, out):
     assert_same_rows(days, Inputs(spark, awkward).daily.to(days.schema))
 
 
-@pytest.mark.parametrize("compact_after", [1, 16])
-def test_demand_and_staff_on_duty(spark, awkward, rough_ride, out, monkeypatch, compact_after):
-    opened = partialmethod(UpsertTable.__init__, compact_after=compact_after)
-    monkeypatch.setattr(UpsertTable, "__init__", opened)
+@pytest.mark.parametrize("max_layers", [2, 16])
+def test_demand_and_staff_on_duty(spark, awkward, rough_ride, out, monkeypatch, max_layers):
+    monkeypatch.setattr(upsert_table, "MAX_LAYERS", max_layers)
     shifts = rough_ride(partial(streaming.stream_daypart_demand, output_dir=out), "bills")
     assert_same_rows(shifts, staffed_shifts(Inputs(spark, awkward).employee_shifts))
 
@@ -74,10 +75,19 @@ def test_forecast(awkward, rough_ride, out):
     assert forecasts.where("client_id = 'days43'").first().observed_dates == 43
 
 
-def test_alerts(spark, awkward, rough_ride, out):
+def test_alerts(awkward, rough_ride, out):
     job = partial(streaming.stream_demand_alerts, source=awkward, output_dir=out)
-    inputs = Inputs(spark, awkward)
-    expected = demand_surges(inputs.demand, inputs.pin_to_selected(inputs.demand_scorer), 2)
+    predicted = sql.with_definitions("""
+        -- uses: daypart_demand, demand_predictions, tenant_selection
+        SELECT client_id, date, daypart, predicted_bills, total_bills
+        FROM daypart_demand JOIN demand_predictions USING (client_id, day_of_week, daypart)
+        JOIN tenant_selection USING (client_id) WHERE is_current
+    """)
+    expected = [
+        (*shift, usual, threshold)
+        for *shift, usual, bills in run_sql(predicted, awkward)[1]
+        if bills >= (threshold := max(math.ceil(2 * usual), 1))
+    ]
     assert_same_rows(rough_ride(job, "bills"), expected)
 
 
@@ -96,6 +106,30 @@ def test_an_alert_comes_in_the_batch_that_reaches_the_threshold(tables, deliver,
     assert thresholds == [[], [3], [3]]
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["daily_sales", "daypart_demand", "daypart_productivity", "demand_alerts", "sales_forecast"],
+)
+def test_a_batch_reads_no_older_history(tables, deliver, out, name):
+    job = partial(getattr(streaming, f"stream_{name}"), output_dir=out)
+    if name in ("demand_alerts", "sales_forecast"):
+        job = partial(
+            job, source=tables(tenant_configs=registry("a"), model_uploads=sound_uploads("a"))
+        )
+    job(deliver("bills", [bill("a", number, at(number, 7)) for number in range(370)]))
+
+    sizes, merged = [], UpsertTable._merged
+
+    def counting(table, parts):
+        sizes.append(merged(table, parts).count())
+        return merged(table, parts)
+
+    with patch.object(UpsertTable, "_merged", counting):
+        job(deliver("bills", [bill("a", 370, at(370, 7))]))
+    *by_the_batch, returned = sizes
+    assert returned > 0 and max(by_the_batch, default=0) <= 30
+
+
 def test_export_lines_are_loaded_or_quarantined_once(spark, awkward, deliver, out):
     lines = awkward_tables()["bill_export_lines"]
     for batch in (lines[1::2], [], lines[::2]):

@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,12 +10,21 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.written import file_names, stopped_at
 from tillcast.sources import upsert_table
-from tillcast.sources.upsert_table import UpsertTable
+from tillcast.sources.upsert_table import ConflictError, UpsertTable
 
 
 @pytest.fixture
-def table(spark, out):
-    return UpsertTable(spark, out, {"key": "string", "value": "int"}, ["key"], compact_after=3)
+def opened(spark, out):
+    """Open the table anew. A key's first letter is its part."""
+    part = F.coalesce(F.left("key", F.lit(1)), F.lit("none"))
+    return lambda path=out: UpsertTable(
+        spark, path, {"key": "string", "value": "int"}, ["key"], part
+    )
+
+
+@pytest.fixture
+def table(opened):
+    return opened()
 
 
 @pytest.fixture
@@ -26,6 +36,10 @@ def rows(spark):
     return build
 
 
+def folders_of(rows) -> set[str]:
+    return {str(Path(path.removeprefix("file://")).parent) for path in rows.inputFiles()}
+
+
 def test_a_new_table_is_empty(table):
     assert (table.version, table.read().collect()) == (0, [])
 
@@ -36,6 +50,7 @@ def test_upserts_replace_all_rows_of_a_key_and_never_match_null(table, rows):
     assert_same_rows(table.read(), [("a", 5), ("c", 3), ("c", 3), ("d", 6), (None, 4), (None, 7)])
     assert table.read(as_of=1).count() == 6
     assert table.upserted_since(1).count() == 4
+    assert_same_rows(table.read(parts=table.parts_of(rows(("cat", 0)))), [("c", 3), ("c", 3)])
 
 
 def test_a_stopped_upsert_is_invisible(table, rows):
@@ -45,36 +60,78 @@ def test_a_stopped_upsert_is_invisible(table, rows):
     assert (table.version, table.read().collect()) == (1, [("a", 1)])
 
 
-def test_writers_that_take_the_same_version_lose_and_double_nothing(table, rows):
-    table.upsert(rows(("a", 1)), version=1)
-    table.upsert(rows(("a", 1)), version=1)
-    table.upsert(rows(("b", 2)), version=1)
-    assert_same_rows(table.read(), [("a", 1), ("b", 2)])
-
+def test_only_one_writer_gets_a_version(table, opened, rows):
+    commit = table._commit
 
-def test_compaction_keeps_the_rows_and_frees_old_folders(table, rows, out):
-    for number in range(1, 6):
-        table.upsert(rows(("latest", number), (f"once{number}", number), ("once1", None)))
-    assert_same_rows(table.read(), [("latest", 5), *((f"once{n}", n) for n in range(2, 6))])
+    def overtaken(own):
+        opened().upsert(rows(("b", 2)))
+        commit(own)
 
-    in_use = {Path(path).parent.name for path in table.read().inputFiles()}
-    paths = [Path(path) for path in table.expired_paths(oldest_needed=5)]
-    assert [path.is_dir() for path in paths] == [False] * 4 + [True] * 4
-    assert len(in_use) == 2
-    folders = {Path(path).parent.name for path in file_names(out)}
-    assert folders - in_use == {path.name for path in paths[4:]}
+    with patch.object(table, "_commit", overtaken), pytest.raises(ConflictError):
+        table.upsert(rows(("a", 1)))
+    with pytest.raises(ConflictError):
+        table.upsert(rows(("a", 1)), version=1)
+    table.upsert(rows(("a", 1)))
+    assert_same_rows(table.read(), [("a", 1), ("b", 2)])
+    assert_same_rows(table.upserted_since(1).select("key"), [("a",)])
+
+
+def test_small_upserts_are_combined_without_rewriting_what_lies_below(table, rows, monkeypatch):
+    monkeypatch.setattr(upsert_table, "MAX_LAYERS", 3)
+    table.upsert(rows(("a0", 0), ("a1", 0), ("b", 0)))
+    lowest = folders_of(table.read())
+    for number in range(2, 5):
+        table.upsert(rows(("a", number), (f"a{number}", number), ("a1", None)))
+    assert_same_rows(table.read(), [("a", 4), ("b", 0), *((f"a{n}", n) for n in (0, 2, 3, 4))])
+    assert lowest < folders_of(table.read()) and len(folders_of(table.read())) == 3
+
+
+def test_too_many_pending_rows_rewrite_only_the_most_changed_part(table, rows, monkeypatch):
+    monkeypatch.setattr(upsert_table, "MAX_PENDING_ROWS", 1)
+    table.upsert(rows(("a1", 0), ("a2", 0), ("b", 0), (None, 0)))
+    lowest = folders_of(table.read())
+    table.upsert(rows(("a1", 1), ("a3", 1), ("b", 1), (None, 1), (None, 1)))
+    expected = [("a1", 1), ("a2", 0), ("a3", 1), ("b", 1), (None, 0), (None, 1), (None, 1)]
+    assert_same_rows(table.read(), expected)
+    assert [Path(path).name for path in lowest & folders_of(table.read())] == ["part=b"]
+
+
+def test_the_latest_commit_is_found_without_listing_or_reading_the_others(opened, rows, out):
+    opened().upsert(rows(("a", 1)))
+    first = Path(out, "_commits/0000000001").read_text()
+    for number in range(2, 5001):
+        later = first.replace(
+            '"number": 1, "version": 1', f'"number": {number}, "version": {number}'
+        )
+        Path(out, f"_commits/{number:010d}").write_text(later)
+    table = opened()
+    with (
+        patch.object(upsert_table, "list_names", side_effect=AssertionError),
+        patch.object(upsert_table, "exists", wraps=upsert_table.exists) as probes,
+        patch.object(upsert_table, "read_marker", wraps=upsert_table.read_marker) as reads,
+    ):
+        assert table.version == 5000 and probes.call_count < 40
+        probes.reset_mock()
+        assert table.read().count() == 1
+    assert (probes.call_count, reads.call_count) == (1, 1)
+
+
+def test_after_retention_old_versions_are_refused_rather_than_empty(table, opened, rows, tmp_path):
+    for number in range(1, 4):
+        table.upsert(rows((f"key{number}", number)))
     assert table.expired_paths(oldest_needed=3) == []
+    table.compact()
+    table.upsert(rows(("key4", 4)))
+    expired = table.expired_paths(oldest_needed=3)
+    stored = {str(Path(path).parent) for path in file_names(table.path)}
+    assert set(expired) == stored - folders_of(table.read()) and len(expired) == 3
 
+    def ignore(folder, names):
+        return [name for name in names if f"{folder}/{name}" in expired]
 
-def test_after_retention_old_versions_are_refused_rather_than_empty(spark, table, rows, tmp_path):
-    for number in range(1, 6):
-        table.upsert(rows((f"key{number}", number)))
-    expired = [Path(path).name for path in table.expired_paths(oldest_needed=4)]
-    shutil.copytree(table.path, tmp_path / "kept", ignore=shutil.ignore_patterns(*expired))
-
-    kept = UpsertTable(spark, str(tmp_path / "kept"), table.schema, table.keys)
+    kept = opened(str(shutil.copytree(table.path, tmp_path / "kept", ignore=ignore)))
     assert_same_rows(kept.read(), table.read())
-    assert kept.upserted_since(4).count() == 1
+    assert kept.upserted_since(3).count() == 1
     for too_old in (kept.read, kept.upserted_since):
         with pytest.raises(LookupError):
-            too_old(3)
+            too_old(2)

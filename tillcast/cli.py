@@ -20,6 +20,7 @@ from tillcast.plans import (
     ingest,
     model_upkeep,
     modelling,
+    outlook,
     planning,
     quality,
     refresh,
@@ -40,6 +41,7 @@ _BATCH_MODULES = (
     tenants,
     ingest,
     refresh,
+    outlook,
     model_upkeep,
     modelling,
     accuracy,
@@ -126,7 +128,8 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
     add("--format", "file_format", "default: %(default)s", metavar="FORMAT", default="parquet")
     add("--only", "tenants", "serve these tenants instead of all", metavar="TENANT", nargs="+")
     add("--time-format", "time_format", "a further format of open times", metavar="PATTERN")
-    add("--bills-table", "bills", "read bills from a landed or merged table", metavar="FOLDER")
+    add("--typed-times", "typed_times", "open times are timestamps", action="store_true")
+    add("--bills-table", "bills", "read bills from a table that a job stored", metavar="FOLDER")
     add("--export-files", "export_files", "read exports from CSV files", metavar="FOLDER")
     add("--registry-files", "registry_files", "read the registry from JSON files", metavar="FOLDER")
     add("--model-store", "model_store", "read models from a store", metavar="FOLDER")
@@ -134,15 +137,15 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
 
 
 def _option_settings(parameter: inspect.Parameter) -> dict[str, object]:
-    default = parameter.default
+    default, required = parameter.default, parameter.default is parameter.empty
     if parameter.name == "database":
-        return {"type": _load_database, "required": True, "help": "JSON file of its settings"}
+        return {"type": _load_database, "required": required, "help": "JSON file of its settings"}
     if parameter.name == "estimator":
         return {"type": pkgutil.resolve_name, "default": default, "metavar": "MODULE:CLASS"}
     if isinstance(default, bool):
         return {"action": "store_true"}
-    if default is None:
-        return {}
+    if default is None or required:
+        return {"required": required}
     settings = {"type": type(default), "default": default, "help": "default: %(default)s"}
     if isinstance(default, tuple):
         settings.update(type=type(default[0]), nargs="+")

@@ -1,6 +1,8 @@
 """Tenant ids as parts of table and folder names."""
 
 import re
+import zlib
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from tillcast.functions.text import matches
 SAFE_ID_FORM = "[A-Za-z0-9_]+"
 SOURCE_TABLE_SUFFIX = "_bills"
 
+# Stored tables are laid out by this many buckets of tenants; changing it means rebuilding them.
+TENANT_BUCKETS = 16
+
 _FOLDER_NAME_FORM = "[A-Za-z0-9][A-Za-z0-9_]{0,199}"
 
 
@@ -25,6 +30,18 @@ def require_safe_id(client_id: str) -> str:
     return client_id
 
 
+def tenant_bucket() -> Column:
+    """The bucket of a row's tenant."""
+    return F.crc32(F.col("client_id").cast("binary")) % TENANT_BUCKETS
+
+
+def buckets_of(tenants: Sequence[str] | None) -> Collection[int]:
+    """The buckets that hold the named tenants, or all tenants."""
+    if tenants is None:
+        return range(TENANT_BUCKETS)
+    return {zlib.crc32(tenant.encode()) % TENANT_BUCKETS for tenant in tenants}
+
+
 def tenant_folder(client_id: Column) -> Column:
     """The name of a tenant's folder: its id, or a digest of an id that makes no portable name."""
     digest = F.concat(F.lit("sha256-"), F.sha2(client_id, 256))

@@ -48,9 +48,18 @@ def open_time(text: Column) -> Column:
 def standard_text(text: Column, pattern: str) -> Column:
     """Rewrite open times that follow a Spark datetime `pattern` as readable ones; keep the rest."""
     as_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
+    return F.coalesce(utc_wall_clock(as_utc).cast("string"), text)
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """What a clock in UTC shows at an instant, whatever the session's zone."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    wall_clock = epoch + F.unix_micros(as_utc) * F.expr("INTERVAL 1 MICROSECOND")
-    return F.coalesce(wall_clock.cast("string"), text)
+    return epoch + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+
+
+def month_name(date: Column) -> Column:
+    """A date's month as yyyy-MM."""
+    return F.substring(date.cast("string"), 1, 7)
 
 
 def daypart(hour: Column) -> Column:

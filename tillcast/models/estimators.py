@@ -5,21 +5,28 @@ bills, so the calendar bounds them. Fitted regressors are stored pickled, and lo
 code: score only with stores that you trust.
 """
 
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from typing import Protocol
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from tillcast.functions.features import LAGS, MEAN_WINDOWS, STD_WINDOW
 from tillcast.models.ridge import CONSTANT_BELOW
 
 # Executors receive this code with the task, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+logger = logging.getLogger(__name__)
+
 
 class Estimator(Protocol):
     """The part of the scikit-learn interface that the jobs use."""
@@ -56,28 +63,83 @@ class NearestNeighbours:
 def fit_estimators(
     rows: DataFrame, estimator: EstimatorFactory, features: Column, label: str, order: Sequence[str]
 ) -> DataFrame:
-    """Fit a new regressor on each tenant's rows, sorted by `order`: (client_id, estimator)."""
+    """Fit a new regressor on each tenant's rows, sorted by `order`: (client_id, estimator, error).
+
+    A regressor that can't be fitted, or then can't predict, leaves its `error` and stops no other.
+    """
 
     def fit(tenant_rows: pd.DataFrame) -> pd.DataFrame:
-        ordered = tenant_rows.sort_values(list(order))
-        model = estimator()
-        model.fit(np.stack(ordered["features"]), ordered[label].to_numpy(dtype=float))
-        client_id = ordered["client_id"].iloc[0]
-        return pd.DataFrame({"client_id": [client_id], "estimator": [cloudpickle.dumps(model)]})
+        ordered, pickled, failure = tenant_rows.sort_values(list(order)), None, None
+        table = np.stack(ordered["features"])
+        try:
+            model = estimator()
+            model.fit(table, ordered[label].to_numpy(dtype=float))
+            model.predict(table[-1:])
+            pickled = cloudpickle.dumps(model)
+        except Exception as error:
+            failure = f"{type(error).__name__}: {error}"
+        return ordered[["client_id"]].head(1).assign(estimator=[pickled], error=[failure])
 
     examples = rows.select("client_id", *order, features.alias("features"), label)
-    return examples.groupBy("client_id").applyInPandas(fit, "client_id string, estimator binary")
+    schema = "client_id string, estimator binary, error string"
+    return examples.groupBy("client_id").applyInPandas(fit, schema)
+
+
+def estimate(rows: DataFrame, estimators: DataFrame, features: Column) -> DataFrame:
+    """Add the `estimate` that each row's regressor makes from its feature vector."""
+
+    def predict(model: Estimator, own: pa.Table) -> np.ndarray:
+        return _predictions(model, np.array(own["vector"].to_pylist()))
+
+    with_vectors = rows.withColumn("vector", features)
+    return _per_tenant(with_vectors, estimators, predict, "double").drop("vector")
+
+
+def estimate_ahead(origins: DataFrame, estimators: DataFrame, horizon: int) -> DataFrame:
+    """Add as `estimate` the sales that each origin's regressor forecasts, one day after another."""
+
+    def predict(model: Estimator, own: pa.Table) -> list[list[float]]:
+        dates, histories = pd.to_datetime(own["origin"].to_pylist()), own["history"].to_pylist()
+        for _ in range(horizon):
+            dates += pd.Timedelta(days=1)
+            recent = [_recent_figures(history) for history in histories]
+            table = np.column_stack([dates.weekday, dates.month, recent])
+            for history, value in zip(histories, _predictions(model, table)):
+                history.insert(0, value)
+        return [history[:horizon][::-1] for history in histories]
+
+    return _per_tenant(origins, estimators, predict, "array<double>")
+
+
+def _per_tenant(rows: DataFrame, estimators: DataFrame, predict: Callable, kind: str) -> DataFrame:
+    """Meet each tenant's rows with its regressor in one call, which loads it once.
+
+    The `estimate` is null for a tenant without a regressor, or with one that raises an error.
+    """
+    [added] = StructType.fromDDL(f"estimate {kind}")
+    arrow_type = to_arrow_type(added.dataType)
+
+    def meet(own: pa.Table, stored: pa.Table) -> pa.Table:
+        values = pa.nulls(len(own), arrow_type)
+        if len(own) and len(stored):
+            try:
+                model = cloudpickle.loads(stored["estimator"][0].as_py())
+                values = pa.array(predict(model, own), arrow_type)
+            except Exception:
+                logger.exception("The regressor of %s failed.", own["client_id"][0])
+        return own.append_column(added.name, values)
+
+    owners = estimators.select(F.col("client_id").alias("owner"), "estimator").groupBy("owner")
+    met = rows.groupBy("client_id").cogroup(owners)
+    return met.applyInArrow(meet, StructType([*rows.schema, added]))
 
 
-def estimator_prediction(estimator: Column, features: Column) -> Column:
-    """What each row's pickled regressor predicts from its feature vector; null without one."""
-    # Spark would otherwise inline each step of a forecast into the next, at every use of it.
-    return F.pandas_udf(_predict_batch, "double").asNondeterministic()(estimator, features)
+def _predictions(model: Estimator, table: np.ndarray) -> np.ndarray:
+    return np.asarray(model.predict(table), dtype=float).reshape(len(table))
 
 
-def _predict_batch(estimators: pd.Series, features: pd.Series) -> pd.Series:
-    predictions = np.full(len(features), np.nan)
-    for pickled, rows in estimators.groupby(estimators, sort=False).indices.items():
-        model = cloudpickle.loads(pickled)
-        predictions[rows] = np.ravel(model.predict(np.stack(features.iloc[rows])))
-    return pd.Series(predictions)
+def _recent_figures(history: list[float]) -> list[float]:
+    """The lags and rolling statistics among `SALES_FEATURES`, from totals that are newest first."""
+    lags = (history[rows - 1] for rows in LAGS)
+    means = (sum(history[:rows]) / len(history[:rows]) for rows in MEAN_WINDOWS)
+    return [*lags, *means, np.std(np.subtract(history[:STD_WINDOW], history[0]), ddof=1)]

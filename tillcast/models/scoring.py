@@ -7,7 +7,7 @@ A stored model is one row. It predicts from one of three forms:
 - `estimator`: a pickled sales regressor of the user's own.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from tillcast.functions.features import (
     feature_vector,
 )
 from tillcast.functions.linear import is_valid_model, linear_prediction, weights_of
-from tillcast.models.estimators import estimator_prediction
+from tillcast.models.estimators import estimate
 
 SALES, DEMAND = "sales", "demand"
 TASKS = (SALES, DEMAND)
@@ -30,13 +30,15 @@ TASKS = (SALES, DEMAND)
 class Scorer:
     """Usable models of one task, and the expression that predicts once they are joined to rows.
 
-    The models estimate the column `label`, and their estimate is named `output`.
+    The models estimate the column `label`, and their estimate is named `output`. Pickled regressors
+    can be large, so they are kept apart in `estimators` and never joined to rows.
     """
 
     models: DataFrame
     prediction: Column
     label: str
     output: str
+    estimators: DataFrame | None = None
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Join each row to its tenant's model. Rows of tenants without one drop out."""
@@ -44,7 +46,12 @@ class Scorer:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the column `output` to rows that hold the task's features."""
-        return self.attach(rows).withColumn(self.output, self.prediction)
+        rows = self.attach(rows)
+        if self.estimators is None:
+            return rows.withColumn(self.output, self.prediction)
+        estimated = estimate(rows, self.estimators, feature_vector(SALES_FEATURES))
+        either = estimated.withColumn(self.output, F.coalesce("estimate", self.prediction))
+        return either.drop("estimate").where(F.col(self.output).isNotNull())
 
 
 def usable_as(task: str) -> Column:
@@ -62,6 +69,11 @@ def is_usable() -> Column:
     return _usable_under(SALES) | _usable_under(DEMAND)
 
 
+def can_score(trust_estimators: bool) -> Column:
+    """Whether a stored model is usable and, if it is a pickle, may be loaded."""
+    return is_usable() & _may_load(trust_estimators)
+
+
 def linear_sales_prediction() -> Column:
     """What a row's `intercept` and ordered `weights` predict from its sales features."""
     values = [F.col(name) for name in SALES_FEATURES]
@@ -83,12 +95,9 @@ def sales_scorer(models: DataFrame, trust_estimators: bool = False) -> Scorer:
     """Load the usable sales models. Pickled ones are passed over unless they are trusted."""
     weights = weights_of(F.col("terms"), SALES_FEATURES)
     with_offsets = F.coalesce(F.concat(weights, "weekday_offsets"), weights)
-    usable = _load(models, SALES, with_offsets, "estimator")
-    if not trust_estimators:
-        return ridge_scorer(usable.where(F.col("estimator").isNull()).drop("estimator"))
-    own = estimator_prediction(F.col("estimator"), feature_vector(SALES_FEATURES))
-    either = F.coalesce(own, linear_sales_prediction())
-    return Scorer(usable, either, "total_sales", "predicted_sales")
+    usable = _load(models.where(_may_load(trust_estimators)), SALES, with_offsets, "estimator")
+    pickled = usable.select("client_id", "estimator").dropna() if trust_estimators else None
+    return replace(ridge_scorer(usable.drop("estimator")), estimators=pickled)
 
 
 def demand_scorer(models: DataFrame) -> Scorer:
@@ -99,6 +108,10 @@ def demand_scorer(models: DataFrame) -> Scorer:
     return Scorer(usable, prediction, "total_bills", "predicted_bills")
 
 
+def _may_load(trust_estimators: bool) -> Column:
+    return F.col("estimator").isNull() | F.lit(trust_estimators)
+
+
 def _usable_under(task: str) -> Column:
     return (F.col("task") == task) & usable_as(task)
 

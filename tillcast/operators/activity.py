@@ -15,8 +15,8 @@ DAY = ("client_id", "date")
 SHIFT = (*DAY, "daypart")
 
 
-def bill_activity(bills: DataFrame) -> DataFrame:
-    """One row per bill with a readable open time. Works on streams too.
+def bill_activity(bills: DataFrame, *carried: str) -> DataFrame:
+    """One row per bill with a readable open time, with its `carried` columns. Works on streams too.
 
     `total_sales` is the bill's amount, `bill_rows` is 1, and `total_bills` is 1 if it has an id.
     """
@@ -34,6 +34,7 @@ def bill_activity(bills: DataFrame) -> DataFrame:
             F.col("bill_total").alias("total_sales"),
             F.col("bill_id").isNotNull().cast("long").alias("total_bills"),
             F.lit(1).cast("long").alias("bill_rows"),
+            *carried,
         )
         .where(F.col("date").isNotNull())
     )

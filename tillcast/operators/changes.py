@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from tillcast.functions.features import WARM_UP_ROWS
 from tillcast.functions.series import by_date, by_tenant, so_far
 from tillcast.functions.timeparts import open_date
-from tillcast.operators.activity import DAY, SHIFT, bill_activity
+from tillcast.operators.activity import DAY, SHIFT, bill_activity, in_operating_hours
 from tillcast.operators.relational import add_increments, newer_than, of_tenants
 from tillcast.operators.sales import FEATURE_TABLE_COLUMNS, daily_totals, with_features
+from tillcast.operators.staff import EMPLOYEE_SHIFT, employee_activity
 
 # Of two changes to one bill, the one that is later in these columns wins.
 CHANGE_ORDER = ("changed_at", "change_id")
 
+_SHIFT_COUNTS = ("bills_per_employee", "total_bills", "bill_rows")
+
 
 def ignored_changes(changes: DataFrame) -> DataFrame:
     """The changes that can't be applied because they name no bill, once each."""
@@ -50,11 +53,36 @@ def lateness(changes: DataFrame) -> DataFrame:
     )
 
 
-def day_differences(removed_bills: DataFrame, added_bills: DataFrame) -> DataFrame:
-    """By how much the daily totals move when some bills go and others come."""
-    negated = {name: -F.col(name) for name in ("total_sales", "total_bills", "bill_rows")}
-    lost = bill_activity(removed_bills).withColumns(negated)
-    return daily_totals(lost.unionByName(bill_activity(added_bills)))
+def day_differences(signed_bills: DataFrame) -> DataFrame:
+    """By how much the daily totals move when bills of `sign` 1 come and those of -1 go."""
+    signed = {name: F.col(name) * F.col("sign") for name in ("total_sales", "bill_rows")}
+    return daily_totals(bill_activity(signed_bills, "sign").withColumns(signed))
+
+
+def shift_counts(bills: DataFrame) -> DataFrame:
+    """Employee shifts with their `bill_rows`, which tell when one has lost its last bill."""
+    return employee_activity(in_operating_hours(bill_activity(bills)), "total_bills", "bill_rows")
+
+
+def shift_differences(signed_bills: DataFrame) -> DataFrame:
+    """By how much the `shift_counts` move when bills of `sign` 1 come and those of -1 go.
+
+    Distinct counts can be added here, because a `batch` always replaces all the rows of a bill.
+    """
+    activity = in_operating_hours(bill_activity(signed_bills, "batch", "sign"))
+    sides = activity.groupBy(*EMPLOYEE_SHIFT, "batch", "sign").agg(
+        F.count_distinct("bill_id").alias("bills_per_employee"),
+        *(F.sum(name).alias(name) for name in ("total_bills", "bill_rows")),
+    )
+    moves = ((F.col(name) * F.col("sign")).alias(name) for name in _SHIFT_COUNTS)
+    return sides.select(*EMPLOYEE_SHIFT, *moves)
+
+
+def restate_shifts(counts: DataFrame, differences: DataFrame) -> DataFrame:
+    """All employees of the shifts in `differences`. Those left without bills are `deleted`."""
+    both = counts.join(differences, list(SHIFT), "left_semi").unionByName(differences)
+    sums = both.groupBy(*EMPLOYEE_SHIFT).agg(*(F.sum(name).alias(name) for name in _SHIFT_COUNTS))
+    return sums.withColumn("deleted", F.col("bill_rows") == 0)
 
 
 def restate_days(daily: DataFrame, differences: DataFrame) -> DataFrame:

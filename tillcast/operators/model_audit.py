@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.timeparts import OFF_HOURS
-from tillcast.models.scoring import DEMAND, SALES, TASKS, is_usable, usable_as
+from tillcast.models.scoring import DEMAND, SALES, TASKS, can_score, is_usable, usable_as
 from tillcast.operators.activity import DAY
 from tillcast.operators.holdout import MIN_DEMAND_TRAINING_DATES, MIN_SALES_TRAINING_DATES
 
@@ -13,10 +13,13 @@ MODEL_KEY = ["client_id", "task"]
 KEPT, RETRAINED, SKIPPED = "kept", "retrained", "skipped"
 
 
-def audit_models(tenants: DataFrame, models: DataFrame, activity: DataFrame) -> DataFrame:
+def audit_models(
+    tenants: DataFrame, models: DataFrame, activity: DataFrame, trust_estimators: bool
+) -> DataFrame:
     """Per tenant and task: the model's `status`, the `observed_dates` and the `new_dates` since."""
     status = (
-        F.when(is_usable(), "ok")
+        F.when(can_score(trust_estimators), "ok")
+        .when(is_usable(), "untrusted")
         .when(usable_as(SALES) | usable_as(DEMAND), "wrong_task")
         .otherwise("broken")
     )
@@ -24,7 +27,7 @@ def audit_models(tenants: DataFrame, models: DataFrame, activity: DataFrame) ->
     stored = models.select(*MODEL_KEY, "upload_id", status.alias("status"), as_of.alias("as_of"))
     is_new = F.col("as_of").isNull() | (F.col("date") > F.col("as_of"))
     return (
-        tenants.select("client_id", _each_task())
+        tenants.select("client_id", each_task())
         .join(stored, MODEL_KEY, "left")
         .fillna("missing", "status")
         .join(_task_dates(activity), MODEL_KEY, "left")
@@ -46,11 +49,12 @@ def retraining_actions(audit: DataFrame, max_new_dates: int) -> DataFrame:
     return audit.select(*MODEL_KEY, action.otherwise(SKIPPED).alias("action"))
 
 
+def each_task() -> Column:
+    """Repeats a row for every `task`."""
+    return F.explode(F.lit(list(TASKS))).alias("task")
+
+
 def _task_dates(activity: DataFrame) -> DataFrame:
     """The dates that each task can learn from: demand has none on days with only night trade."""
     days = activity.groupBy(*DAY).agg(F.bool_or(F.col("daypart") != OFF_HOURS).alias("operating"))
-    return days.select("*", _each_task()).where((F.col("task") == SALES) | F.col("operating"))
-
-
-def _each_task() -> Column:
-    return F.explode(F.lit(list(TASKS))).alias("task")
+    return days.select("*", each_task()).where((F.col("task") == SALES) | F.col("operating"))

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tillcast.workspace import materialize
 
+# A list of tenants is broadcast up to this size, counting some bytes per id for its hash table.
+BROADCAST_BYTES, BYTES_PER_ID = 64 << 20, 48
+TENANT_SALTS = 256
+
 
 def named(columns: Mapping[str, Column], *names: str) -> list[Column]:
     """The columns with the given names, or all of them, each aliased to its name."""
@@ -23,6 +27,20 @@ def of_tenants(rows: DataFrame, tenants: DataFrame) -> DataFrame:
     return rows.join(tenants.select("client_id"), "client_id", "left_semi")
 
 
+def sift_tenants(rows: DataFrame, tenants: DataFrame, how: str = "left_semi") -> DataFrame:
+    """`of_tenants`, or with `left_anti` its opposite, for rows without a bound per tenant.
+
+    A short list is broadcast. A long one is copied to salts, which split a large tenant over tasks.
+    """
+    ids = tenants.select("client_id")
+    size = ids.agg(F.sum(F.octet_length("client_id") + BYTES_PER_ID)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(ids), "client_id", how)
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(TENANT_SALTS)))
+    copies = ids.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(TENANT_SALTS - 1))))
+    return salted.join(copies.hint("merge"), ["client_id", "salt"], how).select(*rows.columns)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key in `order`. An aggregate, so hot keys shrink before the shuffle."""
     values = F.struct(*(name for name in rows.columns if name not in keys))

@@ -54,14 +54,19 @@ def feature_table(daily: DataFrame) -> DataFrame:
 
 def complete_features(daily: DataFrame, past_only: bool = False) -> DataFrame:
     """The days after the warm-up, which have all their features."""
-    return with_features(daily, past_only).dropna(subset=f"rolling_mean_{LONGEST_WINDOW}")
+    return _after_warm_up(with_features(daily, past_only))
 
 
 def sales_examples(
     daily: DataFrame, past_only: bool = False, holdout: int = HOLDOUT_DATES
 ) -> DataFrame:
     """Days with the label `total_sales`, all of `SALES_FEATURES` and a holdout `split`."""
-    rows = complete_features(daily, past_only).select(*DAY, "total_sales", *SALES_FEATURES)
+    return examples_of(with_features(daily, past_only), holdout)
+
+
+def examples_of(features: DataFrame, holdout: int = HOLDOUT_DATES) -> DataFrame:
+    """`sales_examples` from days that have their features already."""
+    rows = _after_warm_up(features).select(*DAY, "total_sales", *SALES_FEATURES)
     return split_holdout(rows, holdout)
 
 
@@ -116,3 +121,7 @@ def sales_by_daypart(activity: DataFrame) -> DataFrame:
         )
         .drop("amounts")
     )
+
+
+def _after_warm_up(features: DataFrame) -> DataFrame:
+    return features.dropna(subset=f"rolling_mean_{LONGEST_WINDOW}")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.timeparts import month_name
 from tillcast.operators.activity import in_operating_hours
 from tillcast.operators.staff import of_known_employees
 
@@ -44,7 +45,7 @@ def estimate_periods(sketches: DataFrame, period: Column) -> DataFrame:
 
 def estimate_months_and_total(sketches: DataFrame) -> DataFrame:
     """Estimates for each month, named yyyy-MM, and for `ALL_HISTORY`."""
-    month = F.substring(F.col("month").cast("string"), 1, 7)
+    month = month_name(F.col("month"))
     return estimate_periods(sketches, F.explode(F.array(month, F.lit(ALL_HISTORY))))
 
 

@@ -11,25 +11,54 @@ from tillcast.operators.relational import rank_from_counts
 EMPLOYEE_SHIFT = (*SHIFT, "employee_id")
 
 
+def bill_words(activity: DataFrame, *measures: str) -> DataFrame:
+    """Each employee shift's bill ids as `bits` in a `word` of 64 ids, with summed measures.
+
+    Tills number their bills in sequence, so a shift's ids share a few words and combine before
+    they are shuffled. Bills without an id set no bit.
+    """
+    word = F.coalesce(F.shiftright("bill_id", 6), F.lit(0)).alias("word")
+    bit = F.expr("coalesce(shiftleft(1L, cast(bill_id & 63 as int)), 0L)")
+    sums = (F.sum(name).alias(name) for name in measures)
+    return activity.groupBy(*EMPLOYEE_SHIFT, word).agg(F.bit_or(bit).alias("bits"), *sums)
+
+
+def employee_activity(activity: DataFrame, *measures: str) -> DataFrame:
+    """Per shift and employee: the exact distinct `bills_per_employee`, and summed measures."""
+    distinct = F.coalesce(F.sum(F.bit_count("bits")), F.lit(0)).alias("bills_per_employee")
+    sums = (F.sum(name).alias(name) for name in measures)
+    return bill_words(activity, *measures).groupBy(*EMPLOYEE_SHIFT).agg(distinct, *sums)
+
+
 def employee_shifts(activity: DataFrame) -> DataFrame:
     """Distinct `bills_per_employee` and `total_bills`, with repeats, per shift and employee.
 
     Bills without an employee stay, under a null id: they count for demand and headcount.
-
-    The exact distinct count sets one bit per bill id in words of 64 ids. Tills number their bills
-    in sequence, so a shift's ids share a few words and combine before they are shuffled.
     """
-    word = F.shiftright("bill_id", 6)
-    bit = F.expr("shiftleft(1L, cast(bill_id & 63 as int))")
-    return (
-        in_operating_hours(activity)
-        .groupBy(*EMPLOYEE_SHIFT, word)
-        .agg(F.bit_or(bit).alias("bits"), F.sum("total_bills").alias("total_bills"))
-        .groupBy(*EMPLOYEE_SHIFT)
-        .agg(
-            F.coalesce(F.sum(F.bit_count("bits")), F.lit(0)).alias("bills_per_employee"),
-            F.sum("total_bills").alias("total_bills"),
-        )
+    return employee_activity(in_operating_hours(activity), "total_bills")
+
+
+def sales_and_staff(activity: DataFrame) -> DataFrame:
+    """One roll-up for both tasks: it is activity, and in operating hours also employee shifts."""
+    return employee_activity(activity, "total_sales", "total_bills", "bill_rows")
+
+
+def merge_words(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """All `bill_words` of the employee shifts that have new ones, with their `earlier` bits."""
+    known = stored.join(arrived, list(EMPLOYEE_SHIFT), "left_semi")
+    both = known.withColumn("earlier", F.col("bits")).unionByName(arrived, allowMissingColumns=True)
+    unions = (F.bit_or(name).alias(name) for name in ("bits", "earlier"))
+    return both.groupBy(*EMPLOYEE_SHIFT, "word").agg(*unions)
+
+
+def added_workload(merged: DataFrame) -> DataFrame:
+    """Per tenant and daypart, the `employee_shifts` and `shift_bills` that `merge_words` added."""
+    new_bills = F.bit_count("bits") - F.coalesce(F.bit_count("earlier"), F.lit(0))
+    shifts = merged.groupBy(*EMPLOYEE_SHIFT).agg(
+        (F.count("earlier") == 0).alias("is_new"), F.sum(new_bills).alias("new_bills")
+    )
+    return shifts.groupBy("client_id", "daypart").agg(
+        F.count_if("is_new").alias("employee_shifts"), F.sum("new_bills").alias("shift_bills")
     )
 
 

@@ -11,8 +11,8 @@ from tillcast.operators.forecast import replay_forecasts
 from tillcast.operators.holdout import split_holdout
 from tillcast.operators.sales import daily_totals, sales_examples
 from tillcast.operators.staffing import backtest_plan
-from tillcast.plans import steps
 from tillcast.sources import schemas
+from tillcast.sources.deliveries import REPORT
 from tillcast.sources.inputs import Inputs, Source
 from tillcast.sources.outputs import Outputs
 from tillcast.workspace import materialize
@@ -48,7 +48,9 @@ def metrics_report(
         accuracy.holdout_metrics(sales, inputs.sales_scorer),
         accuracy.holdout_metrics(demand, inputs.demand_scorer),
     )
-    return steps.issue_reports(materialize(metrics), outputs)
+    metrics = materialize(metrics)
+    outputs.deliveries.write(metrics, REPORT)
+    return accuracy.report_lines(metrics)
 
 
 def model_version_ranking(spark: SparkSession, source: Source | str) -> DataFrame:

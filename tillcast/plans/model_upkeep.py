@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.models.scoring import DEMAND, SALES, is_usable
+from tillcast.models.scoring import DEMAND, SALES, can_score, is_usable
 from tillcast.operators.accuracy import for_both_tasks
 from tillcast.operators.activity import shift_totals
 from tillcast.operators.demand import shift_demand
@@ -13,9 +13,9 @@ from tillcast.operators.relational import of_tenants
 from tillcast.operators.sales import daily_totals, sales_examples
 from tillcast.plans import steps
 from tillcast.sources import schemas
+from tillcast.sources.deliveries import MODEL
 from tillcast.sources.inputs import Inputs, Source
-from tillcast.sources.model_store import export_models, read_exported_models
-from tillcast.sources.outputs import Outputs, todays_run_id
+from tillcast.sources.outputs import Outputs
 from tillcast.workspace import materialize
 
 
@@ -37,20 +37,26 @@ def model_export(
 ) -> DataFrame:
     """Put each selected tenant's usable models in its own folder as JSON, for use outside Spark.
 
-    A file replaces that of the same tenant and task only. Returns the exported models, read back.
+    The file of a model that is no longer usable, or of a tenant that is no longer selected, is
+    blanked. Naming tenants leaves the others' files alone. Returns the run's files, read back.
     """
-    inputs, path = Inputs(spark, source), Outputs(spark, output_dir).export_path("models")
-    export_models(of_tenants(inputs.models.where(is_usable()), inputs.selected), path)
-    return read_exported_models(spark, path).select(*schemas.UPLOADS)
+    inputs, folders = Inputs(spark, source), Outputs(spark, output_dir).deliveries
+    models = materialize(of_tenants(inputs.models.where(is_usable()), inputs.selected))
+    folders.withdraw_models(models, inputs.source.tenants)
+    folders.write(models, MODEL)
+    return inputs.restrict(folders.models()).select(*schemas.UPLOADS)
 
 
 def model_store_audit(spark: SparkSession, source: Source | str) -> DataFrame:
     """Find selected tenants whose model is missing, broken or filed under the wrong task.
 
-    `new_dates` tells how many dates of history have come since the model was uploaded.
+    `new_dates` tells how many dates of history have come since the model was uploaded. A pickled
+    regressor that the source doesn't allow to be loaded is `untrusted`, as no job would use it.
     """
     inputs = Inputs(spark, source)
-    return audit_models(inputs.selected, inputs.models, inputs.activity).drop("observed_dates")
+    trusted = inputs.source.trust_estimators
+    audit = audit_models(inputs.selected, inputs.models, inputs.activity, trusted)
+    return audit.drop("observed_dates")
 
 
 def stale_model_retraining(
@@ -64,11 +70,16 @@ def stale_model_retraining(
     """Retrain only the models that are missing, unusable or `max_new_dates` dates behind.
 
     The store first takes in the current uploads. What to do with each model is then decided and
-    logged once per `run_id`, by default once a day. A restart follows that log and trains only
-    what the run has not published yet.
+    logged once per run. A restart resumes the last unfinished run, or the one named `run_id`: it
+    follows that log and trains only what the run has not published yet.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
-    store, run_id = outputs.models, run_id or todays_run_id()
+    with outputs.run("stale_model_retraining", inputs.source.tenants, run_id) as name:
+        return _retrain(inputs, outputs, max_new_dates, name)
+
+
+def _retrain(inputs: Inputs, outputs: Outputs, max_new_dates: int, run_id: str) -> DataFrame:
+    store, trusted = outputs.models, inputs.source.trust_estimators
     selected = materialize(inputs.selected)
     activity = materialize(of_tenants(shift_totals(inputs.activity), selected))
 
@@ -76,20 +87,20 @@ def stale_model_retraining(
     undecided = selected.join(log.read().where(this_run), "client_id", "left_anti")
     if not (log.version and undecided.isEmpty()):
         store.publish_uploads(inputs.uploads)
-        actions = retraining_actions(audit_models(undecided, store.read(), activity), max_new_dates)
-        log.upsert(actions.withColumn("run_id", F.lit(run_id)))
+        audit = audit_models(undecided, store.read(), activity, trusted)
+        log.upsert(retraining_actions(audit, max_new_dates).withColumn("run_id", F.lit(run_id)))
     actions = of_tenants(log.read().where(this_run), selected)
 
     due = actions.where(F.col("action") == RETRAINED)
     waiting = due.join(store.published_by(run_id), MODEL_KEY, "left_anti")
     sales = sales_examples(daily_totals(activity))
     demand = split_holdout(shift_demand(activity))
-    steps.publish_sales_models(_for_task(sales, waiting, SALES), outputs, run_id=run_id)
-    steps.publish_demand_models(_for_task(demand, waiting, DEMAND), outputs, run_id=run_id)
+    for task, examples in ((SALES, sales), (DEMAND, demand)):
+        steps.publish_models(task, _for_task(examples, waiting, task), outputs, run_id=run_id)
 
     train_rows = for_both_tasks(_count_train_rows(sales), _count_train_rows(demand))
     retrained = train_rows.withColumn("action", F.lit(RETRAINED))
-    stored = store.read().select(*MODEL_KEY, is_usable().alias("has_model"))
+    stored = store.read().select(*MODEL_KEY, can_score(trusted).alias("has_model"))
     return (
         actions.join(retrained, [*MODEL_KEY, "action"], "left")
         .join(stored, MODEL_KEY, "left")

@@ -1,4 +1,4 @@
-"""The nightly run: both trainings, the forecast and the plan, resumable after a stop."""
+"""The nightly runs: both trainings, the forecast and the plan, resumable after a stop."""
 
 import logging
 from collections.abc import Callable
@@ -10,23 +10,26 @@ from pyspark.sql import functions as F
 
 from tillcast.models.estimators import EstimatorFactory
 from tillcast.models.scoring import DEMAND, SALES, demand_scorer, sales_scorer
+from tillcast.operators.activity import bill_activity, in_operating_hours
 from tillcast.operators.demand import shift_demand
 from tillcast.operators.forecast import latest_origins
-from tillcast.operators.holdout import (
-    MIN_DEMAND_TRAINING_DATES,
-    MIN_SALES_FORECAST_DATES,
-    MIN_SALES_TRAINING_DATES,
-)
+from tillcast.operators.model_audit import MODEL_KEY, each_task
+from tillcast.operators.predictions import both_predictions, listed_predictions
 from tillcast.operators.relational import of_tenants
-from tillcast.operators.roster import job_outcomes
-from tillcast.operators.staff import workforce
+from tillcast.operators.roster import DONE, SKIPPED, job_outcomes
+from tillcast.operators.sales import daily_totals
+from tillcast.operators.staff import sales_and_staff, workforce
 from tillcast.plans import steps
+from tillcast.sources.database import Database
 from tillcast.sources.inputs import Inputs, Source
-from tillcast.sources.outputs import Outputs, todays_run_id
+from tillcast.sources.outputs import Outputs
+from tillcast.sources.tenant_folders import TenantCsv
 from tillcast.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+_EXTRACT = "bills_extract"
+
 
 def planning_run(
     spark: SparkSession,
@@ -35,91 +38,170 @@ def planning_run(
     *,
     run_id: str | None = None,
     estimator: EstimatorFactory | None = None,
+    database: Database | None = None,
 ) -> DataFrame:
-    """Train both models, forecast sales and plan staff for all selected tenants.
+    """Train and deliver both models, forecast sales and plan staff for all selected tenants.
 
-    After each job, every tenant's outcome is logged under `run_id`, by default today's date:
-    `done`, with the number of rows that read back from its result, or `skipped` for too little
-    history. A restart with the same id does only what the log lacks. Returns that log.
+    After each job, every tenant's outcome is logged: `done`, with the number of rows that read back
+    from its result, or `skipped` for too little history or a failing regressor. Without a `run_id`
+    the last unfinished run is resumed, on whatever day, and does only what its log lacks. With a
+    `database`, the first job extracts the bills from there. Returns the log.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
-    run = _Run(inputs, outputs, run_id or todays_run_id(), estimator)
-    run.complete("sales_training", run.train_sales)
-    run.complete("sales_forecast", run.forecast_sales)
-    run.complete("demand_training", run.train_demand)
-    run.complete("staffing_plan", run.plan_staff)
+    with outputs.run("planning_run", inputs.source.tenants, run_id) as name:
+        run = _Run(inputs, outputs, name, estimator, database, extracts=database is not None)
+        run.complete_all()
     return run.outcomes()
 
 
+def source_to_plan_run(
+    spark: SparkSession,
+    source: Source | str,
+    output_dir: str | None = None,
+    *,
+    estimator: EstimatorFactory | None = None,
+    database: Database | None = None,
+) -> DataFrame:
+    """Go from the tenants' source tables to a folder each with models, reports, forecast and plan.
+
+    The bills are first extracted, from the `database` or else from the source's files, and no later
+    step reads them there. Forecast and plan are made from the delivered model files, which proves
+    those. A restart resumes the last unfinished run. Returns, per selected tenant and task, what
+    this run delivered, as read back from the tenant's folder.
+    """
+    inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
+    with outputs.run("source_to_plan_run", inputs.source.tenants) as name:
+        run = _DeliveryRun(inputs, outputs, name, estimator, database, extracts=True)
+        run.complete_all()
+        return materialize(run.delivered())
+
+
 @dataclass
 class _Run:
     """One run's log, and the history that its jobs share, aggregated when first needed.
 
-    Each job takes the tenants that wait for it and returns their outcomes.
+    Each job takes the tenants that wait for it and returns their outcomes. A tenant that this run
+    could not train is not served from an older model.
     """
 
     inputs: Inputs
     outputs: Outputs
     run_id: str
     estimator: EstimatorFactory | None
+    database: Database | None
+    extracts: bool
 
     @cached_property
     def tenants(self) -> DataFrame:
-        return materialize(self.inputs.selected)
+        extracted = self.logged(_EXTRACT).select("client_id")
+        resumed = self.extracts and not extracted.isEmpty()
+        return materialize(extracted if resumed else self.inputs.selected)
 
     @cached_property
-    def daily(self) -> DataFrame:
-        return materialize(self.inputs.daily)
+    def history(self) -> DataFrame:
+        if not self.extracts:
+            return materialize(sales_and_staff(self.inputs.activity))
+        bills = self.inputs.prepare(self.outputs.landed_bills.read(self.inputs.source.tenants))
+        return materialize(sales_and_staff(bill_activity(bills)))
 
-    @cached_property
-    def shifts(self) -> DataFrame:
-        return materialize(self.inputs.employee_shifts)
+    @property
+    def daily(self) -> DataFrame:
+        return daily_totals(self.history)
 
-    @cached_property
+    @property
     def demand(self) -> DataFrame:
-        return materialize(shift_demand(self.shifts))
+        return shift_demand(self.history)
+
+    def models(self, task: str) -> DataFrame:
+        return self.outputs.models.published_by(self.run_id, task)
+
+    def export(self, task: str) -> TenantCsv:
+        return self.outputs.sales_forecast if task == SALES else self.outputs.staffing_plan
 
     def outcomes(self) -> DataFrame:
         logged = self.outputs.run_log.read().where(F.col("run_id") == self.run_id).drop("run_id")
         return self.inputs.restrict(logged)
 
+    def logged(self, job: str) -> DataFrame:
+        return self.outcomes().where(F.col("job") == job)
+
+    def complete_all(self) -> None:
+        if self.extracts:
+            self.complete(_EXTRACT, self.extract)
+        self.complete("sales_training", self.train_sales)
+        self.complete("sales_forecast", self.forecast_sales)
+        self.complete("demand_training", self.train_demand)
+        self.complete("staffing_plan", self.plan_staff)
+
     def complete(self, name: str, job: Callable[[DataFrame], DataFrame]) -> None:
-        finished = self.outcomes().where(F.col("job") == name)
-        waiting = materialize(self.tenants.join(finished, "client_id", "left_anti"))
+        waiting = materialize(self.tenants.join(self.logged(name), "client_id", "left_anti"))
         if waiting.isEmpty():
             logger.info("Run %s has nothing left to do for %s", self.run_id, name)
             return
         labels = {"run_id": F.lit(self.run_id), "job": F.lit(name)}
         self.outputs.run_log.upsert(job(waiting).withColumns(labels))
 
+    def extract(self, tenants: DataFrame) -> DataFrame:
+        table, missing = self.outputs.landed_bills, tenants.limit(0)
+        if self.database is None:
+            steps.land_bills(self.inputs.bills, tenants, self.outputs)
+        else:
+            found = steps.land_tables(self.database, tenants, self.outputs)
+            missing = tenants.join(found, "client_id", "left_anti")
+            table.replace(missing.limit(0), emptied=missing)
+            self.outputs.report("missing_tables", missing)
+        rows = table.read(self.inputs.source.tenants).groupBy("client_id").count()
+        marked = tenants.join(missing.withColumn("status", F.lit(SKIPPED)), "client_id", "left")
+        counted = marked.join(rows.withColumnRenamed("count", "output_rows"), "client_id", "left")
+        return counted.select("client_id", "status", "output_rows").fillna(DONE).fillna(0)
+
     def train_sales(self, tenants: DataFrame) -> DataFrame:
-        steps.train_sales(of_tenants(self.daily, tenants), self.outputs, self.estimator)
-        self.report_accuracy(tenants, SALES)
-        published = sales_scorer(self.outputs.models.read(), self.estimator is not None).models
-        return job_outcomes(tenants, self.daily, MIN_SALES_TRAINING_DATES, published)
+        daily = of_tenants(self.daily, tenants)
+        steps.train_sales(daily, tenants, self.outputs, self.estimator, run_id=self.run_id)
+        return job_outcomes(tenants, daily, self.outputs.models.published_by(self.run_id, SALES))
 
     def forecast_sales(self, tenants: DataFrame) -> DataFrame:
-        scorer = sales_scorer(self.outputs.models.read(), self.estimator is not None)
-        origins = scorer.attach(latest_origins(of_tenants(self.daily, tenants)))
-        steps.issue_forecast(origins, scorer.prediction, self.outputs)
-        exported = self.outputs.sales_forecast.read(self.inputs.source.tenants)
-        return job_outcomes(tenants, self.daily, MIN_SALES_FORECAST_DATES, exported)
+        scorer = sales_scorer(self.models(SALES), self.estimator is not None)
+        origins = materialize(scorer.attach(latest_origins(of_tenants(self.daily, tenants))))
+        issued = steps.issue_forecast(origins, scorer, self.export(SALES))
+        served = origins if scorer.estimators is None else issued
+        return job_outcomes(tenants, self.daily, of_tenants(self.exported(SALES), served))
 
     def train_demand(self, tenants: DataFrame) -> DataFrame:
-        steps.train_demand(of_tenants(self.demand, tenants), self.outputs, self.estimator)
-        self.report_accuracy(tenants, DEMAND)
-        published = demand_scorer(self.outputs.models.read()).models
-        return job_outcomes(tenants, self.demand, MIN_DEMAND_TRAINING_DATES, published)
+        demand = of_tenants(self.demand, tenants)
+        steps.train_demand(demand, tenants, self.outputs, self.estimator, self.run_id)
+        return job_outcomes(tenants, demand, self.outputs.models.published_by(self.run_id, DEMAND))
 
     def plan_staff(self, tenants: DataFrame) -> DataFrame:
-        # A tenant that this run could not train is not planned from an older model.
-        trained = self.outcomes().where("job = 'demand_training' AND status = 'done'")
-        workforces = of_tenants(workforce(self.shifts), of_tenants(tenants, trained))
-        scorer = demand_scorer(self.outputs.models.read())
-        steps.issue_plan(scorer.attach(workforces), scorer.prediction, self.outputs)
-        exported = self.outputs.staffing_plan.read(self.inputs.source.tenants)
-        return job_outcomes(tenants, self.demand, MIN_DEMAND_TRAINING_DATES, exported)
-
-    def report_accuracy(self, tenants: DataFrame, task: str) -> None:
-        metrics = self.outputs.training_metrics.read().where(F.col("task") == task)
-        steps.issue_reports(of_tenants(metrics, tenants), self.outputs)
+        scorer = demand_scorer(self.models(DEMAND))
+        workforces = of_tenants(workforce(in_operating_hours(self.history)), tenants)
+        served = materialize(scorer.attach(workforces))
+        steps.issue_plan(served, scorer.prediction, self.export(DEMAND))
+        return job_outcomes(tenants, self.demand, of_tenants(self.exported(DEMAND), served))
+
+    def exported(self, task: str) -> DataFrame:
+        return self.export(task).read(self.inputs.source.tenants)
+
+
+class _DeliveryRun(_Run):
+    """A run that scores with the files in the tenants' folders, and writes its results there."""
+
+    def models(self, task: str | None = None) -> DataFrame:
+        return self.outputs.deliveries.models().where(F.col("run_id") == self.run_id)
+
+    def export(self, task: str) -> TenantCsv:
+        return self.outputs.deliveries.forecast if task == SALES else self.outputs.deliveries.plan
+
+    def delivered(self) -> DataFrame:
+        forecast, plan = (
+            of_tenants(self.exported(task), self.logged(job).where(F.col("status") == DONE))
+            for task, job in ((SALES, "sales_forecast"), (DEMAND, "staffing_plan"))
+        )
+        reported = self.models().join(self.outputs.deliveries.reports(self.tenants), MODEL_KEY)
+        return (
+            self.logged(_EXTRACT)
+            .select("client_id", each_task(), F.col("output_rows").alias("bill_rows"))
+            .join(reported.select(*MODEL_KEY, "train_rows", "mae", "report"), MODEL_KEY, "left")
+            .join(listed_predictions(both_predictions(forecast, plan)), MODEL_KEY, "left")
+            .fillna({"output_rows": 0})
+        )

@@ -1,10 +1,12 @@
 """Jobs that check and summarise the bills of all tenants, before anyone trusts a forecast."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.operators import changes, quality, sketches
 from tillcast.sources.inputs import Inputs, Source
 from tillcast.sources.outputs import Outputs
+from tillcast.workspace import materialize
 
 
 def bill_quality_profile(spark: SparkSession, source: Source | str) -> DataFrame:
@@ -45,9 +47,13 @@ def approx_active_staff(
     """Estimate each tenant's distinct employees and bills, by month and over all history.
 
     The monthly sketches are stored, so that any longer period can be estimated without the bills.
+    A month that has lost all its bills since an earlier run is removed.
     """
     inputs, stored = Inputs(spark, source), Outputs(spark, output_dir).sketches
-    stored.upsert(sketches.monthly_sketches(inputs.activity))
+    months = materialize(sketches.monthly_sketches(inputs.activity))
+    emptied = inputs.restrict(stored.read()).select(*stored.keys).join(months, stored.keys, "anti")
+    vanished = emptied.withColumn("deleted", F.lit(True))
+    stored.upsert(months.unionByName(vanished, allowMissingColumns=True))
     return sketches.estimate_months_and_total(inputs.restrict(stored.read()))
 
 

@@ -1,20 +1,22 @@
 """Jobs that prepare, learn and forecast daily sales."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.features import SALES_FEATURES, feature_vector
 from tillcast.models.estimators import EstimatorFactory
-from tillcast.models.scoring import sales_scorer
+from tillcast.models.scoring import SALES, sales_scorer
 from tillcast.operators import forecast, sales
 from tillcast.operators.activity import DAY
 from tillcast.operators.holdout import HOLDOUT_DATES, HORIZON_DAYS
 from tillcast.operators.relational import of_tenants
-from tillcast.operators.roster import SHORT_HISTORY, roster, served, skipped, untrained
+from tillcast.operators.roster import SHORT_HISTORY, roster, served, skipped
 from tillcast.plans import steps
 from tillcast.sources.inputs import Inputs, Source
 from tillcast.sources.outputs import Outputs
-from tillcast.workspace import materialize
+from tillcast.workspace import materialize, meanwhile
 
 
 def sales_training(
@@ -27,16 +29,15 @@ def sales_training(
 ) -> DataFrame:
     """Train, evaluate and publish a sales model for each selected tenant with 37 dates or more.
 
-    Exports each tenant's daily sales and features, records its accuracy, and reports the tenants
-    skipped. Returns the held-out week with the published model's predictions and its six figures.
+    Exports each tenant's daily sales and features, delivers its model and six-line accuracy report,
+    and reports the tenants skipped. Returns the held-out week with the published model's
+    predictions and its six figures.
 
     By default a day's rolling features include its own total, so the figures flatter the model;
     the accuracy table says so. With `past_only`, training sees what a forecast will see.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
-    scores = steps.train_sales(materialize(_selected_days(inputs)), outputs, estimator, past_only)
-    outputs.report("sales_training_skipped", untrained(inputs.selected, scores))
-    return scores
+    return steps.train_sales(_selected_days(inputs), inputs.selected, outputs, estimator, past_only)
 
 
 def sales_forecast(
@@ -54,8 +55,8 @@ def sales_forecast(
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
     scorer, origins = inputs.sales_scorer, forecast.latest_origins(inputs.daily)
     tenants = materialize(roster(inputs.selected, origins, SHORT_HISTORY, scorer.models))
-    outputs.report("sales_forecast_skipped", skipped(tenants))
-    issued = steps.issue_forecast(served(tenants), scorer.prediction, outputs, horizon)
+    with meanwhile(spark, partial(outputs.report, "sales_forecast_skipped", skipped(tenants))):
+        issued = steps.issue_forecast(served(tenants), scorer, outputs.sales_forecast, horizon)
     return issued.select(*DAY, "predicted_sales")
 
 
@@ -76,9 +77,10 @@ def sales_train_and_forecast(
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
     daily = materialize(_selected_days(inputs))
     examples = sales.sales_examples(daily, past_only, holdout)
-    scorer = steps.publish_sales_models(examples, outputs, estimator)
-    origins = scorer.attach(forecast.latest_origins(daily))
-    issued = steps.issue_forecast(origins, scorer.prediction, outputs, horizon)
+    models = steps.publish_models(SALES, examples, outputs, estimator)
+    scorer = sales_scorer(models, estimator is not None)
+    origins = materialize(scorer.attach(forecast.latest_origins(daily)))
+    issued = steps.issue_forecast(origins, scorer, outputs.sales_forecast, horizon)
     return issued.select(*DAY, "horizon", "predicted_sales")
 
 

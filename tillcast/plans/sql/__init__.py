@@ -6,6 +6,7 @@ names them in a line `-- uses: first, second`. The SQL is written to be obvious
 
 import re
 from importlib.resources import files
+from string import Template
 from textwrap import dedent
 
 _FOLDER = files(__name__)
@@ -17,9 +18,9 @@ def names() -> set[str]:
     return {name.removesuffix(".sql") for name in file_names if name.endswith(".sql")}
 
 
-def statement(name: str) -> str:
-    """A statement with all that it uses, ready to run."""
-    return with_definitions(_text(name))
+def statement(name: str, **values: str) -> str:
+    """A statement with all that it uses and the given values for its `$names`, ready to run."""
+    return with_definitions(Template(_text(name)).safe_substitute(values))
 
 
 def with_definitions(query: str) -> str:

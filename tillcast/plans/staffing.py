@@ -1,19 +1,23 @@
 """Jobs that measure and learn demand per meal period, and plan the staff for it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.staffing import MIN_STAFF
 from tillcast.models.estimators import EstimatorFactory
+from tillcast.models.scoring import DEMAND, demand_scorer
 from tillcast.operators import demand, staff, staffing
-from tillcast.operators.activity import SHIFT
+from tillcast.operators.activity import SHIFT, in_operating_hours
 from tillcast.operators.forecast import forecast_sales
 from tillcast.operators.holdout import HOLDOUT_DATES, HORIZON_DAYS, split_holdout
 from tillcast.operators.relational import of_tenants
-from tillcast.operators.roster import NO_DEMAND, roster, served, skipped, untrained
+from tillcast.operators.roster import NO_DEMAND, roster, served, skipped
+from tillcast.operators.sales import daily_totals
 from tillcast.plans import steps
 from tillcast.sources.inputs import Inputs, Source
 from tillcast.sources.outputs import Outputs
-from tillcast.workspace import materialize
+from tillcast.workspace import materialize, meanwhile
 
 
 def demand_training(
@@ -25,14 +29,12 @@ def demand_training(
 ) -> DataFrame:
     """Train, evaluate and publish a demand model for each selected tenant with 8 dates or more.
 
-    Records each tenant's accuracy and reports the tenants skipped. Returns the held-out week with
-    the published model's predictions and its six figures.
+    Delivers each tenant's model and six-line accuracy report, and reports the tenants skipped.
+    Returns the held-out week with the published model's predictions and its six figures.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
-    history = materialize(of_tenants(inputs.demand, inputs.selected))
-    scores = steps.train_demand(history, outputs, estimator)
-    outputs.report("demand_training_skipped", untrained(inputs.selected, scores))
-    return scores
+    history = of_tenants(inputs.demand, inputs.selected)
+    return steps.train_demand(history, inputs.selected, outputs, estimator)
 
 
 def staffing_plan(
@@ -54,8 +56,10 @@ def staffing_plan(
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
     scorer, workforces = inputs.demand_scorer, staff.workforce(inputs.employee_shifts)
     tenants = materialize(roster(inputs.selected, workforces, NO_DEMAND, scorer.models))
-    outputs.report("staffing_plan_skipped", skipped(tenants))
-    plan = steps.issue_plan(served(tenants), scorer.prediction, outputs, horizon, buffer, min_staff)
+    with meanwhile(spark, partial(outputs.report, "staffing_plan_skipped", skipped(tenants))):
+        plan = steps.issue_plan(
+            served(tenants), scorer.prediction, outputs.staffing_plan, horizon, buffer, min_staff
+        )
     return plan.select(*staffing.PLAN_COLUMNS)
 
 
@@ -77,9 +81,11 @@ def staffing_train_and_plan(
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
     shifts = materialize(inputs.employee_shifts)
     examples = split_holdout(of_tenants(demand.shift_demand(shifts), inputs.selected), holdout)
-    scorer = steps.publish_demand_models(examples, outputs, estimator)
-    workforces = scorer.attach(staff.workforce(shifts))
-    return steps.issue_plan(workforces, scorer.prediction, outputs, horizon, buffer, min_staff)
+    scorer = demand_scorer(steps.publish_models(DEMAND, examples, outputs, estimator))
+    workforces = materialize(scorer.attach(staff.workforce(shifts)))
+    return steps.issue_plan(
+        workforces, scorer.prediction, outputs.staffing_plan, horizon, buffer, min_staff
+    )
 
 
 def staffing_plan_buffered(
@@ -93,8 +99,8 @@ def staffing_plan_buffered(
 def staffing_plan_hourly(spark: SparkSession, source: Source | str) -> DataFrame:
     """Spread next week's plan over the hours, so that a rota can stagger starts around the rush."""
     inputs = Inputs(spark, source)
-    hours = demand.demand_by_hour(inputs.activity)
-    return staffing.spread_over_hours(_unexported_plan(inputs, inputs.employee_shifts), hours)
+    shifts = materialize(staffing.shifts_by_hour(inputs.activity))
+    return staffing.spread_over_hours(_unexported_plan(inputs, shifts), shifts)
 
 
 def staffing_plan_closed_shifts(
@@ -120,9 +126,10 @@ def staffing_plan_recent_staff(
 def weekly_outlook(spark: SparkSession, source: Source | str) -> DataFrame:
     """Put each selected tenant's sales forecast beside its staffing plan, day by day."""
     inputs = Inputs(spark, source)
-    daily = of_tenants(inputs.daily, inputs.selected)
+    history = materialize(staff.sales_and_staff(inputs.activity))
+    daily = of_tenants(daily_totals(history), inputs.selected)
     forecast = forecast_sales(daily, inputs.sales_scorer)
-    return staffing.daily_outlook(forecast, _unexported_plan(inputs, inputs.employee_shifts))
+    return staffing.daily_outlook(forecast, _unexported_plan(inputs, in_operating_hours(history)))
 
 
 def daypart_demand(spark: SparkSession, source: Source | str) -> DataFrame:

@@ -1,108 +1,165 @@
-"""The steps of planning, from aggregated history to published results.
+"""The steps of planning, from the source's bills to published results.
 
-The single jobs, the chained jobs and the resumable run all go through these. Each replaces only
+The single jobs, the chained jobs and the resumable runs all go through these. Each replaces only
 what belongs to the tenants it serves, so it can be repeated.
 """
 
+from functools import partial
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.metrics import METRICS
 from tillcast.functions.staffing import MIN_STAFF
 from tillcast.models.estimators import EstimatorFactory
 from tillcast.models.scoring import DEMAND, SALES, Scorer, demand_scorer, sales_scorer
 from tillcast.models.training import train_demand_models, train_sales_models
-from tillcast.operators.accuracy import evaluate_holdout, report_lines
+from tillcast.operators.accuracy import evaluate_holdout
 from tillcast.operators.activity import DAY, SHIFT
 from tillcast.operators.forecast import forecast_origins
 from tillcast.operators.holdout import HORIZON_DAYS, split_holdout, training_part
-from tillcast.operators.sales import FEATURE_MODES, feature_table, sales_examples, sales_series
+from tillcast.operators.relational import sift_tenants
+from tillcast.operators.roster import untrained
+from tillcast.operators.sales import FEATURE_MODES, examples_of, sales_examples, with_features
 from tillcast.operators.staffing import plan_shifts
+from tillcast.sources.database import Database
+from tillcast.sources.deliveries import MODEL, REPORT
+from tillcast.sources.model_store import ModelStore
 from tillcast.sources.outputs import Outputs
-from tillcast.sources.tenant_folders import replace_task_files
-from tillcast.workspace import materialize
+from tillcast.sources.tenant_folders import TenantCsv
+from tillcast.workspace import materialize, meanwhile
 
+_TRAINERS = {SALES: train_sales_models, DEMAND: train_demand_models}
 
-def publish_sales_models(
-    examples: DataFrame,
-    outputs: Outputs,
-    estimator: EstimatorFactory | None = None,
-    run_id: str | None = None,
-) -> Scorer:
-    """Fit the training part of sales examples, publish the models and load them back."""
-    models = train_sales_models(training_part(examples), estimator)
-    return sales_scorer(outputs.models.publish(models, run_id), estimator is not None)
 
+def land_bills(bills: DataFrame, tenants: DataFrame, outputs: Outputs) -> None:
+    """Replace the landed bills of `tenants`, and report the rows of all others as left out."""
+    counts = materialize(bills.groupBy("client_id").agg(F.count("*").alias("bill_rows")))
+    # Far fewer tenants are left out than landed, so this is the list to check the bills against.
+    left_out = materialize(counts.join(tenants, "client_id", "left_anti"))
+    outputs.landed_bills.replace(
+        sift_tenants(bills, left_out, "left_anti"),
+        emptied=tenants.join(counts, "client_id", "left_anti"),
+    )
+    outputs.report("bills_left_out", left_out)
 
-def publish_demand_models(
+
+def land_tables(
+    database: Database, tenants: DataFrame, outputs: Outputs, tables_per_job: int = 1000
+) -> DataFrame:
+    """Replace the landed bills of `tenants` by their tables, and return those that have one."""
+    spark = outputs.spark
+    found = materialize(tenants.join(database.table_names(spark), "source_table", "left_semi"))
+    names = (row.client_id for row in found.select("client_id").toLocalIterator())
+    for group in batched(names, tables_per_job):
+        bills, empty = database.read_bills(spark, group)
+        outputs.landed_bills.replace(bills, emptied=found.where(F.col("client_id").isin(empty)))
+    return found
+
+
+def publish_models(
+    task: str,
     examples: DataFrame,
     outputs: Outputs,
     estimator: EstimatorFactory | None = None,
     run_id: str | None = None,
-) -> Scorer:
-    """Fit the training part of demand examples, publish the models and load them back."""
-    models = train_demand_models(training_part(examples), estimator)
-    return demand_scorer(outputs.models.publish(models, run_id))
+    store: ModelStore | None = None,
+) -> DataFrame:
+    """Fit the training part of a task's examples, publish the models and load them back.
+
+    They go to the live store unless another is given. Tenants whose regressor fails are reported.
+    """
+    models = _TRAINERS[task](training_part(examples), estimator)
+    if estimator is not None:
+        failed = F.col("error").isNotNull()
+        outputs.report(f"{task}_fit_errors", models.where(failed).select("client_id", "error"))
+        models = models.where(~failed)
+    return (store or outputs.models).publish(models, run_id, task)
 
 
 def train_sales(
     daily: DataFrame,
+    tenants: DataFrame,
     outputs: Outputs,
     estimator: EstimatorFactory | None = None,
     past_only: bool = False,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Export daily sales and features, publish sales models, and record and return their scores."""
-    outputs.daily_sales.replace(sales_series(daily))
-    outputs.sales_features.replace(feature_table(daily))
-    examples = sales_examples(daily, past_only)
-    scorer = publish_sales_models(examples, outputs, estimator)
-    scores = materialize(evaluate_holdout(examples, scorer, DAY))
-    _record_metrics(scores, outputs, SALES, FEATURE_MODES[past_only])
+    """Export the tenants' daily sales and features, deliver their models and return the scores."""
+    features = materialize(with_features(daily.withColumn("exact_sales", F.col("total_sales"))))
+    series = features.withColumn("total_sales", F.col("exact_sales"))
+    examples = sales_examples(series, past_only) if past_only else examples_of(features)
+    with meanwhile(
+        outputs.spark,
+        partial(outputs.daily_sales.replace, series),
+        partial(outputs.sales_features.replace, features),
+    ):
+        models = publish_models(SALES, examples, outputs, estimator, run_id)
+        scorer = sales_scorer(models, estimator is not None)
+        scores = materialize(evaluate_holdout(examples, scorer, DAY))
+        skipped = untrained(tenants, examples, scores)
+        _deliver(SALES, models, scores, skipped, outputs, FEATURE_MODES[past_only])
     return scores
 
 
 def train_demand(
-    demand: DataFrame, outputs: Outputs, estimator: EstimatorFactory | None = None
+    demand: DataFrame,
+    tenants: DataFrame,
+    outputs: Outputs,
+    estimator: EstimatorFactory | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Publish demand models, and record and return their scores."""
-    examples = split_holdout(demand)
-    scorer = publish_demand_models(examples, outputs, estimator)
-    scores = materialize(evaluate_holdout(examples, scorer, SHIFT))
-    _record_metrics(scores, outputs, DEMAND)
+    """Deliver the tenants' demand models, and return their scores."""
+    examples = materialize(split_holdout(demand))
+    models = publish_models(DEMAND, examples, outputs, estimator, run_id)
+    scores = materialize(evaluate_holdout(examples, demand_scorer(models), SHIFT))
+    _deliver(DEMAND, models, scores, untrained(tenants, examples, scores), outputs)
     return scores
 
 
 def issue_forecast(
-    origins: DataFrame, prediction: Column, outputs: Outputs, horizon: int = HORIZON_DAYS
+    origins: DataFrame, scorer: Scorer, export: TenantCsv, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Forecast from origins that carry their model, and export and return the forecast."""
-    forecast = materialize(forecast_origins(origins, prediction, horizon))
-    outputs.sales_forecast.replace(forecast)
+    """Forecast from stored origins that carry their model, and export and return the forecast.
+
+    Linear models cost less to apply again than to store the result of. Other regressors run once.
+    """
+    forecast = forecast_origins(origins, scorer, horizon)
+    if scorer.estimators is not None:
+        forecast = materialize(forecast)
+    export.replace(forecast)
     return forecast
 
 
 def issue_plan(
     workforces: DataFrame,
     prediction: Column,
-    outputs: Outputs,
+    export: TenantCsv,
     horizon: int = HORIZON_DAYS,
     buffer: float = 1.0,
     min_staff: int = MIN_STAFF,
 ) -> DataFrame:
-    """Plan for workforces that carry their model, and export and return the plan."""
-    plan = materialize(plan_shifts(workforces, prediction, horizon, buffer, min_staff))
-    outputs.staffing_plan.replace(plan)
+    """Plan for stored workforces that carry their model, and export and return the plan."""
+    plan = plan_shifts(workforces, prediction, horizon, buffer, min_staff)
+    export.replace(plan)
     return plan
 
 
-def issue_reports(metrics: DataFrame, outputs: Outputs) -> DataFrame:
-    """Export a six-line accuracy report per tenant and task, and return the lines."""
-    lines = report_lines(metrics)
-    replace_task_files(lines, outputs.export_path("accuracy_reports"), "report_line", ["line_no"])
-    return lines
-
-
-def _record_metrics(
-    scores: DataFrame, outputs: Outputs, task: str, feature_mode: str | None = None
+def _deliver(
+    task: str,
+    models: DataFrame,
+    scores: DataFrame,
+    skipped: DataFrame,
+    outputs: Outputs,
+    feature_mode: str | None = None,
 ) -> None:
-    labelled = scores.withColumns({"task": F.lit(task), "feature_mode": F.lit(feature_mode)})
-    outputs.training_metrics.upsert(labelled.select(*outputs.training_metrics.schema).distinct())
+    """Hand each tenant its model and the report on it, and record the figures and the skipped."""
+    figures = scores.select("client_id", "train_rows", *METRICS).distinct()
+    labelled = figures.withColumns({"task": F.lit(task), "feature_mode": F.lit(feature_mode)})
+    with meanwhile(
+        outputs.spark,
+        partial(outputs.deliveries.write, models.join(figures, "client_id"), MODEL, REPORT),
+        partial(outputs.report, f"{task}_training_skipped", skipped),
+    ):
+        outputs.training_metrics.upsert(labelled)

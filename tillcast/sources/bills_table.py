@@ -1,6 +1,7 @@
 """A bills table that a change feed keeps up to date."""
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +9,15 @@ from pyspark.sql import functions as F
 from tillcast.operators.changes import ignored_changes, winning_changes
 from tillcast.sources import schemas
 from tillcast.sources.upsert_table import UpsertTable
+from tillcast.workspace import create_marker, exists, materialized, read_marker
 
 FIRST_VERSION = 1
 
+BILLS_PER_BUCKET = 5_000_000
+FEWEST_BUCKETS, MOST_BUCKETS = 8, 4096
+# A tenant's bills are dealt to buckets in runs of this many bits of their id.
+RUN_BITS = 12
+
 _BILL_KEY = ["client_id", "bill_id"]
 _CHANGED_BILLS = {**schemas.BILLS, **schemas.CHANGE_HEADER}
 
@@ -19,15 +26,12 @@ class BillsTable:
     """Bills, each with the change that last decided it, and a quarantine of unusable changes.
 
     Voided bills keep their last change too. Changes can therefore be merged in any order and any
-    number of times. A merge writes only the bills that it changes; call `compact` when enough of
-    them have built up to be worth rewriting the table.
+    number of times. A merge reads only the buckets that its changes fall in. It writes the new rows
+    and the ones they replace, which is all that the tables derived from the bills need to follow.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._bills = UpsertTable(
-            spark, f"{path}/rows", _CHANGED_BILLS, _BILL_KEY, compact_after=None
-        )
+        self.spark, self.path = spark, path
         self.quarantine = UpsertTable(
             spark, f"{path}/quarantine", {**_CHANGED_BILLS, "reason": "string"}, ["change_id"]
         )
@@ -35,18 +39,27 @@ class BillsTable:
     @property
     def version(self) -> int:
         """`FIRST_VERSION` once the table is started, and one more for every merge."""
-        return self._bills.version
+        return self._bills.version if exists(self.spark, self._layout) else 0
 
     def start_from(self, snapshot: Callable[[], DataFrame]) -> None:
         """Fill the table with a snapshot of the bills. Once it is filled, that isn't opened."""
-        if not self.version:
-            self._bills.upsert(snapshot())
+        if self.version:
+            return
+        bills = snapshot()
+        if not exists(self.spark, self._layout):
+            buckets = min(max(bills.count() // BILLS_PER_BUCKET, FEWEST_BUCKETS), MOST_BUCKETS)
+            create_marker(self.spark, self._layout, str(buckets))
+        self._bills.upsert(bills, FIRST_VERSION)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are news to the table, and set aside those that name no bill."""
         self.quarantine.upsert(ignored_changes(changes))
-        applied = self._bills.read_with_deleted().where(F.col("change_id").isNotNull())
-        self._bills.upsert(winning_changes(changes, applied))
+        version = self._bills.version
+        stored = self._bills.read_with_deleted(version, self._bills.parts_of(changes))
+        applied = stored.where(F.col("change_id").isNotNull())
+        with materialized(winning_changes(changes, applied)) as news:
+            replaced = stored.where(~F.col("deleted")).join(news, _BILL_KEY, "left_semi")
+            self._bills.upsert(news, version + 1, replaced)
 
     def compact(self) -> None:
         """Fold all merges into one copy of the bills."""
@@ -60,13 +73,24 @@ class BillsTable:
         """The bills as they are now, or were at an earlier version."""
         return self._bills.read(as_of).select(*schemas.BILLS)
 
-    def tenants_changed_since(self, version: int) -> DataFrame:
-        """The tenants with a bill that changed after a version."""
-        return self._bills.upserted_since(version).select("client_id").distinct()
+    def tenants_changed_between(self, old: int, new: int) -> DataFrame:
+        """The tenants with a bill that changed after version `old` and up to `new`."""
+        return self._bills.upserted_since(old, new).select("client_id").distinct()
 
-    def changed_between(self, old: int, new: int) -> tuple[DataFrame, DataFrame]:
-        """The rows that the bills changed after version `old` had then, and have at `new`."""
-        changed = self._bills.upserted_since(old)
-        before = self._bills.read(old).join(changed, _BILL_KEY, "left_semi")
-        after = self._bills.read(new).join(changed, "change_id", "left_semi")
-        return before.select(*schemas.BILLS), after.select(*schemas.BILLS)
+    def changed_between(self, old: int, new: int) -> DataFrame:
+        """The rows that came, with `sign` 1, and went, with -1, each in the `batch` of a merge."""
+        came = self._bills.upserted_since(old, new).where(~F.col("deleted"))
+        went = self._bills.replaced_since(old, new)
+        signed = came.withColumn("sign", F.lit(1)).unionByName(went.withColumn("sign", F.lit(-1)))
+        return signed.select(*schemas.BILLS, "batch", "sign")
+
+    @property
+    def _layout(self) -> str:
+        return f"{self.path}/_buckets"
+
+    @cached_property
+    def _bills(self) -> UpsertTable:
+        buckets = int(read_marker(self.spark, self._layout))
+        run = F.coalesce(F.shiftright("bill_id", RUN_BITS), "date_key")
+        bucket = F.pmod(F.xxhash64("client_id", run), F.lit(buckets))
+        return UpsertTable(self.spark, f"{self.path}/bills", _CHANGED_BILLS, _BILL_KEY, bucket)

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.tenant_ids import require_safe_id
-from tillcast.functions.timeparts import standard_text
-from tillcast.models.scoring import Scorer, demand_scorer, sales_scorer
+from tillcast.functions.timeparts import standard_text, utc_wall_clock
+from tillcast.models.scoring import DEMAND, SALES, Scorer, demand_scorer, sales_scorer
 from tillcast.operators.activity import bill_activity
 from tillcast.operators.demand import shift_demand
 from tillcast.operators.export_lines import file_tenant
@@ -35,13 +35,14 @@ class Source:
     Attributes:
         folder: Holds each input table as a file or folder, `<table>.<file_format>`.
         tenants: Restricts the job to these tenants. Unsafe ids are refused.
-        bills: A table that landing or merging wrote, to read instead of the folder's bills.
+        bills: A landed, merged or consolidated table, to read instead of the folder's bills.
         model_store: A store that training wrote, to read instead of the folder's uploads.
         trust_estimators: Whether to load the pickled regressors in that store, which runs code.
         time_format: A further format of open times to accept, such as `MM/dd/yyyy HH:mm`.
         file_format: The format of the tables; any of Spark's that stores its schema.
         export_files: A folder of tenants' CSV files, to read instead of `bill_export_lines`.
         registry_files: A folder of JSON documents, to read instead of `tenant_configs`.
+        typed_times: Whether open times are timestamps. One with a zone is read as a time in UTC.
     """
 
     folder: str
@@ -53,6 +54,7 @@ class Source:
     file_format: str = "parquet"
     export_files: str | None = None
     registry_files: str | None = None
+    typed_times: bool = False
 
     def __post_init__(self) -> None:
         if isinstance(self.tenants, str):
@@ -61,10 +63,14 @@ class Source:
             require_safe_id(tenant)
 
 
-def read_table(spark: SparkSession, path: str, table: str, file_format: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, table: str, file_format: str, typed_times: bool = False
+) -> DataFrame:
     """Read one of the input tables, and stop if a declared column is missing or mistyped."""
     schema = schemas.INPUT_TABLES[table]
     rows = spark.read.load(path, file_format)
+    if typed_times:
+        rows = _with_text_times(rows)
     schemas.require_schema(rows, schema, table)
     return rows.select(*schema).withColumnsRenamed(schemas.SOURCE_NAMES)
 
@@ -86,6 +92,16 @@ def read_stream(
     return rows.withColumnsRenamed(schemas.SOURCE_NAMES)
 
 
+def _with_text_times(bills: DataFrame) -> DataFrame:
+    """Open times as a till would have written them, so that the same rules apply to typed ones."""
+    name = "bill_open_date_time"
+    wall_clocks = {"timestamp_ntz": F.col(name), "timestamp": utc_wall_clock(F.col(name))}
+    wall_clock = wall_clocks.get(dict(bills.dtypes).get(name))
+    if wall_clock is None:
+        return bills
+    return bills.withColumn(name, computed_once(wall_clock.cast("string")))
+
+
 class Inputs:
     """The inputs of one run. Each is opened when first used and holds only the run's tenants."""
 
@@ -102,7 +118,9 @@ class Inputs:
         merged = BillsTable(self.spark, self._existing(path))
         if merged.version:
             return self.prepare(merged.read())
-        return self.prepare(TenantTable(self.spark, path, schemas.BILLS).read(self.source.tenants))
+        schema = schemas.TYPED_BILLS if self.source.typed_times else schemas.BILLS
+        landed = TenantTable(self.spark, path, schema).read(self.source.tenants)
+        return self.prepare(_with_text_times(landed))
 
     @cached_property
     def activity(self) -> DataFrame:
@@ -161,19 +179,17 @@ class Inputs:
     @cached_property
     def models(self) -> DataFrame:
         """The current model of each tenant and task."""
-        if self.source.model_store is None:
-            return schemas.conform(current_uploads(self.uploads), schemas.MODELS)
-        return self.restrict(ModelStore(self.spark, self._existing(self.source.model_store)).read())
+        return self._models()
 
     @cached_property
     def sales_scorer(self) -> Scorer:
         """The usable ones of the current sales models."""
-        return sales_scorer(self.models, self.source.trust_estimators)
+        return sales_scorer(self._models(SALES), self.source.trust_estimators)
 
     @cached_property
     def demand_scorer(self) -> Scorer:
         """The usable ones of the current demand models."""
-        return demand_scorer(self.models)
+        return demand_scorer(self._models(DEMAND))
 
     def pin_to_selected(self, scorer: Scorer) -> Scorer:
         """The selected tenants' models as they are now, for scoring many times over."""
@@ -198,9 +214,16 @@ class Inputs:
         tenant = F.col("client_id") if tenant is None else tenant
         return rows.where(tenant.isin(list(self.source.tenants)))
 
+    def _models(self, task: str | None = None) -> DataFrame:
+        """At least the models of a task; a store doesn't open those of the other."""
+        if self.source.model_store is None:
+            return schemas.conform(current_uploads(self.uploads), schemas.MODELS)
+        store = ModelStore(self.spark, self._existing(self.source.model_store))
+        return store.read(task, self.source.tenants)
+
     def _read(self, table: str) -> DataFrame:
         path = f"{self.source.folder}/{table}.{self.source.file_format}"
-        return read_table(self.spark, path, table, self.source.file_format)
+        return read_table(self.spark, path, table, self.source.file_format, self.source.typed_times)
 
     def _existing(self, path: str) -> str:
         if not exists(self.spark, path):

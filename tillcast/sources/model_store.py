@@ -1,20 +1,22 @@
 """The store that holds one current model per tenant and task."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.tenant_ids import buckets_of, tenant_bucket
+from tillcast.models.scoring import TASKS
 from tillcast.operators.model_audit import MODEL_KEY
 from tillcast.operators.relational import latest_per_key, newer_than
 from tillcast.sources import schemas
-from tillcast.sources.tenant_folders import replace_task_files
 from tillcast.sources.upsert_table import UpsertTable
 
 # Of two uploads for one tenant and task, the one that is later in these columns is current.
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
-_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_UNKNOWN_TASK = "other"
 
 
 def current_uploads(uploads: DataFrame) -> DataFrame:
@@ -22,47 +24,41 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
     return latest_per_key(uploads, MODEL_KEY, UPLOAD_ORDER)
 
 
-def export_models(models: DataFrame, path: str) -> None:
-    """Write each model as one JSON document in the folder of its task and tenant."""
-    document = F.to_json(F.struct(*(name for name in schemas.MODELS if name != "task")), _JSON)
-    replace_task_files(models, path, document)
-
-
-def read_exported_models(spark: SparkSession, path: str) -> DataFrame:
-    """Load what `export_models` wrote."""
-    documents = spark.read.load(path, "json", schemas.ddl(schemas.MODELS), **_JSON)
-    return documents.select(*schemas.MODELS)
-
-
 class ModelStore:
-    """Models as rows, keyed and sorted by tenant and task.
+    """Models as rows, in a folder per task and bucket of tenants.
 
-    Publishing replaces exactly the models that it names, all at once. A file per model would make
-    every load open as many files as there are tenants.
+    Publishing replaces exactly the models that it names, all at once. Loading one model opens one
+    folder, and loading all doesn't open a file per tenant.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._table = UpsertTable(spark, path, schemas.MODELS, MODEL_KEY, compact_after=4)
-
-    def read(self) -> DataFrame:
-        """All current models."""
-        return self._table.read()
-
-    def publish(self, models: DataFrame, run_id: str | None = None) -> DataFrame:
-        """Make freshly trained models current, and return those of the run as loaded back."""
+        task = F.when(F.col("task").isin(*TASKS), F.col("task")).otherwise(_UNKNOWN_TASK)
+        part = F.concat_ws("-", task, tenant_bucket())
+        self._table = UpsertTable(spark, path, schemas.MODELS, MODEL_KEY, part)
+
+    def read(self, task: str | None = None, tenants: Sequence[str] | None = None) -> DataFrame:
+        """The current models: all, or those for one of the `TASKS`, or of the named tenants."""
+        tasks = [task] if task else [*TASKS, _UNKNOWN_TASK]
+        parts = {f"{name}-{bucket}" for name in tasks for bucket in buckets_of(tenants)}
+        models = self._table.read(parts=parts)
+        return models if tenants is None else models.where(F.col("client_id").isin(list(tenants)))
+
+    def publish(
+        self, models: DataFrame, run_id: str | None = None, task: str | None = None
+    ) -> DataFrame:
+        """Make freshly trained models current, and load back the run's, or those for a task."""
         run_id = run_id or uuid.uuid4().hex
         stamp = {"uploaded_at": F.localtimestamp(), "run_id": F.lit(run_id)}
-        self._upsert(models.withColumns(stamp))
-        return self.published_by(run_id)
+        self._table.upsert(models.withColumns(stamp))
+        return self.published_by(run_id, task)
 
-    def published_by(self, run_id: str) -> DataFrame:
+    def published_by(self, run_id: str, task: str | None = None) -> DataFrame:
         """The current models that a run trained."""
-        return self.read().where(F.col("run_id") == run_id)
+        return self.read(task).where(F.col("run_id") == run_id)
 
     def publish_uploads(self, uploads: DataFrame) -> None:
         """Publish the uploads that are newer than the stored models, so their order is free."""
-        self._upsert(newer_than(uploads, self.read(), MODEL_KEY, UPLOAD_ORDER))
-
-    def _upsert(self, models: DataFrame) -> None:
-        self._table.upsert(models.sortWithinPartitions(*MODEL_KEY))
+        version = self._table.version
+        newer = newer_than(uploads, self._table.read(version), MODEL_KEY, UPLOAD_ORDER)
+        self._table.upsert(newer, version + 1)

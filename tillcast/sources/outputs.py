@@ -3,21 +3,25 @@
 - `exports/`: files for the tenants, one folder each;
 - `tables/`: Parquet tables that later runs read and update;
 - `reports/`: what each run left out, as CSV;
+- `runs/`: which resumable runs have begun and finished;
 - `streams/`: the progress and tables of each stream.
 """
 
 import logging
-import uuid
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.tenant_ids import tenant_bucket
 from tillcast.functions.timeparts import meal_order
 from tillcast.operators.model_audit import MODEL_KEY
 from tillcast.sources import schemas
 from tillcast.sources.bills_table import BillsTable
+from tillcast.sources.deliveries import Deliveries
 from tillcast.sources.model_store import ModelStore
+from tillcast.sources.runs import dated_name, resumable_run
 from tillcast.sources.tenant_folders import TenantCsv, TenantTable, csv_writer
 from tillcast.sources.upsert_table import UpsertTable
 from tillcast.workspace import fresh_folder
@@ -38,19 +42,27 @@ class Outputs:
         self.sales_features = self._csv("sales_features", schemas.SALES_FEATURES, "date")
         self.sales_forecast = self._csv("sales_forecast", schemas.SALES_FORECAST, "date")
         self.staffing_plan = self._csv("staffing_plan", schemas.STAFFING_PLAN, "date", by_meal)
+        self.deliveries = Deliveries(spark, self.export_path("tenants"))
 
         tables = f"{self.folder}/tables"
         self.models = ModelStore(spark, f"{tables}/models")
         self.merged_bills = BillsTable(spark, f"{tables}/merged_bills")
         self.landed_bills = TenantTable(spark, f"{tables}/landed_bills", schemas.BILLS)
         self.exported_bills = TenantTable(spark, f"{tables}/exported_bills", schemas.EXPORTED_BILLS)
+        self.all_bills = TenantTable(spark, f"{tables}/all_bills", schemas.CONSOLIDATED_BILLS)
 
         def keyed(name: str, schema: schemas.Schema, *keys: str) -> UpsertTable:
             return UpsertTable(spark, f"{tables}/{name}", schema, keys)
 
+        def bucketed(name: str, schema: schemas.Schema, *keys: str) -> UpsertTable:
+            return UpsertTable(spark, f"{tables}/{name}", schema, keys, tenant_bucket())
+
+        self.daily_totals = bucketed("daily_totals", schemas.DAILY_TOTALS, *schemas.DAY)
+        self.feature_rows = bucketed("feature_rows", schemas.SALES_FEATURES, *schemas.DAY)
+        self.shift_counts = bucketed("shift_counts", schemas.SHIFT_COUNTS, *schemas.SHIFT)
+        self.issued = bucketed("issued_predictions", schemas.ISSUED, *schemas.ISSUE)
+        self.issue_scores = bucketed("prediction_scores", schemas.ISSUE_SCORES, *schemas.ISSUE)
         self.rejected = keyed("rejected_lines", schemas.REJECTED_LINES, "file_name", "line_id")
-        self.daily_totals = keyed("daily_totals", schemas.DAILY_TOTALS, *schemas.DAY)
-        self.feature_rows = keyed("feature_rows", schemas.SALES_FEATURES, *schemas.DAY)
         self.replanned = keyed("replanned_tenants", {"client_id": "string"}, "client_id")
         self.sketches = keyed("monthly_sketches", schemas.MONTHLY_SKETCHES, "client_id", "month")
         self.shared_models = keyed("shared_models", schemas.SHARED_MODELS, "task")
@@ -59,6 +71,18 @@ class Outputs:
         self.retraining_log = keyed("retraining_log", schemas.RETRAINING_LOG, "run_id", *MODEL_KEY)
         self.run_log = keyed("planning_log", schemas.PLANNING_LOG, "run_id", "client_id", "job")
 
+    def study_models(self, name: str) -> ModelStore:
+        """A study's own store, from which no forecast or plan is served."""
+        return ModelStore(self.spark, f"{self.folder}/tables/studies/{name}")
+
+    def run(
+        self, job: str, tenants: Sequence[str] | None, run_id: str | None = None
+    ) -> AbstractContextManager[str]:
+        """A block in which a job runs under `run_id`, or resumes its last unfinished run."""
+        if run_id:
+            return nullcontext(run_id)
+        return resumable_run(self.spark, f"{self.folder}/runs/{job}", tenants)
+
     def export_path(self, name: str) -> str:
         """A folder under `exports/`."""
         return f"{self.folder}/exports/{name}"
@@ -69,19 +93,9 @@ class Outputs:
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Write a report of this run beside those of earlier runs."""
-        path = dated_folder(f"{self.folder}/reports/{name}")
+        path = f"{self.folder}/reports/{name}/{dated_name()}"
         csv_writer(rows).save(path)
         logger.info("Report: %s", path)
 
     def _csv(self, name: str, schema: schemas.Schema, *order: Column | str) -> TenantCsv:
         return TenantCsv(self.spark, self.export_path(name), schema, order)
-
-
-def todays_run_id() -> str:
-    """The default name of a resumable run: a restart on the same day, in UTC, continues it."""
-    return f"{datetime.now(UTC):%Y-%m-%d}"
-
-
-def dated_folder(parent: str) -> str:
-    """An unused path in `parent` that sorts after those of earlier runs."""
-    return f"{parent}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

@@ -55,6 +55,8 @@ EXPORTED_BILLS = {
     "opened_at": "timestamp_ntz",
     "date_key": "int",
 }
+TYPED_BILLS = {**BILLS, "bill_open_date_time": "timestamp_ntz"}
+CONSOLIDATED_BILLS = {**TYPED_BILLS, "origin": "string"}
 REJECTED_LINES = {**EXPORT_LINES, "reason": "string"}
 MODELS = {
     **UPLOADS,
@@ -73,6 +75,10 @@ SHIFT = {**DAY, "daypart": "string"}
 _CALENDAR = dict.fromkeys(CALENDAR_COLUMNS, "int")
 
 DAILY_TOTALS = {**DAY, "total_sales": TOTAL_TYPE, "bill_rows": "bigint"}
+SHIFT_COUNTS = {
+    **SHIFT,
+    **dict.fromkeys(["employee_id", "bills_per_employee", "total_bills", "bill_rows"], "bigint"),
+}
 DAILY_SALES = {**DAY, "total_sales": TOTAL_TYPE, **_CALENDAR}
 SALES_FEATURES = {
     **DAY,
@@ -82,6 +88,9 @@ SALES_FEATURES = {
 }
 SALES_FORECAST = {**DAY, "predicted_sales": "double"}
 STAFFING_PLAN = {**SHIFT, "predicted_bills": "double", "required_staff": "bigint"}
+ISSUE = {"client_id": "string", "task": "string", "origin": "date"}
+ISSUED = {**ISSUE, "date": "date", "daypart": "string", "horizon": "int", "predicted": "double"}
+ISSUE_SCORES = {**ISSUED, "actual": "double", "status": "string", "residual": "double"}
 MONTHLY_SKETCHES = {
     "client_id": "string",
     "month": "date",

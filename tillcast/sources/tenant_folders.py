@@ -1,7 +1,7 @@
 """Data sets with one folder per tenant, `tenant=<id>`, that can be replaced on its own."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,45 +14,48 @@ from tillcast.workspace import exists
 
 FOLDER = "tenant"
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class TenantTable:
-    """Parquet for rows without a bound per tenant. A large tenant is written by many tasks."""
+    """Parquet for rows without a bound per tenant. A large tenant is written by many tasks.
+
+    `within` names further folders below the tenant's, where several data sets share those.
+    """
 
     _FORMAT = "parquet"
     _READ_OPTIONS: ClassVar[dict[str, object]] = {}
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, within: Mapping[
+            str, str
+        ] | None = None
+    ):
+        self.spark, self.path, self.schema, self.within = spark, path, schema, within or {}
+        self._levels = dict.fromkeys([FOLDER, *self.within], "string")
 
     def read(self, tenants: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of the named tenants without opening the files of the others."""
         if not exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
-        layout = ddl({**self.schema, FOLDER: "string"})
+        layout = ddl({**self.schema, **self._levels})
         rows = self.spark.read.load(self.path, self._FORMAT, layout, **self._READ_OPTIONS)
-        if tenants is not None:
-            rows = rows.where(F.col(FOLDER).isin([tenant_folder(F.lit(name)) for name in tenants]))
-        return rows.where(F.col("client_id").isNotNull()).drop(FOLDER)
-
-    def stored_tenants(self, among: Sequence[str] | None = None) -> DataFrame:
-        """The tenants that have rows."""
-        return self.read(among).select("client_id").distinct()
+        own = self._own(_among(rows, tenants))
+        return own.where(F.col("client_id").isNotNull()).drop(*self._levels)
 
     def replace(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
         """Replace the files of the tenants in `rows` and leave all others as they are.
 
-        The tenants in `emptied` have no new rows and lose their old ones. Spark replaces only
-        folders that it writes to, so they get one blank row, which `read` skips.
+        The tenants in `emptied` have no new rows and lose their old ones, if they have any.
         """
-        rows = with_tenant_folder(conform(rows, self.schema))
         if emptied is not None:
-            blanks = with_tenant_folder(emptied).select(FOLDER)
-            rows = rows.unionByName(blanks, allowMissingColumns=True)
-        _replacing(self._writer(rows)).save(self.path, self._FORMAT, partitionBy=FOLDER)
+            emptied = self._stored().join(with_tenant_folder(emptied), FOLDER, "left_semi")
+        self._replace(rows, emptied)
 
     def replace_all(self, rows: DataFrame, among: Sequence[str] | None = None) -> None:
         """Leave only `rows`, which are read twice, for all tenants or for the named ones."""
-        self.replace(rows, self.stored_tenants(among).join(rows, "client_id", "left_anti"))
+        staying = with_tenant_folder(rows.select("client_id").distinct())
+        self._replace(rows, self._stored(among).join(staying, FOLDER, "left_anti"))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their tenants' folders."""
@@ -61,6 +64,22 @@ class TenantTable:
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.save(self.path, self._FORMAT, mode="append", partitionBy=FOLDER)
 
+    def _replace(self, rows: DataFrame, blanks: DataFrame | None) -> None:
+        """Spark replaces only folders it writes to, so `blanks` get a row that `read` skips."""
+        rows = with_tenant_folder(conform(rows, self.schema))
+        if blanks is not None:
+            rows = rows.unionByName(blanks, allowMissingColumns=True)
+        rows = rows.withColumns({level: F.lit(name) for level, name in self.within.items()})
+        replacing(self._writer(rows)).save(self.path, self._FORMAT, partitionBy=list(self._levels))
+
+    def _stored(self, among: Sequence[str] | None = None) -> DataFrame:
+        return self._own(stored_folders(self.spark, self.path, self._levels, among)).select(FOLDER)
+
+    def _own(self, rows: DataFrame) -> DataFrame:
+        for level, name in self.within.items():
+            rows = rows.where(F.col(level) == name)
+        return rows
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.hint("rebalance", FOLDER).write
 
@@ -76,13 +95,18 @@ class TenantCsv(TenantTable):
     _READ_OPTIONS: ClassVar = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0"}
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, order: Sequence[Column | str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        order: Sequence[Column | str] = (),
+        within: Mapping[str, str] | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, within)
         self.order = order
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return csv_writer(_gathered(rows, [FOLDER, *self.order]))
+        return csv_writer(gathered(rows, [*self._levels, *self.order]))
 
 
 def with_tenant_folder(rows: DataFrame) -> DataFrame:
@@ -98,16 +122,17 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     )
 
 
-def replace_task_files(
-    rows: DataFrame, path: str, line: Column | str, order: Sequence[str] = ()
-) -> None:
-    """Write one text file per tenant and `task`, with a `line` per row, over the earlier one."""
-    folders = ["task", FOLDER]
-    lines = _gathered(with_tenant_folder(rows), [*folders, *order]).select(*folders, line)
-    _replacing(lines.write).partitionBy(*folders).text(path)
+def stored_folders(
+    spark: SparkSession, path: str, levels: Schema, among: Sequence[str] | None = None
+) -> DataFrame:
+    """The folders that hold files, of all tenants or the named ones. No file is opened."""
+    if not exists(spark, path):
+        return no_rows(spark, levels)
+    files = spark.read.load(path, "binaryFile", f"{_FILE_COLUMNS}, {ddl(levels)}")
+    return _among(files, among).select(*levels).distinct()
 
 
-def _gathered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def gathered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Bring each tenant's rows together, in order.
 
     Files cost more here than bytes, so the number of tasks is fixed rather than left to shrink.
@@ -118,5 +143,12 @@ def _gathered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return spread.sortWithinPartitions(*order)
 
 
-def _replacing(writer: DataFrameWriter) -> DataFrameWriter:
+def replacing(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a writer replace the folders that it writes to, and no others."""
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
+def _among(rows: DataFrame, tenants: Sequence[str] | None) -> DataFrame:
+    if tenants is None:
+        return rows
+    return rows.where(F.col(FOLDER).isin([tenant_folder(F.lit(name)) for name in tenants]))

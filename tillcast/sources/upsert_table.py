@@ -1,34 +1,49 @@
 """Upserts on plain Parquet, for clusters without a table format that offers `MERGE INTO`.
 
-An upsert writes its rows to a new folder and then creates a numbered marker that names the folder.
-Readers see only marked folders and let newer rows replace older ones with the same key. So an
-upsert costs what it changes, a stop at any moment leaves the old or the new state, and nothing is
-ever overwritten or removed.
+A table is cut into parts, and a part is a stack of layers in which newer rows replace older ones
+with the same key. An upsert adds a layer to the parts that it touches, and then creates the next
+numbered commit, which lists all layers. So a stop at any moment leaves the old or the new state,
+only one writer can follow a commit, and nothing is ever overwritten or removed.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.sources.schemas import Schema, conform, ddl, no_rows
-from tillcast.workspace import create_marker, list_names
+from tillcast.workspace import create_marker, exists, list_names, read_marker
 
-_DELTA, _SNAPSHOT = "delta", "snapshot"
+# A part with more layers than this has its upper ones combined.
+MAX_LAYERS = 8
+# The most rows that may lie above the parts' lowest layers. Readers broadcast their keys.
+MAX_PENDING_ROWS = 500_000
+
+# For each part, its layers from the lowest: the batch that wrote it, and how many rows are pending.
+Parts = dict[str, list[tuple[str, int]]]
+
+
+class ConflictError(RuntimeError):
+    """Another writer got to a version first. Nothing was changed, so the job can be run again."""
 
 
 class _Commit(NamedTuple):
+    number: int
     version: int
-    kind: str
-    batch: str
+    batch: str | None
+    touched: list[str]
+    parts: Parts
 
 
 class UpsertTable:
     """A keyed table whose versions count up from 1.
 
-    After `compact_after` upserts their folders are combined, which keeps reads short.
+    `part` must be the same for all rows of a key, and have a few thousand short values at most.
     """
 
     def __init__(
@@ -37,103 +52,193 @@ class UpsertTable:
         path: str,
         schema: Schema,
         keys: Sequence[str],
-        compact_after: int | None = 16,
+        part: Column | None = None,
     ):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
-        self.compact_after = compact_after
-        self._stored_schema = {**schema, "deleted": "boolean"}
+        self._part, self._stored_schema = part, {**schema, "deleted": "boolean"}
+        self._seen = _Commit(0, 0, None, [], {})
 
     @property
     def version(self) -> int:
         """The latest version; 0 before the first upsert."""
-        return max((commit.version for commit in self._commits()), default=0)
+        return self._latest().version
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts in which rows like these lie."""
+        return {part for (part,) in rows.select(self._part_name()).distinct().collect()}
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows of the latest version or an earlier one, unaffected by later upserts."""
-        return self.read_with_deleted(as_of).where(~F.col("deleted")).drop("deleted")
+    def read(self, as_of: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of the latest version or an earlier one, in all parts or the named ones."""
+        return self.read_with_deleted(as_of, parts).where(~F.col("deleted")).drop("deleted")
 
-    def read_with_deleted(self, as_of: int | None = None) -> DataFrame:
+    def read_with_deleted(
+        self, as_of: int | None = None, parts: Collection[str] | None = None
+    ) -> DataFrame:
         """Like `read`, plus the rows that deleted a key, told apart by the column `deleted`."""
-        live = self._live_commits(as_of)
-        rows = self._scan(live[:1]).withColumn("layer", F.lit(0))
-        if len(live) > 1:
-            newer = self._scan(live[1:])
-            replaced = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in self.keys]
-            replaced.append(F.col("old.layer") < F.col("new.layer"))
-            rows = rows.unionByName(newer).alias("old").join(newer.alias("new"), replaced, "anti")
-        return rows.drop("layer")
-
-    def upserted_since(self, version: int) -> DataFrame:
-        """Every row upserted after `version`, also deletions and rows replaced since."""
-        later = [commit for commit in self._commits(version) if commit.version > version]
-        return self._scan([commit for commit in later if commit.kind == _DELTA]).drop("layer")
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        stored = self._as_of(as_of).parts
+        wanted = stored.keys() if parts is None else stored.keys() & parts
+        return self._merged({part: stored[part] for part in sorted(wanted)})
+
+    def upserted_since(self, version: int, until: int | None = None) -> DataFrame:
+        """Every row upserted after `version`, deletions too, with the `batch` that it came in."""
+        commits = self._between(version, until)
+        return self._scan(_folder(one.batch, part) for one in commits for part in one.touched)
+
+    def replaced_since(self, version: int, until: int | None = None) -> DataFrame:
+        """What the upserts after `version` saved as `replaced`, with their `batch`."""
+        folders = (f"batch={one.batch}" for one in self._between(version, until) if one.touched)
+        return self._scan(folders, "replaced")
+
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, replaced: DataFrame | None = None
+    ) -> None:
         """Replace all stored rows that share a key with `rows`. A null key matches nothing.
 
         Rows with a true column `deleted` only remove their key. A table that follows a stream or
         another table passes that one's position as `version`, and so records how far it has come.
         """
-        if "deleted" not in rows.columns:
-            rows = rows.withColumn("deleted", F.lit(False))
-        batch = self._write(rows)
-        self._mark(_Commit(version or self.version + 1, _DELTA, batch))
-        if self.compact_after and len(self._live_commits()) > self.compact_after:
-            self.compact()
+        base = self._latest()
+        if version is not None and version <= base.version:
+            raise ConflictError(f"Version {version} of {self.path} has been written already.")
+        batch, touched = self._write(rows, base)
+        if replaced is not None and touched:
+            conform(replaced, self.schema).write.parquet(f"{self.path}/replaced/batch={batch}")
+        stacked = [_folder(batch, part) for part in touched if part in base.parts]
+        pending = dict(self._scan(stacked).groupBy("part").count().collect()) if stacked else {}
+        grown = base.parts | {
+            part: [*base.parts.get(part, []), (batch, pending.get(part, 0))] for part in touched
+        }
+        parts = self._fold(grown, _due(grown), base)
+        self._commit(_Commit(base.number + 1, version or base.version + 1, batch, touched, parts))
 
     def compact(self) -> None:
-        """Write the latest version out in full, so that reading it needs no join."""
-        version = self.version
-        folded = self._live_commits(version)
-        if len(folded) > 1:
-            batch = self._write(self.read_with_deleted(version).hint("rebalance"))
-            # Another writer may have taken the same version just now; don't hide its rows.
-            if self._live_commits(version) == folded:
-                self._mark(_Commit(version, _SNAPSHOT, batch))
+        """Rewrite the parts that have several layers, so that reading them needs no join."""
+        base = self._latest()
+        if due := {part: 0 for part, layers in base.parts.items() if len(layers) > 1}:
+            parts = self._fold(base.parts, due, base)
+            self._commit(_Commit(base.number + 1, base.version, None, [], parts))
 
     def expired_paths(self, oldest_needed: int) -> list[str]:
-        """What retention may remove, in order, if no version before `oldest_needed` is read."""
-        live = self._live_commits(oldest_needed)
-        expired = [commit for commit in self._commits() if live and commit < live[0]]
-        return [*map(self._marker, expired), *(self._folder(commit.batch) for commit in expired)]
-
-    def _commits(self, needed: int | None = None) -> list[_Commit]:
-        """All commits, oldest first. Raises `LookupError` if the `needed` version has expired."""
-        markers = (name.split("-") for name in list_names(self.spark, f"{self.path}/_commits"))
-        commits = [_Commit(int(version), kind, batch) for version, kind, batch in markers]
-        kept_from = commits[0].version if commits and commits[0].kind == _SNAPSHOT else 0
-        if needed is not None and needed < kept_from:
-            raise LookupError(f"Version {needed} of {self.path} has been removed by retention.")
-        return commits
-
-    def _live_commits(self, as_of: int | None = None) -> list[_Commit]:
-        """The last snapshot up to a version and all that came after it, oldest first."""
-        commits = self._commits(as_of)
-        if as_of is not None:
-            commits = [commit for commit in commits if commit.version <= as_of]
-        snapshots = [at for at, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        """The rows of some commits, each with its commit's place among them as `layer`, from 1."""
-        if not commits:
-            return no_rows(self.spark, {**self._stored_schema, "layer": "bigint"})
-        batches = [commit.batch for commit in commits]
-        reader = self.spark.read.schema(ddl({**self._stored_schema, "batch": "string"}))
-        rows = reader.option("basePath", self.path).parquet(*map(self._folder, batches))
-        layer = F.array_position(F.lit(batches), F.col("batch"))
-        return rows.withColumn("layer", layer).drop("batch")
-
-    def _write(self, rows: DataFrame) -> str:
-        batch = uuid.uuid4().hex
-        conform(rows, self._stored_schema).write.parquet(self._folder(batch))
-        return batch
-
-    def _mark(self, commit: _Commit) -> None:
-        create_marker(self.spark, self._marker(commit))
-
-    def _marker(self, commit: _Commit) -> str:
-        return f"{self.path}/_commits/{commit.version:010d}-{commit.kind}-{commit.batch}"
-
-    def _folder(self, batch: str) -> str:
-        return f"{self.path}/batch={batch}"
+        """The folders that retention may remove if no version before `oldest_needed` is read."""
+        kept, expired = self._as_of(oldest_needed), []
+        for tree in ("rows", "replaced"):
+            batches = list_names(self.spark, f"{self.path}/{tree}")
+            for batch in takewhile(lambda name: name < f"batch={kept.number + 1:010d}", batches):
+                folder = f"{self.path}/{tree}/{batch}"
+                expired += [f"{folder}/part={part}" for part in self._parts_in(folder)] or [folder]
+        return sorted(set(expired) - {f"{self.path}/rows/{name}" for name in _folders(kept.parts)})
+
+    def _latest(self) -> _Commit:
+        """Commits have no gaps, so the last is found by probing instead of listing them all."""
+        number, step = self._seen.number, 1
+        while step:
+            found = exists(self.spark, self._marker(number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        self._seen = self._load(number)
+        return self._seen
+
+    def _history(self) -> Iterable[_Commit]:
+        return map(self._load, range(self._latest().number, -1, -1))
+
+    def _as_of(self, version: int | None) -> _Commit:
+        return next(one for one in self._history() if version is None or one.version <= version)
+
+    def _between(self, version: int, until: int | None) -> list[_Commit]:
+        later = takewhile(lambda one: one.version > version, self._history())
+        return [one for one in later if until is None or one.version <= until]
+
+    def _load(self, number: int) -> _Commit:
+        if number == self._seen.number:
+            return self._seen
+        if not number:
+            return _Commit(0, 0, None, [], {})
+        return _Commit(**json.loads(read_marker(self.spark, self._marker(number))))
+
+    def _commit(self, commit: _Commit) -> None:
+        try:
+            create_marker(self.spark, self._marker(commit.number), json.dumps(commit._asdict()))
+        except FileExistsError as error:
+            raise ConflictError(f"Another writer has just changed {self.path}.") from error
+        self._seen = commit
+
+    def _merged(self, parts: Parts) -> DataFrame:
+        """The rows of some stacks of layers that no higher layer replaces."""
+        rows, upper = self._scan(_folders(parts)), _folders(parts, lowest=1)
+        if upper:
+            newer = self._scan(upper).select(*self.keys, "batch").alias("new")
+            hides = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in self.keys]
+            hides.append(F.col("old.batch") < F.col("new.batch"))
+            if sum(map(_pending, parts.values())) <= MAX_PENDING_ROWS:
+                rows = rows.alias("old").join(F.broadcast(newer), hides, "anti")
+            else:
+                # Rows with a null key can't match, and would all be shuffled to one task.
+                keyless = F.array_contains(F.array(*map(F.isnull, self.keys)), True)
+                keyed = rows.where(~keyless).alias("old").join(newer, hides, "anti")
+                rows = keyed.union(rows.where(keyless))
+        return rows.select(*self._stored_schema)
+
+    def _fold(self, parts: Parts, due: dict[str, int], base: _Commit) -> Parts:
+        """Combine the layers of the `due` parts, each from the given height upwards."""
+        if not due:
+            return parts
+        tops = {part: parts[part][height:] for part, height in due.items()}
+        batch, _ = self._write(self._merged(tops), base)
+        return parts | {
+            part: [*parts[part][:height], (batch, _pending(tops[part]) if height else 0)]
+            for part, height in due.items()
+        }
+
+    def _scan(self, folders: Iterable[str], tree: str = "rows") -> DataFrame:
+        root = f"{self.path}/{tree}"
+        schema = {**self._stored_schema, "batch": "string", "part": "string"}
+        if not (paths := [f"{root}/{folder}" for folder in folders]):
+            return no_rows(self.spark, schema)
+        try:
+            return self.spark.read.schema(ddl(schema)).option("basePath", root).parquet(*paths)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise LookupError(f"Retention has removed this version of {self.path}.") from error
+
+    def _write(self, rows: DataFrame, base: _Commit) -> tuple[str, list[str]]:
+        """Write a batch, whose name sorts after all before it, and tell which parts it has."""
+        batch = f"{base.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.path}/rows/batch={batch}"
+        rows = conform(rows, self._stored_schema).fillna({"deleted": False})
+        rows = rows.withColumn("part", self._part_name())
+        gathered = rows if self._part is None else rows.hint("rebalance", "part")
+        gathered.write.partitionBy("part").parquet(folder)
+        return batch, self._parts_in(folder)
+
+    def _parts_in(self, folder: str) -> list[str]:
+        names = list_names(self.spark, folder)
+        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
+
+    def _part_name(self) -> Column:
+        return F.lit("all") if self._part is None else self._part.cast("string")
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}"
+
+
+def _due(parts: Parts) -> dict[str, int]:
+    """The parts to fold, and from which layer. Only the most changed ones are rewritten whole."""
+    due, excess = {}, sum(map(_pending, parts.values())) - MAX_PENDING_ROWS
+    for part, layers in sorted(parts.items(), key=lambda item: -_pending(item[1])):
+        if excess > 0:
+            due[part], excess = 0, excess - _pending(layers)
+        elif len(layers) > MAX_LAYERS:
+            due[part] = 1
+    return due
+
+
+def _pending(layers: list[tuple[str, int]]) -> int:
+    return sum(rows for _, rows in layers)
+
+
+def _folders(parts: Parts, lowest: int = 0) -> list[str]:
+    return [_folder(batch, part) for part in parts for batch, _ in parts[part][lowest:]]
+
+
+def _folder(batch: str, part: str) -> str:
+    return f"batch={batch}/part={part}"

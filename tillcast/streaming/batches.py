@@ -1,7 +1,7 @@
 """Running a stream so that each batch takes effect exactly once.
 
-Batch n writes version n of a table, from the batch and from version n - 1. If Spark replays a
-batch after a stop, it writes the same version with the same rows.
+Batch n writes version n of a table, from the batch and from the parts of version n - 1 that it
+touches. If Spark replays a batch after a stop, tables that have its version are left alone.
 
 No stream here has a watermark: a bill counts however late it comes.
 """
@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillcast.functions.timeparts import month_name
+from tillcast.sources.upsert_table import UpsertTable
+from tillcast.workspace import materialized
+
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a stream that polls at the interval `every`, or else ends when it has caught up."""
@@ -23,11 +27,27 @@ def for_each_version(
     updates: DataFrame, folder: str, every: str | None, apply: Callable[[DataFrame, int], None]
 ) -> None:
     """Call `apply` with the rows that each batch adds or updates and the batch's number, from 1."""
-    writer = updates.writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda rows, batch_id: apply(rows, batch_id + 1))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # Written first, so that the batch's state is saved once whatever `apply` reads of it.
+        with materialized(batch) as rows:
+            apply(rows, batch_id + 1)
+
+    writer = updates.writeStream.outputMode("update").foreachBatch(run)
     wait_for(start(writer, f"{folder}/checkpoint", every))
 
 
+def upsert_once(table: UpsertTable, rows: DataFrame, version: int) -> None:
+    """Write a batch's version of a table that only its stream writes, unless this is a replay."""
+    if table.version != version:
+        table.upsert(rows, version)
+
+
+def by_month() -> Column:
+    """The parts of a table with dates. New bills then touch the latest, however long history is."""
+    return month_name(F.col("date"))
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails or the wait is interrupted, stop them all."""
     try:
@@ -39,20 +59,21 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def track_groups(rows: DataFrame, group: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate a stream per group. `is_new` is true in the batch that first sees it, only."""
+    # On a stream this is the batch's own timestamp, and a replayed batch keeps it.
+    stamped = rows.withColumn("seen_at", F.current_timestamp())
+    is_new = (F.min("seen_at") == F.max("seen_at")).alias("is_new")
+    return stamped.groupBy(*group).agg(is_new, *aggregates)
+
+
 def track_members(
     rows: DataFrame, group: Sequence[str], member: str, *aggregates: Column
 ) -> DataFrame:
-    """Aggregate a stream per group, under a null `member`, and per distinct member of each group.
+    """`track_groups` under a null `member`, and for each distinct member of each group.
 
-    `is_new` is true in the batch that first sees the group or member, and never again. That counts
-    distinct values exactly while no row of state grows. Unlike `dropDuplicates`, it also combines
-    the copies of a hot key before the shuffle.
+    That counts distinct values exactly while no row of state grows. Unlike `dropDuplicates`, it
+    also combines the copies of a hot key before the shuffle.
     """
-    group_and_member = F.array_distinct(F.array(F.lit(None), F.col(member)))
-    # On a stream this is the batch's own timestamp, and a replayed batch keeps it.
-    stamped = rows.withColumn("seen_at", F.current_timestamp())
-    return (
-        stamped.withColumn("member", F.explode(group_and_member))
-        .groupBy(*group, "member")
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"), *aggregates)
-    )
+    both = F.explode(F.array_distinct(F.array(F.lit(None), F.col(member))))
+    return track_groups(rows.withColumn("member", both), [*group, "member"], *aggregates)

@@ -37,7 +37,8 @@ def stream_bills_merge(
     """Keep the bills table in step with a feed that arrives out of order and with redeliveries.
 
     The table starts from the bills of `source`. It is the one that the batch merge maintains, so
-    the refresh jobs pick up what the stream has merged.
+    the refresh jobs pick up what the stream has merged. Of two merges at the same moment, one stops
+    with a `ConflictError` and loses nothing when it is run again.
     """
     spark = changes.sparkSession
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)

@@ -1,18 +1,22 @@
 """Streams that keep daily sales and their forecast current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.money import TOTAL_TYPE, sum_money
+from tillcast.functions.tenant_ids import tenant_bucket
 from tillcast.operators.activity import DAY, bill_activity
-from tillcast.operators.forecast import forecast_sales
-from tillcast.operators.relational import of_tenants
+from tillcast.operators.forecast import extend_tails, forecast_origins, origins_of_tails
 from tillcast.operators.sales import daily_totals
 from tillcast.sources import schemas
 from tillcast.sources.inputs import Inputs, Source
 from tillcast.sources.outputs import Outputs
 from tillcast.sources.upsert_table import UpsertTable
-from tillcast.streaming.batches import for_each_version
+from tillcast.streaming.batches import by_month, for_each_version, track_groups, upsert_once
 
+_TAILS = {**schemas.DAY, "total_sales": TOTAL_TYPE, "age": "int", "observed_dates": "bigint"}
 _FORECASTS = {**schemas.SALES_FORECAST, "observed_dates": "bigint"}
 
 
@@ -22,8 +26,8 @@ def stream_daily_sales(
     """Keep every tenant's daily sales and number of bills current."""
     spark = bills.sparkSession
     folder = Outputs(spark, output_dir).stream_path("daily_sales")
-    days = UpsertTable(spark, f"{folder}/days", schemas.DAILY_TOTALS, DAY)
-    for_each_version(daily_totals(bill_activity(bills)), folder, every, days.upsert)
+    days = UpsertTable(spark, f"{folder}/days", schemas.DAILY_TOTALS, DAY, by_month())
+    for_each_version(daily_totals(bill_activity(bills)), folder, every, partial(upsert_once, days))
     return days.read().withColumn("total_sales", F.col("total_sales").cast("double"))
 
 
@@ -36,18 +40,24 @@ def stream_sales_forecast(
 ) -> DataFrame:
     """Reissue a selected tenant's forecast whenever new or late bills change its history.
 
-    The registry and the models of `source` are read once, when the stream starts.
+    A batch reads only the last 30 days of its tenants, which is all that a forecast looks at. The
+    registry and the models of `source` are read once, when the stream starts.
     """
     spark = bills.sparkSession
     inputs, folder = Inputs(spark, source), Outputs(spark, output_dir).stream_path("sales_forecast")
     scorer = inputs.pin_to_selected(inputs.sales_scorer)
-    days = UpsertTable(spark, f"{folder}/days", schemas.DAILY_TOTALS, DAY)
-    forecasts = UpsertTable(spark, f"{folder}/forecasts", _FORECASTS, ["client_id"])
-
-    def reissue(changed_days: DataFrame, version: int) -> None:
-        days.upsert(changed_days, version)
-        histories = of_tenants(days.read(version), days.upserted_since(version - 1))
-        forecasts.upsert(forecast_sales(histories, scorer), version)
-
-    for_each_version(daily_totals(bill_activity(inputs.prepare(bills))), folder, every, reissue)
+    tails = UpsertTable(spark, f"{folder}/tails", _TAILS, ["client_id"], tenant_bucket())
+    forecasts = UpsertTable(
+        spark, f"{folder}/forecasts", _FORECASTS, ["client_id"], tenant_bucket()
+    )
+
+    def reissue(days: DataFrame, version: int) -> None:
+        earlier = tails.read(version - 1, tails.parts_of(days))
+        upsert_once(tails, extend_tails(earlier, days), version)
+        origins = origins_of_tails(tails.upserted_since(version - 1))
+        upsert_once(forecasts, forecast_origins(scorer.attach(origins), scorer), version)
+
+    total = sum_money("total_sales").alias("total_sales")
+    changed_days = track_groups(bill_activity(inputs.prepare(bills)), DAY, total)
+    for_each_version(changed_days, folder, every, reissue)
     return forecasts.read()

@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.tenant_ids import tenant_bucket
+from tillcast.operators import staff
 from tillcast.operators.activity import SHIFT, bill_activity, in_operating_hours
 from tillcast.operators.demand import shift_demand
 from tillcast.operators.relational import add_increments
-from tillcast.operators.staff import EMPLOYEE_SHIFT, of_known_employees
 from tillcast.operators.staffing import demand_surges
 from tillcast.sources import schemas
 from tillcast.sources.inputs import Inputs, Source
 from tillcast.sources.outputs import Outputs
 from tillcast.sources.upsert_table import UpsertTable
-from tillcast.streaming.batches import for_each_version, track_members
+from tillcast.streaming.batches import by_month, for_each_version, track_members, upsert_once
 from tillcast.workspace import materialized
 
 _DAYPART = {"client_id": "string", "daypart": "string"}
 _SHIFTS = {**schemas.SHIFT, "total_bills": "bigint", "active_staff": "bigint"}
+_WORD = {**schemas.SHIFT, "employee_id": "bigint", "word": "bigint"}
 _WORKLOADS = {**_DAYPART, "employee_shifts": "bigint", "shift_bills": "bigint"}
 _ALERTS = {**schemas.SHIFT, "predicted_bills": "double", "threshold": "bigint"}
 
@@ -27,7 +29,7 @@ def stream_daypart_demand(
     """Keep each shift's number of bills and exact number of employees on duty current."""
     spark = bills.sparkSession
     folder = Outputs(spark, output_dir).stream_path("daypart_demand")
-    shifts = UpsertTable(spark, f"{folder}/shifts", _SHIFTS, SHIFT)
+    shifts = UpsertTable(spark, f"{folder}/shifts", _SHIFTS, SHIFT, by_month())
     activity = in_operating_hours(bill_activity(bills))
     total_bills = F.sum("total_bills").alias("total_bills")
     groups = track_members(activity, SHIFT, "employee_id", total_bills)
@@ -38,9 +40,9 @@ def stream_daypart_demand(
             F.count(F.when(F.col("is_new"), F.col("member"))).alias("active_staff"),
         )
         # The state holds each shift's whole count of bills; only staff comes as an increment.
-        before = shifts.read(version - 1).withColumn("total_bills", F.lit(0))
-        with materialized(news) as increments:
-            shifts.upsert(add_increments(before, increments, SHIFT), version)
+        before = shifts.read(version - 1, shifts.parts_of(changed))
+        totals = add_increments(before.withColumn("total_bills", F.lit(0)), news, SHIFT)
+        upsert_once(shifts, totals, version)
 
     for_each_version(groups, folder, every, update)
     return shifts.read()
@@ -49,27 +51,27 @@ def stream_daypart_demand(
 def stream_daypart_productivity(
     bills: DataFrame, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Keep bills per employee shift current. A bill that comes again, however late, counts once."""
+    """Keep bills per employee shift current. A bill that comes again, however late, counts once.
+
+    The bills seen so far are kept as one bit each, in a table of words with a part per month.
+    """
     spark = bills.sparkSession
     folder = Outputs(spark, output_dir).stream_path("daypart_productivity")
-    workloads = UpsertTable(spark, f"{folder}/workloads", _WORKLOADS, list(_DAYPART))
-    activity = of_known_employees(in_operating_hours(bill_activity(bills)))
-    groups = track_members(activity, EMPLOYEE_SHIFT, "bill_id")
-
-    def update(changed: DataFrame, version: int) -> None:
-        news = (
-            changed.where("is_new")
-            .groupBy(*_DAYPART)
-            .agg(
-                F.count_if(F.col("member").isNull()).alias("employee_shifts"),
-                F.count("member").alias("shift_bills"),
-            )
-        )
-        before = workloads.read(version - 1)
-        with materialized(news) as increments:
-            workloads.upsert(add_increments(before, increments, list(_DAYPART)), version)
-
-    for_each_version(groups, folder, every, update)
+    seen = UpsertTable(
+        spark, f"{folder}/seen", {**_WORD, "bits": "bigint"}, list(_WORD), by_month()
+    )
+    workloads = UpsertTable(spark, f"{folder}/workloads", _WORKLOADS, [*_DAYPART], tenant_bucket())
+    activity = staff.of_known_employees(in_operating_hours(bill_activity(bills)))
+
+    def update(arrived: DataFrame, version: int) -> None:
+        stored = seen.read(version - 1, seen.parts_of(arrived))
+        with materialized(staff.merge_words(stored, staff.bill_words(arrived))) as words:
+            upsert_once(seen, words.where(~F.col("bits").eqNullSafe(F.col("earlier"))), version)
+            before = workloads.read(version - 1, workloads.parts_of(words))
+            totals = add_increments(before, staff.added_workload(words), list(_DAYPART))
+            upsert_once(workloads, totals, version)
+
+    for_each_version(activity.select(*staff.EMPLOYEE_SHIFT, "bill_id"), folder, every, update)
     mean_size = (F.col("shift_bills") / F.col("employee_shifts")).alias("avg_bills_per_staff")
     return workloads.read().select(*_DAYPART, "employee_shifts", mean_size)
 
@@ -89,13 +91,12 @@ def stream_demand_alerts(
     spark = bills.sparkSession
     inputs, folder = Inputs(spark, source), Outputs(spark, output_dir).stream_path("demand_alerts")
     scorer = inputs.pin_to_selected(inputs.demand_scorer)
-    alerts = UpsertTable(spark, f"{folder}/alerts", _ALERTS, SHIFT)
+    alerts = UpsertTable(spark, f"{folder}/alerts", _ALERTS, SHIFT, by_month())
 
     def raise_alerts(changed_shifts: DataFrame, version: int) -> None:
-        # Written first, so that the batch's state is saved even if the join has nothing to match.
-        with materialized(changed_shifts) as counts:
-            surges = demand_surges(counts, scorer, factor)
-            alerts.upsert(surges.join(alerts.read(version - 1), list(SHIFT), "left_anti"), version)
+        surges = demand_surges(changed_shifts, scorer, factor)
+        raised = alerts.read(version - 1, alerts.parts_of(changed_shifts))
+        upsert_once(alerts, surges.join(raised, list(SHIFT), "left_anti"), version)
 
     demand = shift_demand(bill_activity(inputs.prepare(bills)))
     for_each_version(demand, folder, every, raise_alerts)

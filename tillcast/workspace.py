@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -53,6 +55,19 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, *writes: Callable[[], object]) -> Iterator[None]:
+    """Run independent writes beside the block, and wait for them at its end.
+
+    Writing a file per tenant mostly waits for the file system, which would leave executors idle.
+    """
+    with ThreadPoolExecutor(len(writes)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        yield
+        for write in started:
+            write.result()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
     file_system, path = _resolve(spark, location)
@@ -68,10 +83,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file, which appears in one step on any file system or object store."""
+def create_marker(spark: SparkSession, location: str, text: str = "") -> None:
+    """Create a small file that appears with all its text, or raise `FileExistsError`."""
+    file_system, path = _resolve(spark, location)
+    draft = spark._jvm.org.apache.hadoop.fs.Path(path.getParent(), f".{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        file_system.delete(draft, False)
+        raise FileExistsError(location)
+
+
+def read_marker(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
     file_system, path = _resolve(spark, location)
-    file_system.create(path, False).close()
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def _write_scratch(rows: DataFrame) -> tuple[DataFrame, str]:
