@@ -40,7 +40,8 @@ def test_leaks_are_found_and_look_alikes_spared(spark, monkeypatch, filter_bits)
         "Which planet has the most rings? Too short.",
         "9 8 7 6 5 4 3 2 1 9 8 7 6 5 4 3",
     ]
-    rows = [(n, f"{prose(n, 9, 'bb')} {text} {prose(-n, 9, 'bb')}") for n, text in enumerate([*leaks, *clean])]
+    planted = enumerate([*leaks, *clean])
+    rows = [(n, f"{prose(n, 9, 'bb')} {text} {prose(-n, 9, 'bb')}") for n, text in planted]
     leaky_odd = [(None, PASSAGE), (70, PASSAGE), (70, PASSAGE)]
     figures = " ".join(map(str, range(20)))
     items = [ORIGINAL, SHORT, PASSAGE, PASSAGE, None, "", "Too short.", figures]
