@@ -29,6 +29,8 @@ def test_a_run_stopped_again_and_again_ends_like_an_unbroken_one(spark, source,
     for commit in (2, 4, 3):
         with stopped_at(upsert_table, "create_marker", commit):
             planning_run(spark, source, broken)
+    with stopped_at(steps, "issue_plan", call=1):
+        planning_run(spark, source, broken)
 
     finished = file_names(f"{broken}/exports")
     assert_same_rows(planning_run(spark, source, broken), expected)
