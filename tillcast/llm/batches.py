@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from tillcast.llm.corpus import whole_text
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 22
+
 
 def map_texts(
     docs: DataFrame,
@@ -25,7 +28,13 @@ def map_texts(
 
     `compute` takes about `max_bytes` of texts and returns one sequence of values for each column.
     Bytes that are not UTF-8 reach it as replacement characters.
+
+    Unless the session has set a size for Arrow batches, it is given `BATCH_BYTES`. Spark's default
+    suits short rows; with texts, each task would hold several copies of 64 MB outside the heap.
     """
+    settings = docs.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     computed = StructType.fromDDL(columns)
     types = [to_arrow_type(field.dataType) for field in computed]
     schema = StructType([*docs.select(*carry).schema, *computed])

@@ -16,12 +16,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.batches import flat_bytes, map_texts, share
+from tillcast.llm.batches import BATCH_BYTES, flat_bytes, map_texts, share
 
 # The split pattern that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BATCH_BYTES = 1 << 22
 WIDEST_MATRIX = 512
 NONE = np.iinfo(np.int32).max
 FREE = -1
