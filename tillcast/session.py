@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     # Recording a call site for each column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds artifacts to a session, and isolating them slows the compiling of every plan.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # On a local disk, a checksum file beside each tenant's file would double the files to create.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.ui.enabled": "false",
 }
 
