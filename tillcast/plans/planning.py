@@ -162,10 +162,9 @@ class _Run:
 
     def forecast_sales(self, tenants: DataFrame) -> DataFrame:
         scorer = sales_scorer(self.models(SALES), self.estimator is not None)
-        origins = materialize(scorer.attach(latest_origins(of_tenants(self.daily, tenants))))
+        origins = scorer.attach(latest_origins(of_tenants(self.daily, tenants)))
         issued = steps.issue_forecast(origins, scorer, self.export(SALES))
-        served = origins if scorer.estimators is None else issued
-        return job_outcomes(tenants, self.daily, of_tenants(self.exported(SALES), served))
+        return job_outcomes(tenants, self.daily, of_tenants(self.exported(SALES), issued))
 
     def train_demand(self, tenants: DataFrame) -> DataFrame:
         demand = of_tenants(self.demand, tenants)

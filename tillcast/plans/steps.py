@@ -121,13 +121,11 @@ def train_demand(
 def issue_forecast(
     origins: DataFrame, scorer: Scorer, export: TenantCsv, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Forecast from stored origins that carry their model, and export and return the forecast.
+    """Forecast from origins that carry their model, and export and return the forecast.
 
-    Linear models cost less to apply again than to store the result of. Other regressors run once.
+    Storing its few rows costs less than planning the recursion twice, and regressors run once.
     """
-    forecast = forecast_origins(origins, scorer, horizon)
-    if scorer.estimators is not None:
-        forecast = materialize(forecast)
+    forecast = materialize(forecast_origins(origins, scorer, horizon))
     export.replace(forecast)
     return forecast
 
