@@ -1,5 +1,7 @@
 """Byte-level BPE against the tiktoken library, and its round trip."""
 
+from itertools import batched
+
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -34,6 +36,13 @@ def test_any_texts_encode_as_the_library_does_and_decode_again(tokenizer, expect
     assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_character_of_the_planes_with_letters_splits_as_in_the_library(tokenizer, expected):
+    points = [point for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"{chr(point)}'s" for point in some) for some in batched(points, 64)]
+    found = tokenizer.encode(texts).to_pylist()
+    assert [hex(ord(text[0])) for text, ids in zip(texts, found) if ids != expected(text)] == []
+
+
 def test_pieces_on_both_sides_of_every_bucket_width(tokenizer, expected):
     word = prose(1, 900).replace(" ", "")
     sizes = [2**power + step for power in range(1, 12) for step in (-1, 0, 1)]

@@ -21,6 +21,19 @@ from tillcast.llm.batches import BATCH_BYTES, flat_bytes, map_texts, share
 # The split pattern that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Code points that became letters or digits after Unicode 16. The tiktoken library splits them as
+# symbols, whereas newer versions of `regex` know them.
+RECENT_CODE_POINTS = (
+    "0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D "
+    "107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F "
+    "12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA "
+    "18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 "
+    "1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED "
+    "1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+)
+RECENT = "[" + regex.sub(r"(\w+) ?", lambda code: chr(int(code[1], 16)), RECENT_CODE_POINTS) + "]"
+UNASSIGNED = "\uffff"
+
 WIDEST_MATRIX = 512
 NONE = np.iinfo(np.int32).max
 FREE = -1
@@ -44,7 +57,8 @@ class Tokenizer:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text. No string is special."""
-        pieces = [pa.array(self.pattern.findall(text), pa.binary()) for text in texts]
+        recent = pc.match_substring_regex(pa.array(texts, pa.string()), RECENT).to_pylist()
+        pieces = [pa.array(found, pa.binary()) for found in map(self._split, texts, recent)]
         coded = pa.concat_arrays(pieces).dictionary_encode()
         ids = self._encode_pieces(coded.dictionary).take(coded.indices)
         bounds = np.cumsum([0, *map(len, pieces)])
@@ -58,6 +72,13 @@ class Tokenizer:
         joined = pc.binary_join(_lists(ids.value_lengths().fill_null(0), tokens), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
+    def _split(self, text: str, has_recent: bool) -> list[str]:
+        """The matches of the pattern, to which `RECENT` characters look unassigned."""
+        if not has_recent:
+            return self.pattern.findall(text)
+        matches = self.pattern.finditer(regex.sub(RECENT, UNASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         content, bounds = flat_bytes(pieces)
         byte_ids, sizes = self.byte_ids[content], np.diff(bounds)
