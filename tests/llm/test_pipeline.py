@@ -68,6 +68,13 @@ def test_each_stage_takes_odd_rows(spark, folder, name, dropped):
     assert_same_rows(found, [row[:1] for row in rows])
 
 
+def test_the_language_stage_filters_in_one_scan(spark, folder):
+    docs = documents(spark, [(n, prose(n, 50), "aa") for n in range(9)])
+    kept = corpus_pipeline.identify_language(spark, docs, folder)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [

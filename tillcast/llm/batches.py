@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -28,13 +29,8 @@ def map_texts(
 
     `compute` takes about `max_bytes` of texts and returns one sequence of values for each column.
     Bytes that are not UTF-8 reach it as replacement characters.
-
-    Unless the session has set a size for Arrow batches, it is given `BATCH_BYTES`. Spark's default
-    suits short rows; with texts, each task would hold several copies of 64 MB outside the heap.
     """
-    settings = docs.sparkSession.conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _limit_batches(docs)
     computed = StructType.fromDDL(columns)
     types = [to_arrow_type(field.dataType) for field in computed]
     schema = StructType([*docs.select(*carry).schema, *computed])
@@ -48,6 +44,18 @@ def map_texts(
     return docs.select(*carry, whole_text().cast("binary").alias("text")).mapInArrow(run, schema)
 
 
+def filter_texts(docs: DataFrame, wanted: Callable[[str], bool]) -> DataFrame:
+    """The rows, with all their columns, whose whole text is `wanted`. Nothing is shuffled."""
+    _limit_batches(docs)
+
+    @F.arrow_udf("boolean")
+    def stays(texts: pa.Array) -> pa.Array:
+        decoded = (text.as_py().decode(errors="replace") for text in texts)
+        return pa.array(map(wanted, decoded), pa.bool_())
+
+    return docs.filter(stays(whole_text().cast("binary")))
+
+
 def share(rows: DataFrame, model: object) -> Broadcast:
     """Broadcast a model of fixed size, together with the code of its class, to the rows' tasks."""
 
@@ -102,3 +110,14 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, content = values.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
     return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _limit_batches(docs: DataFrame) -> None:
+    """Give Arrow batches `BATCH_BYTES`, unless the session has set a size for them.
+
+    Spark's default suits short rows; with texts, each task would hold several copies of 64 MB
+    outside the heap.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm import words
-from tillcast.llm.batches import map_texts, portions, share
-from tillcast.llm.corpus import among_lowest, document_key, without
+from tillcast.llm.batches import filter_texts, map_texts, portions, share
+from tillcast.llm.corpus import among_lowest, document_key
 
 UNDETERMINED = "und"
 HASH_BITS = 16
@@ -24,6 +24,7 @@ BUCKETS = 1 << HASH_BITS
 LONGEST_NGRAM = 3
 LENGTH_CLASSES = 40
 CLUSTERING_STEPS = 8
+MIN_CLOSENESS = 0.4
 ANY_LETTER = regex.compile(r"\p{L}")
 
 
@@ -49,6 +50,12 @@ class LanguageModel:
         length_class = int(counts.values.sum()).bit_length()
         return self.languages[best], min(float(cosines[best]), 1.0), length_class
 
+    def identify(self, text: str, min_closeness: float) -> tuple[str, float, bool]:
+        """The nearest language, the cosine to it, and whether the text is rejected as too far."""
+        language, cosine, length_class = self.nearest(text)
+        close = cosine > 0 and cosine >= min_closeness * self.usual[language][length_class]
+        return language, cosine, not close
+
 
 def count_ngrams(text: str) -> words.Vector:
     """Counts of the n-grams of a text's letters, with one blank for whatever lies between words."""
@@ -84,7 +91,7 @@ def fit_languages(labelled: DataFrame, centroids: int = 4, max_rows: int = 1000)
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, min_closeness: float = 0.4
+    docs: DataFrame, model: LanguageModel, min_closeness: float = MIN_CLOSENESS
 ) -> DataFrame:
     """For each row, repeated or not: `doc_id`, its key `doc`, `lang_pred`, `score` and `rejected`.
 
@@ -94,24 +101,25 @@ def identify_languages(
     and rejected. A null id is passed on, and no rows give no rows.
     """
     shared = share(docs, model)
-
-    def identify(text: str) -> tuple[str, float, bool]:
-        language, cosine, length_class = shared.value.nearest(text)
-        usual = shared.value.usual.get(language)
-        close = cosine > 0 and cosine >= min_closeness * usual[length_class]
-        return language, cosine, not close
-
     return map_texts(
         docs.select("doc_id", document_key(docs).alias("doc"), "text"),
-        lambda texts: zip(*map(identify, texts)),
+        lambda texts: zip(*(shared.value.identify(text, min_closeness) for text in texts)),
         "lang_pred string, score double, rejected boolean",
         carry=["doc_id", "doc"],
     )
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows, with all their columns, that `identify_languages` doesn't reject."""
-    return without(docs, identify_languages(docs, model).filter("rejected"))
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, min_closeness: float = MIN_CLOSENESS
+) -> DataFrame:
+    """The rows, with all their columns, that `identify_languages` doesn't reject, in one scan."""
+    shared = share(docs, model)
+
+    def identified(text: str) -> bool:
+        *_, rejected = shared.value.identify(text, min_closeness)
+        return not rejected
+
+    return filter_texts(docs, identified)
 
 
 def _weighted(counts: words.Vector, idf: np.ndarray) -> words.Vector:
