@@ -13,7 +13,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.batches import map_texts, whole_groups
@@ -78,12 +78,19 @@ def simhash_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Exactly one row of each group of `simhash_groups`, with all its columns."""
-    kept = simhash_groups(docs, shingle_words, max_distance).filter("kept").select("doc")
+    """Exactly one row of each group of `simhash_groups`, with all its columns.
+
+    Texts pass through one join. Only kept rows that are repeated under the same id also need an
+    aggregate, which reduces them in each task before they meet.
+    """
+    groups = simhash_groups(docs, shingle_words, max_distance)
+    kept = stage(groups.filter("kept").groupBy("doc").count())
+    single, repeated = kept.filter(F.col("count") == 1), kept.filter(F.col("count") > 1)
     rows = docs.select(document_key(docs).alias("doc"), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
-    numbered = rows.join(kept, "doc", "left_semi").withColumn("copy", copy)
-    return numbered.filter(F.col("copy") == 1).select("row.*")
+    staying = rows.join(single, "doc", "left_semi")
+    if not repeated.isEmpty():
+        staying = staying.union(rows.join(repeated, "doc", "left_semi").dropDuplicates(["doc"]))
+    return staying.select("row.*")
 
 
 @dataclass(frozen=True)
