@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.texts import documents, odd_rows, prose, with_clashing_columns
-from tillcast.llm import decontamination
+from tillcast.llm import bit_filter
 from tillcast.llm.decontamination import flag_contaminated
 
 QUESTION = (
@@ -19,9 +19,9 @@ def benchmark(spark, rows):
     return with_clashing_columns(spark.createDataFrame(rows, "item_id long, text string"))
 
 
-@pytest.mark.parametrize("filter_bits", [64, decontamination.FILTER_BITS], ids=["full", "sparse"])
+@pytest.mark.parametrize("filter_bits", [64, bit_filter.MOST_BITS], ids=["full", "sparse"])
 def test_leaks_are_found_and_look_alikes_spared(spark, monkeypatch, filter_bits):
-    monkeypatch.setattr(decontamination, "FILTER_BITS", filter_bits)
+    monkeypatch.setattr(bit_filter, "MOST_BITS", filter_bits)
     leaks = {
         ORIGINAL: (1, 1, 1.0, False),
         ORIGINAL.upper().replace(" ", " |\n"): (1, 1, 1.0, False),

@@ -37,12 +37,6 @@ def document_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("digest"))
 
 
-def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose key is not in the findings' `doc`."""
-    keys = stage(findings.select("doc"))
-    return docs.join(keys, document_key(docs) == keys["doc"], "left_anti")
-
-
 def among_lowest(draw: Column, share: Column | float) -> Column:
     """Whether a uniform 64-bit `draw` lies in the lowest `share` of its range."""
     return draw / 2.0**64 + 0.5 <= share

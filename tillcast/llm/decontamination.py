@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tillcast.llm import words
 from tillcast.llm.batches import map_texts, share
-from tillcast.llm.corpus import document_key, stage, without
+from tillcast.llm.bit_filter import BitFilter, without
+from tillcast.llm.corpus import document_key, stage
 from tillcast.llm.skew import lookup
 
 LITERAL, NUMBER, UNIT, NAME, PRONOUN = range(5)
@@ -34,8 +35,6 @@ WORD_TYPES = {
 }
 
 SHORTEST_ITEM = 5
-FILTER_BITS = 1 << 28
-FILTER_SHIFTS = (4, 34)
 WINDOW = "struct<hash: long, at: int, size: int, names: array<long>, amounts: array<long>>"
 
 
@@ -66,13 +65,13 @@ def find_leaks(
         return [min(length, window)] if length >= min(SHORTEST_ITEM, window) else []
 
     def sizes(length: int) -> list[int]:
-        return [size for size in counts if size <= length]
+        return [size for size in in_use if size <= length]
 
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("doc_id"))
     known = stage(_windows(items, own_size, lambda hashes: np.arange(len(hashes))))
-    counts = dict(known.groupBy("size").count().collect())
-    bits = share(docs, _bit_filter(known, sum(counts.values())))
-    seen = stage(_windows(docs, sizes, lambda hashes: _passing(bits.value, hashes)))
+    in_use = [size for (size,) in known.select("size").distinct().collect()]
+    bits = share(docs, BitFilter.of(known))
+    seen = stage(_windows(docs, sizes, lambda hashes: bits.value.passing(hashes)))
 
     known = known.select("hash", F.struct(*known.drop("hash").columns).alias("item"))
     matches = lookup(seen, known, ["hash"], ["doc"]).select(
@@ -159,28 +158,6 @@ def _windows(
     return found.select("doc", "words", F.inline("windows"))
 
 
-def _bit_filter(known: DataFrame, count: int) -> np.ndarray:
-    """A Bloom filter of the benchmark's windows, as a power of two of 64-bit words."""
-    size = min(1024 << count.bit_length(), FILTER_BITS)
-    places = (F.shiftright("hash", shift).bitwiseAND(size - 1) for shift in FILTER_SHIFTS)
-    marks = known.select(F.explode(F.array(*places)).alias("place"))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int"))
-    filled = marks.groupBy(F.shiftright("place", 6)).agg(F.bit_or(bit)).toArrow()
-    bits = np.zeros(size // 64, np.int64)
-    bits[filled[0].to_numpy()] = filled[1].to_numpy()
-    return bits
-
-
-def _passing(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The positions of the hashes that the filter may hold."""
-    passing = np.arange(len(hashes))
-    for shift in FILTER_SHIFTS:
-        if len(passing):
-            place = hashes.take(passing) >> shift & 64 * len(bits) - 1
-            passing = passing[bits.take(place >> 6) >> (place & 63) & 1 == 1]
-    return passing
-
-
 def _paired(slots: str) -> Column:
     """What fills each of a window's slots in the item, and what fills it in the document."""
     return F.arrays_zip(F.col("item")[slots].alias("old"), F.col(slots).alias("new")).alias(slots)
