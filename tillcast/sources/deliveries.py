@@ -17,7 +17,7 @@ from tillcast.sources.tenant_folders import (
     FOLDER,
     TenantCsv,
     gathered,
-    replacing,
+    replace_folders,
     stored_folders,
     with_tenant_folder,
 )
@@ -69,7 +69,7 @@ class Deliveries:
 
     def _replace(self, files: DataFrame) -> None:
         ordered = gathered(files.select(*_LEVELS, "value"), list(_LEVELS))
-        replacing(ordered.write).partitionBy(*_LEVELS).text(self.path)
+        replace_folders(self.spark, ordered.write.format("text").partitionBy(*_LEVELS), self.path)
 
     def _read(self, item: str, form: str, schema: schemas.Schema, **options: object) -> DataFrame:
         schema = {**schema, **_LEVELS}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.tenant_ids import tenant_folder
 from tillcast.functions.text import plain_number
 from tillcast.sources.schemas import Schema, conform, ddl, no_rows
-from tillcast.workspace import exists
+from tillcast.workspace import create_marker, exists
 
 FOLDER = "tenant"
 
@@ -27,9 +27,11 @@ class TenantTable:
     _READ_OPTIONS: ClassVar[dict[str, object]] = {}
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, within: Mapping[
-            str, str
-        ] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        within: Mapping[str, str] | None = None,
     ):
         self.spark, self.path, self.schema, self.within = spark, path, schema, within or {}
         self._levels = dict.fromkeys([FOLDER, *self.within], "string")
@@ -70,7 +72,8 @@ class TenantTable:
         if blanks is not None:
             rows = rows.unionByName(blanks, allowMissingColumns=True)
         rows = rows.withColumns({level: F.lit(name) for level, name in self.within.items()})
-        replacing(self._writer(rows)).save(self.path, self._FORMAT, partitionBy=list(self._levels))
+        writer = self._writer(rows).format(self._FORMAT).partitionBy(*self._levels)
+        replace_folders(self.spark, writer, self.path)
 
     def _stored(self, among: Sequence[str] | None = None) -> DataFrame:
         return self._own(stored_folders(self.spark, self.path, self._levels, among)).select(FOLDER)
@@ -143,9 +146,27 @@ def gathered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return spread.sortWithinPartitions(*order)
 
 
-def replacing(writer: DataFrameWriter) -> DataFrameWriter:
-    """Make a writer replace the folders that it writes to, and no others."""
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def replace_folders(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Run a writer so that it replaces the folders that it writes to, and no others.
+
+    Replacing creates and renames every folder a second time, one after another. The first writer
+    to a path has nothing to replace, and is spared that.
+    """
+    if _claim_first_write(spark, path):
+        writer.save(path, mode="append")
+    else:
+        writer.save(path, mode="overwrite", partitionOverwriteMode="dynamic")
+
+
+def _claim_first_write(spark: SparkSession, path: str) -> bool:
+    """Whether the path is new. Of two writers at the same moment, only one is told so."""
+    if exists(spark, path):
+        return False
+    try:
+        create_marker(spark, f"{path}/_begun")
+    except FileExistsError:
+        return False
+    return True
 
 
 def _among(rows: DataFrame, tenants: Sequence[str] | None) -> DataFrame:
