@@ -54,6 +54,28 @@ def test_leaks_are_found_and_look_alikes_spared(spark, monkeypatch, filter_bits)
     assert_same_rows(flag_contaminated(docs, benchmark(spark, list(enumerate(items, 1)))), expected)
 
 
+def test_a_slot_may_be_filled_with_several_words_or_another_form(spark):
+    errand = "How many stamps did Anna Maria buy for two hundred euros?"
+    title = "The Long Strange History of the Great Northern Railway in a Dark Cold Winter"
+    in_feet = QUESTION.format("Omar", "Mei", 1, 9, "feet", "Omar", "he", "Mei")
+    leaks = {
+        QUESTION.format("Mary Jane", "Jean-Luc", 4, 7, "km", "Mary Jane", "she", "Jean-Luc"): 1,
+        QUESTION.format("Omar", "Mei", "twenty-five", "3/4", "km", "Omar", "he", "Mei"): 1,
+        in_feet.replace("1 feet", "1 foot"): 1,
+        f"Exercise\n{in_feet}": 1,
+        "How many stamps did Omar buy for 7 dollars?": 2,
+    }
+    clean = [
+        QUESTION.format("Mary Jane", "Jean-Luc", 4, 7, "km", "Zoe Ann", "she", "Jean-Paul"),
+        "They met the Duke of the North in a Castle.",
+    ]
+    docs = documents(spark, list(enumerate([*leaks, *clean])))
+    found = flag_contaminated(docs, benchmark(spark, list(enumerate([ORIGINAL, errand, title], 1))))
+    expected = [*((item, 1.0, True) for item in leaks.values()), *[(None, 0.0, False)] * len(clean)]
+    details = found.orderBy("doc_id").select("item_id", "coverage", "reparameterised")
+    assert list(map(tuple, details.collect())) == expected
+
+
 def test_an_empty_benchmark_leaves_everything_clean(spark):
     [row] = flag_contaminated(documents(spark, [(1, PASSAGE)]), benchmark(spark, [])).collect()
     assert not row.contaminated

@@ -1,51 +1,75 @@
 """Finding benchmark items in a corpus, also when their numbers, names or units were changed.
 
-Texts become templates, in which each such word is a placeholder of its type. Windows of templates
-are joined by hash, and a stretch of matching windows counts only if it fills the placeholders
-consistently. Windows of the plain words are joined too, which finds copies in any letter case.
+Texts become templates, in which each of those is a placeholder of its type, however many words it
+has. Windows of templates are joined by hash, and a stretch of matching windows counts only if it
+fills the placeholders consistently. Windows of the plain words are joined too, which finds copies
+in any letter case.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm import words
-from tillcast.llm.batches import map_texts, share
+from tillcast.llm.batches import map_texts, opens_run, share
 from tillcast.llm.bit_filter import BitFilter, without
 from tillcast.llm.corpus import document_key, stage
 from tillcast.llm.skew import lookup
 
-LITERAL, NUMBER, UNIT, NAME, PRONOUN = range(5)
+LITERAL, NUMBER, UNIT, NAME, PRONOUN, JOINER = range(6)
 
-# English words of known type. The literal ones often open a sentence, and so look like names.
+# English words of known type, with commas between the forms of one word. The literal ones often
+# open a sentence, and so look like names. Joiners may stand within a number, a name or a unit.
 WORD_TYPES = {
     NUMBER: "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen "
     "fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty "
     "ninety hundred thousand million billion dozen",
-    UNIT: "$ € £ ¥ % percent dollar dollars cent cents euro euros pound pounds mm cm m km meter "
-    "meters metre metres kilometer kilometers kilometre kilometres inch inches foot feet yard "
-    "yards mile miles mg g kg gram grams kilogram kilograms ounce ounces ton tons lb lbs ml l "
-    "liter liters litre litres gallon gallons cup cups second seconds minute minutes hour hours "
-    "day days week weeks month months year years mph kph degree degrees",
+    UNIT: "$ € £ ¥ % percent dollar,dollars cent,cents euro,euros pound,pounds mm cm m km "
+    "meter,meters,metre,metres kilometer,kilometers,kilometre,kilometres inch,inches foot,feet "
+    "yard,yards mile,miles mg g kg gram,grams kilogram,kilograms ounce,ounces ton,tons lb,lbs ml l "
+    "liter,liters,litre,litres gallon,gallons cup,cups second,seconds minute,minutes hour,hours "
+    "day,days week,weeks month,months year,years mph kph degree,degrees",
     PRONOUN: "he she him her his hers himself herself",
     LITERAL: "a an the if how what when where which who why in on at for from to of it is are "
     "there this that each then after before find given suppose",
+    JOINER: "- /",
 }
 
 SHORTEST_ITEM = 5
-WINDOW = "struct<hash: long, at: int, size: int, names: array<long>, amounts: array<long>>"
 
+# A window has `size` words or parts from the one numbered `at`, and covers words `first` to `last`.
+WINDOW = (
+    "struct<hash: long, at: int, size: int, first: int, last: int,"
+    " names: array<long>, amounts: array<long>>"
+)
 
-def _known_words() -> tuple[np.ndarray, np.ndarray]:
-    pairs = sorted(
-        (word, kind) for kind, text in WORD_TYPES.items() for word in words.tokenize(text).hashes
-    )
-    return tuple(np.array(column, np.uint64) for column in zip(*pairs))
+
+class Template(NamedTuple):
+    """The hashes of a text's `words`, and its parts: literal words and placeholders.
+
+    Each part has a type, the hash of what fills it, and the words from its bound to the next.
+    """
+
+    words: np.ndarray
+    types: np.ndarray
+    values: np.ndarray
+    bounds: np.ndarray
 
 
-KNOWN_HASHES, KNOWN_TYPES = _known_words()
+def _known_words() -> np.ndarray:
+    """The sorted hashes of the `WORD_TYPES`, their types, and the hashes of their first forms."""
+    rows = []
+    for kind, text in WORD_TYPES.items():
+        for forms in text.split():
+            hashes = words.tokenize(forms.replace(",", " ")).hashes.tolist()
+            rows += [(form, kind, hashes[0]) for form in hashes]
+    return np.array(sorted(rows), np.uint64).T.copy()
+
+
+KNOWN_HASHES, KNOWN_TYPES, KNOWN_VALUES = _known_words()
 
 
 def find_leaks(
@@ -68,7 +92,10 @@ def find_leaks(
         return [size for size in in_use if size <= length]
 
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("doc_id"))
-    known = stage(_windows(items, own_size, lambda hashes: np.arange(len(hashes))))
+    known = _windows(items, own_size, lambda hashes: np.arange(len(hashes)))
+    # Long placeholders, as in a capitalised title, would cover many words on little evidence.
+    fixed_words = F.col("size") - F.size("names") - F.size("amounts")
+    known = stage(known.filter(2 * fixed_words > F.col("last") - F.col("first")))
     in_use = [size for (size,) in known.select("size").distinct().collect()]
     bits = share(docs, BitFilter.of(known))
     seen = stage(_windows(docs, sizes, lambda hashes: bits.value.passing(hashes)))
@@ -78,7 +105,7 @@ def find_leaks(
         "doc",
         F.struct("item.doc", "item.words").alias("item"),
         (F.col("at") - F.col("item.at")).alias("shift"),
-        F.sequence("item.at", F.col("item.at") + F.col("size") - 1).alias("places"),
+        F.sequence("item.first", "item.last").alias("places"),
         _paired("names"),
         _paired("amounts"),
     )
@@ -113,15 +140,26 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return without(docs, find_leaks(docs, benchmark))
 
 
-def canonicalise(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the type of each word. A name is a capitalised word of no other type."""
+def canonicalise(text: str) -> Template:
+    """A text's template. A name is a capitalised word of no other type.
+
+    Words of one type are one placeholder until other punctuation than a joiner. A name is known by
+    its last word, since a title or a sentence's first word may stand before it.
+    """
     tokens = words.tokenize(text)
     place = KNOWN_HASHES[:-1].searchsorted(tokens.hashes)
+    known = np.flatnonzero(KNOWN_HASHES.take(place) == tokens.hashes)
     types = np.where(tokens.starts_upper & ~tokens.ends_upper, NAME, LITERAL).astype(np.uint64)
     types[tokens.kinds == words.DIGIT] = NUMBER
-    types = np.where(KNOWN_HASHES.take(place) == tokens.hashes, KNOWN_TYPES.take(place), types)
-    counts = (tokens.kinds != words.SYMBOL) | (types == UNIT)
-    return tokens.hashes[counts], types[counts]
+    values = tokens.hashes.copy()
+    types[known], values[known] = KNOWN_TYPES[place[known]], KNOWN_VALUES[place[known]]
+
+    counts = np.flatnonzero((tokens.kinds != words.SYMBOL) | (types == UNIT))
+    breaks, types, values = np.cumsum(types == LITERAL)[counts], types[counts], values[counts]
+    starts = np.flatnonzero(opens_run(types) | opens_run(breaks))
+    types, bounds = types[starts], np.append(starts, len(counts))
+    values = np.where(types == NAME, values[bounds[1:] - 1], np.add.reduceat(values, starts))
+    return Template(tokens.hashes[counts], types, values, bounds)
 
 
 def _windows(
@@ -134,24 +172,28 @@ def _windows(
     `sizes` gives the window sizes for a number of words, and `wanted` picks positions by hash.
     """
 
-    def of_text(values: np.ndarray, types: np.ndarray) -> Iterator[tuple]:
-        template, signed = np.where(types == LITERAL, values, types), values.view(np.int64)
-        for size in sizes(len(values)):
+    def hashed(sequence: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        for size in sizes(len(sequence)):
             factors = words.mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
-            plain = np.correlate(values, factors).view(np.int64)
-            for at in wanted(plain).tolist():
-                yield plain.item(at), at, size, [], []
-            general = np.correlate(template, factors).view(np.int64)
-            for at in wanted(general).tolist():
-                kinds, own = types[at : at + size].tolist(), signed[at : at + size].tolist()
-                # A window of mostly placeholders would match any table of figures.
-                if size <= 2 * kinds.count(LITERAL) < 2 * size:
-                    names = [value for value, kind in zip(own, kinds) if kind == NAME]
-                    amounts = [value for value, kind in zip(own, kinds) if kind in (NUMBER, UNIT)]
-                    yield general.item(at), at, size, names, amounts
+            hashes = np.correlate(sequence, factors).view(np.int64)
+            for at in wanted(hashes).tolist():
+                yield hashes.item(at), at, size
+
+    def of_text(text: Template) -> Iterator[tuple]:
+        for code, at, size in hashed(text.words):
+            yield code, at, size, at, at + size - 1, [], []
+        signed = text.values.view(np.int64)
+        for code, at, size in hashed(np.where(text.types == LITERAL, text.values, text.types)):
+            kinds, own = text.types[at : at + size].tolist(), signed[at : at + size].tolist()
+            # A window of mostly placeholders would match any table of figures.
+            if size <= 2 * kinds.count(LITERAL) < 2 * size:
+                names = [value for value, kind in zip(own, kinds) if kind == NAME]
+                amounts = [value for value, kind in zip(own, kinds) if kind in (NUMBER, UNIT)]
+                first, end = text.bounds.item(at), text.bounds.item(at + size)
+                yield code, at, size, first, end - 1, names, amounts
 
     def compute(texts: list[str]) -> Iterator[tuple]:
-        return zip(*((len(text[0]), list(of_text(*text))) for text in map(canonicalise, texts)))
+        return zip(*((len(text.words), list(of_text(text))) for text in map(canonicalise, texts)))
 
     keyed = docs.select(document_key(docs).alias("doc"), "text")
     found = map_texts(keyed, compute, f"words int, windows array<{WINDOW}>", ["doc"], 1 << 18)
