@@ -103,3 +103,23 @@ def test_random_histories_match_a_replay_of_the_log(spark):
     )
     expected = [(n, *replay(*visit)) for n, *visit in visits]
     assert_same_rows(judged.select("page_id", "verdict", "list_name"), expected)
+
+
+def test_another_spelling_of_a_path_gets_the_same_verdict(spark):
+    """The addresses are made up."""
+    blocked = [
+        "%61ds/top", "ads/./top", "x/y/z/../../../ads/top/1", "../ads/top", "x/%2e%2E/ads/top",
+        "caf%C3%A9", "café", "c+%2B", "100%", "%E9",
+    ]
+    unlisted = ["ads/top/..", "ads%2Ftop", "%2561ds/top", "ads/top%3Fx", "c%20%20", "%E8"]
+    listed = ["ads/top", "caf%c3%a9", "c++", "100%", "%E9"]
+    log = spark.createDataFrame(
+        [("ads", f"site.example/{path}", "block", "2020-01-01") for path in listed],
+        "list_name string, pattern string, action string, listed_on string",
+    )
+    pages = spark.createDataFrame(
+        [(n, f"http://site.example/{path}", None) for n, path in enumerate(blocked + unlisted)],
+        "page_id long, url string, fetched_at timestamp_ntz",
+    )
+    verdicts = [row.verdict for row in filter_captures(pages, log).orderBy("page_id").collect()]
+    assert verdicts == ["blocked"] * len(blocked) + ["unlisted"] * len(unlisted)

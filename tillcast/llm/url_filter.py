@@ -4,7 +4,8 @@ A list is a log of dated entries with these columns:
 
 - `list_name`: the list, such as a category.
 - `pattern`: a domain, which covers its subdomains, and optionally a path, which covers what lies
-  below it. Paths match by whole segments and in their own case.
+  below it. Paths match by whole segments and in their own case, with or without percent escapes.
+  A capture's `.` and `..` segments are followed first.
 - `action`: `block`, `allow`, or `remove` to end the entry before.
 - `listed_on`: the date from whose first moment the entry holds.
 """
@@ -23,6 +24,8 @@ ADDRESS = (
     r"(\[[0-9A-Fa-f:.]++\]|[\p{L}\p{N}_.-]{0,252}[\p{L}\p{N}_])\.?(?::[0-9]*+)?"
     r"([/\\][^?#]*+)?(?:[?#]|$)"
 )
+# Escapes of space, `#`, `%`, `/`, `?` and backslash, which would change a path's shape if undone.
+RESERVED_ESCAPE = r"(?i)%(?=2[035F]|3F|5C)"
 # Of a list's entries for one pattern and day, the one that is last here holds.
 ACTIONS = ("remove", "allow", "block")
 OPEN_END = date(9999, 12, 31)
@@ -67,6 +70,7 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     day = F.coalesce(F.col("fetched_at").try_cast("date"), F.lit(OPEN_END))
     capture = F.struct("page_id", F.xxhash64("url").alias("digest"), day.alias("day"))
     host, path = _address(F.col("url"))
+    path = _followed(path, segments or 0)
     parsed = rows.select(capture.alias("capture"), host.alias("host"), path.alias("path"))
     probes = stage(_covering_patterns(parsed.dropna(subset="host"), labels or 1, segments or 0))
 
@@ -127,7 +131,27 @@ def _address(url: Column) -> tuple[Column, Column]:
     """The lower-case labels of a URL's host, null if it is unreadable, and its path's segments."""
     host = F.nullif(F.lower(F.regexp_extract(F.trim(url), ADDRESS, 1)), F.lit(""))
     path = F.split(F.regexp_extract(F.trim(url), ADDRESS, 2), r"[/\\]")
-    return F.split(host, r"\."), F.array_remove(path, "")
+    segments = F.filter(F.transform(path, _unescaped), lambda segment: ~segment.isin("", "."))
+    return F.split(host, r"\."), segments
+
+
+def _unescaped(segment: Column) -> Column:
+    """A segment with only its reserved escapes, or as it is if they are broken or not UTF-8."""
+    guarded = F.replace(F.regexp_replace(segment, RESERVED_ESCAPE, "%25"), F.lit("+"), F.lit("%2B"))
+    decoded = F.try_url_decode(guarded)
+    return F.when(segment.contains("%") & ~decoded.contains("\ufffd"), decoded).otherwise(segment)
+
+
+def _followed(path: Column, deepest: int) -> Column:
+    """Where a whole path leads when each `..` goes back a segment, as deep as any pattern goes."""
+
+    def step(at: Column, segment: Column) -> Column:
+        depth = F.greatest(at.depth + F.when(segment == "..", -1).otherwise(1), F.lit(0))
+        reached = F.slice(F.array_append(at.reached, segment), 1, F.least(depth, F.lit(deepest)))
+        return F.struct(depth.alias("depth"), reached.alias("reached"))
+
+    root = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("reached"))
+    return F.aggregate(path, root, step).reached
 
 
 def _pattern(host: Column, path: Column) -> Column:
