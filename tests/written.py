@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 
 def csv_rows(folder: str | Path) -> list[dict[str, str]]:
@@ -37,3 +38,22 @@ def stopped_at(owner, method: str, call: int, finish_call: bool = False):
 
     with patch.object(owner, method, failing), pytest.raises(Exception, match="stopped by the"):
         yield
+
+
+@contextmanager
+def whole_tree_visits(folder: str):
+    """Record each time that Spark lists (`load`) or commits (`save`) a tree below a folder."""
+    visits = []
+
+    def recording(owner, method: str):
+        original = getattr(owner, method)
+
+        def visit(self, path=None, *args, **kwargs):
+            if str(path).startswith(folder):
+                visits.append(method)
+            return original(self, path, *args, **kwargs)
+
+        return patch.object(owner, method, visit)
+
+    with recording(DataFrameReader, "load"), recording(DataFrameWriter, "save"):
+        yield visits

@@ -104,13 +104,13 @@ class _Run:
         bills = self.inputs.prepare(self.outputs.landed_bills.read(self.inputs.source.tenants))
         return materialize(sales_and_staff(bill_activity(bills)))
 
-    @property
+    @cached_property
     def daily(self) -> DataFrame:
-        return daily_totals(self.history)
+        return materialize(daily_totals(self.history))
 
-    @property
+    @cached_property
     def demand(self) -> DataFrame:
-        return shift_demand(self.history)
+        return materialize(shift_demand(self.history))
 
     def models(self, task: str) -> DataFrame:
         return self.outputs.models.published_by(self.run_id, task)
@@ -164,7 +164,7 @@ class _Run:
         scorer = sales_scorer(self.models(SALES), self.estimator is not None)
         origins = scorer.attach(latest_origins(of_tenants(self.daily, tenants)))
         issued = steps.issue_forecast(origins, scorer, self.export(SALES))
-        return job_outcomes(tenants, self.daily, of_tenants(self.exported(SALES), issued))
+        return job_outcomes(tenants, self.daily, self.export(SALES).read_of(issued))
 
     def train_demand(self, tenants: DataFrame) -> DataFrame:
         demand = of_tenants(self.demand, tenants)
@@ -176,10 +176,7 @@ class _Run:
         workforces = of_tenants(workforce(in_operating_hours(self.history)), tenants)
         served = materialize(scorer.attach(workforces))
         steps.issue_plan(served, scorer.prediction, self.export(DEMAND))
-        return job_outcomes(tenants, self.demand, of_tenants(self.exported(DEMAND), served))
-
-    def exported(self, task: str) -> DataFrame:
-        return self.export(task).read(self.inputs.source.tenants)
+        return job_outcomes(tenants, self.demand, self.export(DEMAND).read_of(served))
 
 
 class _DeliveryRun(_Run):
@@ -193,7 +190,7 @@ class _DeliveryRun(_Run):
 
     def delivered(self) -> DataFrame:
         forecast, plan = (
-            of_tenants(self.exported(task), self.logged(job).where(F.col("status") == DONE))
+            self.export(task).read_of(self.logged(job).where(F.col("status") == DONE))
             for task, job in ((SALES, "sales_forecast"), (DEMAND, "staffing_plan"))
         )
         reported = self.models().join(self.outputs.deliveries.reports(self.tenants), MODEL_KEY)

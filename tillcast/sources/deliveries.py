@@ -13,6 +13,7 @@ from tillcast.functions.metrics import METRICS, report_line
 from tillcast.functions.timeparts import meal_order
 from tillcast.models.scoring import DEMAND, SALES
 from tillcast.sources import schemas
+from tillcast.sources.mounted_files import text_form
 from tillcast.sources.tenant_folders import (
     FOLDER,
     TenantCsv,
@@ -20,6 +21,7 @@ from tillcast.sources.tenant_folders import (
     replace_folders,
     stored_folders,
     with_tenant_folder,
+    write_new_folders,
 )
 from tillcast.workspace import exists
 
@@ -68,8 +70,11 @@ class Deliveries:
         return named.select("client_id", "task", lines)
 
     def _replace(self, files: DataFrame) -> None:
-        ordered = gathered(files.select(*_LEVELS, "value"), list(_LEVELS))
-        replace_folders(self.spark, ordered.write.format("text").partitionBy(*_LEVELS), self.path)
+        files, levels = files.select(*_LEVELS, "value"), list(_LEVELS)
+        rest = write_new_folders(files, gathered(files, levels), self.path, text_form(".txt"))
+        if rest is not None:
+            writer = gathered(rest, levels).write.format("text").partitionBy(*levels)
+            replace_folders(self.spark, writer, self.path)
 
     def _read(self, item: str, form: str, schema: schemas.Schema, **options: object) -> DataFrame:
         schema = {**schema, **_LEVELS}

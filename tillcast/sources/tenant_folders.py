@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.tenant_ids import tenant_folder
 from tillcast.functions.text import plain_number
+from tillcast.sources import mounted_files
 from tillcast.sources.schemas import Schema, conform, ddl, no_rows
-from tillcast.workspace import create_marker, exists
+from tillcast.workspace import create_marker, exists, materialize, mounted_path
 
 FOLDER = "tenant"
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# On reading, an unused null marker keeps quoted empty text apart from empty fields.
+_CSV_READ = {"escape": '"', "nullValue": "\0"}
+_CSV_RECORD = r'(?:"[^"]*+"|[^"\n]++)++'
 
 
 class TenantTable:
@@ -72,6 +77,12 @@ class TenantTable:
         if blanks is not None:
             rows = rows.unionByName(blanks, allowMissingColumns=True)
         rows = rows.withColumns({level: F.lit(name) for level, name in self.within.items()})
+        self._store(rows)
+
+    def _store(self, rows: DataFrame) -> None:
+        self._overwrite(rows)
+
+    def _overwrite(self, rows: DataFrame) -> None:
         writer = self._writer(rows).format(self._FORMAT).partitionBy(*self._levels)
         replace_folders(self.spark, writer, self.path)
 
@@ -94,8 +105,7 @@ class TenantCsv(TenantTable):
     """
 
     _FORMAT = "csv"
-    # On reading, an unused null marker keeps quoted empty text apart from empty fields.
-    _READ_OPTIONS: ClassVar = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0"}
+    _READ_OPTIONS: ClassVar = {"header": True, "multiLine": True, **_CSV_READ}
 
     def __init__(
         self,
@@ -108,6 +118,23 @@ class TenantCsv(TenantTable):
         super().__init__(spark, path, schema, within)
         self.order = order
 
+    def read_of(self, tenants: DataFrame) -> DataFrame:
+        """The rows of any number of tenants, read from their folders alone."""
+        within = (F.lit(name).alias(level) for level, name in self.within.items())
+        texts = read_texts(with_tenant_folder(tenants).select(FOLDER, *within), self.path)
+        records = F.regexp_extract_all("value", F.lit(_CSV_RECORD), 0)
+        lines = self._own(texts).select(F.posexplode(records).alias("number", "line"))
+        fields = F.from_csv("line", ddl(self.schema), _CSV_READ)
+        rows = lines.where(F.col("number") > 0).select(F.inline(F.array(fields)))
+        return rows.where(F.col("client_id").isNotNull())
+
+    def _store(self, rows: DataFrame) -> None:
+        ordered = _with_plain_numbers(gathered(rows, [*self._levels, *self.order]))
+        lines = ordered.select(*self._levels, F.to_csv(F.struct(*self.schema), _CSV).alias("value"))
+        form = mounted_files.text_form(".csv", ",".join(self.schema))
+        if (rest := write_new_folders(rows, lines, self.path, form)) is not None:
+            self._overwrite(rest)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return csv_writer(gathered(rows, [*self._levels, *self.order]))
 
@@ -119,10 +146,39 @@ def with_tenant_folder(rows: DataFrame) -> DataFrame:
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for standard CSV with a header, untrimmed text and plain numbers."""
-    numbers = {name: plain_number(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
-    return rows.withColumns(numbers).write.format("csv").options(
-        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    return _with_plain_numbers(rows).write.format("csv").options(header=True, **_CSV)
+
+
+def write_new_folders(
+    rows: DataFrame, lines: DataFrame, path: str, form: mounted_files.FileForm
+) -> DataFrame | None:
+    """Let tasks write the files that replace nothing, and return the `rows` left over, if any.
+
+    `lines` are the rows as text: `gathered`, with their folder's levels and a `value`. Replacing
+    earlier files and writing to remote stores is left to Spark's writers.
+    """
+    root, levels = mounted_path(rows.sparkSession, path), lines.drop("value").columns
+    if root is None:
+        return rows
+    if mounted_files.create_tree(lines, root, levels, form):
+        return None
+    taken = materialize(mounted_files.fill_folders(lines, root, levels, form))
+    same_folder = [F.col(f"row.{level}").eqNullSafe(F.col(f"taken.{level}")) for level in levels]
+    rest = rows.alias("row").join(taken.alias("taken"), same_folder, "left_semi")
+    return None if taken.isEmpty() else rest
+
+
+def read_texts(folders: DataFrame, path: str) -> DataFrame:
+    """The whole text of each file, as `value`, in the folders whose levels are the given rows."""
+    spark, levels = folders.sparkSession, folders.columns
+    layout = dict.fromkeys(levels, "string")
+    if not exists(spark, path):
+        return no_rows(spark, {**layout, "value": "string"})
+    if root := mounted_path(spark, path):
+        return mounted_files.read_folders(_spread(folders).distinct(), root)
+    files = spark.read.load(path, "binaryFile", f"{_FILE_COLUMNS}, {ddl(layout)}")
+    texts = files.select(*levels, F.col("content").cast("string").alias("value"))
+    return texts.join(folders, levels, "left_semi")
 
 
 def stored_folders(
@@ -136,14 +192,8 @@ def stored_folders(
 
 
 def gathered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Bring each tenant's rows together, in order.
-
-    Files cost more here than bytes, so the number of tasks is fixed rather than left to shrink.
-    """
-    spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), FOLDER)
-    return spread.sortWithinPartitions(*order)
+    """Bring each tenant's rows together, in order."""
+    return _spread(rows).sortWithinPartitions(*order)
 
 
 def replace_folders(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
@@ -169,6 +219,18 @@ def _claim_first_write(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Files cost more than bytes, so the number of tasks is fixed rather than left to shrink."""
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), FOLDER)
+
+
+def _with_plain_numbers(rows: DataFrame) -> DataFrame:
+    numbers = {name: plain_number(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
+    return rows.withColumns(numbers)
+
+
 def _among(rows: DataFrame, tenants: Sequence[str] | None) -> DataFrame:
     if tenants is None:
         return rows

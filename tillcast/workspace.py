@@ -74,6 +74,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def mounted_path(spark: SparkSession, location: str) -> str | None:
+    """The path by which the operating system knows a location, unless it is in a remote store."""
+    file_system, path = _resolve(spark, location)
+    uri = file_system.makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if it doesn't exist."""
     file_system, path = _resolve(spark, folder)
