@@ -43,3 +43,10 @@ def test_a_first_planning_run_leaves_the_tenants_folders_to_tasks(spark, tables,
         outcomes = planning.planning_run(spark, source, out)
     assert_matches_sql(outcomes, sql.statement("planning_run"), source)
     assert (visits, len(file_names(f"{out}/exports"))) == ([], 8)
+
+
+def test_a_delivery_is_read_back_without_listing_all_folders(spark, tables, out):
+    with whole_tree_visits(f"{out}/exports") as visits:
+        rows = planning.source_to_plan_run(spark, tables(bills=trading("long", 45)), out).collect()
+    delivered = {row.task: (len(row.report), row.output_rows) for row in rows}
+    assert (visits, delivered) == ([], {"sales": (6, 7), "demand": (6, 21)})

@@ -183,7 +183,8 @@ class _DeliveryRun(_Run):
     """A run that scores with the files in the tenants' folders, and writes its results there."""
 
     def models(self, task: str | None = None) -> DataFrame:
-        return self.outputs.deliveries.models().where(F.col("run_id") == self.run_id)
+        delivered = self.outputs.deliveries.models_of(self.tenants, task)
+        return delivered.where(F.col("run_id") == self.run_id)
 
     def export(self, task: str) -> TenantCsv:
         return self.outputs.deliveries.forecast if task == SALES else self.outputs.deliveries.plan

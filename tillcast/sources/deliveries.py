@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.metrics import METRICS, report_line
 from tillcast.functions.timeparts import meal_order
-from tillcast.models.scoring import DEMAND, SALES
+from tillcast.models.scoring import DEMAND, SALES, TASKS
 from tillcast.sources import schemas
 from tillcast.sources.mounted_files import text_form
 from tillcast.sources.tenant_folders import (
     FOLDER,
     TenantCsv,
     gathered,
+    read_texts,
     replace_folders,
     stored_folders,
     with_tenant_folder,
@@ -62,9 +63,17 @@ class Deliveries:
         documents = self._read(MODEL, "json", _DOCUMENT, **_JSON)
         return documents.select(*_DOCUMENT).where(F.col("client_id").isNotNull())
 
+    def models_of(self, tenants: DataFrame, task: str | None = None) -> DataFrame:
+        """The `models` of some tenants, for one task or both, read from their folders alone."""
+        texts = self._texts(MODEL, tenants, [task] if task else TASKS)
+        fields = {name: kind for name, kind in _DOCUMENT.items() if name != "task"}
+        document = F.from_json("value", schemas.ddl(fields), _JSON)
+        documents = texts.select("task", F.inline(F.array(document)))
+        return documents.select(*_DOCUMENT).where(F.col("client_id").isNotNull())
+
     def reports(self, tenants: DataFrame) -> DataFrame:
         """The lines of some tenants' reports, as an array `report` per `task`."""
-        texts = self._read(REPORT, "text", {"value": "string"}, wholetext=True)
+        texts = self._texts(REPORT, tenants, TASKS)
         lines = F.array_remove(F.split("value", "\n"), "").alias("report")
         named = texts.join(with_tenant_folder(tenants.select("client_id")), FOLDER)
         return named.select("client_id", "task", lines)
@@ -76,6 +85,11 @@ class Deliveries:
             writer = gathered(rest, levels).write.format("text").partitionBy(*levels)
             replace_folders(self.spark, writer, self.path)
 
+    def _texts(self, item: str, tenants: DataFrame, tasks: Sequence[str]) -> DataFrame:
+        task = F.explode(F.lit(list(tasks))).alias("task")
+        folders = with_tenant_folder(tenants).select(FOLDER, task, F.lit(item).alias("item"))
+        return read_texts(folders, self.path).where(F.col("item") == item)
+
     def _read(self, item: str, form: str, schema: schemas.Schema, **options: object) -> DataFrame:
         schema = {**schema, **_LEVELS}
         if not exists(self.spark, self.path):

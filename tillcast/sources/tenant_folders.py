@@ -1,7 +1,8 @@
 """Data sets with one folder per tenant, `tenant=<id>`, that can be replaced on its own."""
 
 import secrets
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,7 +15,9 @@ from tillcast.sources.schemas import Schema, conform, ddl, no_rows
 from tillcast.workspace import create_marker, exists, materialize, mounted_path
 
 FOLDER = "tenant"
+LISTING_TASKS = 128
 
+_LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # On reading, an unused null marker keeps quoted empty text apart from empty fields.
@@ -46,7 +49,8 @@ class TenantTable:
         if not exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
         layout = ddl({**self.schema, **self._levels})
-        rows = self.spark.read.load(self.path, self._FORMAT, layout, **self._READ_OPTIONS)
+        with _few_listing_tasks(self.spark):
+            rows = self.spark.read.load(self.path, self._FORMAT, layout, **self._READ_OPTIONS)
         own = self._own(_among(rows, tenants))
         return own.where(F.col("client_id").isNotNull()).drop(*self._levels)
 
@@ -219,6 +223,17 @@ def _claim_first_write(spark: SparkSession, path: str) -> bool:
     return True
 
 
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """By default Spark lists each folder in a task of its own, which costs more than the list."""
+    usual = spark.conf.get(_LISTING_SETTING)
+    spark.conf.set(_LISTING_SETTING, min(int(usual), LISTING_TASKS))
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_SETTING, usual)
+
+
 def _spread(rows: DataFrame) -> DataFrame:
     """Files cost more than bytes, so the number of tasks is fixed rather than left to shrink."""
     spark = rows.sparkSession
