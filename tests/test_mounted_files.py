@@ -4,9 +4,9 @@ from pathlib import Path
 from unittest.mock import patch
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import trading
+from tests.tables import registry, sound_uploads, trading
 from tests.written import whole_tree_visits, file_names
-from tillcast.plans import planning, sql
+from tillcast.plans import model_upkeep, planning, sql
 from tillcast.sources import tenant_folders
 from tillcast.sources.schemas import ddl
 from tillcast.sources.tenant_folders import TenantCsv
@@ -50,3 +50,10 @@ def test_a_delivery_is_read_back_without_listing_all_folders(spark, tables, out)
         rows = planning.source_to_plan_run(spark, tables(bills=trading("long", 45)), out).collect()
     delivered = {row.task: (len(row.report), row.output_rows) for row in rows}
     assert (visits, delivered) == ([], {"sales": (6, 7), "demand": (6, 21)})
+
+
+def test_a_first_model_export_neither_replaces_nor_lists_folders(spark, tables, out):
+    source = tables(tenant_configs=registry("a", "b"), model_uploads=sound_uploads("a", "b"))
+    with whole_tree_visits(f"{out}/exports") as visits:
+        exported = model_upkeep.model_export(spark, source, out).count()
+    assert (visits, exported, len(file_names(f"{out}/exports"))) == ([], 4, 4)

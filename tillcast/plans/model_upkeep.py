@@ -44,7 +44,7 @@ def model_export(
     models = materialize(of_tenants(inputs.models.where(is_usable()), inputs.selected))
     folders.withdraw_models(models, inputs.source.tenants)
     folders.write(models, MODEL)
-    return inputs.restrict(folders.models()).select(*schemas.UPLOADS)
+    return folders.models_of(models).select(*schemas.UPLOADS)
 
 
 def model_store_audit(spark: SparkSession, source: Source | str) -> DataFrame:

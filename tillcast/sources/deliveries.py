@@ -54,6 +54,8 @@ class Deliveries:
 
     def withdraw_models(self, staying: DataFrame, among: Sequence[str] | None = None) -> None:
         """Blank the model files of all tenants or the named ones, but for the `staying` models."""
+        if not exists(self.spark, self.path):
+            return
         stored = stored_folders(self.spark, self.path, _LEVELS, among).where(F.col("item") == MODEL)
         stale = stored.join(with_tenant_folder(staying), [FOLDER, "task"], "left_anti")
         self._replace(stale.withColumn("value", F.lit("")))
