@@ -135,3 +135,14 @@ def test_after_retention_old_versions_are_refused_rather_than_empty(table, opene
     for too_old in (kept.read, kept.upserted_since):
         with pytest.raises(LookupError):
             too_old(2)
+
+
+def test_a_large_table_is_not_rewritten_for_a_small_share_of_changes(table, rows, monkeypatch):
+    monkeypatch.setattr(upsert_table, "MAX_PENDING_ROWS", 1)
+    first = [(f"a{number}", 0) for number in range(40)]
+    table.upsert(rows(*first, (None, 0)))
+    lowest = folders_of(table.read())
+    table.upsert(rows(("a0", 1), ("a1", None), (None, 1)))
+    table.upsert(rows(("a0", 2), ("ab", 2)))
+    assert_same_rows(table.read(), [*first[2:], ("a0", 2), ("ab", 2), (None, 0), (None, 1)])
+    assert lowest < folders_of(table.read())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.changes import ignored_changes, winning_changes
+from tillcast.operators.key_filter import with_keys_of
 from tillcast.sources import schemas
 from tillcast.sources.upsert_table import UpsertTable
 from tillcast.workspace import create_marker, exists, materialized, read_marker
@@ -58,7 +59,7 @@ class BillsTable:
         stored = self._bills.read_with_deleted(version, self._bills.parts_of(changes))
         applied = stored.where(F.col("change_id").isNotNull())
         with materialized(winning_changes(changes, applied)) as news:
-            replaced = stored.where(~F.col("deleted")).join(news, _BILL_KEY, "left_semi")
+            replaced = with_keys_of(stored.where(~F.col("deleted")), news, _BILL_KEY)
             self._bills.upsert(news, version + 1, replaced)
 
     def compact(self) -> None:

@@ -16,13 +16,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.operators.key_filter import split_by_keys
 from tillcast.sources.schemas import Schema, conform, ddl, no_rows
 from tillcast.workspace import create_marker, exists, list_names, read_marker
 
 # A part with more layers than this has its upper ones combined.
 MAX_LAYERS = 8
-# The most rows that may lie above the parts' lowest layers. Readers broadcast their keys.
+# So many rows may always lie above the parts' lowest layers. Readers broadcast their keys.
 MAX_PENDING_ROWS = 500_000
+# A large table may have one such row for this many below. What is rewritten then grows with the
+# rows that were upserted, not with the number of upserts times the size of the table.
+ROWS_PER_PENDING_ROW = 4
 
 # For each part, its layers from the lowest: the batch that wrote it, and how many rows are pending.
 Parts = dict[str, list[tuple[str, int]]]
@@ -108,7 +112,7 @@ class UpsertTable:
         grown = base.parts | {
             part: [*base.parts.get(part, []), (batch, pending.get(part, 0))] for part in touched
         }
-        parts = self._fold(grown, _due(grown), base)
+        parts = self._fold(grown, _due(grown, self._allowance(grown)), base)
         self._commit(_Commit(base.number + 1, version or base.version + 1, batch, touched, parts))
 
     def compact(self) -> None:
@@ -168,15 +172,20 @@ class UpsertTable:
             newer = self._scan(upper).select(*self.keys, "batch").alias("new")
             hides = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in self.keys]
             hides.append(F.col("old.batch") < F.col("new.batch"))
-            if sum(map(_pending, parts.values())) <= MAX_PENDING_ROWS:
+            if (pending := sum(map(_pending, parts.values()))) <= MAX_PENDING_ROWS:
                 rows = rows.alias("old").join(F.broadcast(newer), hides, "anti")
             else:
-                # Rows with a null key can't match, and would all be shuffled to one task.
-                keyless = F.array_contains(F.array(*map(F.isnull, self.keys)), True)
-                keyed = rows.where(~keyless).alias("old").join(newer, hides, "anti")
-                rows = keyed.union(rows.where(keyless))
+                doubtful, untouched = split_by_keys(rows, newer, self.keys, pending)
+                rows = doubtful.alias("old").join(newer, hides, "anti").union(untouched)
         return rows.select(*self._stored_schema)
 
+    def _allowance(self, parts: Parts) -> int:
+        """How many rows may stay pending. Those below are counted only if that could matter."""
+        if sum(map(_pending, parts.values())) <= MAX_PENDING_ROWS:
+            return MAX_PENDING_ROWS
+        lowest = self._scan(_folders({part: layers[:1] for part, layers in parts.items()}))
+        return max(MAX_PENDING_ROWS, lowest.count() // ROWS_PER_PENDING_ROW)
+
     def _fold(self, parts: Parts, due: dict[str, int], base: _Commit) -> Parts:
         """Combine the layers of the `due` parts, each from the given height upwards."""
         if not due:
@@ -221,9 +230,9 @@ class UpsertTable:
         return f"{self.path}/_commits/{number:010d}"
 
 
-def _due(parts: Parts) -> dict[str, int]:
+def _due(parts: Parts, allowance: int) -> dict[str, int]:
     """The parts to fold, and from which layer. Only the most changed ones are rewritten whole."""
-    due, excess = {}, sum(map(_pending, parts.values())) - MAX_PENDING_ROWS
+    due, excess = {}, sum(map(_pending, parts.values())) - allowance
     for part, layers in sorted(parts.items(), key=lambda item: -_pending(item[1])):
         if excess > 0:
             due[part], excess = 0, excess - _pending(layers)
