@@ -6,7 +6,7 @@ import pytest
 
 from tests.tables import at, bill, change, registry, sound_uploads
 from tillcast.operators import changes
-from tillcast.plans import refresh
+from tillcast.plans import outlook, refresh
 from tillcast.sources import upsert_table
 
 BILLS = 20_000
@@ -57,3 +57,7 @@ def test_replanning_shuffles_the_bills_once_and_only_touched_shifts(spark, sourc
     assert 0 < shuffled_rows(spark, refresh.staffing_plan_refresh, spark, source) < 1.5 * BILLS
     touched = shifts.where("client_id LIKE '%000'")
     assert 0 < shuffled_rows(spark, changes.restate_shifts, shifts, touched) < 0.1 * BILLS
+
+
+def test_accuracy_tracking_shuffles_the_bills_once(spark, source):
+    assert 0 < shuffled_rows(spark, outlook.forecast_accuracy_tracking, spark, source) < 1.5 * BILLS
