@@ -61,3 +61,7 @@ def test_replanning_shuffles_the_bills_once_and_only_touched_shifts(spark, sourc
 
 def test_accuracy_tracking_shuffles_the_bills_once(spark, source):
     assert 0 < shuffled_rows(spark, outlook.forecast_accuracy_tracking, spark, source) < 1.5 * BILLS
+
+
+def test_a_feature_refresh_shuffles_the_bills_once(spark, source):
+    assert 0 < shuffled_rows(spark, refresh.sales_features_refresh, spark, source) < 1.5 * BILLS
