@@ -69,3 +69,7 @@ def test_a_feature_refresh_shuffles_the_bills_once(spark, source):
 
 def test_a_merge_shuffles_the_bills_once(spark, source):
     assert 0 < shuffled_rows(spark, refresh.bills_merge, spark, source) < 1.5 * BILLS
+
+
+def test_a_daily_sales_refresh_shuffles_the_bills_once(spark, source):
+    assert 0 < shuffled_rows(spark, refresh.daily_sales_refresh, spark, source) < 1.5 * BILLS
