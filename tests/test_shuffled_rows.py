@@ -73,3 +73,8 @@ def test_a_merge_shuffles_the_bills_once(spark, source):
 
 def test_a_daily_sales_refresh_shuffles_the_bills_once(spark, source):
     assert 0 < shuffled_rows(spark, refresh.daily_sales_refresh, spark, source) < 1.5 * BILLS
+
+
+def test_consolidating_shuffles_the_bills_once_for_each_of_its_two_tables(spark, source):
+    job = outlook.consolidated_forecast_and_plan
+    assert 0 < shuffled_rows(spark, job, spark, source) < 2.5 * BILLS
