@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from tests.tables import at, bill, change, registry, sound_uploads
-from tillcast.operators import changes
+from tillcast.operators import changes, staff
 from tillcast.plans import outlook, refresh
 from tillcast.sources import upsert_table
 
@@ -78,3 +78,9 @@ def test_a_daily_sales_refresh_shuffles_the_bills_once(spark, source):
 def test_consolidating_shuffles_the_bills_once_for_each_of_its_two_tables(spark, source):
     job = outlook.consolidated_forecast_and_plan
     assert 0 < shuffled_rows(spark, job, spark, source) < 2.5 * BILLS
+
+
+def test_new_bills_shuffle_only_the_seen_bills_of_their_own_shifts(spark, shifts):
+    seen = shifts.selectExpr(*staff.EMPLOYEE_SHIFT, "0L AS word", "1L AS bits")
+    arrived = seen.where("client_id LIKE '%000'")
+    assert 0 < shuffled_rows(spark, staff.merge_words, seen, arrived) < 0.1 * BILLS

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.series import by_tenant
 from tillcast.functions.timeparts import DAYPARTS
 from tillcast.operators.activity import SHIFT, in_operating_hours
+from tillcast.operators.key_filter import with_keys_of
 from tillcast.operators.relational import rank_from_counts
 
 EMPLOYEE_SHIFT = (*SHIFT, "employee_id")
@@ -45,7 +46,7 @@ def sales_and_staff(activity: DataFrame) -> DataFrame:
 
 def merge_words(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """All `bill_words` of the employee shifts that have new ones, with their `earlier` bits."""
-    known = stored.join(arrived, list(EMPLOYEE_SHIFT), "left_semi")
+    known = with_keys_of(stored, arrived, EMPLOYEE_SHIFT)
     both = known.withColumn("earlier", F.col("bits")).unionByName(arrived, allowMissingColumns=True)
     unions = (F.bit_or(name).alias(name) for name in ("bits", "earlier"))
     return both.groupBy(*EMPLOYEE_SHIFT, "word").agg(*unions)

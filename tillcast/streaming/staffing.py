@@ -65,7 +65,10 @@ def stream_daypart_productivity(
 
     def update(arrived: DataFrame, version: int) -> None:
         stored = seen.read(version - 1, seen.parts_of(arrived))
-        with materialized(staff.merge_words(stored, staff.bill_words(arrived))) as words:
+        with (
+            materialized(staff.bill_words(arrived)) as news,
+            materialized(staff.merge_words(stored, news)) as words,
+        ):
             upsert_once(seen, words.where(~F.col("bits").eqNullSafe(F.col("earlier"))), version)
             before = workloads.read(version - 1, workloads.parts_of(words))
             totals = add_increments(before, staff.added_workload(words), list(_DAYPART))
