@@ -6,7 +6,7 @@ import pytest
 
 from tests.tables import at, bill, change, registry, sound_uploads
 from tillcast.operators import changes, staff
-from tillcast.plans import outlook, refresh
+from tillcast.plans import outlook, quality, refresh
 from tillcast.sources import upsert_table
 
 BILLS = 20_000
@@ -84,3 +84,7 @@ def test_new_bills_shuffle_only_the_seen_bills_of_their_own_shifts(spark, shifts
     seen = shifts.selectExpr(*staff.EMPLOYEE_SHIFT, "0L AS word", "1L AS bits")
     arrived = seen.where("client_id LIKE '%000'")
     assert 0 < shuffled_rows(spark, staff.merge_words, seen, arrived) < 0.1 * BILLS
+
+
+def test_finding_repeats_shuffles_all_keys_once_but_few_whole_bills(spark, source):
+    assert 0 < shuffled_rows(spark, quality.repeated_bill_ids, spark, source) < 1.1 * BILLS
