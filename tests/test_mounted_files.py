@@ -6,7 +6,7 @@ from unittest.mock import patch
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import registry, sound_uploads, trading
 from tests.written import whole_tree_visits, file_names
-from tillcast.plans import model_upkeep, planning, sql, staffing
+from tillcast.plans import model_upkeep, planning, sales, sql, staffing
 from tillcast.sources import tenant_folders
 from tillcast.sources.schemas import ddl
 from tillcast.sources.tenant_folders import TenantCsv
@@ -64,3 +64,10 @@ def test_demand_training_delivers_from_its_tasks(spark, tables, out):
     with whole_tree_visits(f"{out}/exports") as visits:
         staffing.demand_training(spark, source, out)
     assert (visits, len(file_names(f"{out}/exports"))) == ([], 2)
+
+
+def test_a_trained_forecast_is_exported_from_its_tasks(spark, tables, out):
+    source = tables(bills=trading("long", 45))
+    with whole_tree_visits(f"{out}/exports") as visits:
+        sales.sales_train_and_forecast(spark, source, out)
+    assert (visits, len(file_names(f"{out}/exports"))) == ([], 1)
