@@ -71,3 +71,10 @@ def test_a_trained_forecast_is_exported_from_its_tasks(spark, tables, out):
     with whole_tree_visits(f"{out}/exports") as visits:
         sales.sales_train_and_forecast(spark, source, out)
     assert (visits, len(file_names(f"{out}/exports"))) == ([], 1)
+
+
+def test_sales_training_exports_and_delivers_from_its_tasks(spark, tables, out):
+    source = tables(bills=trading("long", 45))
+    with whole_tree_visits(f"{out}/exports") as visits:
+        sales.sales_training(spark, source, out)
+    assert (visits, len(file_names(f"{out}/exports"))) == ([], 4)
