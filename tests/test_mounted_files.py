@@ -1,12 +1,13 @@
 """Tasks write and read the tenants' files themselves, and those equal what Spark would write."""
 
+from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import registry, sound_uploads, trading
+from tests.tables import bill, registry, sound_uploads, trading
 from tests.written import whole_tree_visits, file_names
-from tillcast.plans import model_upkeep, planning, sales, sql, staffing
+from tillcast.plans import ingest, model_upkeep, planning, sales, sql, staffing
 from tillcast.sources import tenant_folders
 from tillcast.sources.schemas import ddl
 from tillcast.sources.tenant_folders import TenantCsv
@@ -78,3 +79,13 @@ def test_sales_training_exports_and_delivers_from_its_tasks(spark, tables, out):
     with whole_tree_visits(f"{out}/exports") as visits:
         sales.sales_training(spark, source, out)
     assert (visits, len(file_names(f"{out}/exports"))) == ([], 4)
+
+
+def test_a_first_landing_is_written_by_its_tasks_with_every_value_unchanged(spark, tables, out):
+    bills = [bill("007", number, "", "9999999999999999.99") for number in range(25_000)]
+    bills += [{**bill("a", None, None), "business_day": date(1, 1, 1)}] * 2
+    source = tables(bills=bills, tenant_configs=registry("007", "a"))
+    with whole_tree_visits(f"{out}/tables") as visits:
+        landed = ingest.bills_landing(spark, source, out)
+    assert visits == ["load"]
+    assert_same_rows(landed, bills, tolerance=0)

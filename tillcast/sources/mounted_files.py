@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCHES_PER_ROW_GROUP, _FILES_PER_BATCH = 32, 128
+_PARQUET = {"compression": "zstd", "use_dictionary": False, "store_decimal_as_integer": True}
 _ESCAPED = r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -53,9 +54,7 @@ def parquet_form() -> FileForm:
 
     def write(path: str, batches: Iterator[pa.RecordBatch]) -> None:
         first = next(batches)
-        with pq.ParquetWriter(
-            path, first.schema, store_schema=False, store_decimal_as_integer=True
-        ) as file:
+        with pq.ParquetWriter(path, first.schema, store_schema=False, **_PARQUET) as file:
             for group in batched(chain([first], batches), _BATCHES_PER_ROW_GROUP):
                 file.write_table(pa.Table.from_batches(group))
 

@@ -84,7 +84,11 @@ class TenantTable:
         self._store(rows)
 
     def _store(self, rows: DataFrame) -> None:
-        self._overwrite(rows)
+        root, levels = mounted_path(self.spark, self.path), list(self._levels)
+        ordered = rows.hint("rebalance", FOLDER).sortWithinPartitions(*levels)
+        form = mounted_files.parquet_form()
+        if not (root and mounted_files.create_tree(ordered, root, levels, form)):
+            self._overwrite(rows)
 
     def _overwrite(self, rows: DataFrame) -> None:
         writer = self._writer(rows).format(self._FORMAT).partitionBy(*self._levels)
