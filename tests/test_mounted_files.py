@@ -7,7 +7,7 @@ from unittest.mock import patch
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import bill, registry, sound_uploads, trading
 from tests.written import whole_tree_visits, file_names
-from tillcast.plans import ingest, model_upkeep, planning, sales, sql, staffing
+from tillcast.plans import accuracy, ingest, model_upkeep, planning, sales, sql, staffing
 from tillcast.sources import tenant_folders
 from tillcast.sources.schemas import ddl
 from tillcast.sources.tenant_folders import TenantCsv
@@ -89,3 +89,10 @@ def test_a_first_landing_is_written_by_its_tasks_with_every_value_unchanged(spar
         landed = ingest.bills_landing(spark, source, out)
     assert visits == ["load"]
     assert_same_rows(landed, bills, tolerance=0)
+
+
+def test_accuracy_reports_are_delivered_from_their_tasks(spark, tables, out):
+    source = tables(bills=trading("long", 45), model_uploads=sound_uploads("long"))
+    with whole_tree_visits(f"{out}/exports") as visits:
+        accuracy.metrics_report(spark, source, out)
+    assert (visits, len(file_names(f"{out}/exports"))) == ([], 2)
