@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from tests.tables import at, bill, change, registry, sound_uploads
-from tillcast.operators import changes, staff
+from tillcast.operators import changes, predictions, staff
 from tillcast.plans import outlook, quality, refresh
 from tillcast.sources import upsert_table
 
@@ -38,6 +38,13 @@ def shifts(spark):
     return spark.range(BILLS).selectExpr(*shift, "1L AS employee_id", *counts)
 
 
+@pytest.fixture
+def days(spark):
+    """Two hundred days of each tenant, from 2024-01-01 on."""
+    day = ("string(id div 200) AS client_id", "DATE'2024-01-01' + int(id % 200) AS date")
+    return spark.range(BILLS).selectExpr(*day, "decimal(id) AS total_sales", "1L AS bill_rows")
+
+
 def shuffled_rows(spark, job, *arguments) -> int:
     """The rows written to shuffles while a job runs and its result is collected."""
     context, group = spark.sparkContext, uuid.uuid4().hex
@@ -88,3 +95,13 @@ def test_new_bills_shuffle_only_the_seen_bills_of_their_own_shifts(spark, shifts
 
 def test_finding_repeats_shuffles_all_keys_once_but_few_whole_bills(spark, source):
     assert 0 < shuffled_rows(spark, quality.repeated_bill_ids, spark, source) < 1.1 * BILLS
+
+
+def test_scoring_shuffles_only_the_predicted_days(spark, days):
+    demand = days.selectExpr("client_id", "date", "'Lunch' AS daypart", "1L AS total_bills")
+    issues = demand.where("date = '2024-07-01'").selectExpr(
+        "client_id", "'demand' AS task", "date", "daypart", "3D AS predicted"
+    )
+    assert 0 < shuffled_rows(spark, predictions.score_issues, issues, days, demand) < 0.2 * BILLS
+    scored = predictions.score_issues(issues, days, demand)
+    assert scored.select("status", "residual").collect() == [("scored", -2.0)] * 100
