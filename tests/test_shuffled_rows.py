@@ -105,3 +105,8 @@ def test_scoring_shuffles_only_the_predicted_days(spark, days):
     assert 0 < shuffled_rows(spark, predictions.score_issues, issues, days, demand) < 0.2 * BILLS
     scored = predictions.score_issues(issues, days, demand)
     assert scored.select("status", "residual").collect() == [("scored", -2.0)] * 100
+
+
+def test_restating_features_shuffles_the_days_once(spark, days):
+    touched = days.where("date = '2024-07-01'")
+    assert 0 < shuffled_rows(spark, changes.restate_features, days, touched) < 1.2 * BILLS

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.features import WARM_UP_ROWS
-from tillcast.functions.series import by_date, by_tenant, so_far
+from tillcast.functions.series import by_date, by_tenant
 from tillcast.functions.timeparts import open_date
 from tillcast.operators.activity import DAY, SHIFT, bill_activity, in_operating_hours
-from tillcast.operators.key_filter import with_keys_of
-from tillcast.operators.relational import add_increments, newer_than, of_tenants
+from tillcast.operators.key_filter import candidates_for, with_keys_of
+from tillcast.operators.relational import add_increments, newer_than, sift_tenants
 from tillcast.operators.sales import FEATURE_TABLE_COLUMNS, daily_totals, with_features
 from tillcast.operators.staff import EMPLOYEE_SHIFT, employee_activity
 
@@ -98,10 +98,11 @@ def restate_features(daily: DataFrame, touched_days: DataFrame) -> DataFrame:
     longer exists comes out marked `deleted`.
     """
     touched = touched_days.select(*DAY).distinct()
-    days = of_tenants(daily, touched).join(
-        touched.withColumn("touched_on", F.col("date")), list(DAY), "full"
+    # Touches are rows of their own among the days, so that only the windows shuffle those.
+    days = sift_tenants(daily, touched_days.select("client_id").distinct()).unionByName(
+        touched.withColumn("touched_on", F.col("date")), allowMissingColumns=True
     )
-    days = days.withColumn("last_touch", F.max("touched_on").over(so_far()))
+    days = days.withColumn("last_touch", F.max("touched_on").over(by_date()))
     window_start = F.lag("date", WARM_UP_ROWS).over(by_date())
     altered = (
         with_features(days.where(F.col("total_sales").isNotNull()))
@@ -109,7 +110,8 @@ def restate_features(daily: DataFrame, touched_days: DataFrame) -> DataFrame:
         .where(F.col("last_touch") >= F.col("window_start"))
         .select(*FEATURE_TABLE_COLUMNS, F.lit(False).alias("deleted"))
     )
-    emptied = touched.join(daily, list(DAY), "left_anti").withColumn("deleted", F.lit(True))
+    remaining = candidates_for(daily, touched_days, DAY)
+    emptied = touched.join(remaining, list(DAY), "left_anti").withColumn("deleted", F.lit(True))
     return altered.unionByName(emptied, allowMissingColumns=True)
 
 
