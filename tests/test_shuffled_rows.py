@@ -110,3 +110,10 @@ def test_scoring_shuffles_only_the_predicted_days(spark, days):
 def test_restating_features_shuffles_the_days_once(spark, days):
     touched = days.where("date = '2024-07-01'")
     assert 0 < shuffled_rows(spark, changes.restate_features, days, touched) < 1.2 * BILLS
+
+
+def test_a_large_snapshot_reaches_its_buckets_without_a_shuffle(spark, tables, out):
+    bills = [bill("a", number, at(number // 400)) for number in range(5 * BILLS)]
+    source = tables(bills=bills, bill_changes=[change(1, 0, "delete", bills[7])])
+    assert 0 < shuffled_rows(spark, refresh.bills_merge, spark, source, out) < 0.1 * BILLS
+    assert refresh.bills_merge(spark, source, out).count() == len(bills) - 1

@@ -18,6 +18,8 @@ BILLS_PER_BUCKET = 5_000_000
 FEWEST_BUCKETS, MOST_BUCKETS = 8, 4096
 # A tenant's bills are dealt to buckets in runs of this many bits of their id.
 RUN_BITS = 12
+# A snapshot is shuffled only if its files would otherwise have fewer bills than this.
+FEWEST_BILLS_PER_FILE = 10_000
 
 _BILL_KEY = ["client_id", "bill_id"]
 _CHANGED_BILLS = {**schemas.BILLS, **schemas.CHANGE_HEADER}
@@ -47,10 +49,12 @@ class BillsTable:
         if self.version:
             return
         bills = snapshot()
+        rows = bills.count()
         if not exists(self.spark, self._layout):
-            buckets = min(max(bills.count() // BILLS_PER_BUCKET, FEWEST_BUCKETS), MOST_BUCKETS)
+            buckets = min(max(rows // BILLS_PER_BUCKET, FEWEST_BUCKETS), MOST_BUCKETS)
             create_marker(self.spark, self._layout, str(buckets))
-        self._bills.upsert(bills, FIRST_VERSION)
+        files = bills.rdd.getNumPartitions() * self._buckets
+        self._bills.upsert(bills, FIRST_VERSION, gather=rows < files * FEWEST_BILLS_PER_FILE)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are news to the table, and set aside those that name no bill."""
@@ -89,9 +93,12 @@ class BillsTable:
     def _layout(self) -> str:
         return f"{self.path}/_buckets"
 
+    @cached_property
+    def _buckets(self) -> int:
+        return int(read_marker(self.spark, self._layout))
+
     @cached_property
     def _bills(self) -> UpsertTable:
-        buckets = int(read_marker(self.spark, self._layout))
         run = F.coalesce(F.shiftright("bill_id", RUN_BITS), "date_key")
-        bucket = F.pmod(F.xxhash64("client_id", run), F.lit(buckets))
+        bucket = F.pmod(F.xxhash64("client_id", run), F.lit(self._buckets))
         return UpsertTable(self.spark, f"{self.path}/bills", _CHANGED_BILLS, _BILL_KEY, bucket)

@@ -8,7 +8,8 @@ only one writer can follow a commit, and nothing is ever overwritten or removed.
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -27,6 +28,11 @@ MAX_PENDING_ROWS = 500_000
 # A large table may have one such row for this many below. What is rewritten then grows with the
 # rows that were upserted, not with the number of upserts times the size of the table.
 ROWS_PER_PENDING_ROW = 4
+# A task with rows of many parts keeps so many files open, and buffers so many bytes for each. Only
+# with more parts than that does it have to sort its rows.
+OPEN_FILES, BYTES_PER_OPEN_FILE = 32, 4 << 20
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 # For each part, its layers from the lowest: the batch that wrote it, and how many rows are pending.
 Parts = dict[str, list[tuple[str, int]]]
@@ -105,8 +111,8 @@ class UpsertTable:
 
         Rows with a true column `deleted` only remove their key. A table that follows a stream or
         another table passes that one's position as `version`, and so records how far it has come.
-        Without `gather` each task writes a file to every part, which spares rows that come from a
-        shuffle a second one. That suits tables of few parts.
+        Without `gather` each task writes a file to every part, which spares the rows a shuffle.
+        That suits tables of few parts.
         """
         base = self._latest()
         if version is not None and version <= base.version:
@@ -222,8 +228,11 @@ class UpsertTable:
         folder = f"{self.path}/rows/batch={batch}"
         rows = conform(rows, self._stored_schema).fillna({"deleted": False})
         rows = rows.withColumn("part", self._part_name())
-        gathered = rows.hint("rebalance", "part") if gather and self._part is not None else rows
-        gathered.write.partitionBy("part").parquet(folder, compression="zstd")
+        if gather:
+            _save(rows if self._part is None else rows.hint("rebalance", "part"), folder)
+        else:
+            with _several_open_files(rows.sparkSession):
+                _save(rows, folder, **{"parquet.block.size": BYTES_PER_OPEN_FILE})
         return batch, self._parts_in(folder)
 
     def _parts_in(self, folder: str) -> list[str]:
@@ -237,6 +246,21 @@ class UpsertTable:
         return f"{self.path}/_commits/{number:010d}"
 
 
+def _save(rows: DataFrame, folder: str, **options: object) -> None:
+    rows.write.partitionBy("part").options(**options).parquet(folder, compression="zstd")
+
+
+@contextmanager
+def _several_open_files(spark: SparkSession) -> Iterator[None]:
+    """By default a task sorts all its rows by part, which spills when they are many."""
+    usual = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, max(int(usual), OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, usual)
+
+
 def _due(parts: Parts, allowance: int) -> dict[str, int]:
     """The parts to fold, and from which layer. Only the most changed ones are rewritten whole."""
     due, excess = {}, sum(map(_pending, parts.values())) - allowance
