@@ -117,3 +117,8 @@ def test_a_large_snapshot_reaches_its_buckets_without_a_shuffle(spark, tables, o
     source = tables(bills=bills, bill_changes=[change(1, 0, "delete", bills[7])])
     assert 0 < shuffled_rows(spark, refresh.bills_merge, spark, source, out) < 0.1 * BILLS
     assert refresh.bills_merge(spark, source, out).count() == len(bills) - 1
+
+
+def test_restating_days_shuffles_only_those_that_moved(spark, days):
+    moves = days.where("date = '2024-07-01'")
+    assert 0 < shuffled_rows(spark, changes.restate_days, days, moves) < 0.1 * BILLS

@@ -88,7 +88,8 @@ def restate_shifts(counts: DataFrame, differences: DataFrame) -> DataFrame:
 
 def restate_days(daily: DataFrame, differences: DataFrame) -> DataFrame:
     """New totals of the days in `differences`. Days left without bills are marked `deleted`."""
-    return add_increments(daily, differences, DAY).withColumn("deleted", F.col("bill_rows") == 0)
+    moved = candidates_for(daily, differences, DAY)
+    return add_increments(moved, differences, DAY).withColumn("deleted", F.col("bill_rows") == 0)
 
 
 def restate_features(daily: DataFrame, touched_days: DataFrame) -> DataFrame:
