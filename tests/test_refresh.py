@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -100,3 +101,11 @@ def test_uploads_publish_in_any_order(spark, tables, awkward, out):
     for batch in shuffled_batches(awkward_tables()["model_uploads"], seed=4):
         store = model_upkeep.model_publish(spark, tables(model_uploads=batch), out)
     assert_matches_sql(store, sql.statement("model_publish"), awkward)
+
+
+def test_bill_ids_in_sequence_are_stored_as_differences(spark, tables, out):
+    bills = [bill("a", number, at(number // 400)) for number in range(4000)]
+    assert_same_rows(refresh.bills_merge(spark, tables(bills=bills), out), bills, tolerance=0)
+    [stored] = file_names(Outputs(spark, out).merged_bills.path)
+    ids = pq.read_metadata(stored).row_group(0).column(1)
+    assert ids.path_in_schema == "bill_id" and ids.total_compressed_size < 0.1 * len(bills)
