@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from tests.tables import at, bill, change, registry, sound_uploads
+from tillcast.models.network import pretrain
 from tillcast.operators import changes, predictions, staff
 from tillcast.plans import outlook, quality, refresh
 from tillcast.sources import upsert_table
@@ -122,3 +123,13 @@ def test_a_large_snapshot_reaches_its_buckets_without_a_shuffle(spark, tables, o
 def test_restating_days_shuffles_only_those_that_moved(spark, days):
     moves = days.where("date = '2024-07-01'")
     assert 0 < shuffled_rows(spark, changes.restate_days, days, moves) < 0.1 * BILLS
+
+
+def test_pretraining_shuffles_its_rows_once_for_all_passes(spark, days):
+    example = ("'' AS daypart", "array(sin(total_sales)) AS features", "cos(total_sales) AS label")
+    rows = days.selectExpr("client_id", "'sales' AS task", "date", *example)
+
+    def weights():
+        return spark.createDataFrame(pretrain(rows, {"sales": 1})["sales"].tolist())
+
+    assert 0 < shuffled_rows(spark, weights) < 1.2 * BILLS
