@@ -7,7 +7,7 @@ import pytest
 from tests.tables import at, bill, change, registry, sound_uploads
 from tillcast.models.network import pretrain
 from tillcast.operators import changes, predictions, staff
-from tillcast.plans import outlook, quality, refresh
+from tillcast.plans import outlook, quality, refresh, staffing
 from tillcast.sources import upsert_table
 
 BILLS = 20_000
@@ -32,6 +32,17 @@ def source(tables):
     )
 
 
+@pytest.fixture
+def long_histories(tables):
+    """Every bill is a day and a shift of its own."""
+    names = [f"t{number}" for number in range(10)]
+    return tables(
+        bills=[bill(name, n, at(n)) for name in names for n in range(BILLS // len(names))],
+        tenant_configs=registry(*names),
+        model_uploads=sound_uploads(*names),
+    )
+
+
 @pytest.fixture
 def shifts(spark):
     counts = (f"1L AS {name}" for name in ("bills_per_employee", "total_bills", "bill_rows"))
@@ -133,3 +144,7 @@ def test_pretraining_shuffles_its_rows_once_for_all_passes(spark, days):
         return spark.createDataFrame(pretrain(rows, {"sales": 1})["sales"].tolist())
 
     assert 0 < shuffled_rows(spark, weights) < 1.2 * BILLS
+
+
+def test_demand_training_shuffles_only_held_out_shifts_for_scoring(spark, long_histories):
+    assert 0 < shuffled_rows(spark, staffing.demand_training, spark, long_histories) < 2.5 * BILLS

@@ -28,7 +28,16 @@ def training_part(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == TRAIN)
 
 
+def with_train_rows(rows: DataFrame) -> DataFrame:
+    """Add each tenant's number of `train_rows` to split rows, unless they have it.
+
+    Right after the split that needs no shuffle, so it is best done before the rows are stored.
+    """
+    if "train_rows" in rows.columns:
+        return rows
+    return rows.withColumn("train_rows", F.count_if(F.col("split") == TRAIN).over(by_tenant()))
+
+
 def held_out_part(rows: DataFrame) -> DataFrame:
     """The split rows that models are tested on, with their tenant's number of `train_rows`."""
-    train_rows = F.count_if(F.col("split") == TRAIN).over(by_tenant())
-    return rows.withColumn("train_rows", train_rows).where(F.col("split") == TEST)
+    return with_train_rows(rows).where(F.col("split") == TEST)

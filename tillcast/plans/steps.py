@@ -18,7 +18,7 @@ from tillcast.models.training import train_demand_models, train_sales_models
 from tillcast.operators.accuracy import evaluate_holdout
 from tillcast.operators.activity import DAY, SHIFT
 from tillcast.operators.forecast import forecast_origins
-from tillcast.operators.holdout import HORIZON_DAYS, split_holdout, training_part
+from tillcast.operators.holdout import HORIZON_DAYS, split_holdout, training_part, with_train_rows
 from tillcast.operators.relational import sift_tenants
 from tillcast.operators.roster import untrained
 from tillcast.operators.sales import FEATURE_MODES, examples_of, sales_examples, with_features
@@ -111,7 +111,7 @@ def train_demand(
     run_id: str | None = None,
 ) -> DataFrame:
     """Deliver the tenants' demand models, and return their scores."""
-    examples = materialize(split_holdout(demand))
+    examples = materialize(with_train_rows(split_holdout(demand)))
     models = publish_models(DEMAND, examples, outputs, estimator, run_id)
     scores = materialize(evaluate_holdout(examples, demand_scorer(models), SHIFT))
     _deliver(DEMAND, models, scores, untrained(tenants, examples, scores), outputs)
