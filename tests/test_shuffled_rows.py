@@ -7,7 +7,7 @@ import pytest
 from tests.tables import at, bill, change, registry, sound_uploads
 from tillcast.models.network import pretrain
 from tillcast.operators import changes, predictions, staff
-from tillcast.plans import outlook, quality, refresh, staffing
+from tillcast.plans import outlook, quality, refresh, sales, staffing
 from tillcast.sources import upsert_table
 
 BILLS = 20_000
@@ -148,3 +148,7 @@ def test_pretraining_shuffles_its_rows_once_for_all_passes(spark, days):
 
 def test_demand_training_shuffles_only_held_out_shifts_for_scoring(spark, long_histories):
     assert 0 < shuffled_rows(spark, staffing.demand_training, spark, long_histories) < 2.5 * BILLS
+
+
+def test_sales_training_splits_the_days_once(spark, long_histories):
+    assert 0 < shuffled_rows(spark, sales.sales_training, spark, long_histories) < 5.5 * BILLS

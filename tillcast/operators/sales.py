@@ -8,7 +8,7 @@ from tillcast.functions.money import sum_money
 from tillcast.functions.series import by_date, by_tenant
 from tillcast.functions.timeparts import CALENDAR_COLUMNS, calendar
 from tillcast.operators.activity import DAY, roll_up
-from tillcast.operators.holdout import HOLDOUT_DATES, split_holdout
+from tillcast.operators.holdout import HOLDOUT_DATES, split_holdout, with_train_rows
 from tillcast.operators.relational import named
 
 # Lag and rolling columns in the order of the exported feature table.
@@ -26,6 +26,9 @@ FEATURE_TABLE_COLUMNS = (*DAY, "total_sales", *CALENDAR_COLUMNS, *WINDOW_COLUMNS
 # What reports call the two settings of `past_only`.
 FEATURE_MODES = {False: "includes_label", True: "past_only"}
 
+# The warm-up ends when this feature appears.
+_LAST_FEATURE = f"rolling_mean_{LONGEST_WINDOW}"
+
 
 def daily_totals(activity: DataFrame) -> DataFrame:
     """Exact `total_sales` and `bill_rows` of every tenant and date that has bills."""
@@ -64,10 +67,21 @@ def sales_examples(
     return examples_of(with_features(daily, past_only), holdout)
 
 
+def with_split(features: DataFrame, holdout: int = HOLDOUT_DATES) -> DataFrame:
+    """Add the examples' `split`, null on warm-up days, and `train_rows` to days with features."""
+    split = F.when(F.col(_LAST_FEATURE).isNotNull(), F.col("split"))
+    return with_train_rows(split_holdout(features, holdout).withColumn("split", split))
+
+
 def examples_of(features: DataFrame, holdout: int = HOLDOUT_DATES) -> DataFrame:
-    """`sales_examples` from days that have their features already."""
-    rows = _after_warm_up(features).select(*DAY, "total_sales", *SALES_FEATURES)
-    return split_holdout(rows, holdout)
+    """`sales_examples` from days that have their features already.
+
+    Days that were stored `with_split` keep that split, and aren't shuffled for it again.
+    """
+    rows, columns = _after_warm_up(features), (*DAY, "total_sales", *SALES_FEATURES)
+    if "train_rows" in rows.columns:
+        return rows.select(*columns, "split", "train_rows")
+    return split_holdout(rows.select(*columns), holdout)
 
 
 def fill_closed_days(daily: DataFrame) -> DataFrame:
@@ -124,4 +138,4 @@ def sales_by_daypart(activity: DataFrame) -> DataFrame:
 
 
 def _after_warm_up(features: DataFrame) -> DataFrame:
-    return features.dropna(subset=f"rolling_mean_{LONGEST_WINDOW}")
+    return features.dropna(subset=_LAST_FEATURE)

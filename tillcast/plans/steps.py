@@ -21,7 +21,13 @@ from tillcast.operators.forecast import forecast_origins
 from tillcast.operators.holdout import HORIZON_DAYS, split_holdout, training_part, with_train_rows
 from tillcast.operators.relational import sift_tenants
 from tillcast.operators.roster import untrained
-from tillcast.operators.sales import FEATURE_MODES, examples_of, sales_examples, with_features
+from tillcast.operators.sales import (
+    FEATURE_MODES,
+    examples_of,
+    sales_examples,
+    with_features,
+    with_split,
+)
 from tillcast.operators.staffing import plan_shifts
 from tillcast.sources.database import Database
 from tillcast.sources.deliveries import MODEL, REPORT
@@ -87,8 +93,9 @@ def train_sales(
     run_id: str | None = None,
 ) -> DataFrame:
     """Export the tenants' daily sales and features, deliver their models and return the scores."""
-    features = materialize(with_features(daily.withColumn("exact_sales", F.col("total_sales"))))
-    series = features.withColumn("total_sales", F.col("exact_sales"))
+    exact = daily.withColumn("exact_sales", F.col("total_sales"))
+    features = materialize(with_split(with_features(exact)))
+    series = features.withColumn("total_sales", F.col("exact_sales")).drop("split", "train_rows")
     examples = sales_examples(series, past_only) if past_only else examples_of(features)
     with meanwhile(
         outputs.spark,
