@@ -152,3 +152,8 @@ def test_demand_training_shuffles_only_held_out_shifts_for_scoring(spark, long_h
 
 def test_sales_training_splits_the_days_once(spark, long_histories):
     assert 0 < shuffled_rows(spark, sales.sales_training, spark, long_histories) < 5.5 * BILLS
+
+
+def test_a_trained_forecast_shuffles_only_the_last_days_for_its_origins(spark, long_histories):
+    job = sales.sales_train_and_forecast
+    assert 0 < shuffled_rows(spark, job, spark, long_histories) < 3.5 * BILLS
