@@ -7,7 +7,7 @@ import pytest
 from tests.tables import at, bill, change, registry, sound_uploads
 from tillcast.models.network import pretrain
 from tillcast.operators import changes, predictions, staff
-from tillcast.plans import outlook, quality, refresh, sales, staffing
+from tillcast.plans import accuracy, outlook, quality, refresh, sales, staffing
 from tillcast.sources import upsert_table
 
 BILLS = 20_000
@@ -157,3 +157,7 @@ def test_sales_training_splits_the_days_once(spark, long_histories):
 def test_a_trained_forecast_shuffles_only_the_last_days_for_its_origins(spark, long_histories):
     job = sales.sales_train_and_forecast
     assert 0 < shuffled_rows(spark, job, spark, long_histories) < 3.5 * BILLS
+
+
+def test_reporting_shuffles_the_stored_shifts_once_per_task(spark, long_histories):
+    assert 0 < shuffled_rows(spark, accuracy.metrics_report, spark, long_histories) < 3.5 * BILLS

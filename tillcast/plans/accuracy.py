@@ -94,6 +94,9 @@ def staffing_plan_backtest(spark: SparkSession, source: Source | str) -> DataFra
 
 
 def _examples_of_both_tasks(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """Sales and demand examples from one pass over the bills."""
-    activity = materialize(shift_totals(inputs.activity))
+    """Sales and demand examples from one pass over the bills.
+
+    The calendar bounds a tenant's shifts. Once they are together, sums and windows need no shuffle.
+    """
+    activity = materialize(shift_totals(inputs.activity)).repartition("client_id")
     return sales_examples(daily_totals(activity)), split_holdout(shift_demand(activity))
