@@ -3,6 +3,7 @@
 import math
 import random
 from functools import partial
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -144,3 +145,23 @@ def test_an_inbox_may_be_empty_but_not_hold_another_table(spark, tmp_path):
     write_table(tmp_path / "stray.parquet", "tenant_configs", registry("a"))
     with pytest.raises(SchemaError):
         read_stream(spark, str(tmp_path), "bills")
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "RocksDB"), ("HDFSBacked", "HDFSBacked")])
+def test_state_is_kept_on_disk_unless_the_session_names_a_store(
+    spark, tables, deliver, out, chosen, used
+):
+    source = tables(tenant_configs=registry("a"), model_uploads=[upload(1, "a", "demand", 0.1, [])])
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    usual = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    if named := chosen and usual.replace("RocksDB", chosen):
+        spark.conf.set(setting, named)
+    try:
+        stream = deliver("bills", [bill("a", 1, at(0))])
+        assert streaming.stream_demand_alerts(stream, source, out).count() == 1
+        assert spark.conf.get(setting, None) == named
+    finally:
+        spark.conf.set(setting, usual)
+    settings = Path(out, "streams/demand_alerts/checkpoint/offsets/0").read_text()
+    assert f"{used}StateStoreProvider" in settings

@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SETTINGS = {
     # Adaptive execution splits the partitions of a hot tenant and merges the small ones.
     "spark.sql.adaptive.enabled": "true",
@@ -12,9 +15,7 @@ SETTINGS = {
     # Parquet grows in memory; allow for that when deciding what is small enough to broadcast.
     "spark.sql.sources.fileCompressionFactor": "4",
     # Streams accept bills however late they come, so their state has to live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # By default, listing a folder per tenant would start a task per tenant.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",

@@ -6,16 +6,21 @@ touches. If Spark replays a batch after a stop, tables that have its version are
 No stream here has a watermark: a bill counts however late it comes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillcast.functions.timeparts import month_name
+from tillcast.session import STATE_STORE, STATE_STORE_SETTING
 from tillcast.sources.upsert_table import UpsertTable
 from tillcast.workspace import materialized
 
+_STARTING = Lock()
+
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a stream that polls at the interval `every`, or else ends when it has caught up."""
@@ -34,7 +39,9 @@ def for_each_version(
             apply(rows, batch_id + 1)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(run)
-    wait_for(start(writer, f"{folder}/checkpoint", every))
+    with _state_on_disk(updates.sparkSession):
+        query = start(writer, f"{folder}/checkpoint", every)
+    wait_for(query)
 
 
 def upsert_once(table: UpsertTable, rows: DataFrame, version: int) -> None:
@@ -77,3 +84,19 @@ def track_members(
     """
     both = F.explode(F.array_distinct(F.array(F.lit(None), F.col(member))))
     return track_groups(rows.withColumn("member", both), [*group, "member"], *aggregates)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start in the block keep their state off the heap, which it would outgrow.
+
+    A store that the session names is respected, and so is the one of an earlier checkpoint.
+    """
+    with _STARTING:
+        chosen = spark.conf.get(STATE_STORE_SETTING, None)
+        spark.conf.set(STATE_STORE_SETTING, chosen or STATE_STORE)
+        try:
+            yield
+        finally:
+            if not chosen:
+                spark.conf.unset(STATE_STORE_SETTING)
