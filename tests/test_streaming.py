@@ -165,3 +165,17 @@ def test_state_is_kept_on_disk_unless_the_session_names_a_store(
         spark.conf.set(setting, usual)
     settings = Path(out, "streams/demand_alerts/checkpoint/offsets/0").read_text()
     assert f"{used}StateStoreProvider" in settings
+
+
+def test_staff_on_duty_share_words_and_count_once_across_a_stop(spark, deliver, out):
+    def arrive(*employees):
+        bills = [bill("a", 1, at(0), employee=employee) for employee in employees]
+        return streaming.stream_daypart_demand(deliver("bills", bills), out)
+
+    arrive(*range(64), None)
+    assert spark.read.parquet(f"{out}/streams/daypart_demand/on_duty/rows").count() == 1
+    with stopped_at(UpsertTable, "upsert", call=2):
+        arrive(63, 64, -1, 2**63 - 1, -(2**63))
+    shifts = arrive(0, 64, -1, None)
+    assert shifts.select("total_bills", "active_staff").collect() == [(74, 68)]
+    assert not Path(out, "streams/daypart_demand/checkpoint/state").exists()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillcast.functions.timeparts import month_name
+from tillcast.operators.key_filter import candidates_for
 from tillcast.session import STATE_STORE, STATE_STORE_SETTING
 from tillcast.sources.upsert_table import UpsertTable
 from tillcast.workspace import materialized
@@ -29,13 +30,20 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
 
 
 def for_each_version(
-    updates: DataFrame, folder: str, every: str | None, apply: Callable[[DataFrame, int], None]
+    updates: DataFrame,
+    folder: str,
+    every: str | None,
+    apply: Callable[[DataFrame, int], None],
+    combine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Call `apply` with the rows that each batch adds or updates and the batch's number, from 1."""
+    """Call `apply` with the rows that each batch adds or updates and the batch's number, from 1.
+
+    With `combine`, it gets what that makes of those rows, and only that is written.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         # Written first, so that the batch's state is saved once whatever `apply` reads of it.
-        with materialized(batch) as rows:
+        with materialized(combine(batch) if combine else batch) as rows:
             apply(rows, batch_id + 1)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(run)
@@ -74,16 +82,27 @@ def track_groups(rows: DataFrame, group: Sequence[str], *aggregates: Column) ->
     return stamped.groupBy(*group).agg(is_new, *aggregates)
 
 
-def track_members(
+def member_words(
     rows: DataFrame, group: Sequence[str], member: str, *aggregates: Column
 ) -> DataFrame:
-    """`track_groups` under a null `member`, and for each distinct member of each group.
+    """Aggregate a batch per group and `word` of 64 member ids, with those that occur as `bits`.
 
-    That counts distinct values exactly while no row of state grows. Unlike `dropDuplicates`, it
-    also combines the copies of a hot key before the shuffle.
+    That counts distinct values exactly while no row grows. Unlike `dropDuplicates`, it also
+    combines the copies of a hot key before the shuffle. A null member sets no bit.
     """
-    both = F.explode(F.array_distinct(F.array(F.lit(None), F.col(member))))
-    return track_groups(rows.withColumn("member", both), [*group, "member"], *aggregates)
+    word = F.coalesce(F.shiftright(member, 6), F.lit(0)).alias("word")
+    bit = F.expr(f"coalesce(shiftleft(1L, cast(`{member}` & 63 as int)), 0L)")
+    return rows.groupBy(*group, word).agg(F.bit_or(bit).alias("bits"), *aggregates)
+
+
+def track_members(words: DataFrame, seen: DataFrame, group: Sequence[str]) -> DataFrame:
+    """A batch's `member_words` with the bits `seen` before, and their number of `new_members`."""
+    keys = [*group, "word"]
+    known = candidates_for(seen, words, keys).select(*keys, F.col("bits").alias("earlier"))
+    earlier = F.coalesce("earlier", F.lit(0))
+    bits = F.col("bits").bitwiseOR(earlier)
+    grown = {"bits": bits, "new_members": F.bit_count(bits) - F.bit_count(earlier)}
+    return words.join(known, keys, "left").withColumns(grown).drop("earlier")
 
 
 @contextmanager

@@ -7,17 +7,25 @@ from tillcast.functions.tenant_ids import tenant_bucket
 from tillcast.operators import staff
 from tillcast.operators.activity import SHIFT, bill_activity, in_operating_hours
 from tillcast.operators.demand import shift_demand
+from tillcast.operators.key_filter import candidates_for
 from tillcast.operators.relational import add_increments
 from tillcast.operators.staffing import demand_surges
 from tillcast.sources import schemas
 from tillcast.sources.inputs import Inputs, Source
 from tillcast.sources.outputs import Outputs
 from tillcast.sources.upsert_table import UpsertTable
-from tillcast.streaming.batches import by_month, for_each_version, track_members, upsert_once
+from tillcast.streaming.batches import (
+    by_month,
+    for_each_version,
+    member_words,
+    track_members,
+    upsert_once,
+)
 from tillcast.workspace import materialized
 
 _DAYPART = {"client_id": "string", "daypart": "string"}
 _SHIFTS = {**schemas.SHIFT, "total_bills": "bigint", "active_staff": "bigint"}
+_ON_DUTY = {**schemas.SHIFT, "word": "bigint", "bits": "bigint"}
 _WORD = {**schemas.SHIFT, "employee_id": "bigint", "word": "bigint"}
 _WORKLOADS = {**_DAYPART, "employee_shifts": "bigint", "shift_bills": "bigint"}
 _ALERTS = {**schemas.SHIFT, "predicted_bills": "double", "threshold": "bigint"}
@@ -26,25 +34,31 @@ _ALERTS = {**schemas.SHIFT, "predicted_bills": "double", "threshold": "bigint"}
 def stream_daypart_demand(
     bills: DataFrame, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Keep each shift's number of bills and exact number of employees on duty current."""
+    """Keep each shift's number of bills and exact number of employees on duty current.
+
+    The employees seen so far are kept as one bit each, in a table of words with a part per month.
+    """
     spark = bills.sparkSession
     folder = Outputs(spark, output_dir).stream_path("daypart_demand")
     shifts = UpsertTable(spark, f"{folder}/shifts", _SHIFTS, SHIFT, by_month())
-    activity = in_operating_hours(bill_activity(bills))
-    total_bills = F.sum("total_bills").alias("total_bills")
-    groups = track_members(activity, SHIFT, "employee_id", total_bills)
-
-    def update(changed: DataFrame, version: int) -> None:
-        news = changed.groupBy(*SHIFT).agg(
-            F.max(F.when(F.col("member").isNull(), F.col("total_bills"))).alias("total_bills"),
-            F.count(F.when(F.col("is_new"), F.col("member"))).alias("active_staff"),
-        )
-        # The state holds each shift's whole count of bills; only staff comes as an increment.
-        before = shifts.read(version - 1, shifts.parts_of(changed))
-        totals = add_increments(before.withColumn("total_bills", F.lit(0)), news, SHIFT)
-        upsert_once(shifts, totals, version)
-
-    for_each_version(groups, folder, every, update)
+    on_duty = UpsertTable(spark, f"{folder}/on_duty", _ON_DUTY, [*SHIFT, "word"], by_month())
+    activity = in_operating_hours(bill_activity(bills)).select(*staff.EMPLOYEE_SHIFT, "total_bills")
+
+    def combine(batch: DataFrame) -> DataFrame:
+        return member_words(batch, SHIFT, "employee_id", F.sum("total_bills").alias("total_bills"))
+
+    def update(arrived: DataFrame, version: int) -> None:
+        months = shifts.parts_of(arrived)
+        seen, before = on_duty.read(version - 1, months), shifts.read(version - 1, months)
+        with materialized(track_members(arrived, seen, SHIFT)) as words:
+            upsert_once(on_duty, words.where(F.col("new_members") > 0), version)
+            news = words.select(*SHIFT, "total_bills", F.col("new_members").alias("active_staff"))
+            totals = add_increments(candidates_for(before, news, SHIFT), news, SHIFT)
+            upsert_once(shifts, totals, version)
+
+    if shifts.version > on_duty.version:
+        raise RuntimeError(f"{folder} has no record of who was on duty. Use a new output folder.")
+    for_each_version(activity, folder, every, update, combine)
     return shifts.read()
 
 
